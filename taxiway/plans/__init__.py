@@ -8,6 +8,7 @@ from taxiway.plans.ingest import (
     ingest_passenger_system,
 )
 from taxiway.plans.lake_catalog import register_lake_catalog
+from taxiway.plans.reconciliation import ingest_reconciliation
 from taxiway.plans.report_suite import run_report_suite
 from taxiway.plans.snapshots import snapshot_read_as_of
 from taxiway.plans.views import publish_fee_revenue_view, publish_peak_hour_view
@@ -21,6 +22,7 @@ __all__ = [
     "ingest_flight_system",
     "ingest_infrastructure_system",
     "ingest_passenger_system",
+    "ingest_reconciliation",
     "jsonl_export",
     "load_warehouse",
     "publish_fee_revenue_view",

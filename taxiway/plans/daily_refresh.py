@@ -7,10 +7,9 @@ from taxiway.functions.flights import Mode, is_active, is_delayed, is_travelling
 from taxiway.functions.numbers import amount
 from taxiway.incremental.progress import dates_to_apply
 from taxiway.operators.frames import small_frame
-from taxiway.operators.joins import skew_join
 from taxiway.plans.ingest import reconcile
 from taxiway.plans.lake_catalog import TypedLake
-from taxiway.reports.fees import fee_categories, with_category
+from taxiway.reports.fees import with_category, with_fee
 from taxiway.sources.dataset import read_tables
 from taxiway.sources.scratch import materialize, new_folder
 from taxiway.sources.stored_table import StoredTable
@@ -28,7 +27,7 @@ def fees_per_flight(tickets: DataFrame, passengers: DataFrame, categories: DataF
     """What each flight id earns if it is not cancelled. This is the same on every date."""
     charged = with_category(tickets.where(is_travelling()), passengers)
     return (
-        skew_join(charged, fee_categories(categories), "id_categoria")
+        with_fee(charged, categories)
         .groupBy(F.col("id_vuelo").alias("id"))
         .agg(F.count("*").alias("tickets"), F.sum("tarifa").alias("fees"))
     )

@@ -21,11 +21,10 @@ from taxiway.schemas import (
     INCIDENTS,
     INFRASTRUCTURE_SYSTEM,
     PASSENGER_SYSTEM,
-    TABLES,
 )
 from taxiway.session import map_concurrently, run_concurrently, runs_on_one_machine
 from taxiway.sources.csv_files import PLAIN, CsvStyle, count_empty_fields
-from taxiway.sources.dataset import RUN_DATE, discover_table, tables_by_name
+from taxiway.sources.dataset import RUN_DATE, system_tables, tables_by_name
 from taxiway.sources.lake import LakeTable, OnEmpty, Zone
 from taxiway.sources.scratch import new_folder
 from taxiway.transforms.documents import flatten, is_complete, without_commas
@@ -169,27 +168,20 @@ def ingest_infrastructure(
     )
 
 
-def split_passengers(passengers: DataFrame) -> dict[str, DataFrame]:
-    """Passengers joined to their person records, as the two tables ``persona`` and ``pasajero``."""
-    return {name: passengers.select(*TABLES[name].columns) for name in ("persona", "pasajero")}
-
-
 def ingest_passenger_system(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Snapshot the passenger system into the lake at ``work_dir``, and return the manifest."""
-    tables = tables_by_name(spark, data_dir, "categoria_migratoria", "pasajero", "ticket", "checkin")
-    tables |= split_passengers(tables["pasajero"])
-    return ingest_passengers(spark, tables, IngestRun(run_date, work_dir or new_folder(spark, "lake")))
+    run = IngestRun(run_date, work_dir or new_folder(spark, "lake"))
+    return ingest_passengers(spark, system_tables(spark, data_dir, PASSENGER_SYSTEM), run)
 
 
 def ingest_flight_system(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Snapshot the flight system into the lake at ``work_dir``, and return the manifest."""
-    names = ("aerolinea", "aeronave", "vuelo")
-    tables = {name: discover_table(spark, data_dir, name) for name in names}
-    return ingest_flights(spark, tables, IngestRun(run_date, work_dir or new_folder(spark, "lake")))
+    run = IngestRun(run_date, work_dir or new_folder(spark, "lake"))
+    return ingest_flights(spark, system_tables(spark, data_dir, FLIGHT_SYSTEM), run)
 
 
 def ingest_infrastructure_system(

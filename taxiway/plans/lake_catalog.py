@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from taxiway.schemas import COLLECTIONS, TABLES
 from taxiway.session import map_concurrently, run_concurrently
-from taxiway.sources.catalog import LakeCatalog
-from taxiway.sources.dataset import RUN_DATE, read_table, tables_by_name
+from taxiway.sources.catalog import LakeCatalog, MissingTableError
+from taxiway.sources.dataset import RELATIONAL_SOURCES, RUN_DATE, read_table, tables_by_name
 from taxiway.sources.folders import write_output
 from taxiway.sources.lake import LakeTable, Zone
 from taxiway.sources.scratch import new_folder
 from taxiway.transforms.conform import flight_table, snapshot_dates, snapshot_on, typed_snapshot
-from taxiway.transforms.documents import flatten
+from taxiway.transforms.documents import flatten_all
 
 logger = logging.getLogger(__name__)
 
@@ -33,6 +33,14 @@ class TypedLake:
         """The dated folders of a declared table."""
         return LakeTable(self.spark, self.root, TABLES[name].system, name, zone)
 
+    def read(self, name: str) -> DataFrame:
+        """A table's newest typed snapshot, found from the folders rather than the catalog."""
+        table = self.snapshots(name)
+        newest = table.date_as_of(date.max)
+        if newest is None:
+            raise MissingTableError(f"{self.root} has no typed snapshot of {name}")
+        return table.read(newest)
+
     def publish(self, name: str, rows: DataFrame, day: date) -> None:
         """Store a snapshot and, only once it is complete, move the catalog's table to it."""
         table = self.snapshots(name)
@@ -82,10 +90,8 @@ def register_lake_catalog(
     A five-row preview of the flights is saved in the lake's ``preview`` folder.
     """
     lake = TypedLake(spark, work_dir or new_folder(spark, "lake"), database)
-    unchanged = ("categoria_migratoria", "pasajero", "ticket", "checkin", "aerolinea", "aeronave")
-    tables = tables_by_name(spark, data_dir, *unchanged)
-    for name, collection in COLLECTIONS.items():
-        tables |= flatten(collection, read_table(spark, data_dir, name))
+    tables = tables_by_name(spark, data_dir, *(n for n in RELATIONAL_SOURCES if n != "vuelo"))
+    tables |= flatten_all(tables_by_name(spark, data_dir, *COLLECTIONS))
     run_concurrently(
         spark,
         lambda: lake.publish_all(tables, run_date),

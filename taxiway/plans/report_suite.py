@@ -15,11 +15,11 @@ from taxiway.reports.fuel import incident_rate_report
 from taxiway.reports.resources import WINDOW_DAYS, rank_failing_resources
 from taxiway.schemas import INCIDENTS, RESOURCES, TABLES
 from taxiway.session import map_concurrently
-from taxiway.sources.dataset import AS_OF, discover_table
+from taxiway.sources.dataset import AS_OF, discover_tables
 from taxiway.sources.folders import save_result
 from taxiway.sources.scratch import new_folder
 from taxiway.transforms.conform import unify_layout
-from taxiway.transforms.documents import FLIGHT_LINKS, RESOURCE_LINKS, flatten
+from taxiway.transforms.documents import FLIGHT_LINKS, RESOURCE_LINKS, flatten_all
 
 REPORT_TABLES = (*FEE_TABLES, "aerolinea", "recurso", "incidencia", RESOURCE_LINKS, FLIGHT_LINKS)
 
@@ -86,10 +86,7 @@ def run_report_suite(
     as_of: datetime = AS_OF,
 ) -> DataFrame:
     """Run the five reports and save them in ``work_dir`` as the baseline for later runs."""
-    names = (*FEE_TABLES, "aerolinea", RESOURCES.name, INCIDENTS.name)
-    found = map_concurrently(spark, lambda name: discover_table(spark, data_dir, name), names)
-    tables = dict(zip(names, found, strict=True))
-    for collection in (RESOURCES, INCIDENTS):
-        tables |= flatten(collection, tables[collection.name])
+    tables = discover_tables(spark, data_dir, *FEE_TABLES, "aerolinea")
+    tables |= flatten_all(discover_tables(spark, data_dir, RESOURCES.name, INCIDENTS.name))
     reports = build_reports(tables, days=days, flight_type=flight_type, as_of=as_of)
     return save_reports(spark, reports, work_dir or new_folder(spark, "reports"))

@@ -79,6 +79,12 @@ def create_peak_hour_view(catalog: LakeCatalog) -> DataFrame:
     return catalog.publish_view(PEAK_HOUR_VIEW, query)
 
 
+def create_views(catalog: LakeCatalog) -> None:
+    """Create or replace both views."""
+    create_fee_revenue_view(catalog)
+    create_peak_hour_view(catalog)
+
+
 def _ratio(numerator: str, denominator: str, per: int = 1) -> str:
     """``functions.numbers.rounded_ratio`` as SQL text."""
     thousandths = f"(CAST({numerator} AS DECIMAL(30, 2)) * {per * 1000}) div nullif({denominator}, 0)"

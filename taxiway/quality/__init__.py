@@ -11,7 +11,12 @@ from taxiway.quality.deliveries import (
     infer_file_schemas,
     quarantine_bad_lines,
 )
-from taxiway.quality.integrity import label_domain_audit, orphan_references, table_row_counts
+from taxiway.quality.integrity import (
+    label_domain_audit,
+    orphan_references,
+    table_constraint_violations,
+    table_row_counts,
+)
 from taxiway.quality.snapshots import approx_snapshot_profile, lake_source_reconciliation
 
 __all__ = [
@@ -26,5 +31,6 @@ __all__ = [
     "lake_source_reconciliation",
     "orphan_references",
     "quarantine_bad_lines",
+    "table_constraint_violations",
     "table_row_counts",
 ]

@@ -16,6 +16,7 @@ from taxiway.transforms.deliveries import (
     DELIVERED_TABLES,
     DELIVERY_ORDER,
     QUARANTINE_COLUMNS,
+    WHOLE_ROW,
     Reason,
     check_lines,
     csv_reason,
@@ -24,8 +25,6 @@ from taxiway.transforms.deliveries import (
     with_csv_fields,
 )
 
-WHOLE_LINE = "*"
-
 # A column is numeric if at least this percentage of its values are.
 NUMERIC_PERCENT = 95
 
@@ -46,7 +45,7 @@ def count_violations(lines: DataFrame, tables: Sequence[Table] = DELIVERED_TABLE
         )
     )
     is_good = F.col("broken") == ""
-    repeated_key = F.lit(f"{WHOLE_LINE}:{Reason.KEY}")
+    repeated_key = F.lit(f"{WHOLE_ROW}:{Reason.KEY}")
     charged = findings.groupBy(
         "tabla", "archivo", F.when(is_good, repeated_key).otherwise(F.col("broken")).alias("broken")
     ).agg(F.count("*").alias("lines"))
@@ -71,7 +70,7 @@ def count_violations(lines: DataFrame, tables: Sequence[Table] = DELIVERED_TABLE
 def _broken_rules(table: Table) -> Column:
     """The rules that a line breaks, as space-separated ``column:rule`` items."""
     items = (F.when(broken, f"{name}:{reason}") for name, reason, broken in field_violations(table))
-    malformed = f"{WHOLE_LINE}:{Reason.FORMAT}"
+    malformed = f"{WHOLE_ROW}:{Reason.FORMAT}"
     return F.when(F.col("bien_formada"), F.concat_ws(" ", *items)).otherwise(malformed)
 
 

@@ -1,4 +1,4 @@
-"""Checks for what no source system enforces: relationships and lists of labels.
+"""Checks for what the extracts do not guarantee: constraints, relationships and lists of labels.
 
 The reports use inner joins and exact labels, so such rows would otherwise vanish without a trace.
 """
@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from taxiway import labels
 from taxiway.functions.columns import switch
+from taxiway.functions.times import parse_time
 from taxiway.operators.frames import union_all
-from taxiway.schemas import COLLECTIONS, TABLES
-from taxiway.sources.dataset import read_table, tables_by_name
-from taxiway.transforms.documents import flatten
+from taxiway.schemas import COLLECTIONS, TABLES, TIME, Table
+from taxiway.sources.dataset import RELATIONAL_SOURCES, tables_by_name
+from taxiway.transforms.deliveries import WHOLE_ROW, Reason
+from taxiway.transforms.documents import flatten_all
 
 
 class Relationship(NamedTuple):
@@ -27,16 +29,6 @@ class Relationship(NamedTuple):
     member: str | None = None
 
 
-RELATIONAL_SOURCES = (
-    "categoria_migratoria",
-    "pasajero",
-    "ticket",
-    "checkin",
-    "aerolinea",
-    "aeronave",
-    "vuelo",
-)
-
 # Between the tables and documents as they are extracted.
 SOURCE_RELATIONSHIPS = (
     Relationship("pasajero", "id_categoria", "categoria_migratoria"),
@@ -79,6 +71,36 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     ).orderBy("tabla")
 
 
+def broken_constraints(rows: DataFrame, table: Table) -> DataFrame:
+    """How many rows break each declared rule: required columns, lengths, times and the key.
+
+    A key counts once for every row after its first. Rules that no row breaks are left out.
+    """
+    types = dict(rows.dtypes)
+    rules = {}
+    for field in table.fields:
+        if field.required:
+            rules[field.name, Reason.NULL] = F.isnull(field.name)
+        if field.max_length:
+            rules[field.name, Reason.LENGTH] = F.length(field.name) > field.max_length
+        if field.type == TIME and types[field.name] == "string":
+            rules[field.name, Reason.TYPE] = F.isnotnull(field.name) & F.isnull(parse_time(field.name))
+
+    def finding(column: str, reason: Reason, count: Column) -> Column:
+        return F.struct(F.lit(table.name), F.lit(column), F.lit(reason.value), count)
+
+    counts = [finding(*rule, F.count_if(broken)) for rule, broken in rules.items()]
+    keys = rows.dropna(subset=list(table.key)).groupBy(*table.key).count()
+    repeats = finding(WHOLE_ROW, Reason.KEY, F.sum(F.col("count") - 1))
+    return (
+        rows.agg(F.array(*counts).alias("findings"))
+        .union(keys.agg(F.array(repeats)))
+        .select(F.inline("findings"))
+        .toDF("tabla", "columna", "regla", "violaciones")
+        .where(F.col("violaciones") > 0)
+    )
+
+
 def count_orphans(
     tables: Mapping[str, DataFrame], relationships: Iterable[Relationship]
 ) -> DataFrame:
@@ -127,12 +149,21 @@ def _closest_label(value: Column, allowed: Sequence[str]) -> Column:
     return switch(folded, {label.lower(): label for label in allowed})
 
 
+def _flat_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    documents = tables_by_name(spark, data_dir, *COLLECTIONS)
+    return tables_by_name(spark, data_dir, *RELATIONAL_SOURCES) | flatten_all(documents)
+
+
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the relational tables and of the flat tables that the documents give."""
-    tables = tables_by_name(spark, data_dir, *RELATIONAL_SOURCES)
-    for name, collection in COLLECTIONS.items():
-        tables |= flatten(collection, read_table(spark, data_dir, name))
-    return row_counts(tables)
+    return row_counts(_flat_tables(spark, data_dir))
+
+
+def table_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a database with the declared constraints would reject in the extracted tables."""
+    tables = _flat_tables(spark, data_dir)
+    tables["persona"] = tables["pasajero"]
+    return union_all(broken_constraints(rows, TABLES[name]) for name, rows in tables.items())
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -204,6 +204,12 @@ def peak_hour_delays(spark: SparkSession, data_dir: str, *, zone: str = "UTC") -
     return peak_hour_report(read_table(spark, data_dir, "vuelo"), zone=zone)
 
 
+def peak_hour_delays_lake(spark: SparkSession, data_dir: str, *, zone: str = "UTC") -> DataFrame:
+    """The peak-hour report of the newest snapshot, in whole minutes with an approximate p90."""
+    flights = newest_snapshot(read_table(spark, data_dir, "vuelo_lake"))
+    return peak_hour_report(flights, zone=zone, mode=Mode.LAKE)
+
+
 def flight_delay_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-flight facts behind the delay reports, for drilling down."""
     return delay_facts(read_table(spark, data_dir, "vuelo"))

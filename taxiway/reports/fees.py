@@ -24,9 +24,14 @@ def fee_categories(categories: DataFrame) -> DataFrame:
     )
 
 
-def with_category(rows: DataFrame, passengers: DataFrame) -> DataFrame:
-    """The rows whose ``id_persona`` is a known passenger, with that passenger's category id."""
-    return skew_join(rows, passengers.select("id_persona", "id_categoria"), "id_persona")
+def with_category(rows: DataFrame, passengers: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the ``id_categoria`` of each row's ``id_persona``."""
+    return skew_join(rows, passengers.select("id_persona", "id_categoria"), "id_persona", how)
+
+
+def with_fee(rows: DataFrame, categories: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the name and fee of each row's ``id_categoria``."""
+    return skew_join(rows, fee_categories(categories), "id_categoria", how)
 
 
 def ticket_categories(tickets: DataFrame, passengers: DataFrame, flights: DataFrame) -> DataFrame:
@@ -72,11 +77,8 @@ def billing_report(
         .groupBy("id_persona", "ruc_aerolinea", "mes")
         .agg(F.count("*").alias("tickets"))
     )
-    priced = skew_join(
-        with_category(per_person, passengers), fee_categories(categories), "id_categoria"
-    )
     return with_subtotals(
-        priced,
+        with_fee(with_category(per_person, passengers), categories),
         ["ruc_aerolinea", "mes", "categoria"],
         pasajeros=F.sum("tickets"),
         personas=F.count_distinct("id_persona"),

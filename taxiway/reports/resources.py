@@ -23,6 +23,12 @@ WINDOW_DAYS = 7
 TOP = 10
 
 
+def recent_incidents(incidents: DataFrame, days: int, as_of: datetime | None = None) -> DataFrame:
+    """The incidents reported after ``as_of`` (by default now) less ``days``, with no upper bound."""
+    cutoff = shifted(time_literal(as_of) if as_of else F.current_timestamp(), -days * DAY)
+    return with_incident_times(incidents).where(F.col("fecha_reporte") > cutoff)
+
+
 def rank_failing_resources(
     incidents: DataFrame,
     resources: DataFrame,
@@ -33,26 +39,20 @@ def rank_failing_resources(
     top: int = TOP,
     mode: Mode = Mode.EXACT,
 ) -> DataFrame:
-    """The ``top`` resources by the weighted severity of their recent incidents.
+    """The ``top`` resources by the weighted severity of their ``recent_incidents``.
 
-    ``incidents`` are documents, or the flat table together with its resource ``links``. Recent
-    means reported after ``as_of`` (by default now) less ``days``, with no upper bound. Copies of a
+    ``incidents`` are documents, or the flat table together with its resource ``links``. Copies of a
     document count once. A resource listed twice in one incident counts twice in lake mode, where
     links have no key, and once in exact mode.
     """
     mode = Mode(mode)
-    cutoff = shifted(time_literal(as_of) if as_of else F.current_timestamp(), -days * DAY)
-    recent = (
-        with_incident_times(incidents)
-        .where(F.col("fecha_reporte") > cutoff)
-        .withColumns(
-            {
-                "weight": severity_weight(),
-                "critical": is_critical().cast("int"),
-                "open": F.isnull("fecha_cierre").cast("int"),
-                "repair": duration("fecha_reporte", "fecha_cierre", mode),
-            }
-        )
+    recent = recent_incidents(incidents, days, as_of).withColumns(
+        {
+            "weight": severity_weight(),
+            "critical": is_critical().cast("int"),
+            "open": F.isnull("fecha_cierre").cast("int"),
+            "repair": duration("fecha_reporte", "fecha_cierre", mode),
+        }
     )
     hits = _listed_hits(recent, mode) if links is None else _linked_hits(recent, links, mode)
     times = F.col("times")

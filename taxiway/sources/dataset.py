@@ -5,7 +5,9 @@ from datetime import UTC, date, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from taxiway.schemas import COLLECTIONS, DATE, ID, TABLES, TEXT, record
+from taxiway.schemas import COLLECTIONS, DATE, ID, TABLES, TEXT, record, tables_of
+from taxiway.session import map_concurrently
+from taxiway.sources import folders
 
 # The reporting period that jobs use unless told otherwise: from the season's first day until the
 # midnight at which the source systems were read.
@@ -13,6 +15,17 @@ PERIOD_START = date(2026, 3, 1)
 RUN_DATE = date(2026, 4, 25)
 AS_OF = datetime.combine(RUN_DATE, time.min, UTC)
 
+# The relational tables that every dataset holds.
+RELATIONAL_SOURCES = (
+    "categoria_migratoria",
+    "pasajero",
+    "ticket",
+    "checkin",
+    "aerolinea",
+    "aeronave",
+    "vuelo",
+)
+
 # Dated copies of the flight table, with times as text and the columns of both layouts.
 FLIGHT_SNAPSHOTS = record(
     id=ID,
@@ -67,6 +80,27 @@ def discover_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def discover_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
+    """``discover_table`` for several tables, by name."""
+    found = map_concurrently(spark, lambda name: discover_table(spark, data_dir, name), names)
+    return dict(zip(names, found, strict=True))
+
+
+def system_tables(spark: SparkSession, data_dir: str, system: str) -> dict[str, DataFrame]:
+    """Those tables of a relational system that the dataset holds, as the system itself has them."""
+    held = folders.children(spark, data_dir)
+    names = [table.name for table in tables_of(system) if f"{table.name}.parquet" in held]
+    if not names:
+        raise FileNotFoundError(f"{data_dir} holds no table of {system}")
+    tables = discover_tables(spark, data_dir, *names)
+    if "pasajero" in tables:
+        person = TABLES["persona"].columns
+        if "persona" not in tables:
+            tables["persona"] = tables["pasajero"].select(*person)
+        tables["pasajero"] = tables["pasajero"].drop(*person[1:])
+    return {name: tables[name] for name in TABLES if name in tables}
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

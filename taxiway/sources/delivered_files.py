@@ -15,13 +15,13 @@ _NAMED_AFTER_TABLE = r"([^/]+)\.\w+$"
 
 
 def read_delivered_lines(spark: SparkSession, inbox: str, default_date: date) -> DataFrame:
-    """Every line of the ``.csv`` and ``.jsonl`` files below ``inbox``, with its origin.
+    """Every line of the ``.csv``, ``.jsonl`` and part files below ``inbox``, with its origin.
 
     Returns ``archivo``, ``linea``, ``tabla``, ``fecha_entrega`` and ``texto``. A file outside a
     dated folder counts as delivered on ``default_date``. A large file is read by many tasks; its
     lines are numbered from the sizes of the splits before theirs.
     """
-    files = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.{csv,jsonl}").text(inbox)
+    files = spark.read.text(inbox, recursiveFileLookup=True, pathGlobFilter="{*.csv,*.jsonl,part-*}")
     lines = materialize(
         files.select(
             F.col("_metadata.file_path").alias("path"),

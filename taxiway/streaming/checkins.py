@@ -6,8 +6,7 @@ from pyspark.sql.types import StructType
 
 from taxiway.functions.numbers import amount
 from taxiway.functions.times import MINUTE, elapsed, period_number, utc_date
-from taxiway.operators.joins import skew_join
-from taxiway.reports.fees import FEE_TABLES, fee_categories, ticket_categories
+from taxiway.reports.fees import FEE_TABLES, ticket_categories, with_fee
 from taxiway.schemas import INTEGER
 from taxiway.sources.dataset import read_tables, stream_table
 from taxiway.sources.scratch import Staged, materialize, new_folder
@@ -29,11 +28,7 @@ def fee_accrual_job(
 
     The fee of each ticket is worked out once per run, not once per batch.
     """
-    fees = materialize(
-        skew_join(
-            ticket_categories(tickets, passengers, flights), fee_categories(categories), "id_categoria"
-        )
-    )
+    fees = materialize(with_fee(ticket_categories(tickets, passengers, flights), categories))
     totals = (
         checkins.join(fees, "id_ticket")
         .groupBy(utc_date("fecha_hora").alias("fecha"), "id_categoria", "categoria")

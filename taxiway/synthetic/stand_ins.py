@@ -1,0 +1,94 @@
+"""Made-up stand-ins for single tables of a real dataset, for staging systems and load tests.
+
+A stand-in keeps the real table's keys, or follows from its real parents, and draws everything else.
+It has a realistic size and joins to the rest of the dataset, but holds none of the real values.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from taxiway.schemas import TABLES
+from taxiway.sources.dataset import read_table, read_tables
+from taxiway.synthetic import flights, infrastructure, people, tickets
+from taxiway.synthetic.draws import Season
+from taxiway.transforms.deliveries import good_rows
+
+
+def _keys(table: DataFrame) -> DataFrame:
+    return table.select(table.columns[0])
+
+
+def _delivered_keys(lines: DataFrame, name: str) -> DataFrame:
+    return good_rows(lines, TABLES[name]).select(*TABLES[name].key).distinct()
+
+
+def generate_people(spark: SparkSession, data_dir: str, *, seed: int = 1) -> DataFrame:
+    """An invented name and date of birth for every passenger."""
+    return people.persons(_keys(read_table(spark, data_dir, "pasajero")), Season(seed))
+
+
+def generate_passengers(spark: SparkSession, data_dir: str, *, seed: int = 1) -> DataFrame:
+    """An invented, unique document and a fee category for every passenger."""
+    return people.passengers(_keys(read_table(spark, data_dir, "pasajero")), Season(seed))
+
+
+def generate_employees(spark: SparkSession, data_dir: str, *, seed: int = 1) -> DataFrame:
+    """An invented identity, with a licence or a ground area, for every delivered employee."""
+    lines = read_table(spark, data_dir, "archivo_linea")
+    return people.staff(_delivered_keys(lines, "empleado"), Season(seed))
+
+
+def generate_aircraft(spark: SparkSession, data_dir: str, *, seed: int = 1) -> DataFrame:
+    """An invented model, capacity and class for every plate of the fleet."""
+    return flights.aircraft(_keys(read_table(spark, data_dir, "aeronave")), Season(seed))
+
+
+def generate_flights(spark: SparkSession, data_dir: str, *, seed: int = 1) -> DataFrame:
+    """An invented schedule and outcome for every flight id, on the real airlines and fleet."""
+    real, airlines, fleet = read_tables(spark, data_dir, "vuelo", "aerolinea", "aeronave")
+    return flights.flights(_keys(real), airlines, fleet, Season(seed))
+
+
+def generate_crew_assignments(spark: SparkSession, data_dir: str, *, seed: int = 1) -> DataFrame:
+    """A roster of three to six licensed crew members for every flight."""
+    schedule, lines = read_tables(spark, data_dir, "vuelo", "archivo_linea")
+    return flights.rosters(_keys(schedule), _delivered_keys(lines, "tripulacion"), Season(seed))
+
+
+def generate_tickets(spark: SparkSession, data_dir: str, *, seed: int = 1) -> DataFrame:
+    """An invented holder, flight, price and state for every ticket id."""
+    real, holders, schedule = read_tables(spark, data_dir, "ticket", "pasajero", "vuelo")
+    return tickets.tickets(_keys(real), _keys(holders), schedule, Season(seed))
+
+
+def generate_checkins(spark: SparkSession, data_dir: str, *, seed: int = 1) -> DataFrame:
+    """An invented check-in for every ticket that is checked in or boarded on a known flight."""
+    return tickets.checkins(*read_tables(spark, data_dir, "ticket", "vuelo"), Season(seed))
+
+
+def generate_baggage(spark: SparkSession, data_dir: str, *, seed: int = 1) -> DataFrame:
+    """Invented bags for the tickets that are neither cancelled nor no-shows."""
+    return tickets.bags(read_table(spark, data_dir, "ticket"), Season(seed))
+
+
+def generate_resources(spark: SparkSession, data_dir: str, *, seed: int = 1) -> DataFrame:
+    """An invented jet bridge or radar for every resource id."""
+    ids = _keys(read_table(spark, data_dir, "recursos")).distinct()
+    return infrastructure.resources(ids, Season(seed))
+
+
+def generate_incidents(spark: SparkSession, data_dir: str, *, seed: int = 1) -> DataFrame:
+    """An invented document for every incident id, on the real resources and flights."""
+    real, equipment, schedule = read_tables(spark, data_dir, "incidencias", "recursos", "vuelo")
+    return infrastructure.incidents(_keys(real).distinct(), equipment, schedule, Season(seed))
+
+
+def generate_descriptions(spark: SparkSession, data_dir: str, *, seed: int = 1) -> DataFrame:
+    """Invented text of the right type to replace each incident's free-text description."""
+    typed = read_table(spark, data_dir, "incidencias").select("id", "tipo_incidencia").distinct()
+    return infrastructure.with_description(typed, Season(seed))
+
+
+def generate_assignments(spark: SparkSession, data_dir: str, *, seed: int = 1) -> DataFrame:
+    """A real jet bridge, and sometimes a second resource, drawn for every flight."""
+    schedule, equipment = read_tables(spark, data_dir, "vuelo", "recursos")
+    return infrastructure.assignments(_keys(schedule), equipment, Season(seed))

@@ -38,6 +38,9 @@ DELIVERY_ORDER = ("fecha_entrega", *LINE_KEY)
 QUARANTINE_COLUMNS = (*LINE_KEY, "tabla", "texto", "motivo")
 QUARANTINE_SCHEMA = "archivo string, linea bigint, tabla string, texto string, motivo string"
 
+# Stands for the column in a finding that concerns no single column.
+WHOLE_ROW = "*"
+
 
 class Reason(StrEnum):
     """Why a line is not loaded. A line gets the first reason that applies."""

@@ -1,5 +1,7 @@
 """Flattening the three document collections into five relational tables."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from taxiway.functions.incidents import (
 )
 from taxiway.operators.frames import union_all
 from taxiway.operators.joins import skew_join
-from taxiway.schemas import ASSIGNMENTS, RESOURCES, TABLES, Collection
+from taxiway.schemas import ASSIGNMENTS, COLLECTIONS, RESOURCES, TABLES, Collection
 from taxiway.sources.dataset import read_table
 from taxiway.transforms.conform import with_parsed_times
 
@@ -108,6 +110,15 @@ def flatten(
     return {"incidencia": incident_rows(documents), **links}
 
 
+def flatten_all(collections: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The flat tables of several collections, which are given by name."""
+    return {
+        table: rows
+        for name, documents in collections.items()
+        for table, rows in flatten(COLLECTIONS[name], documents).items()
+    }
+
+
 def flatten_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jet-bridge and radar documents as one table of eight columns."""
     return resource_rows(read_table(spark, data_dir, "recursos"))
