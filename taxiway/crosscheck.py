@@ -27,8 +27,13 @@ def has_sql(job: Callable) -> bool:
 
 def sql_for(job: Callable) -> str:
     """One self-contained statement that returns the same rows as the job."""
+    return expand_sql(_statement_file(job).read_text(encoding="utf-8"))
+
+
+def expand_sql(text: str) -> str:
+    """Write out the shared relations and ``valid_time`` calls of a statement."""
     shared: dict[str, str] = {}
-    statement = _resolve(_statement_file(job), shared)
+    statement = _resolve(text, shared)
     if shared:
         relations = ",\n".join(f"{name} AS MATERIALIZED (\n{sql})" for name, sql in shared.items())
         statement = f"WITH {relations}\nSELECT * FROM (\n{statement})"
@@ -39,12 +44,11 @@ def _statement_file(job: Callable) -> Traversable:
     return files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
 
 
-def _resolve(file: Traversable, shared: dict[str, str]) -> str:
-    """The file's SQL, after adding the relations it uses to ``shared``, dependencies first."""
-    text = file.read_text(encoding="utf-8")
+def _resolve(text: str, shared: dict[str, str]) -> str:
+    """The bare SQL, after adding the relations it uses to ``shared``, dependencies first."""
     uses = _USES.match(text)
     for name in uses[1].split(", ") if uses else []:
         if name not in shared:
             source = files("taxiway.transforms") / "sql" / "shared" / f"{name}.sql"
-            shared[name] = _resolve(source, shared)
+            shared[name] = _resolve(source.read_text(encoding="utf-8"), shared)
     return _USES.sub("", text)

@@ -22,9 +22,9 @@ HISTORY_DAYS = 28
 MIN_HISTORY_DAYS = 7
 THRESHOLD = 3.0
 
-# A resource's history is blended with this many days of the average resource of its type, so that
-# one incident on a resource that never had any is not infinitely surprising.
-PRIOR_DAYS = 7
+# A resource counts as average for its type until it has about this many events of its own (a gamma
+# prior). One incident on a resource that never had any is then not infinitely surprising.
+PRIOR_EVENTS = 2
 
 
 def daily_activity(
@@ -75,14 +75,14 @@ def unusual_days(activity: DataFrame, threshold: float = THRESHOLD) -> DataFrame
 
     def assess(signal: str) -> Column:
         own, peer = F.col(signal), F.col(f"peer_{signal}")
-        own_mean = F.avg(own).over(history)
-        relative = F.coalesce(F.try_divide(own_mean, F.avg(peer).over(history)), F.lit(1.0))
-        burstiness = F.try_divide(F.var_samp(own).over(history), own_mean)
+        own_events, peer_events = (F.sum(count).over(history) + PRIOR_EVENTS for count in (own, peer))
+        burstiness = F.try_divide(F.var_samp(own).over(history), F.avg(own).over(history))
+        uncertainty = 1 + peer / peer_events
         return F.struct(
             F.lit(signal).alias("senal"),
             own.alias("observado"),
-            (peer * (days * relative + PRIOR_DAYS) / (days + PRIOR_DAYS)).alias("esperado"),
-            F.greatest(burstiness, F.lit(1.0)).alias("dispersion"),
+            (peer * own_events / peer_events).alias("esperado"),
+            F.greatest(burstiness, uncertainty).alias("dispersion"),
         )
 
     score = _poisson_residual(F.col("observado"), F.col("esperado")) / F.sqrt("dispersion")

@@ -72,7 +72,10 @@ def _centres(rows: DataFrame, point: list[Column], segments: int) -> list[list[f
     cells = rows.groupBy(F.array(*(F.floor(axis / CELL_WIDTH) for axis in point)).alias("cell")).agg(
         F.array(*map(F.avg, point)).alias("mean"), F.count("*").alias("weight")
     )
-    with Staged(cells.orderBy("cell")) as stored:
+    staged = Staged(cells.orderBy("cell"), cells=F.count("*"))
+    with staged as stored:
+        if staged.metrics["cells"] <= segments:
+            return sorted(row.mean for row in stored.take(segments))
         weighted = stored.select(array_to_vector(F.col("mean")).alias("features"), "weight")
 
         def fit(seed: int) -> KMeansModel:

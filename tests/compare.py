@@ -1,7 +1,9 @@
 """Comparing Spark results with expected rows, and with DuckDB."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -17,6 +19,14 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
+def final_plan(result: DataFrame) -> str:
+    """The physical plan as it stands after adaptive execution has run it."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
 def duck(data_dir: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB over a dataset's tables."""
     with duckdb.connect() as connection:
