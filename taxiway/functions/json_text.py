@@ -20,6 +20,9 @@ from pyspark.sql.types import (
 
 from taxiway.functions.columns import all_of
 
+# What ``schema_of_variant`` calls a JSON null.
+_NULL = "VOID"
+
 
 def parse_framed(line: Column) -> Column:
     """Parse ``[line, checksum]``, to be opened with ``framed_value``.
@@ -46,29 +49,29 @@ def typed_document(value: Column, schema: StructType) -> Column:
 
 
 def _conforms(value: Column, data_type: DataType) -> Column:
-    return value.isNull() | F.is_variant_null(value) | _has_type(value, data_type)
-
-
-def _has_type(value: Column, data_type: DataType) -> Column:
-    written = F.schema_of_variant(value)
+    # Describing a whole object or list is costly, so those are recognised by casting them.
+    written = F.coalesce(F.schema_of_variant(value), F.lit(_NULL))
     match data_type:
         case StructType():
-            return written.startswith("OBJECT") & all_of(
+            fields_conform = all_of(
                 _conforms(F.try_variant_get(value, f"$.{field.name}", "variant"), field.dataType)
                 for field in data_type
             )
+            is_object = value.try_cast(StructType()).isNotNull()
+            return F.when(is_object, fields_conform).otherwise(written == _NULL)
         case ArrayType(elementType=element_type):
-            return written.startswith("ARRAY") & F.forall(
-                value.try_cast("array<variant>"), lambda element: _conforms(element, element_type)
-            )
+            elements = value.try_cast("array<variant>")
+            elements_conform = F.forall(elements, lambda element: _conforms(element, element_type))
+            return F.coalesce(elements_conform, written == _NULL)
         case IntegralType():
-            return (written == "BIGINT") & value.try_cast(data_type).isNotNull()
+            in_range = value.try_cast(data_type).isNotNull()
+            return F.when(written == "BIGINT", in_range).otherwise(written == _NULL)
         case NumericType():
-            return written.isin("BIGINT", "DOUBLE") | written.startswith("DECIMAL")
+            return written.rlike(f"^({_NULL}|BIGINT|DOUBLE|DECIMAL)")
         case StringType():
-            return written == "STRING"
+            return written.isin(_NULL, "STRING")
         case BooleanType():
-            return written == "BOOLEAN"
+            return written.isin(_NULL, "BOOLEAN")
     raise TypeError(f"JSON values of type {data_type.simpleString()} are not supported")
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxiway.functions.columns import first_match, matches_whole, switch
-from taxiway.functions.csv_text import WHOLE_NUMBER, typed_value
+from taxiway.functions.csv_text import WHOLE_NUMBER, unquote
 from taxiway.operators.frames import union_all
-from taxiway.schemas import COLLECTIONS, Table
+from taxiway.schemas import COLLECTIONS, Field, Table
 from taxiway.sources.dataset import read_table
 from taxiway.sources.folders import save_result
 from taxiway.sources.scratch import materialize, new_folder
@@ -19,9 +19,9 @@ from taxiway.transforms.deliveries import (
     WHOLE_ROW,
     Reason,
     check_lines,
-    csv_reason,
-    field_text,
-    field_violations,
+    field_faults,
+    line_reason,
+    map_fields,
     with_csv_fields,
 )
 
@@ -40,50 +40,51 @@ def count_violations(lines: DataFrame, tables: Sequence[Table] = DELIVERED_TABLE
             "tabla",
             "fecha_entrega",
             "archivo",
-            switch("tabla", {table.name: _broken_rules(table) for table in tables}).alias("broken"),
-            switch("tabla", {table.name: _typed_key(table) for table in tables}).alias("key"),
+            F.array_join(field_faults(tables), ",", "").alias("faults"),
+            F.concat_ws(",", map_fields(tables, _key_part)).alias("key"),
         )
     )
-    is_good = F.col("broken") == ""
-    repeated_key = F.lit(f"{WHOLE_ROW}:{Reason.KEY}")
-    charged = findings.groupBy(
-        "tabla", "archivo", F.when(is_good, repeated_key).otherwise(F.col("broken")).alias("broken")
-    ).agg(F.count("*").alias("lines"))
+    is_good = F.btrim("faults", F.lit(",")) == ""
+    charged = findings.groupBy("tabla", "archivo", "faults").agg(F.count("*").alias("lines"))
     credited = (
         findings.where(is_good)
-        .groupBy("tabla", "key")
-        .agg(F.min(F.struct("fecha_entrega", "archivo")).alias("first"))
-        .select("tabla", "first.archivo", repeated_key.alias("broken"), F.lit(-1).alias("lines"))
+        .groupBy("key", "tabla")
+        .agg(F.min(F.struct("fecha_entrega", "archivo", "faults")).alias("first"))
+        .groupBy("tabla", "first.archivo", "first.faults")
+        .agg((-F.count("*")).alias("lines"))
+    )
+
+    def whole_line(reason: Reason) -> Column:
+        return F.create_map(F.lit(WHOLE_ROW), F.lit(reason.value))
+
+    columns = switch("tabla", {table.name: F.lit(table.columns) for table in tables})
+    rules = first_match(
+        [(F.isnull("faults"), whole_line(Reason.FORMAT)), (is_good, whole_line(Reason.KEY))],
+        default=F.map_from_arrays(columns, F.split("faults", ",")),
     )
-    rule = F.split("rule", ":")
     return (
         charged.unionByName(credited)
-        .withColumn("rule", F.explode(F.split("broken", " ")))
-        .groupBy("tabla", "rule", "archivo")
+        .select("tabla", "archivo", "lines", F.explode(rules).alias("columna", "regla"))
+        .where(F.col("regla") != "")
+        .groupBy("tabla", "columna", "regla", "archivo")
         .agg(F.sum("lines").alias("lines"))
         .where(F.col("lines") > 0)
-        .groupBy("tabla", rule[0].alias("columna"), rule[1].alias("regla"))
+        .groupBy("tabla", "columna", "regla")
         .agg(F.sum("lines").alias("violaciones"), F.count("*").alias("archivos"))
     )
 
 
-def _broken_rules(table: Table) -> Column:
-    """The rules that a line breaks, as space-separated ``column:rule`` items."""
-    items = (F.when(broken, f"{name}:{reason}") for name, reason, broken in field_violations(table))
-    malformed = f"{WHOLE_ROW}:{Reason.FORMAT}"
-    return F.when(F.col("bien_formada"), F.concat_ws(" ", *items)).otherwise(malformed)
-
-
-def _typed_key(table: Table) -> Column:
-    parts = (typed_value(field_text(at), item) for at, item in enumerate(table.fields) if item.key)
-    return F.array(*(part.cast("string") for part in parts))
+def _key_part(text: Column, field: Field) -> Column:
+    """A key field in one spelling, so that 007 equals 7; its length keeps the parts apart."""
+    value = text.try_cast(field.type).cast("string")
+    return F.concat(value, F.lit(":"), F.length(value)) if field.key else F.lit(None)
 
 
 def with_reasons(lines: DataFrame, tables: Sequence[Table] = DELIVERED_TABLES) -> DataFrame:
     """Every data line of the tables and of the document collections, with its ``motivo``."""
-    reason = switch("tabla", {table.name: csv_reason(table) for table in tables})
+    records = with_csv_fields(lines, tables).withColumn("faults", field_faults(tables))
     checked = [
-        with_csv_fields(lines, tables).withColumn("motivo", reason),
+        records.withColumn("motivo", line_reason(F.col("faults"))),
         *(check_lines(lines, collection) for collection in COLLECTIONS.values()),
     ]
     return union_all(part.select(*QUARANTINE_COLUMNS) for part in checked)
@@ -91,13 +92,10 @@ def with_reasons(lines: DataFrame, tables: Sequence[Table] = DELIVERED_TABLES) -
 
 def infer_schemas(lines: DataFrame, tables: Sequence[Table] = DELIVERED_TABLES) -> DataFrame:
     """Name, type and value counts of each field position, from all well-formed lines."""
-    widest = max(len(table.fields) for table in tables)
-    fields = F.slice(F.array(*map(field_text, range(widest))), 1, "campos")
-    value = F.coalesce("value", F.lit(""))
+    value = F.coalesce(unquote(F.col("field")), F.lit(""))
     profile = (
         with_csv_fields(lines, tables)
-        .where("bien_formada")
-        .select("tabla", F.posexplode(fields).alias("index", "value"))
+        .select("tabla", F.posexplode("campos").alias("index", "field"))
         .groupBy("tabla", "index")
         .agg(
             F.count_if(value != "").alias("valores"),

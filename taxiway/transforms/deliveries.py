@@ -4,18 +4,18 @@ A bad line never becomes a row with nulls: it gets a reason, ``motivo``, and kee
 that the sender can fix it. All of this is row by row, so it serves batches and streams alike.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Sequence
 from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
-from taxiway.functions.columns import any_of, first_match
+from taxiway.functions.columns import any_of, first_match, switch
 from taxiway.functions.csv_text import split_fields, typed_value, unquote
 from taxiway.functions.incidents import FLIGHT_IDS, RESOURCE_IDS
 from taxiway.operators.frames import evaluate_once
-from taxiway.schemas import INCIDENTS, TABLES, Collection, Table
+from taxiway.schemas import INCIDENTS, TABLES, Collection, Field, Table
 from taxiway.sources.dataset import read_table
 from taxiway.sources.documents import with_document
 
@@ -64,55 +64,66 @@ def data_lines(lines: DataFrame, *declared: Table | Collection) -> DataFrame:
     return lines.where((table.isin(csv) & (F.col("linea") > 1)) | table.isin(json))
 
 
-def field_text(position: int) -> Column:
-    """The unquoted text of a field, counted from 0, in the rows of ``with_csv_fields``."""
-    return F.col(f"campo_{position}")
+def with_csv_fields(lines: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """The tables' data lines with ``campos``: the fields in their quotes, or null if malformed."""
+    width = switch("tabla", {table.name: len(table.fields) for table in tables})
+    split = data_lines(lines, *tables).withColumn("campos", split_fields(F.col("texto")))
+    return evaluate_once(split, campos=F.when(F.size("campos") == width, F.col("campos")))
 
 
-def with_csv_fields(lines: DataFrame, tables: Iterable[Table]) -> DataFrame:
-    """The tables' data lines with ``bien_formada``, the count ``campos`` and each ``field_text``."""
-    tables = list(tables)
-    width = F.create_map(*(F.lit(item) for t in tables for item in (t.name, len(t.fields))))
-    split = data_lines(lines, *tables).withColumn("campos", split_fields(F.col("texto")))
-    values = {
-        f"campo_{position}": unquote(F.get("campos", position))
-        for position in range(max(len(table.fields) for table in tables))
-    }
-    count = F.array_size("campos")
-    well_formed = F.equal_null(count, width[F.col("tabla")])
-    return evaluate_once(split, campos=count, bien_formada=well_formed, **values)
-
-
-def field_violations(table: Table) -> list[tuple[str, Reason, Column]]:
-    """Each rule on a single field: its column, its reason, and when a well-formed line breaks it."""
-    rules = []
-    for position, field in enumerate(table.fields):
-        text = field_text(position)
-        if field.required:
-            rules.append((field.name, Reason.NULL, F.isnull(text)))
-        misfit = F.isnotnull(text) & F.isnull(typed_value(text, field))
-        reason = Reason.LENGTH if isinstance(field.type, StringType) else Reason.TYPE
-        rules.append((field.name, reason, misfit))
-    return rules
+def map_fields(tables: Sequence[Table], function: Callable[[Column, Field], Column]) -> Column:
+    """An array of ``function(text, declared field)`` for the fields of each line's own table.
+
+    This loops over ``campos``. Spelling out every field of every table would generate one method
+    too long for the JVM to compile, and run several times slower.
+    """
+
+    def of_table(table: Table) -> Column:
+        def apply(text: Column, position: Column) -> Column:
+            return switch(position, dict(enumerate(function(text, item) for item in table.fields)))
+
+        return F.transform(F.transform("campos", unquote), apply)
+
+    return switch("tabla", {table.name: of_table(table) for table in tables})
 
 
-def csv_reason(table: Table) -> Column:
-    """Why a line from ``with_csv_fields`` is bad; null if it is good."""
-    rules = sorted(field_violations(table), key=lambda rule: list(Reason).index(rule[1]))
-    malformed = (~F.col("bien_formada"), Reason.FORMAT.value)
-    return first_match([malformed, *((broken, reason.value) for _, reason, broken in rules)])
+def field_faults(tables: Sequence[Table]) -> Column:
+    """For each field in ``campos``, the reason why its table refuses it, or null."""
+    return map_fields(tables, lambda text, field: _fault(text, typed_value(text, field), field))
+
+
+def line_reason(faults: Column) -> Column:
+    """Why a line from ``with_csv_fields`` is bad, given its fields' faults; null if it is good."""
+    in_fields = [
+        (F.array_contains(faults, reason.value), reason.value)
+        for reason in (Reason.NULL, Reason.TYPE, Reason.LENGTH)
+    ]
+    return first_match([(F.isnull("campos"), Reason.FORMAT.value), *in_fields])
+
+
+def _fault(text: Column, typed: Column, field: Field) -> Column:
+    misfit = Reason.LENGTH if isinstance(field.type, StringType) else Reason.TYPE
+    missing = Reason.NULL.value if field.required else None
+    return F.when(F.isnull(text), missing).when(F.isnull(typed), misfit.value)
 
 
 def check_lines(lines: DataFrame, declared: Table | Collection) -> DataFrame:
     """The data lines of one table or collection, with its typed columns and ``motivo``."""
     if isinstance(declared, Collection):
         return _check_documents(lines, declared)
-    typed = {
-        field.name: typed_value(field_text(position), field)
-        for position, field in enumerate(declared.fields)
-    }
-    checked = evaluate_once(with_csv_fields(lines, [declared]), motivo=csv_reason(declared), **typed)
-    return checked.select(*lines.columns, "motivo", *typed)
+    return _check_records(lines, declared)
+
+
+def _check_records(lines: DataFrame, table: Table) -> DataFrame:
+    texts, typed, faults = {}, {}, []
+    for position, field in enumerate(table.fields):
+        text = f"campo_{position}"
+        texts[text] = unquote(F.get("campos", position))
+        typed[field.name] = typed_value(F.col(text), field)
+        faults.append(_fault(F.col(text), F.col(field.name), field))
+    parsed = evaluate_once(with_csv_fields(lines, [table]).withColumns(texts), **typed)
+    checked = evaluate_once(parsed, faults=F.array(*faults))
+    return checked.select(*lines.columns, line_reason(F.col("faults")).alias("motivo"), *typed)
 
 
 def _check_documents(lines: DataFrame, collection: Collection) -> DataFrame:
