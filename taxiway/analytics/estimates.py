@@ -41,7 +41,9 @@ def distinct_travellers(sketches: DataFrame) -> DataFrame:
 
 def checkin_leads(checkins: DataFrame, tickets: DataFrame, flights: DataFrame) -> DataFrame:
     """Percentiles of the minutes from check-in to departure, by flight type and scheduled hour."""
-    flown = on_active_flights(checkins.join(tickets, "id_ticket"), flights, "tipo", "hora_programada")
+    flown = on_active_flights(
+        checkins.join(tickets, "id_ticket"), flights, "tipo", "hora_programada"
+    )
     lead = elapsed("fecha_hora", "hora_programada") / MINUTE
     sketch = F.percentile_approx(lead, [percent / 100 for percent in LEAD_PERCENTS], LEAD_ACCURACY)
     return flown.groupBy("tipo", hour_of_day("hora_programada").alias("hora")).agg(

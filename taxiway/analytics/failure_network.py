@@ -48,7 +48,7 @@ def cofailures(incidents: DataFrame, min_shared: int = MIN_SHARED_INCIDENTS) ->
 def failure_clusters(
     incidents: DataFrame, resources: DataFrame, min_shared: int = MIN_SHARED_INCIDENTS
 ) -> DataFrame:
-    """Each known resource's cluster under the links of ``cofailures``, and its direct neighbours."""
+    """Each known resource's cluster under the links of ``cofailures``, and its neighbours."""
     nodes = _nodes(resources)
     links = frequent_pairs(materialize(_resource_sets(incidents)), min_shared).select("a", "b")
     for end in ("a", "b"):

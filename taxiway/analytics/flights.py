@@ -23,7 +23,8 @@ def rolling_punctuality(flights: DataFrame) -> DataFrame:
     )
     week = Window.partitionBy("ruc_aerolinea").orderBy(F.unix_date("fecha")).rangeBetween(-6, 0)
     return (
-        daily.withColumns({f"{name}_7d": F.sum(name).over(week) for name in ("vuelos", "retrasados")})
+        daily.withColumn("vuelos_7d", F.sum("vuelos").over(week))
+        .withColumn("retrasados_7d", F.sum("retrasados").over(week))
         .withColumn("pct_7d", 100 * F.col("retrasados_7d") / F.col("vuelos_7d"))
         .withColumn("puesto", F.rank().over(Window.partitionBy("fecha").orderBy("pct_7d")))
     )

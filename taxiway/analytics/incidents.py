@@ -35,12 +35,13 @@ def backlog_by_day(incidents: DataFrame, first_day: date, last_day: date) -> Dat
     so the spreading grows with the calendar and not with the incidents.
     """
     reported = F.col("fecha_reporte")
+    last_open = F.date_sub(next_midnight_date("fecha_cierre"), 1)
     cohorts = (
         reported_incidents(incidents)
         .groupBy(
             severity_weight().alias("peso"),
             F.greatest(next_midnight_date(reported), F.lit(first_day)).alias("first"),
-            F.least(F.date_sub(next_midnight_date("fecha_cierre"), 1), F.lit(last_day)).alias("last"),
+            F.least(last_open, F.lit(last_day)).alias("last"),
             next_midnight_date(shifted(reported, OVERDUE_AFTER + 1)).alias("overdue_from"),
         )
         .agg(
@@ -147,7 +148,7 @@ def _naming_the_flight(uses: DataFrame, spells: DataFrame) -> DataFrame:
 
 
 def delay_impact(incidents: DataFrame, flights: DataFrame, tickets: DataFrame) -> DataFrame:
-    """Delay and passenger minutes per incident type. A flight's incidents share its delay equally."""
+    """Delay and passenger minutes per incident type. A flight's incidents get equal shares."""
     mentions = without_copies(incidents).select(
         "id",
         F.coalesce("tipo_incidencia", F.lit(labels.OTHER_INCIDENT)).alias("tipo_incidencia"),
@@ -155,14 +156,14 @@ def delay_impact(incidents: DataFrame, flights: DataFrame, tickets: DataFrame) -
     )
     minutes_late = F.greatest(delay() / MINUTE, F.lit(0.0)).alias("minutes")
     links = materialize(on_active_flights(mentions, flights, minutes_late))
-    travellers = tickets.where(is_travelling()).groupBy("id_vuelo").agg(F.count("*").alias("aboard"))
+    travellers = tickets.where(is_travelling()).groupBy("id_vuelo").count()
     all_links = F.sum("links").over(Window.partitionBy("id_vuelo"))
     shares = (
         links.groupBy("id_vuelo", "tipo_incidencia")
         .agg(F.count("*").alias("links"), F.max("minutes").alias("minutes"))
         .withColumn("share", F.col("minutes") * F.col("links") / all_links)
         .join(travellers, "id_vuelo", "left")
-        .fillna(0, ["aboard"])
+        .withColumn("aboard", F.zeroifnull("count"))
         .groupBy("tipo_incidencia")
         .agg(
             F.count("*").alias("vuelos"),

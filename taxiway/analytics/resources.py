@@ -23,7 +23,7 @@ _SLICE = 6 * HOUR
 def availability(incidents: DataFrame, resources: DataFrame, start: date, end: date) -> DataFrame:
     """Each resource's outages from 00:00 UTC on ``start`` until 00:00 UTC on ``end``.
 
-    Overlapping or touching incidents are one outage; an incident that is still open lasts to the end.
+    Overlapping or touching incidents are one outage, and an open incident lasts to the end.
     """
     period_start, period_end = (F.unix_seconds(midnight(F.lit(day))) for day in (start, end))
     spans = (

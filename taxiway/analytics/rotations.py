@@ -9,7 +9,6 @@ from taxiway.functions.times import HOUR, MINUTE, elapsed
 from taxiway.operators.ordered import BLOCK, OrderedGroups
 from taxiway.operators.reach import nearest_source
 from taxiway.sources.dataset import read_table, read_tables
-from taxiway.sources.scratch import materialize
 from taxiway.transforms.deliveries import crew_roster
 from taxiway.transforms.documents import flight_links
 from taxiway.transforms.flights import active_flights, on_active_flights
@@ -51,7 +50,9 @@ def delay_chains(flights: DataFrame) -> DataFrame:
             F.sum("minutes").alias("retraso_total_min"),
         )
         .where(F.col("vuelos") > 1)
-        .select("id_vuelo_inicial", "id_vuelo_final", "placa_aeronave", "vuelos", "retraso_total_min")
+        .select(
+            "id_vuelo_inicial", "id_vuelo_final", "placa_aeronave", "vuelos", "retraso_total_min"
+        )
     )
 
 
@@ -84,7 +85,9 @@ def connections(tickets: DataFrame, flights: DataFrame) -> DataFrame:
     return (
         _in_sequence(legs, "id_persona", "hora_real", "origen", "destino")
         .rows.where(connects)
-        .groupBy(F.col("previous.origen").alias("origen"), F.col("origen").alias("escala"), "destino")
+        .groupBy(
+            F.col("previous.origen").alias("origen"), F.col("origen").alias("escala"), "destino"
+        )
         .agg(
             F.count("*").alias("conexiones"),
             F.count_distinct("id_persona").alias("personas"),
@@ -102,7 +105,7 @@ def knock_on_reach(incidents: DataFrame, flights: DataFrame, roster: DataFrame)
     sources = on_active_flights(flight_links(incidents.where(is_critical())), flights).select(
         F.col("id_vuelo").alias("node"), F.col("id_incidencia").alias("source")
     )
-    reached = nearest_source(materialize(_handovers(flights, roster)), sources)
+    reached = nearest_source(_handovers(flights, roster), sources)
     return reached.toDF("id_vuelo", "saltos", "id_incidencia")
 
 
@@ -150,5 +153,7 @@ def passenger_connections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_knock_on_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The later flights that critical incidents can reach through shared aircraft and crew."""
-    incidents, flights, lines = read_tables(spark, data_dir, "incidencias", "vuelo", "archivo_linea")
+    incidents, flights, lines = read_tables(
+        spark, data_dir, "incidencias", "vuelo", "archivo_linea"
+    )
     return knock_on_reach(incidents, flights, crew_roster(lines))

@@ -10,7 +10,8 @@ WITH spans AS (
     FROM (SELECT recurso_id, unnest([down, up]) AS moment, unnest([1, -1]) AS change FROM spans)
     GROUP BY 1, 2
 ), outages AS (
-    SELECT recurso_id, moment - lag(moment) OVER (PARTITION BY recurso_id ORDER BY moment) AS seconds
+    SELECT recurso_id,
+        moment - lag(moment) OVER (PARTITION BY recurso_id ORDER BY moment) AS seconds
     FROM depth WHERE still_down IN (0, net) QUALIFY still_down = 0
 )
 SELECT recurso_id, count(seconds) AS caidas, coalesce(sum(seconds), 0)::BIGINT AS segundos_caido,

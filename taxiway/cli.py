@@ -141,7 +141,9 @@ def build_parser() -> argparse.ArgumentParser:
     ingesting.add_argument("--local-folder", default=IngestRun.local_folder)
     for sub in (populating, ingesting):
         sub.add_argument("system", choices=INGESTS)
-        sub.add_argument("--properties", type=_properties, metavar="FILE", help="JDBC key=value lines")
+        sub.add_argument(
+            "--properties", type=_properties, metavar="FILE", help="JDBC key=value lines"
+        )
 
     command(catalog, "lake", dated=True).add_argument("--database", default=LAKE_DATABASE)
     command(flatten, "inbox", "output", dated=True)

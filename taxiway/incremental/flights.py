@@ -137,6 +137,7 @@ def change_feed(snapshots: DataFrame) -> DataFrame:
     departure = transition(next_day, F.when(F.col("vanishes"), values), F.lit(None))
     old, new = F.col("old"), F.col("new")
     one_sided = F.when(old.isNull(), "alta").when(new.isNull(), "baja")
+    differences = differing_fields(old, new, FLIGHT_ATTRIBUTES)
     return (
         sightings.select("id", F.inline(F.array(arrival, departure)))
         .where(~old.eqNullSafe(new))
@@ -144,7 +145,7 @@ def change_feed(snapshots: DataFrame) -> DataFrame:
             "id",
             day,
             one_sided.otherwise("cambio").alias("operacion"),
-            F.when(one_sided.isNull(), differing_fields(old, new, FLIGHT_ATTRIBUTES)).alias("columnas"),
+            F.when(one_sided.isNull(), differences).alias("columnas"),
             old["estado"].alias("estado_anterior"),
             new["estado"].alias("estado_nuevo"),
         )

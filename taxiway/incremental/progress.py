@@ -31,7 +31,9 @@ def dates_to_apply(table: StoredTable, available: Iterable[date]) -> list[date]:
     applied = applied_dates(table)
     pending = sorted(set(available) - set(applied))
     if pending and applied and pending[0] < max(applied):
-        raise OutOfOrderError(f"{table.folder} holds {max(applied)}; rebuild it to add {pending[0]}")
+        raise OutOfOrderError(
+            f"{table.folder} holds {max(applied)}; rebuild it to add {pending[0]}"
+        )
     return pending
 
 

@@ -34,7 +34,8 @@ def daily_rankings(
         .withColumn("known_from", next_midnight_date("fecha_reporte"))
         .where(F.col("known_from").between(first_day - timedelta(days - 1), last_day))
         .withColumn("recurso_id", F.explode(affected_resources()))
-        .groupBy("recurso_id", "known_from", next_midnight_date("fecha_cierre").alias("closed_from"))
+        .withColumn("closed_from", next_midnight_date("fecha_cierre"))
+        .groupBy("recurso_id", "known_from", "closed_from")
         .agg(F.count("*").alias("incidents"), F.sum(severity_weight()).alias("weight"))
     )
     known = resources.select(F.col("id").alias("recurso_id")).distinct()
@@ -67,11 +68,13 @@ def backfill_resource_ranking(
     first_day: date = PERIOD_START + timedelta(days=WINDOW_DAYS),
     last_day: date = RUN_DATE,
 ) -> DataFrame:
-    """Rebuild the stored rankings of a date range, leaving other dates alone; return all of them."""
+    """Rebuild the stored rankings of a date range, leaving other dates alone; return them all."""
     incidents, resources = read_tables(spark, data_dir, "incidencias", "recursos")
     rankings = daily_rankings(incidents, resources, first_day, last_day)
     folder = f"{work_dir or new_folder(spark, 'rankings')}/ranking_recursos"
     table = StoredTable(spark, folder, rankings.schema, ["fecha"])
-    whole_range = spark.range(1).select(F.explode(dates_between(first_day, last_day)).alias("fecha"))
+    whole_range = spark.range(1).select(
+        F.explode(dates_between(first_day, last_day)).alias("fecha")
+    )
     table.upsert(rankings, retire=whole_range)
     return table.read()

@@ -1,4 +1,4 @@
-"""Keeping the ticket table, and the fee revenue that follows from it, up to date with deliveries."""
+"""Keeping the ticket table and its fee revenue up to date with deliveries."""
 
 from datetime import date
 
@@ -46,7 +46,7 @@ def upsert_tickets(base: DataFrame, lines: DataFrame, work_dir: str) -> DataFram
 
 
 def with_action(stored: DataFrame, base: DataFrame) -> DataFrame:
-    """The stored tickets with how each compares with ``base``. Only delivered rows are looked up."""
+    """How each stored ticket compares with ``base``. Only delivered rows are looked up."""
     values = F.struct(*TICKETS.columns)
     original = F.col("original")
     action = F.when(original.isNull(), "insertado").when(original != values, "actualizado")
@@ -56,7 +56,8 @@ def with_action(stored: DataFrame, base: DataFrame) -> DataFrame:
         .select(*TICKETS.columns, action.alias("accion"))
     )
     untouched = stored.where(F.isnull("archivo")).select(*TICKETS.columns)
-    return delivered.unionByName(untouched, allowMissingColumns=True).fillna({"accion": "sin_cambio"})
+    tickets = delivered.unionByName(untouched, allowMissingColumns=True)
+    return tickets.fillna({"accion": "sin_cambio"})
 
 
 class FeeLedger:
@@ -97,8 +98,8 @@ class FeeLedger:
         before = self.totals.read().where(F.col("fecha_entrega").eqNullSafe(F.lit(previous)))
         changes = movements.groupBy("id_categoria").agg(F.sum("change").alias("cambio_pasajeros"))
         totals = (
-            self._categories.join(before.select("id_categoria", "pasajeros"), "id_categoria", "left")
-            .join(changes, "id_categoria", "left")
+            self._categories.join(changes, "id_categoria", "left")
+            .join(before.select("id_categoria", "pasajeros"), "id_categoria", "left")
             .fillna(0, ["pasajeros", "cambio_pasajeros"])
             .withColumn("pasajeros", F.col("pasajeros") + F.col("cambio_pasajeros"))
             .withColumn("recaudacion_soles", amount(F.col("pasajeros") * F.col("tarifa")))

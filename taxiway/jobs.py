@@ -1,4 +1,4 @@
-"""Every job that runs on a dataset: a function of ``(spark, data_dir)`` that returns a DataFrame."""
+"""Every job that runs on a dataset: a function of ``(spark, data_dir)`` giving a DataFrame."""
 
 from collections.abc import Callable
 
@@ -16,7 +16,17 @@ from taxiway import (
     transforms,
 )
 
-_PACKAGES = (reports, plans, transforms, quality, incremental, streaming, analytics, models, synthetic)
+_PACKAGES = (
+    reports,
+    plans,
+    transforms,
+    quality,
+    incremental,
+    streaming,
+    analytics,
+    models,
+    synthetic,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(package, name) for package in _PACKAGES for name in package.__all__

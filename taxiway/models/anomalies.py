@@ -75,7 +75,8 @@ def unusual_days(activity: DataFrame, threshold: float = THRESHOLD) -> DataFrame
 
     def assess(signal: str) -> Column:
         own, peer = F.col(signal), F.col(f"peer_{signal}")
-        own_events, peer_events = (F.sum(count).over(history) + PRIOR_EVENTS for count in (own, peer))
+        own_events = F.sum(own).over(history) + PRIOR_EVENTS
+        peer_events = F.sum(peer).over(history) + PRIOR_EVENTS
         burstiness = F.try_divide(F.var_samp(own).over(history), F.avg(own).over(history))
         uncertainty = 1 + peer / peer_events
         return F.struct(
@@ -113,6 +114,6 @@ def detect_resource_anomalies(
     last_day: date = RUN_DATE - timedelta(days=1),
     threshold: float = THRESHOLD,
 ) -> DataFrame:
-    """The days on which a resource had unusually many incidents, or unusually much or little use."""
+    """Days on which a resource had unusually many incidents, or unusually much or little use."""
     tables = read_tables(spark, data_dir, "incidencias", "recursos", "asignaciones", "vuelo")
     return unusual_days(daily_activity(*tables, first_day, last_day), threshold)

@@ -111,7 +111,9 @@ def classify_incident_type(
     """Learn from past descriptions, and suggest a type for each later incident."""
     described = read_table(spark, data_dir, "incidencias").where(F.col("descripcion") != "")
     incidents = materialize(
-        reported_incidents(described.select("id", "descripcion", "tipo_incidencia", "fecha_reporte"))
+        reported_incidents(
+            described.select("id", "descripcion", "tipo_incidencia", "fecha_reporte")
+        )
     )
     stored_type = F.col("tipo_incidencia")
     is_past = F.col("fecha_reporte") < time_literal(train_until)

@@ -69,7 +69,8 @@ def with_segments(rows: DataFrame, features: Sequence[str], segments: int = SEGM
 
 def _centres(rows: DataFrame, point: list[Column], segments: int) -> list[list[float]]:
     """The best of several k-means runs. Their cost follows the occupied cells, not the rows."""
-    cells = rows.groupBy(F.array(*(F.floor(axis / CELL_WIDTH) for axis in point)).alias("cell")).agg(
+    cell = F.array(*(F.floor(axis / CELL_WIDTH) for axis in point))
+    cells = rows.groupBy(cell.alias("cell")).agg(
         F.array(*map(F.avg, point)).alias("mean"), F.count("*").alias("weight")
     )
     staged = Staged(cells.orderBy("cell"), cells=F.count("*"))
@@ -79,7 +80,8 @@ def _centres(rows: DataFrame, point: list[Column], segments: int) -> list[list[f
         weighted = stored.select(array_to_vector(F.col("mean")).alias("features"), "weight")
 
         def fit(seed: int) -> KMeansModel:
-            return KMeans(k=segments, weightCol="weight", seed=seed, maxIter=60, tol=0.005).fit(weighted)
+            kmeans = KMeans(k=segments, weightCol="weight", seed=seed, maxIter=60, tol=0.005)
+            return kmeans.fit(weighted)
 
         models = map_concurrently(rows.sparkSession, fit, range(RESTARTS))
     best = min(models, key=lambda model: model.summary.trainingCost)

@@ -79,7 +79,9 @@ def predict_no_show(
     tickets, flights = read_tables(spark, data_dir, "ticket", "vuelo")
     state = F.col("estado_boarding")
     settled = on_active_flights(
-        tickets.where(state.isin(labels.BOARDED, labels.NO_SHOW)), flights, "hora_programada", "tipo"
+        tickets.where(
+            state.isin(labels.BOARDED, labels.NO_SHOW)
+        ), flights, "hora_programada", "tipo"
     ).withColumn("no_show", (state == labels.NO_SHOW).cast("int"))
     is_past = F.col("hora_programada") < time_literal(train_until)
     model = NO_SHOW.train(

@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from taxiway.functions.columns import all_of
 
@@ -15,13 +16,18 @@ def skew_join(
 
     Adaptive execution splits an oversized join partition only when both inputs come straight from
     the join's own shuffles and nothing above relies on their partitioning. A ``groupBy`` on the
-    same key, before or after the join, silently turns that off. Null-safe equality partitions on
-    expressions that no such step shares, so the split always stays possible. Null keys still match
-    nothing, and an input that is measured to be small is still broadcast.
+    same key, before or after the join, silently turns that off. This join states its equality in a
+    form that no such step shares, so the split stays possible. Null keys still match nothing, and
+    an input that Spark finds to be small is still broadcast.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
     """
     renamed = {name: f"_other_{name}" for name in ([on] if isinstance(on, str) else on)}
+
+    def equal(name: str) -> Column:
+        if isinstance(rows.schema[name].dataType, IntegralType):
+            return F.bitwise_not(name) == F.bitwise_not(renamed[name])
+        return F.equal_null(name, renamed[name])
+
     keyed = other.where(all_of(map(F.isnotnull, renamed))).withColumnsRenamed(renamed)
-    same_key = all_of(F.equal_null(name, other_name) for name, other_name in renamed.items())
-    return rows.join(keyed, same_key, how).drop(*renamed.values())
+    return rows.join(keyed, all_of(map(equal, renamed)), how).drop(*renamed.values())

@@ -1,62 +1,69 @@
 """Fewest steps from a set of sources, in a graph made of lines.
 
-A line is a path, such as an aircraft's successive flights. As in transit routing (Delling et al.,
-ALENEX 2012), each pass follows every touched line to its end with a running minimum. The number
-of passes is then the number of changes between lines, not the length of the longest path.
+A line is a path, such as an aircraft's successive flights. Breadth-first search would need one pass
+per step along it. Here each line also gets jumps of growing length, as in a skip list, so a long
+line is crossed in a logarithmic number of passes for about five edges per stop.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxiway.operators.frames import union_all
 from taxiway.operators.joins import skew_join
 from taxiway.sources.scratch import Staged, materialize
 
+# Each jump's length, and at every how many positions one starts.
+JUMPS = {1: 1, 2: 1, 3: 1, **{4**power: 4 ** (power - 1) for power in range(1, 9)}}
+
 # Each pass stores only what it improved; after this many the pieces are folded into one.
-MAX_PIECES = 8
+MAX_PIECES = 16
 
 
 def nearest_source(legs: DataFrame, sources: DataFrame) -> DataFrame:
-    """``(node, steps, source)`` for each node that a source reaches; ties go to the lowest source.
+    """``(node, steps, source)`` for each node that a source reaches; the lowest source wins ties.
 
     ``legs`` has one row per edge: ``line``, ``position``, ``start`` and ``end``. A line's legs have
     consecutive positions, each starting where the one before ends, and fit in one task.
     ``sources`` has ``node`` and ``source``.
     """
-    start = F.struct(F.lit(0).alias("steps"), "source").alias("label")
-    frontier = _stage(_best(sources.select("node", start)))
-    pieces = [frontier.rows]
-    while frontier.metrics["nodes"]:
-        if len(pieces) > MAX_PIECES:
-            pieces = [materialize(_best(union_all(pieces)))]
-        known = union_all(pieces).toDF("known_node", "known_label")
-        no_better = (F.col("node") == F.col("known_node")) & (
-            F.col("label") >= F.col("known_label")
-        )
-        frontier = _stage(_best(_follow_lines(legs, frontier.rows)).join(known, no_better, "anti"))
-        pieces.append(frontier.rows)
+    with Staged(_jumps(legs)) as jumps:
+        frontier = _stage(_best(sources.select("node", _label(F.lit(0), F.col("source")))))
+        pieces = [frontier.rows]
+        arrival = _label(F.col("label.steps") + F.col("length"), F.col("label.source"))
+        no_better = (F.col("node") == F.col("known")) & (F.col("label") >= F.col("known_label"))
+        while frontier.metrics["nodes"]:
+            if len(pieces) > MAX_PIECES:
+                pieces = [materialize(_best(union_all(pieces)))]
+            known = union_all(pieces).toDF("known", "known_label")
+            reached = skew_join(jumps, frontier.rows, "node").select("end", arrival)
+            frontier = _stage(_best(reached.toDF("node", "label")).join(known, no_better, "anti"))
+            pieces.append(frontier.rows)
     return _best(union_all(pieces)).select("node", "label.*")
 
 
-def _stage(labels: DataFrame) -> Staged:
-    return Staged(labels, nodes=F.count("*"))
+def _jumps(legs: DataFrame) -> DataFrame:
+    along_line = Window.partitionBy("line").orderBy("position")
+
+    def jump(length: int, spacing: int) -> Column:
+        end = F.when(F.col("position") % spacing == 0, F.lead("end", length - 1).over(along_line))
+        return F.struct(end.alias("end"), F.lit(length).alias("length"))
+
+    return (
+        legs.select("start", F.array(*(jump(*item) for item in JUMPS.items())).alias("jumps"))
+        .select(F.col("start").alias("node"), F.inline("jumps"))
+        .where(F.isnotnull("end"))
+        .groupBy("node", "end")
+        .agg(F.min("length").alias("length"))
+    )
+
+
+def _label(steps: Column, source: Column) -> Column:
+    return F.struct(steps.alias("steps"), source.alias("source")).alias("label")
 
 
 def _best(labels: DataFrame) -> DataFrame:
     return labels.groupBy("node").agg(F.min("label").alias("label"))
 
 
-def _follow_lines(legs: DataFrame, frontier: DataFrame) -> DataFrame:
-    entry = F.struct((F.col("label.steps") - F.col("position")).alias("lead"), "label.source")
-    entries = skew_join(legs, frontier.withColumnRenamed("node", "start"), "start").select(
-        "line", "position", entry.alias("entry")
-    )
-    touched = legs.join(entries, "line", "semi").select("line", "position", "end")
-    so_far = Window.partitionBy("line").orderBy("position")
-    arrival = F.struct((F.col("best.lead") + F.col("position") + 1).alias("steps"), "best.source")
-    return (
-        touched.unionByName(entries, allowMissingColumns=True)
-        .withColumn("best", F.min("entry").over(so_far))
-        .where(F.isnotnull("end") & F.isnotnull("best"))
-        .select(F.col("end").alias("node"), arrival.alias("label"))
-    )
+def _stage(labels: DataFrame) -> Staged:
+    return Staged(labels, nodes=F.count("*"))

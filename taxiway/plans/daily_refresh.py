@@ -65,7 +65,11 @@ def refresh(lake: TypedLake, extracts: DataFrame, fees: DataFrame) -> DataFrame:
 
 
 def daily_lake_refresh(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, database: str = DAILY_DATABASE
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    database: str = DAILY_DATABASE,
 ) -> DataFrame:
     """Snapshot, publish and report on each day's flight extract, resuming after a stop."""
     extracts, *fee_tables = read_tables(

@@ -56,7 +56,7 @@ class IngestRun:
             raise ValueError("a real run needs a destination")
 
     def root(self, spark: SparkSession) -> str:
-        """Where to write. A cluster has no one local folder, so its dry runs go to scratch space."""
+        """Where to write. A cluster has no local folder, so its dry runs go to scratch space."""
         if not self.dry_run:
             return self.destination
         if runs_on_one_machine(spark):
@@ -109,10 +109,13 @@ def ingest_passengers(
     return receipts.drop("cabecera", "campos_vacios")
 
 
-def ingest_flights(spark: SparkSession, tables: Mapping[str, DataFrame], run: IngestRun) -> DataFrame:
+def ingest_flights(
+    spark: SparkSession, tables: Mapping[str, DataFrame], run: IngestRun
+) -> DataFrame:
     """Snapshot the flight system's tables, empty ones as a header, and return the manifest."""
     style = CsvStyle(time_text=offset_text)
-    return _ingest_tables(spark, FLIGHT_SYSTEM, tables, run, OnEmpty.HEADER, style).drop("caracteres")
+    receipts = _ingest_tables(spark, FLIGHT_SYSTEM, tables, run, OnEmpty.HEADER, style)
+    return receipts.drop("caracteres")
 
 
 def _ingest_tables(
@@ -145,7 +148,9 @@ def ingest_infrastructure(
     def ingest(name: str) -> list[tuple]:
         collection, documents = COLLECTIONS[name], collections[name]
         complete = documents.where(is_complete(collection))
-        tables = flatten(collection, without_commas(complete) if collection is INCIDENTS else complete)
+        if collection is INCIDENTS:
+            complete = without_commas(complete)
+        tables = flatten(collection, complete)
         quarantine = LakeTable(spark, root, INFRASTRUCTURE_SYSTEM, name, Zone.QUARANTINE)
 
         def store(table: str) -> Receipt:

@@ -55,13 +55,17 @@ def build_reports(
         "delay_distribution": delay_distribution_report(
             flights, airlines if mode == Mode.EXACT else None, flight_type=flight_type, mode=mode
         ),
-        "fuel_incident_rate": incident_rate_report(flights, airlines, incidents, tables[FLIGHT_LINKS]),
+        "fuel_incident_rate": incident_rate_report(
+            flights, airlines, incidents, tables[FLIGHT_LINKS]
+        ),
         "fee_revenue_by_category": fee_revenue_report(*(tables[name] for name in FEE_TABLES)),
         "peak_hour_delays": peak_hour_report(flights, mode=mode),
     }
 
 
-def save_reports(spark: SparkSession, reports: Mapping[str, DataFrame], output_dir: str) -> DataFrame:
+def save_reports(
+    spark: SparkSession, reports: Mapping[str, DataFrame], output_dir: str
+) -> DataFrame:
     """Save each report in a folder of its name; return the saved rows and control total of each."""
 
     def save(name: str) -> DataFrame:

@@ -48,7 +48,11 @@ def flights_as_of(table: LakeTable, as_of: date) -> DataFrame:
 
 
 def snapshot_read_as_of(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, as_of: date = date(2026, 4, 20)
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    as_of: date = date(2026, 4, 20),
 ) -> DataFrame:
     """Archive the flight snapshots, and read the flight table as the lake knew it on ``as_of``."""
     table = LakeTable(spark, work_dir or new_folder(spark, "lake"), FLIGHT_SYSTEM, "vuelo")

@@ -4,11 +4,13 @@ WITH documents AS (
         motivo IS NULL AND (tabla != 'incidencias' OR (
             valid_time(reported) IS NOT NULL
             AND (coalesce(closed, '') = '' OR valid_time(closed) IS NOT NULL))) AS good,
-        if(tabla = 'asignaciones', [doc ->> 'vuelo_id', doc ->> 'recurso_id'], [doc ->> 'id']) AS key
+        if(tabla = 'asignaciones', [doc ->> 'vuelo_id', doc ->> 'recurso_id'], [doc ->> 'id'])
+            AS key
     FROM json_lines
 ), lines AS (
     SELECT tabla, good, recursos, vuelos,
-        row_number() OVER (PARTITION BY tabla, good, key ORDER BY fecha_entrega, archivo, linea) AS nth
+        row_number() OVER (PARTITION BY tabla, good, key ORDER BY fecha_entrega, archivo, linea)
+            AS nth
     FROM documents
     UNION ALL BY NAME SELECT tabla, motivo IS NULL AS good, nth FROM csv_lines
 ), loaded AS (FROM lines WHERE tabla = 'incidencias' AND good AND nth = 1)
@@ -18,7 +20,8 @@ FROM (VALUES
     ('ms1.ticket', 'ticket'), ('ms1.checkin', 'checkin'), ('ms1.equipaje', 'equipaje'),
     ('ms2.empleado', 'empleado'), ('ms2.tripulacion', 'tripulacion'),
     ('ms2.operativo_tierra', 'operativo_tierra'), ('ms2.opera_tripulacion', 'opera_tripulacion'),
-    ('ms3.recurso', 'recursos'), ('ms3.incidencia', 'incidencias'), ('ms3.asignacion', 'asignaciones')
+    ('ms3.recurso', 'recursos'), ('ms3.incidencia', 'incidencias'),
+    ('ms3.asignacion', 'asignaciones')
 ) names(target, source) LEFT JOIN lines ON lines.tabla = source
 GROUP BY 1
 UNION ALL

@@ -87,8 +87,8 @@ def create_views(catalog: LakeCatalog) -> None:
 
 def _ratio(numerator: str, denominator: str, per: int = 1) -> str:
     """``functions.numbers.rounded_ratio`` as SQL text."""
-    thousandths = f"(CAST({numerator} AS DECIMAL(30, 2)) * {per * 1000}) div nullif({denominator}, 0)"
-    return f"round({thousandths}, -1) / 1000"
+    scaled = f"CAST({numerator} AS DECIMAL(30, 2)) * {per * 1000}"
+    return f"round(({scaled}) div nullif({denominator}, 0), -1) / 1000"
 
 
 def _catalog_of_newest_flights(
@@ -102,7 +102,11 @@ def _catalog_of_newest_flights(
 
 
 def publish_fee_revenue_view(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, database: str = REPORT_DATABASE
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    database: str = REPORT_DATABASE,
 ) -> DataFrame:
     """Publish fee revenue over the newest flight snapshot as a view, and read it.
 
@@ -115,7 +119,11 @@ def publish_fee_revenue_view(
 
 
 def publish_peak_hour_view(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, database: str = REPORT_DATABASE
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    database: str = REPORT_DATABASE,
 ) -> DataFrame:
     """Publish peak-hour delays over the newest flight snapshot as a view, and read it."""
     return create_peak_hour_view(_catalog_of_newest_flights(spark, data_dir, work_dir, database))

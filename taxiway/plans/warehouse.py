@@ -84,7 +84,9 @@ class Warehouse:
             "tabla string, filas bigint, duplicadas bigint, rechazadas bigint",
         )
 
-    def _load_one(self, lines: DataFrame, declared: Table | Collection, strict: bool) -> list[tuple]:
+    def _load_one(
+        self, lines: DataFrame, declared: Table | Collection, strict: bool
+    ) -> list[tuple]:
         checked = Staged(_validated(lines, declared), lines=F.count("*"), bad=F.count("motivo"))
         loaded = Staged(
             first_per_key(accepted(checked.rows), declared.key, DELIVERY_ORDER), rows=F.count("*")
@@ -121,7 +123,9 @@ def _validated(lines: DataFrame, declared: Table | Collection) -> DataFrame:
     checked = check_lines(lines, declared)
     if declared is not INCIDENTS:
         return checked
-    typed = with_incident_times(checked.withColumn("closed", empty_to_null("fecha_cierre").isNotNull()))
+    typed = with_incident_times(
+        checked.withColumn("closed", empty_to_null("fecha_cierre").isNotNull())
+    )
     bad_time = F.isnull("fecha_reporte") | (F.col("closed") & F.isnull("fecha_cierre"))
     reason = F.coalesce("motivo", F.when(bad_time, Reason.TYPE.value))
     return typed.withColumn("motivo", reason).drop("closed")

@@ -21,9 +21,10 @@ MIN_CREW, MAX_CREW = 3, 6
 def audit_boarding(tickets: DataFrame, checkins: DataFrame, flights: DataFrame) -> DataFrame:
     """One row per ticket and rule that its state, its check-in and its flight break."""
     state, checked_in = F.col("estado_boarding"), F.isnotnull("fecha_hora")
+    stays_behind = state.isin(labels.ISSUED, labels.NO_SHOW, labels.CANCELLED)
     rules = {
         "sin_checkin": is_travelling() & ~checked_in,
-        "checkin_indebido": state.isin(labels.ISSUED, labels.NO_SHOW, labels.CANCELLED) & checked_in,
+        "checkin_indebido": stays_behind & checked_in,
         "vuelo_cancelado": (F.col("estado") == labels.CANCELLED) & (state != labels.CANCELLED),
         "checkin_tardio": F.col("fecha_hora") > F.col("hora_programada"),
         "emision_tardia": F.col("fecha_emision") > utc_date("hora_programada"),
@@ -105,7 +106,7 @@ def audit_rosters(
 
 
 def reconcile_bags(bags: DataFrame, tickets: DataFrame, checkins: DataFrame) -> DataFrame:
-    """Per flight: its bags, those without a traveller, and the people whose declared bags are missing.
+    """Per flight: its bags, those without a traveller, and people whose declared bags are missing.
 
     Bags and tickets are stacked and reduced to one row per flight and person, so several tickets
     never multiply a bag.
@@ -126,13 +127,14 @@ def reconcile_bags(bags: DataFrame, tickets: DataFrame, checkins: DataFrame) ->
             (F.count_if("con_equipaje") > 0).alias("declared"),
         )
     )
+    unaccompanied = F.when(F.col("travels"), 0).otherwise(F.col("bags"))
     return (
         people.where((F.col("bags") > 0) | F.col("declared"))
         .groupBy("id_vuelo")
         .agg(
             F.sum("bags").alias("maletas"),
             amount(F.zeroifnull(F.sum("kilos"))).alias("kilos"),
-            F.sum(F.when(F.col("travels"), 0).otherwise(F.col("bags"))).alias("maletas_sin_viajero"),
+            F.sum(unaccompanied).alias("maletas_sin_viajero"),
             F.count_if(F.col("bags") == 0).alias("personas_sin_maleta"),
         )
     )

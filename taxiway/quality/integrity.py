@@ -21,7 +21,7 @@ from taxiway.transforms.documents import flatten_all
 
 
 class Relationship(NamedTuple):
-    """A child column, or a ``member`` of the structs it lists, that holds a parent's first column."""
+    """A child column, or a ``member`` of its list items, that points at a parent's first column."""
 
     child: str
     column: str
@@ -84,7 +84,8 @@ def broken_constraints(rows: DataFrame, table: Table) -> DataFrame:
         if field.max_length:
             rules[field.name, Reason.LENGTH] = F.length(field.name) > field.max_length
         if field.type == TIME and types[field.name] == "string":
-            rules[field.name, Reason.TYPE] = F.isnotnull(field.name) & F.isnull(parse_time(field.name))
+            not_a_time = F.isnull(parse_time(field.name))
+            rules[field.name, Reason.TYPE] = F.isnotnull(field.name) & not_a_time
 
     def finding(column: str, reason: Reason, count: Column) -> Column:
         return F.struct(F.lit(table.name), F.lit(column), F.lit(reason.value), count)

@@ -31,7 +31,7 @@ def reconcile_flights(source: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 
 def profile_columns(rows: DataFrame, by: str) -> DataFrame:
-    """Per value of ``by`` and other column: rows, nulls, empty strings and estimated distinct values.
+    """Per value of ``by`` and other column: rows, nulls, empty text and estimated distincts.
 
     All columns are measured in one aggregation, and only its few result rows are unpivoted.
     """

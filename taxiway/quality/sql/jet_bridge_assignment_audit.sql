@@ -4,7 +4,8 @@ SELECT id_vuelo, if(mangas = 0, 'sin_manga', 'manga_pequena') AS hallazgo, manga
 FROM (
     SELECT id_vuelo, clase, count(DISTINCT r.id) AS mangas,
         count(DISTINCT r.id) FILTER (
-            r.manga.clase_max SIMILAR TO '[A-F]' AND clase SIMILAR TO '[A-F]' AND r.manga.clase_max < clase
+            r.manga.clase_max SIMILAR TO '[A-F]' AND clase SIMILAR TO '[A-F]'
+            AND r.manga.clase_max < clase
         ) AS mangas_pequenas
     FROM active
     LEFT JOIN aeronave ON placa = placa_aeronave

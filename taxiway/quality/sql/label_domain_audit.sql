@@ -15,6 +15,7 @@ WITH found(columna, valor, allowed) AS (
          'Otro'] FROM incidencias
 )
 SELECT columna, valor, filas,
-    [a FOR a IN allowed IF valor SIMILAR TO '[ -~]*' AND lower(a) = lower(trim(valor, ' '))][1] AS sugerido
+    [a FOR a IN allowed IF valor SIMILAR TO '[ -~]*' AND lower(a) = lower(trim(valor, ' '))][1]
+        AS sugerido
 FROM (SELECT *, count(*) AS filas FROM found GROUP BY ALL)
 WHERE valor IS NULL OR NOT list_contains(allowed, valor)

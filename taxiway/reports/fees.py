@@ -70,20 +70,38 @@ def fee_revenue_report(
 def billing_report(
     tickets: DataFrame, passengers: DataFrame, categories: DataFrame, flights: DataFrame
 ) -> DataFrame:
-    """Tickets, distinct people and revenue by airline, month and category, with subtotals."""
-    month = F.substring(utc_date("hora_programada").cast("string"), 1, 7).alias("mes")
+    """Tickets, distinct people and revenue by airline, month and category, with subtotals.
+
+    Distinct counts do not add up, and a rollup would shuffle every person once per level. Marking
+    each person's first row, overall and per airline, turns them into sums after a single shuffle.
+    """
+    month = F.trunc(utc_date("hora_programada"), "month").alias("month")
     per_person = (
         journeys(tickets, flights, "ruc_aerolinea", month)
-        .groupBy("id_persona", "ruc_aerolinea", "mes")
+        .groupBy("id_persona", "ruc_aerolinea", "month")
         .agg(F.count("*").alias("tickets"))
+        .join(passengers, "id_persona")
+    )
+    by_airline = Window.partitionBy("id_persona").orderBy("ruc_aerolinea", "month")
+    cells = (
+        per_person.withColumn("previous", F.lag("ruc_aerolinea").over(by_airline))
+        .groupBy("ruc_aerolinea", "month", "id_categoria")
+        .agg(
+            F.sum("tickets").alias("tickets"),
+            F.count("*").alias("people"),
+            F.count_if(~F.equal_null("previous", "ruc_aerolinea")).alias("new_to_airline"),
+            F.count_if(F.isnull("previous")).alias("new"),
+        )
+        .withColumn("mes", F.substring(F.col("month").cast("string"), 1, 7))
     )
-    return with_subtotals(
-        with_fee(with_category(per_person, passengers), categories),
+    levels = with_subtotals(
+        with_fee(cells, categories),
         ["ruc_aerolinea", "mes", "categoria"],
         pasajeros=F.sum("tickets"),
-        personas=F.count_distinct("id_persona"),
+        personas=F.array(*map(F.sum, ["new", "new_to_airline", "people", "people"])),
         recaudacion_soles=amount(F.sum(F.col("tickets") * F.col("tarifa"))),
     )
+    return levels.withColumn("personas", F.get("personas", "nivel"))
 
 
 def fee_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ TOP = 10
 
 
 def recent_incidents(incidents: DataFrame, days: int, as_of: datetime | None = None) -> DataFrame:
-    """The incidents reported after ``as_of`` (by default now) less ``days``, with no upper bound."""
+    """The incidents reported after ``as_of`` (by default now) less ``days``, however late."""
     cutoff = shifted(time_literal(as_of) if as_of else F.current_timestamp(), -days * DAY)
     return with_incident_times(incidents).where(F.col("fecha_reporte") > cutoff)
 

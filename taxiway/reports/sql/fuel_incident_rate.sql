@@ -7,6 +7,7 @@ SELECT ruc, nombre AS aerolinea, alianza, count(DISTINCT v.id) AS total_vuelos,
         AS pct_vuelos_afectados
 FROM aerolinea JOIN vuelo v ON ruc = ruc_aerolinea
 LEFT JOIN (
-    SELECT id, unnest(flight_ids) AS named FROM incidents WHERE tipo_incidencia = 'Falta_Combustible'
+    SELECT id, unnest(flight_ids) AS named
+    FROM incidents WHERE tipo_incidencia = 'Falta_Combustible'
 ) fuel ON named = v.id
 GROUP BY 1, 2, 3

@@ -21,7 +21,9 @@ def read_delivered_lines(spark: SparkSession, inbox: str, default_date: date) ->
     dated folder counts as delivered on ``default_date``. A large file is read by many tasks; its
     lines are numbered from the sizes of the splits before theirs.
     """
-    files = spark.read.text(inbox, recursiveFileLookup=True, pathGlobFilter="{*.csv,*.jsonl,part-*}")
+    files = spark.read.text(
+        inbox, recursiveFileLookup=True, pathGlobFilter="{*.csv,*.jsonl,part-*}"
+    )
     lines = materialize(
         files.select(
             F.col("_metadata.file_path").alias("path"),

@@ -34,7 +34,9 @@ def write_jsonl(documents: DataFrame, folder: str) -> int:
     other null is written.
     """
     subtypes = [item.name for item in documents.schema if isinstance(item.dataType, StructType)]
-    return write_output(documents.select(document_text(documents.columns, subtypes)), folder, "text")
+    return write_output(
+        documents.select(document_text(documents.columns, subtypes)), folder, "text"
+    )
 
 
 @dataclass(frozen=True)

@@ -55,7 +55,8 @@ class CounterSessions(StreamJob):
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        slots = batch.groupBy("counter", period_number("fecha_hora", SESSION_GAP).alias("slot")).agg(
+        slot = period_number("fecha_hora", SESSION_GAP)
+        slots = batch.groupBy("counter", slot.alias("slot")).agg(
             F.min("fecha_hora").alias("inicio"),
             F.max("fecha_hora").alias("fin"),
             F.count("*").alias("checkins"),
@@ -94,7 +95,9 @@ class TicketCheckinMatch(StreamJob):
     """
 
     def __init__(self, tickets: DataFrame, checkins: DataFrame, work_dir: str):
-        tickets = tickets.select("id_ticket", "id_vuelo", "id_persona", "estado_boarding", "fecha_emision")
+        tickets = tickets.select(
+            "id_ticket", "id_vuelo", "id_persona", "estado_boarding", "fecha_emision"
+        )
         checkins = checkins.select("id_ticket", "fecha_hora", "counter")
         self._ticket_columns, self._checkin_columns = tickets.columns, checkins.columns
         arrivals = tickets.unionByName(checkins, allowMissingColumns=True)
@@ -103,7 +106,9 @@ class TicketCheckinMatch(StreamJob):
         self.pairs = StoredTable(
             self.spark, f"{work_dir}/pares", paired.add("dias_desde_emision", INTEGER)
         )
-        self.waiting = StoredTable(self.spark, f"{work_dir}/en_espera", arrivals.schema, ["id_ticket"])
+        self.waiting = StoredTable(
+            self.spark, f"{work_dir}/en_espera", arrivals.schema, ["id_ticket"]
+        )
 
     def apply(self, batch: DataFrame, label: str) -> None:
         has_ticket, has_checkin = F.isnotnull("fecha_emision"), F.isnotnull("fecha_hora")
@@ -122,7 +127,9 @@ class TicketCheckinMatch(StreamJob):
         return self.pairs.read()
 
 
-def stream_fee_accrual(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_fee_accrual(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Airport-fee revenue per day and category, accrued as check-ins arrive."""
     return fee_accrual_job(
         stream_table(spark, data_dir, "checkin"),

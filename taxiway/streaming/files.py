@@ -12,7 +12,7 @@ from taxiway.transforms.deliveries import accepted, check_lines, rejected
 
 
 class FileLoad(StreamJob):
-    """Keep a table unique by key, where the first line in delivery order wins even if it is late."""
+    """Keep a table unique by key, where the first line in delivery order wins even if late."""
 
     def __init__(self, lines: DataFrame, table: Table, work_dir: str):
         super().__init__(check_lines(lines, table), work_dir)

@@ -33,7 +33,9 @@ class IncidentFlattening(StreamJob):
 
     def __init__(self, documents: DataFrame, work_dir: str):
         super().__init__(documents, work_dir)
-        self.incidents = StoredTable(self.spark, f"{work_dir}/incidencia", TABLES["incidencia"].schema)
+        self.incidents = StoredTable(
+            self.spark, f"{work_dir}/incidencia", TABLES["incidencia"].schema
+        )
         self.links = link_tables(self.spark, work_dir)
         self.quarantine = StoredTable(self.spark, f"{work_dir}/cuarentena", INCIDENTS.schema)
 
@@ -61,7 +63,7 @@ class IncidentFlattening(StreamJob):
 
 
 class ResourceSeverity(StreamJob):
-    """Keep each resource's incident load over the seven-day windows that start at every midnight."""
+    """Keep each resource's incident load over seven-day windows, one starting each midnight."""
 
     _KEY = ("recurso_id", "inicio")
     _FIGURES = ("incidencias", "severidad_ponderada", "criticas")
@@ -95,7 +97,7 @@ class ResourceSeverity(StreamJob):
         return self.windows.read()
 
     def _additions(self, incidents: DataFrame) -> DataFrame:
-        """The incidents' totals per resource and day, repeated for each window that holds the day."""
+        """Totals per resource and day, repeated for each window that holds the day."""
         return (
             incidents.withColumn("recurso_id", F.explode(affected_resources()))
             .groupBy("recurso_id", utc_date("fecha_reporte").alias("day"))

@@ -33,7 +33,9 @@ SIZES = {
 MIN_ROWS = 10
 
 
-def generate_airport(spark: SparkSession, season: Season, scale: float = 1.0) -> dict[str, DataFrame]:
+def generate_airport(
+    spark: SparkSession, season: Season, scale: float = 1.0
+) -> dict[str, DataFrame]:
     """The fourteen tables and three collections by name. The same arguments give the same rows."""
 
     def ids(name: str) -> DataFrame:
@@ -72,7 +74,9 @@ def generate_airport(spark: SparkSession, season: Season, scale: float = 1.0) ->
     }
 
 
-def write_seed_files(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> DataFrame:
+def write_seed_files(
+    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str
+) -> DataFrame:
     """Write tables as CSV and collections as JSON Lines, at ``SYSTEM/NAME``; return the counts."""
 
     def write(name: str) -> tuple[str, int]:
@@ -86,7 +90,7 @@ def write_seed_files(spark: SparkSession, tables: Mapping[str, DataFrame], folde
 def write_dataset(
     tables: Mapping[str, DataFrame], delivered_lines: DataFrame, day: date, data_dir: str
 ) -> None:
-    """Write an airport as a dataset that every job can read, with one flight snapshot of ``day``."""
+    """Write an airport as a dataset that every job can read, with a flight snapshot of ``day``."""
     snapshot = tables["vuelo"].withColumns(
         {
             "fecha_snapshot": F.lit(day),

@@ -82,7 +82,9 @@ class Draws:
             draw < (mode - low) / span, low + F.sqrt(draw * span * (mode - low))
         ).otherwise(high - F.sqrt((1 - draw) * span * (high - mode)))
 
-    def distinct_slots(self, tag: str, count: Column, start: Column | int, stop: Column | int) -> Column:
+    def distinct_slots(
+        self, tag: str, count: Column, start: Column | int, stop: Column | int
+    ) -> Column:
         """``count`` different numbers from ``start`` up to ``stop``, or all if there are fewer.
 
         They lie one random stride apart. The stride is too short to go all the way round the
@@ -90,23 +92,25 @@ class Draws:
         """
         size = F.lit(stop) - start
         wanted = F.least(count, size)
-        stride = self.integer(f"{tag}/stride", 1, whole_quotient(size, F.greatest(wanted, F.lit(1))))
+        stride = self.integer(
+            f"{tag}/stride", 1, whole_quotient(size, F.greatest(wanted, F.lit(1)))
+        )
         first = self.integer(f"{tag}/first", 0, size - 1)
         walk = F.sequence(first, first + (wanted - 1) * stride, stride)
         return F.when(wanted > 0, F.transform(walk, lambda step: step % size + start))
 
 
 class Pool:
-    """Rows to draw from, numbered by ``slot`` from 0. The rows where ``leading`` holds come first."""
+    """Rows to draw from, numbered by ``slot`` from 0. Rows where ``leading`` holds come first."""
 
     def __init__(self, rows: DataFrame, key: str, leading: Column | None = None):
         later = F.lit(True) if leading is None else ~leading.eqNullSafe(True)
         ordered = OrderedGroups.of(
             rows.withColumns({"_pool": F.lit(0), "_later": later}), "_pool", ["_later", key]
         )
-        numbered = ordered.with_running_sum(slot=F.lit(1)).rows.withColumn("slot", F.col("slot") - 1)
+        numbered = ordered.with_running_sum(slot=F.lit(1)).rows
         staged = Staged(numbered, size=F.count("*"), leading=F.count_if(~F.col("_later")))
-        self.rows = staged.rows.drop("_pool", "_later")
+        self.rows = staged.rows.withColumn("slot", F.col("slot") - 1).drop("_pool", "_later")
         self.size: int = staged.metrics["size"]
         self.leading: int = staged.metrics["leading"]
 

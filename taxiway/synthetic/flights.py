@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from taxiway import labels
 from taxiway.functions.columns import switch
 from taxiway.functions.flights import PEAK_BANDS
+from taxiway.functions.numbers import whole_quotient
 from taxiway.functions.times import DAY, HOUR, MINUTE, shifted
 from taxiway.operators.frames import small_frame
 from taxiway.schemas import TABLES
@@ -20,14 +21,9 @@ ALLIANCES = ("Star Alliance", "SkyTeam", "Oneworld", "Ninguna")
 BUSY_AIRLINES = (0, 5)
 BUSY_FACTOR = 3
 
-# Seats of each aircraft model, by size class.
-MODEL_SEATS = {
-    "A": (78,),
-    "B": (100, 132),
-    "C": (150, 180, 189, 210, 220),
-    "D": (269,),
-    "E": (280, 296, 325, 396),
-}
+# Models are spread evenly over this range of seats, and over all size classes but the largest.
+MODEL_COUNT = 13
+FEWEST_SEATS, MOST_SEATS = 78, 396
 
 HUB = "HUB"
 DOMESTIC_AIRPORTS, INTERNATIONAL_AIRPORTS = 10, 16
@@ -52,7 +48,11 @@ CREW_SIZES = (3, 6)
 def airlines(spark: SparkSession) -> DataFrame:
     """A fixed list of invented airlines."""
     rows = (
-        (str(FIRST_TAX_ID + n), f"Z{chr(ord('A') + n)} Lineas Aereas", ALLIANCES[n % len(ALLIANCES)])
+        (
+            str(FIRST_TAX_ID + n),
+            f"Z{chr(ord('A') + n)} Lineas Aereas",
+            ALLIANCES[n % len(ALLIANCES)],
+        )
         for n in range(AIRLINE_COUNT)
     )
     return small_frame(spark, rows, TABLES["aerolinea"].schema)
@@ -60,14 +60,17 @@ def airlines(spark: SparkSession) -> DataFrame:
 
 def aircraft(plates: DataFrame, season: Season) -> DataFrame:
     """An aircraft of a random model for each plate in the one-column frame ``plates``."""
-    models = [
-        F.struct(*map(F.lit, (f"Modelo {size}{seats}", f"Fabricante {size}", seats, size)))
-        for size, capacities in MODEL_SEATS.items()
-        for seats in capacities
-    ]
-    model = season.draws("aeronave", "placa").choice("model", models).alias("model")
-    fleet = plates.toDF("placa").select("placa", model).select("placa", "model.*")
-    return fleet.toDF(*TABLES["aeronave"].columns)
+    model = season.draws("aeronave", "placa").integer("model", 0, MODEL_COUNT - 1)
+    seats = FEWEST_SEATS + whole_quotient(model * (MOST_SEATS - FEWEST_SEATS), MODEL_COUNT - 1)
+    classes = list(labels.AIRCRAFT_CLASSES[:-1])
+    return plates.toDF("placa").withColumns(
+        {
+            "modelo": F.format_string("Modelo %d", seats),
+            "fabricante": F.format_string("Fabricante %d", model % 4 + 1),
+            "capacidad": seats.cast("int"),
+            "clase": F.lit(classes)[whole_quotient(model * len(classes), MODEL_COUNT)],
+        }
+    )
 
 
 def flights(ids: DataFrame, carriers: DataFrame, fleet: DataFrame, season: Season) -> DataFrame:
@@ -113,4 +116,5 @@ def rosters(flight_ids: DataFrame, crew_ids: DataFrame, season: Season) -> DataF
     crew = Pool(crew_ids.toDF("id_empleado"), "id_empleado")
     draws = season.draws("opera_tripulacion", "id_vuelo")
     slots = draws.distinct_slots("crew", draws.integer("size", *CREW_SIZES), 0, crew.size)
-    return crew.pick(flight_ids.toDF("id_vuelo"), F.explode(slots)).select("id_empleado", "id_vuelo")
+    assigned = crew.pick(flight_ids.toDF("id_vuelo"), F.explode(slots))
+    return assigned.select("id_empleado", "id_vuelo")

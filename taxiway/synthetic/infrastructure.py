@@ -30,7 +30,7 @@ INCIDENT_KINDS = {
 REMARKS = ("", ", según el turno anterior", "; la cuadrilla va en camino")
 
 # Percentages of incidents by severity, lightest first.
-SEVERITY_SHARES = dict(zip(labels.SEVERITY_WEIGHTS, (40, 35, 20, 5), strict=True))
+SEVERITY_SHARES = {"Leve": 40, "Moderada": 35, "Alta": 20, "Critica": 5}
 
 STAYS_OPEN = 0.30
 SECOND_ASSIGNMENT = 0.60
@@ -87,7 +87,9 @@ def with_description(typed_incidents: DataFrame, season: Season) -> DataFrame:
     return typed_incidents.withColumn("descripcion", text)
 
 
-def incidents(ids: DataFrame, equipment: DataFrame, flights: DataFrame, season: Season) -> DataFrame:
+def incidents(
+    ids: DataFrame, equipment: DataFrame, flights: DataFrame, season: Season
+) -> DataFrame:
     """A document for each id, listing resources that suit its type and maybe delayed flights."""
     draws = season.draws("incidencias", "id")
     shares = {kind: share for kind, (share, _, _) in INCIDENT_KINDS.items()}
@@ -118,7 +120,9 @@ def assignments(flight_ids: DataFrame, equipment: DataFrame, season: Season) ->
     draws = season.draws("asignaciones", "vuelo_id")
     bridge = draws.integer("bridge", 0, pool.leading - 1)
     other = draws.integer("other", 0, pool.size - 2)
-    second = F.when(draws.chance("second", SECOND_ASSIGNMENT), other + (other >= bridge).cast("int"))
+    second = F.when(
+        draws.chance("second", SECOND_ASSIGNMENT), other + (other >= bridge).cast("int")
+    )
     return pool.pick(flight_ids.toDF("vuelo_id"), F.explode(F.array(bridge, second))).drop("tipo")
 
 

@@ -83,7 +83,9 @@ def newest_snapshot(snapshots: DataFrame) -> DataFrame:
 
 def conform_snapshots(snapshots: DataFrame) -> DataFrame:
     """Every snapshot row as a typed flight, with ``hora_invalida`` marking unusable time text."""
-    typed = typed_flights(snapshots.withColumn("has_actual", empty_to_null("hora_real").isNotNull()))
+    typed = typed_flights(
+        snapshots.withColumn("has_actual", empty_to_null("hora_real").isNotNull())
+    )
     invalid = F.isnull("hora_programada") | (F.col("has_actual") & F.isnull("hora_real"))
     return typed.select("id", "fecha_snapshot", *FLIGHT_ATTRIBUTES, invalid.alias("hora_invalida"))
 

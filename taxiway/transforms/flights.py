@@ -29,7 +29,7 @@ def on_active_flights(rows: DataFrame, flights: DataFrame, *columns: Column | st
 
 
 def journeys(tickets: DataFrame, flights: DataFrame, *columns: Column | str) -> DataFrame:
-    """The tickets of people who travel: checked in or boarded, on a flight that is not cancelled."""
+    """The tickets of people who travel: checked in or boarded, on an active flight."""
     return on_active_flights(tickets.where(is_travelling()), flights, *columns)
 
 

@@ -15,7 +15,21 @@ from taxiway import labels
 from taxiway.schemas import TABLES
 from tests.builders import at, category, checkin, day, delivered, flight, passenger, ticket
 
-ODD_TEXT = ["", " ", " a ", "a,b", 'di "hola"', '"', "x\ny", "x\r\ny", "\r", "c:\\", "ñ😀", "#1", "\t"]
+ODD_TEXT = [
+    "",
+    " ",
+    " a ",
+    "a,b",
+    'di "hola"',
+    '"',
+    "x\ny",
+    "x\r\ny",
+    "\r",
+    "c:\\",
+    "ñ😀",
+    "#1",
+    "\t",
+]
 BAD_TIMES = [
     "",
     "s/d",
@@ -26,7 +40,20 @@ BAD_TIMES = [
     "2026-04-20T10:00:00Z\n",
     " 2026-04-20T10:00:00Z",
 ]
-BAD_FIELDS = ["", '""', " 1", "+1", "1.", "1.234", "٣", "true", "2026-02-30", "9" * 19, "😀" * 10, "x" * 60]
+BAD_FIELDS = [
+    "",
+    '""',
+    " 1",
+    "+1",
+    "1.",
+    "1.234",
+    "٣",
+    "true",
+    "2026-02-30",
+    "9" * 19,
+    "😀" * 10,
+    "x" * 60,
+]
 BAD_VALUES = [None, "7", 7, 1.5, True, [], [7], {}, {"recurso_id": "7"}, 2**31, 2**63, ""]
 
 FLIGHTS = [-(2**63), -7, *range(1, 300), 2**63 - 1]
@@ -86,7 +113,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "pasajero": [_passenger(dice, number) for number in PEOPLE],
         "ticket": [_ticket(dice, number) for number in range(-5, 900)],
         "checkin": [
-            checkin(number, dice.instant(), dice.key(["C1", "WEB", "c1", ""], "a,b"), number % 3 == 0)
+            checkin(
+                number, dice.instant(), dice.key(["C1", "WEB", "c1", ""], "a,b"), number % 3 == 0
+            )
             for number in dice.sample(range(-5, 950), 600)
         ],
         "aerolinea": [
@@ -177,7 +206,9 @@ def _resource(dice: _Dice, number: int) -> dict:
         "nombre_tecnico_locacion": dice.choice([None, "n" * 150, *ODD_TEXT]),
         "tipo": dice.label(["manga", "manga", "radar"], nullable=True),
         "manga": dice.choice([None, bridge, bridge]),
-        "radar": dice.choice([None, {"rango_alcance": dice.choice([None, 80]), "frecuencia": None}]),
+        "radar": dice.choice(
+            [None, {"rango_alcance": dice.choice([None, 80]), "frecuencia": None}]
+        ),
     }
 
 
@@ -228,13 +259,17 @@ def _deliveries(dice: _Dice) -> list[dict]:
             texts = [_csv_line(dice, record(), header) for _ in range(90)]
             lines += delivered(table, delivery, [header, *texts], name)
         for table, document in documents.items():
-            lines += delivered(table, delivery, [_json_line(dice, document()) for _ in range(60)], name)
+            lines += delivered(
+                table, delivery, [_json_line(dice, document()) for _ in range(60)], name
+            )
     return dice.sample(lines, len(lines))
 
 
 def _csv_line(dice: _Dice, values: list, header: str) -> str:
     fields = [
-        '"' + text.replace('"', '""') + '"' if set(text) & set(',"') or dice.random() < 0.1 else text
+        '"' + text.replace('"', '""') + '"'
+        if set(text) & set(',"') or dice.random() < 0.1
+        else text
         for text in map(str, values)
     ]
     fields = [dice.choice(BAD_FIELDS) if dice.random() < 0.05 else field for field in fields]

@@ -23,7 +23,9 @@ def day(text: str) -> date:
     return at(text).date()
 
 
-def flight(number: int, scheduled: str = "03-02 10:00", actual: str | None = None, **fields) -> dict:
+def flight(
+    number: int, scheduled: str = "03-02 10:00", actual: str | None = None, **fields
+) -> dict:
     return {
         "id": number,
         "num_vuelo": "QQ0001",
@@ -44,7 +46,9 @@ def snapshot_row(number: int, snapshot: str, **fields) -> dict:
     return {**flight(number), **times, "fecha_snapshot": day(snapshot), **fields}
 
 
-def ticket(number: int, flight_id: int = 1, person: int = 1, state: str = "Embarcado", **fields) -> dict:
+def ticket(
+    number: int, flight_id: int = 1, person: int = 1, state: str = "Embarcado", **fields
+) -> dict:
     return {
         "id_ticket": number,
         "precio": Decimal("100.00"),
@@ -105,7 +109,11 @@ def incident(
 
 def delivered(table: str, delivery: str, texts: Iterable[str], name: str = "a") -> list[dict]:
     """The lines of one delivered file; for CSV, the first is the header."""
-    origin = {"archivo": f"{table}/{name}/{delivery}", "tabla": table, "fecha_entrega": day(delivery)}
+    origin = {
+        "archivo": f"{table}/{name}/{delivery}",
+        "tabla": table,
+        "fecha_entrega": day(delivery),
+    }
     return [{**origin, "linea": number, "texto": text} for number, text in enumerate(texts, 1)]
 
 

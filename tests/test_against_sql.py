@@ -41,7 +41,9 @@ def test_other_jobs_give_the_same_columns_on_awkward_and_empty_data(
         result.toArrow()
         return result.dtypes
 
-    awkward, empty = map_concurrently(spark, columns, [("awkward", awkward_dir), ("empty", empty_dir)])
+    awkward, empty = map_concurrently(
+        spark, columns, [("awkward", awkward_dir), ("empty", empty_dir)]
+    )
     assert awkward == empty
 
 

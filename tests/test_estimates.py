@@ -97,7 +97,8 @@ def test_distinct_travellers(spark, data_dir):
         SELECT 2 - bit_count(grouping(airline, week)), coalesce(airline, '*'), coalesce(week, '*'),
             count(*), count(DISTINCT id_persona)
         FROM (
-            SELECT ruc_aerolinea AS airline, date_trunc('week', clock)::DATE::TEXT AS week, id_persona
+            SELECT ruc_aerolinea AS airline, date_trunc('week', clock)::DATE::TEXT AS week,
+                id_persona
             FROM ticket JOIN active USING (id_vuelo)
             WHERE estado_boarding IN ('Check-in', 'Embarcado')
         ) GROUP BY ROLLUP (airline, week)

@@ -25,7 +25,13 @@ def evaluate(spark, column, values, schema):
 def test_only_valid_times_parse(spark, configure, ansi):
     configure({"spark.sql.ansi.enabled": ansi})
     valid = ["2026-03-08T02:30:00Z", "2026-03-07 21:30:00-05:00", "2026-03-08T08:00:00+05:30"]
-    invalid = [None, "2026-03-08T02:30:60Z", "2026-3-8T02:30:00Z", "٢٠٢٦-03-08T02:30:00Z", *BAD_TIMES]
+    invalid = [
+        None,
+        "2026-03-08T02:30:60Z",
+        "2026-3-8T02:30:00Z",
+        "٢٠٢٦-03-08T02:30:00Z",
+        *BAD_TIMES,
+    ]
     parsed = evaluate(spark, times.parse_time("text"), zip(valid + invalid), "text string")
     assert parsed == [at("03-08 02:30")] * len(valid) + [None] * len(invalid)
 
@@ -124,7 +130,9 @@ def test_json_lines_must_be_one_object_of_the_declared_types(spark):
 def test_reader_takes_any_declared_table_and_can_be_strict(spark):
     texts = ["header", "1,Q1,2026-03-01T06:00:00Z,,Programado,Nacional,AAA,BBB,P,01", "2,cut off"]
     lines = frame(spark, "archivo_linea", delivered("vuelo", "04-25", texts))
-    loaded = good_rows(lines, TABLES["vuelo"]).select("hora_programada", "hora_real", "ruc_aerolinea")
+    loaded = good_rows(lines, TABLES["vuelo"]).select(
+        "hora_programada", "hora_real", "ruc_aerolinea"
+    )
     assert rows_of(loaded) == [(at("03-01 06:00"), None, "01")]
     assert good_rows(lines.where(F.col("linea") < 3), TABLES["vuelo"], strict=True).count() == 1
     with pytest.raises(BadLineError, match="vuelo/a/04-25, line 3: formato"):

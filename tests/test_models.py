@@ -72,7 +72,8 @@ def test_forecast_beats_a_flat_one_given_enough_checkins(spark, data_dir):
     [(flat,)] = rows_of(duck(data_dir, sql))
     week = pandas_result(models.forecast_checkin_demand, spark, data_dir)
     allowed = 1.0 if week.reales.sum() >= 20_000 else 1.25
-    assert (week.reales - week.previstos).abs().mean() <= allowed * (week.reales - flat).abs().mean()
+    error = (week.reales - week.previstos).abs().mean()
+    assert error <= allowed * (week.reales - flat).abs().mean()
 
 
 def test_forecast_repeats_a_steady_rhythm_and_ignores_the_future(spark, tmp_path):
@@ -129,15 +130,20 @@ def test_predictions_ignore_the_outcomes_they_predict(spark, tmp_path, job):
 @pytest.mark.parametrize("examples", [0, 1])
 def test_models_cope_with_next_to_no_history(spark, tmp_path, examples):
     later = f"{TRAIN_UNTIL:%m-%d}"
+    repaired = incident(1, "03-01", "03-01 01:00")
     data_dir = write_tables(
         tmp_path,
-        vuelo=[flight(2, later, later), flight(1, "03-01", "03-01")][: 1 + examples],
-        incidencias=[incident(2, later, gravedad=None), incident(1, "03-01", "03-01 01:00")][: 1 + examples],
+        vuelo=[flight(1, "03-01", "03-01")] * examples + [flight(2, later, later)],
+        incidencias=[repaired] * examples + [incident(2, later, gravedad=None)],
     )
     [(_, _, chance)] = rows_of(models.predict_flight_delay(spark, data_dir))
     assert 0 <= chance <= 0.5
-    assert_rows(models.predict_repair_time(spark, data_dir), [(2, None, 60.0 if examples else None)])
-    assert_rows(models.classify_incident_type(spark, data_dir), [(2, "Otro", "Otro" if examples else None)])
+    assert_rows(
+        models.predict_repair_time(spark, data_dir), [(2, None, 60.0 if examples else None)]
+    )
+    assert_rows(
+        models.classify_incident_type(spark, data_dir), [(2, "Otro", "Otro" if examples else None)]
+    )
 
 
 def test_the_newest_saved_model_scores_new_rows_whatever_their_case(spark, tmp_path):

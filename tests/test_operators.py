@@ -82,7 +82,9 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph(spark, dice):
 
 @pytest.mark.parametrize("min_count", [1, 3])
 def test_frequent_pairs_are_exact_for_short_and_long_sets(spark, dice, min_count):
-    sets = [sorted(dice.sample(range(60), dice.choice([0, 1, 2, 4, 5, 8, 13, 30]))) for _ in range(50)]
+    sets = [
+        sorted(dice.sample(range(60), dice.choice([0, 1, 2, 4, 5, 8, 13, 30]))) for _ in range(50)
+    ]
     counts = Counter(pair for items in sets for pair in combinations(items, 2))
     rows = small_frame(spark, enumerate(sets), "set_id bigint, items array<bigint>")
     assert_rows(
@@ -107,7 +109,9 @@ def test_nearest_source_equals_breadth_first_search(spark, dice):
     while frontier:
         for node, source in sorted(frontier):
             best.setdefault(node, (steps, source))
-        frontier = [(end, best[start][1]) for _, _, start, end in legs if start in best and end not in best]
+        frontier = [
+            (end, best[start][1]) for _, _, start, end in legs if start in best and end not in best
+        ]
         steps += 1
     result = nearest_source(
         small_frame(spark, legs, "line int, position int, start bigint, end bigint"),
@@ -142,7 +146,9 @@ def test_criticality_equals_pagerank_on_the_explicit_graph(spark, awkward_dir):
 def test_skew_join_equals_a_plain_join(spark, how):
     rows = small_frame(spark, [(0, "a"), (0, "b"), (1, "c"), (None, "d")], "key int, x string")
     other = small_frame(spark, [(0, "y"), (2, "z"), (None, "n")], "key int, y string")
-    assert_rows(skew_join(rows, other, "key", how), map(tuple, rows.join(other, "key", how).collect()))
+    assert_rows(
+        skew_join(rows, other, "key", how), map(tuple, rows.join(other, "key", how).collect())
+    )
 
 
 def test_skew_join_is_split_between_aggregations_where_a_plain_join_is_not(spark, configure):

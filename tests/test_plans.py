@@ -63,11 +63,14 @@ class TestIngest:
         half_written = lake / "raw/ms3/incidencia/2026-04-25"
         (half_written / "_temporary").mkdir(parents=True)
         (half_written / "part-left-over.csv").write_text("id\n99\n")
-        manifests = [rows_of(plans.ingest_infrastructure_system(spark, data_dir, str(lake))) for _ in "12"]
+        manifests = [
+            rows_of(plans.ingest_infrastructure_system(spark, data_dir, str(lake))) for _ in "12"
+        ]
         assert manifests[0] == manifests[1]
         assert lines_in(half_written) == lines_in(half_written.with_name("2026-04-24"))
         assert "1,Leve,a;b,Otro,2026-03-02T10:00:00+00:00," in lines_in(half_written)
-        assert pq.read_table(lake / "quarantine/ms3/incidencias/2026-04-25")["id"].to_pylist() == [2]
+        quarantined = pq.read_table(lake / "quarantine/ms3/incidencias/2026-04-25")
+        assert quarantined["id"].to_pylist() == [2]
 
     def test_lost_rows_fail_the_run(self, spark, tmp_path, monkeypatch):
         read = LakeTable.read
@@ -81,7 +84,9 @@ class TestIngest:
         shifted = {"vuelo": frame(spark, "vuelo", [flight(1, origen="X", destino="")])}
         ingest.ingest_flights(spark, stored, IngestRun(day("04-25"), str(tmp_path)))
         assert_rows(compare_with_lake(stored, str(tmp_path), day("04-25")), [("vuelo", 1, 1, True)])
-        assert_rows(compare_with_lake(shifted, str(tmp_path), day("04-25")), [("vuelo", 1, 1, False)])
+        assert_rows(
+            compare_with_lake(shifted, str(tmp_path), day("04-25")), [("vuelo", 1, 1, False)]
+        )
 
 
 class TestWarehouse:
@@ -94,7 +99,9 @@ class TestWarehouse:
         for _ in range(2):
             load(("04-26", ["header", "7,late", "x,bad"]), ("04-25", ["header", "007,early"]))
         assert_rows(
-            spark.read.parquet(f"{tmp_path}/cuarentena/tripulacion").select("linea", "texto", "motivo"),
+            spark.read.parquet(f"{tmp_path}/cuarentena/tripulacion").select(
+                "linea", "texto", "motivo"
+            ),
             [(2, "7,late", "clave"), (3, "x,bad", "tipo")],
         )
         with pytest.raises(BadLineError, match="line 3: clave"):
@@ -114,7 +121,9 @@ class TestWarehouse:
 class TestCatalogAndViews:
     def test_registering_twice_gives_twelve_joinable_tables(self, spark, awkward_dir, tmp_path):
         def register():
-            return rows_of(plans.register_lake_catalog(spark, awkward_dir, str(tmp_path), database="twice"))
+            return rows_of(
+                plans.register_lake_catalog(spark, awkward_dir, str(tmp_path), database="twice")
+            )
 
         assert sorted(register()) == sorted(register())
         assert len(spark.catalog.listTables("twice")) == 12
@@ -129,7 +138,9 @@ class TestCatalogAndViews:
     def test_views_are_replaced_listed_and_equal_to_the_report(self, spark, awkward_dir, tmp_path):
         for _ in range(2):
             plans.publish_fee_revenue_view(spark, awkward_dir, str(tmp_path), database="published")
-            view = plans.publish_peak_hour_view(spark, awkward_dir, str(tmp_path), database="published")
+            view = plans.publish_peak_hour_view(
+                spark, awkward_dir, str(tmp_path), database="published"
+            )
         assert_rows(view, rows_of(reports.peak_hour_delays_lake(spark, awkward_dir)))
         catalog = LakeCatalog(spark, "published", str(tmp_path))
         assert catalog.views() == [FEE_REVENUE_VIEW, PEAK_HOUR_VIEW]

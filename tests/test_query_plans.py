@@ -11,7 +11,9 @@ from tests.compare import final_plan
 
 @pytest.fixture(autouse=True)
 def whole_plan_text(configure):
-    configure({"spark.sql.maxMetadataStringLength": "2000", "spark.sql.debug.maxToStringFields": "500"})
+    configure(
+        {"spark.sql.maxMetadataStringLength": "2000", "spark.sql.debug.maxToStringFields": "500"}
+    )
 
 
 @pytest.mark.usefixtures("as_if_large")

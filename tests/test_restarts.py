@@ -13,7 +13,16 @@ from taxiway.incremental.progress import OutOfOrderError
 from taxiway.sources.lake import LakeTable
 from taxiway.sources.stored_table import StoredTable
 from tests.awkward import awkward_tables
-from tests.builders import add_file, at, checkin, day, incident, resource, snapshot_row, write_tables
+from tests.builders import (
+    add_file,
+    at,
+    checkin,
+    day,
+    incident,
+    resource,
+    snapshot_row,
+    write_tables,
+)
 from tests.compare import assert_matches_sql, assert_rows
 
 STREAMED_TABLES = {
@@ -90,7 +99,9 @@ def test_dates_are_applied_once(spark, tmp_path, with_stops, job, table, column,
     rows = tables.pop(table)
     data_dir = write_tables(tmp_path / "data", **tables)
     for is_later in (False, True):
-        add_file(data_dir, table, [row for row in rows if (row[column] >= day(later_from)) == is_later])
+        add_file(
+            data_dir, table, [row for row in rows if (row[column] >= day(later_from)) == is_later]
+        )
         result = with_stops(lambda: job(spark, data_dir, str(tmp_path / "work")))
         assert_matches_sql(result, data_dir, sql_for(job))
     files = set((tmp_path / "work").rglob("*"))
@@ -103,7 +114,9 @@ def test_an_old_snapshot_can_be_merged_late_but_not_added_to_the_history(spark,
     merge, history = incremental.merge_flight_snapshots, incremental.flight_state_history
     merge(spark, data_dir, str(tmp_path))
     history(spark, data_dir, str(tmp_path))
-    add_file(data_dir, "vuelo_lake", [snapshot_row(n, "04-01", estado="Programado") for n in (1, 2)])
+    add_file(
+        data_dir, "vuelo_lake", [snapshot_row(n, "04-01", estado="Programado") for n in (1, 2)]
+    )
     assert_matches_sql(merge(spark, data_dir, str(tmp_path)), data_dir, sql_for(merge))
     with pytest.raises(OutOfOrderError):
         history(spark, data_dir, str(tmp_path))

@@ -40,7 +40,9 @@ class TestFiles:
         dice = random.Random(1)
 
         def text():
-            return "".join(dice.choices("a ,\"\n\r\\\t#'é😀 ﻿\x00\x01", k=dice.randint(0, 4)))
+            return "".join(
+                dice.choices("a ,\"\n\r\\\t#'é😀\u2028\ufeff\x00\x01", k=dice.randint(0, 4))
+            )
 
         rows = [(str(number), text(), dice.choice([None, text()])) for number in range(5000)]
         frame_of_text = small_frame(spark, rows, "id string, a string, b string")
@@ -104,7 +106,9 @@ class TestFiles:
 
 
 class TestScratch:
-    def test_uses_the_shared_folder_and_clears_only_its_own_files(self, spark, monkeypatch, tmp_path):
+    def test_uses_the_shared_folder_and_clears_only_its_own_files(
+        self, spark, monkeypatch, tmp_path
+    ):
         assert scratch.new_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
         monkeypatch.setattr(scratch, "_shared_root", lambda _: str(tmp_path))
         (tmp_path / "another job").mkdir()
@@ -153,7 +157,9 @@ class TestStoredTable:
     def test_a_failed_change_is_invisible_and_can_be_repeated(self, table, rows):
         table.replace(rows((1, "a")))
         with pytest.raises(PySparkException):
-            table.upsert(rows((1, "b")).repartition(2).withColumn("value", F.raise_error("no")), "x")
+            table.upsert(
+                rows((1, "b")).repartition(2).withColumn("value", F.raise_error("no")), "x"
+            )
         assert_rows(table.read(), [(1, "a")])
         table.upsert(rows((1, "b")), "x")
         assert_rows(table.read(), [(1, "b")])
@@ -237,7 +243,9 @@ class TestDatabase:
             yield database
 
     @pytest.mark.parametrize("connections", [1, 3, 16])
-    def test_extraction_is_whole_however_it_is_divided(self, spark, database, awkward_dir, connections):
+    def test_extraction_is_whole_however_it_is_divided(
+        self, spark, database, awkward_dir, connections
+    ):
         flights = read_table(spark, awkward_dir, "vuelo")
         database.load_table(flights, TABLES["vuelo"])
         extracted = replace(database, connections=connections).read_table("vuelo")
@@ -248,7 +256,9 @@ class TestDatabase:
 
     def test_types_survive(self, spark, database, awkward_dir):
         tables = {
-            "checkin": frame(spark, "checkin", [checkin(1, at("11-01 05:30") + timedelta(0, 0, 7))]),
+            "checkin": frame(
+                spark, "checkin", [checkin(1, at("11-01 05:30") + timedelta(0, 0, 7))]
+            ),
             "ticket": read_table(spark, awkward_dir, "ticket"),
             "aerolinea": read_table(spark, awkward_dir, "aerolinea"),
             "vuelo": frame(spark, "vuelo", []),

@@ -81,7 +81,9 @@ def test_distributions(airport, table, expression, expected, tolerance):
 def test_resources_suit_their_incidents_and_flights(airport):
     kinds = airport["recurso"].select(F.col("id").alias("id_recurso"), "tipo")
     hits = airport["incidencias"].withColumn("id_recurso", F.explode("afecta_recursos.recurso_id"))
-    pairs = set(rows_of(hits.join(kinds, "id_recurso").select("tipo_incidencia", "tipo").distinct()))
+    pairs = set(
+        rows_of(hits.join(kinds, "id_recurso").select("tipo_incidencia", "tipo").distinct())
+    )
     assert len(pairs) == 10
     assert not pairs & {("Falla_Radar", "manga"), ("Manga_Inoperativa", "radar")}
     bridged = airport["asignacion"].join(kinds, "id_recurso").where("tipo = 'manga'")
