@@ -178,7 +178,9 @@ def _add_job(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) ->
     parser.add_argument("--data", required=True, help="the dataset's folder")
     for option in options:
         flag = "--" + option.name.replace("_", "-")
-        if option.annotation is bool:
+        if option.name == "work_dir":
+            parser.add_argument(flag, required=True, help="where the job keeps what it stores")
+        elif option.annotation is bool:
             parser.add_argument(flag, action="store_true")
         else:
             convert = _CONVERTERS.get(option.annotation, str)

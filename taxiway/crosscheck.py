@@ -16,7 +16,7 @@ _USES = re.compile(r"\A-- uses: (.+)\n")
 _VALID_TIME = (
     "CASE WHEN regexp_full_match({0}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ]([01][0-9]|2[0-3])"
     "(:[0-5][0-9]){{2}}(Z|[+-]((0[0-9]|1[0-7]):[0-5][0-9]|18:00))')"
-    " THEN try_cast({0} AS TIMESTAMPTZ) END"
+    " AND {0} >= '0001' THEN try_cast({0} AS TIMESTAMPTZ) END"
 )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import (
 )
 
 from taxiway.functions.columns import matches_whole
-from taxiway.functions.times import parse_time
+from taxiway.functions.times import DATE_FORM, parse_time
 from taxiway.schemas import Field
 
 WHOLE_NUMBER = r"-?\d{1,18}"
@@ -61,7 +61,7 @@ def _accepted_form(data_type: DataType) -> str:
         case DecimalType(precision=precision, scale=scale):
             return rf"-?\d{{1,{precision - scale}}}(?:\.\d{{1,{scale}}})?"
         case DateType():
-            return r"\d{4}-\d\d-\d\d"
+            return DATE_FORM
         case BooleanType():
             return "[01]"
     raise TypeError(f"CSV fields of type {data_type.simpleString()} are not supported")

@@ -18,7 +18,9 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-_DATE_AND_CLOCK = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d"
+DATE_FORM = r"(?!0000)\d{4}-\d\d-\d\d"
+
+_DATE_AND_CLOCK = DATE_FORM + r"[T ]\d\d:\d\d:\d\d"
 _FRACTION = r"(?:\.\d{1,6})?"
 _OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
 

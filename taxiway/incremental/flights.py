@@ -182,5 +182,4 @@ def snapshot_change_feed(
         change_feed(read_table(spark, data_dir, "vuelo_lake")),
         f"{work_dir or new_folder(spark, 'changes')}/vuelo_cambios",
         partitionBy="fecha_snapshot",
-        partitionOverwriteMode="static",
     )

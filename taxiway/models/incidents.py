@@ -57,7 +57,8 @@ def _fit_word_counts(examples: DataFrame) -> PipelineModel:
     numbered = examples.withColumn("label", switch("label", {t: n for n, t in enumerate(types)}))
     stages = [
         HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_FEATURES, binary=True),
-        NaiveBayes(smoothing=0.1),
+        # Smoothing is added to every hash bucket, used or not; more would swamp the rare types.
+        NaiveBayes(smoothing=0.001),
         IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types),
     ]
     return Pipeline(stages=stages).fit(numbered)

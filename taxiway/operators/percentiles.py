@@ -1,66 +1,75 @@
-"""Exact percentiles without gathering a group's values in one task."""
+"""Exact percentiles without gathering a group's values in one task.
+
+Spark's ``percentile`` keeps every distinct value of a group in one task's memory. Here the values
+are counted and ranked in two levels, buckets within a group and values within a bucket, after which
+a percentile is an ordinary sum.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from taxiway.functions.columns import any_of
 from taxiway.functions.numbers import whole_quotient
 
 
-def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int], bucket_width: int
+def ranked_histogram(
+    rows: DataFrame, keys: Sequence[str], value: str, bucket_width: int
 ) -> DataFrame:
-    """Linearly interpolated percentiles of a whole-number column, as exact decimals.
-
-    Returns ``keys`` and a column such as ``p90`` per percent, for each group with a non-null value.
+    """The distinct rows with their count, ``size``, ranked by a whole-number column within groups.
 
-    Spark's ``percentile`` keeps every distinct value of a group in one task's memory. Here a
-    histogram of ``bucket_width`` finds the few buckets that hold the wanted ranks, and only those
-    are sorted. A task sees at most one group's buckets, or ``2 * bucket_width`` distinct values.
+    Rows with a non-null ``value`` also get ``below``, the number of values ranked before theirs,
+    and their group's ``total`` and ``mean``. The input is scanned once. A task sees at most one
+    group's buckets, or one bucket's distinct rows.
     """
-    values = (
-        rows.where(F.isnotnull(value))
-        .groupBy(*keys, value)
+    size = F.col("size")
+    histogram = (
+        rows.groupBy(*rows.columns)
         .agg(F.count("*").alias("size"))
-        .select(
-            F.struct(*keys).alias("group"),
-            whole_quotient(value, bucket_width).alias("bucket"),
-            F.col(value).alias("value"),
-            "size",
-        )
+        .withColumns({"group": F.struct(*keys), "bucket": whole_quotient(value, bucket_width)})
     )
     group = Window.partitionBy("group")
-    wanted_buckets = (
-        values.groupBy("group", "bucket")
-        .agg(F.sum("size").alias("size"))
-        .withColumns(
-            {
-                "below": F.sum("size").over(group.orderBy("bucket")) - F.col("size"),
-                "total": F.sum("size").over(group),
-            }
+    buckets = (
+        histogram.groupBy("group", "bucket")
+        .agg(
+            F.sum(F.when(F.isnotnull(value), size)).alias("size"),
+            F.sum(size.cast("double") * F.col(value)).alias("mass"),
+        )
+        .select(
+            "group",
+            "bucket",
+            (F.sum(size).over(group.orderBy("bucket")) - size).alias("below"),
+            F.sum(size).over(group).alias("total"),
+            (F.sum("mass").over(group) / F.sum(size).over(group)).alias("mean"),
         )
-        .where(any_of(_weight(percent) > 0 for percent in percents))
-        .drop("size")
     )
-    in_bucket = Window.partitionBy("group", "bucket").orderBy("value")
-    ranked = values.join(wanted_buckets, ["group", "bucket"]).withColumn(
-        "below", F.col("below") + F.sum("size").over(in_bucket) - F.col("size")
+    in_bucket = (
+        Window.partitionBy("group", "bucket")
+        .orderBy(value)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    hundredth = F.col("value").cast("decimal(19,0)") * F.expr("0.01")
-    percentiles = {f"p{percent}": F.sum(hundredth * _weight(percent)) for percent in percents}
     return (
-        ranked.groupBy("group")
-        .agg(*(column.alias(name) for name, column in percentiles.items()))
-        .select("group.*", *percentiles)
+        histogram.join(buckets, ["group", "bucket"], "left")
+        .withColumn("below", F.col("below") + F.sum(size).over(in_bucket) - size)
+        .drop("group", "bucket")
     )
 
 
-def _weight(percent: int) -> Column:
-    """How many hundredths of the percentile come from the ``size`` ranks after ``below``."""
+def interpolated_percentile(value: str, percent: int) -> Column:
+    """An aggregate over ``ranked_histogram``: the linearly interpolated percentile, as a decimal.
+
+    Positions are in hundredths of a rank. A row weighs 1 if its ranks include the wanted position,
+    and less the further from it they end, down to 0 at one whole rank.
+    """
     position = (F.col("total") - 1) * percent
     first = F.col("below") * 100
     last = first + (F.col("size") - 1) * 100
     distance = F.greatest(first - position, position - last, F.lit(0))
-    return F.greatest(100 - distance, F.lit(0)).cast("int")
+    weight = F.greatest(100 - distance, F.lit(0)).cast("decimal(3,0)") * F.expr("0.01")
+    return F.sum(F.col(value) * weight)
+
+
+def population_deviation(value: str) -> Column:
+    """An aggregate over ``ranked_histogram``: the population standard deviation."""
+    offset = F.col(value) - F.col("mean")
+    return F.sqrt(F.sum(offset * offset * F.col("size")) / F.max("total"))

@@ -139,7 +139,6 @@ def quarantine_bad_lines(
         lines.withColumn("destino", outcome),
         f"{work_dir or new_folder(spark, 'screening')}/lineas",
         partitionBy="destino",
-        partitionOverwriteMode="static",
     )
     return stored.where(F.col("destino") == "cuarentena").drop("destino")
 

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxiway import labels
-from taxiway.functions.columns import all_of
 from taxiway.functions.flights import (
     DELAY_THRESHOLD_MINUTES,
     Mode,
@@ -19,7 +18,11 @@ from taxiway.functions.flights import (
 from taxiway.functions.numbers import exact, percentage, rounded, rounded_ratio, whole_quotient
 from taxiway.functions.times import MINUTE, SECOND, hour_of_day, iso_text, period_start
 from taxiway.operators.joins import skew_join
-from taxiway.operators.percentiles import exact_percentiles
+from taxiway.operators.percentiles import (
+    interpolated_percentile,
+    population_deviation,
+    ranked_histogram,
+)
 from taxiway.sources.dataset import read_table, read_tables
 from taxiway.transforms.conform import newest_snapshot, typed_flights
 
@@ -74,15 +77,9 @@ def delay_distribution_report(
             allowMissingColumns=True,
         )
     )
-    deviation = F.stddev_samp if mode is Mode.LAKE else F.stddev_pop
+    flown_count = _flights_where(F.isnotnull("delay"))
     figures = _delay_figures(
-        delays,
-        ["grupo", "categoria"],
-        [50, 90, 99],
-        mode,
-        vuelos=F.count("delay"),
-        retraso_promedio_min=_mean_minutes(),
-        desv_estandar_min=rounded(deviation("delay") / MINUTE),
+        delays, ["grupo", "categoria"], [50, 90, 99], mode, vuelos=flown_count
     ).where((F.col("grupo") != BY_AIRLINE) | (F.col("vuelos") >= min_flights))
     worst_first = [] if mode is Mode.LAKE else [F.desc("retraso_promedio_min")]
     return figures.orderBy("grupo", *worst_first, "categoria").limit(limit)
@@ -110,17 +107,18 @@ def peak_hour_report(
             is_delayed(mode, threshold_minutes).alias("delayed"),
         )
     )
+    total, delayed = F.sum("size"), _flights_where(F.col("delayed"))
     figures = _delay_figures(
         delays,
         ["franja", "tipo"],
         [90],
         mode,
-        vuelos=F.count("*"),
-        vuelos_retrasados=F.count_if("delayed"),
-        pct_retrasados=percentage(F.count_if("delayed"), F.count("*")),
-        retraso_promedio_min=_mean_minutes(),
+        vuelos=total,
+        vuelos_retrasados=delayed,
+        pct_retrasados=percentage(delayed, total),
     )
-    return figures.withColumnRenamed("p90", "retraso_p90_min").orderBy("franja", "tipo")
+    report = figures.drop("desv_estandar_min").withColumnRenamed("p90", "retraso_p90_min")
+    return report.orderBy("franja", "tipo")
 
 
 def delay_facts(flights: DataFrame, local_zone: str = LOCAL_ZONE) -> DataFrame:
@@ -162,24 +160,33 @@ def _level(group: str, category: Column) -> Column:
     return F.struct(F.lit(group).alias("grupo"), category.alias("categoria"))
 
 
-def _mean_minutes() -> Column:
-    return rounded_ratio(F.sum(exact("delay")), exact(F.count("delay")) * MINUTE)
+def _flights_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("size")).otherwise(0))
 
 
 def _delay_figures(
-    delays: DataFrame, keys: Sequence[str], percents: Sequence[int], mode: Mode, **figures: Column
+    delays: DataFrame, keys: Sequence[str], percents: Sequence[int], mode: Mode, **counts: Column
 ) -> DataFrame:
-    """``figures`` per group, followed by the mode's percentiles of ``delay`` in minutes."""
-    aggregates = [column.alias(name) for name, column in figures.items()]
+    """Per group: ``counts``, then the mean, deviation and percentiles of ``delay`` in minutes.
+
+    The rows being aggregated each stand for ``size`` flights.
+    """
     if mode is Mode.LAKE:
+        rows = delays.withColumn("size", F.lit(1))
+        deviation = F.stddev_samp("delay")
         sketch = F.percentile_approx("delay", [p / 100 for p in percents], PERCENTILE_ACCURACY)
-        estimates = [(sketch[at] / MINUTE).alias(f"p{p}") for at, p in enumerate(percents)]
-        return delays.groupBy(*keys).agg(*aggregates, *estimates)
-    groups = delays.groupBy(*keys).agg(*aggregates).alias("groups")
-    percentiles = exact_percentiles(delays, keys, "delay", percents, SECOND).alias("percentiles")
-    same_group = all_of(F.equal_null(f"groups.{key}", f"percentiles.{key}") for key in keys)
-    return groups.join(percentiles, same_group, "left").select(
-        "groups.*", *(rounded_ratio(f"p{p}", F.lit(MINUTE)).alias(f"p{p}") for p in percents)
+        percentiles = {percent: sketch[at] for at, percent in enumerate(percents)}
+    else:
+        rows = ranked_histogram(delays, keys, "delay", SECOND)
+        deviation = population_deviation("delay")
+        percentiles = {percent: interpolated_percentile("delay", percent) for percent in percents}
+    measured = exact(_flights_where(F.isnotnull("delay")))
+    mean = rounded_ratio(F.sum(exact("delay") * F.col("size")), measured * MINUTE)
+    return rows.groupBy(*keys).agg(
+        *(count.alias(name) for name, count in counts.items()),
+        mean.alias("retraso_promedio_min"),
+        rounded(deviation / MINUTE).alias("desv_estandar_min"),
+        *(rounded_ratio(value, F.lit(MINUTE)).alias(f"p{p}") for p, value in percentiles.items()),
     )
 
 

@@ -53,6 +53,7 @@ def fee_revenue_report(
         .agg(F.sum("tickets").alias("pasajeros"))
     )
     revenue = amount(F.col("pasajeros") * F.col("tarifa"))
+    # By now there is one row per fee category, so this window is tiny.
     all_categories = Window.partitionBy()
     return (
         per_category.join(fee_categories(categories), "id_categoria")

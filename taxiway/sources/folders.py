@@ -1,11 +1,13 @@
 """Listing and writing folders on any file system that Hadoop can reach."""
 
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 SUCCESS_MARKER = "_SUCCESS"
+RERUNS = "_reruns"
 
 _ALWAYS_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -59,13 +61,27 @@ def write_new(rows: DataFrame, folder: str, /, **metrics: Column) -> dict[str, A
 def write_output(rows: DataFrame, folder: str, file_format: str = "parquet", **options: Any) -> int:
     """Write a job's output in place of its earlier output, and return the number of rows.
 
-    A folder holding anything but Spark output is refused, so a mistyped destination costs no data.
+    Spark's overwrite mode deletes first, so a failed rerun would leave nothing. Here the earlier
+    output stays until the new one is complete, and is then kept in ``_reruns`` beside the folder.
+    A folder holding anything but Spark output is refused.
     """
-    foreign = [name for name in children(rows.sparkSession, folder) if not _is_spark_output(name)]
-    if foreign:
+    spark = rows.sparkSession
+
+    def write(target: str) -> int:
+        count = {"rows": F.count("*")}
+        return _write(rows, target, count, format=file_format, mode="append", **options)["rows"]
+
+    held = children(spark, folder)
+    if not held:
+        return write(folder)
+    if foreign := [name for name in held if not _is_spark_output(name)]:
         raise ForeignFilesError(f"not replacing {folder}: it holds {foreign[0]}")
-    count = {"rows": F.count(F.lit(1))}
-    return _write(rows, folder, count, format=file_format, mode="overwrite", **options)["rows"]
+    parent, _, name = absolute_uri(spark, folder).rpartition("/")
+    rerun = f"{parent}/{RERUNS}/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+    written = write(f"{rerun}/new")
+    _move(spark, folder, f"{rerun}/replaced")
+    _move(spark, f"{rerun}/new", folder)
+    return written
 
 
 def save_result(rows: DataFrame, folder: str, **options: Any) -> DataFrame:
@@ -74,8 +90,14 @@ def save_result(rows: DataFrame, folder: str, **options: Any) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    file_system, source_path = locate(spark, source)
+    if not file_system.rename(source_path, locate(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def _is_spark_output(name: str) -> bool:
-    prefixes = ("part-", SUCCESS_MARKER, "_temporary", "spark-staging-")
+    prefixes = ("part-", SUCCESS_MARKER, "_temporary")
     is_partition = "=" in name
     return is_partition or name.removeprefix(".").startswith(prefixes)
 

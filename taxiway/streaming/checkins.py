@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from taxiway.functions.numbers import amount
-from taxiway.functions.times import MINUTE, elapsed, period_number, utc_date
+from taxiway.functions.times import MINUTE, elapsed, period_number, shifted, utc_date
 from taxiway.reports.fees import FEE_TABLES, ticket_categories, with_fee
 from taxiway.schemas import INTEGER
 from taxiway.sources.dataset import read_tables, stream_table
@@ -62,10 +62,16 @@ class CounterSessions(StreamJob):
             F.count("*").alias("checkins"),
             F.count_if("con_equipaje").alias("con_equipaje"),
         )
+        reach = slots.groupBy(F.col("counter").alias("desk")).agg(
+            shifted(F.min("inicio"), -SESSION_GAP).alias("earliest"),
+            shifted(F.max("fin"), SESSION_GAP).alias("latest"),
+        )
+        in_reach = F.expr("counter = desk AND fin >= earliest AND inicio <= latest")
+        nearby = self.sessions.read().join(reach, in_reach, "semi")
         in_order = Window.partitionBy("counter").orderBy("inicio")
         busy_until = F.max("fin").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         changed_sessions = (
-            slots.unionByName(self.sessions.read(), allowMissingColumns=True)
+            slots.unionByName(nearby, allowMissingColumns=True)
             .withColumn("starts", elapsed(busy_until, "inicio") > SESSION_GAP)
             .withColumn("session", F.count_if("starts").over(in_order))
             .groupBy("counter", "session")

@@ -96,5 +96,4 @@ def conform_flights(spark: SparkSession, data_dir: str, work_dir: str | None = N
         conform_snapshots(read_table(spark, data_dir, "vuelo_lake")),
         f"{work_dir or new_folder(spark, 'conform')}/vuelo",
         partitionBy="fecha_snapshot",
-        partitionOverwriteMode="dynamic",
     )

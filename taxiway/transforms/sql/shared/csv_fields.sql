@@ -9,7 +9,7 @@ SELECT tabla, archivo, linea, posicion, columna, v[posicion] AS value,
             WHEN 'decimal' THEN value SIMILAR TO '-?[0-9]+(\.[0-9]{1,2})?'
                 AND length(regexp_extract(value, '[0-9]+')) <= size
             WHEN 'date' THEN value SIMILAR TO '[0-9]{4}-[0-9]{2}-[0-9]{2}'
-                AND try_cast(value AS DATE) IS NOT NULL
+                AND value >= '0001' AND try_cast(value AS DATE) IS NOT NULL
             WHEN 'time' THEN valid_time(value) IS NOT NULL
             WHEN 'flag' THEN value IN ('0', '1')
         END THEN 'tipo'

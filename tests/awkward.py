@@ -33,6 +33,7 @@ ODD_TEXT = [
 BAD_TIMES = [
     "",
     "s/d",
+    "0000-01-01T00:00:00Z",
     "2026-02-30T10:00:00Z",
     "2026-04-20T24:00:00Z",
     "2026-04-20T10:00:00",

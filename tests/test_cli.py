@@ -29,7 +29,9 @@ def test_the_warehouse_and_the_lake_give_the_same_reports(spark, run, tmp_path):
     assert all(counts[name] == rows for name, _, _, rows, _ in flat)
 
     with embedded_database(spark) as database:
-        (tmp_path / "db.properties").write_text(f"user={database.properties['user']}\n")
+        (tmp_path / "db.properties").write_text(
+            f"user={database.properties['user']}\ndriver=org.apache.derby.jdbc.EmbeddedDriver\n"
+        )
         login = f"--properties {tmp_path}/db.properties"
         run(f"populate ms2 --source {dataset} --target {database.url} {login}")
         run(f"ingest ms2 --source {database.url} --destination {lake} --date 2026-04-25 {login}")

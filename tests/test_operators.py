@@ -15,7 +15,11 @@ from taxiway.operators.cooccurrence import frequent_pairs
 from taxiway.operators.frames import small_frame
 from taxiway.operators.joins import skew_join
 from taxiway.operators.ordered import BLOCK, OrderedGroups
-from taxiway.operators.percentiles import exact_percentiles
+from taxiway.operators.percentiles import (
+    interpolated_percentile,
+    population_deviation,
+    ranked_histogram,
+)
 from taxiway.operators.reach import nearest_source
 from taxiway.sources.dataset import read_tables
 from tests.compare import assert_rows, final_plan
@@ -38,11 +42,16 @@ def test_exact_percentiles(spark, dice):
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     values = small_frame(spark, [*rows, ("only null", None)], "key string, value bigint")
     percents = [0, 50, 90, 99, 100]
-    result = exact_percentiles(values, ["key"], "value", percents, bucket_width=16)
-    assert_rows(
-        result.select("key", *(F.col(f"p{percent}").cast("double") for percent in percents)),
-        [(key, *np.percentile(values, percents).tolist()) for key, values in groups.items()],
+    result = (
+        ranked_histogram(values, ["key"], "value", bucket_width=16)
+        .groupBy("key")
+        .agg(
+            population_deviation("value"),
+            *(interpolated_percentile("value", percent).cast("double") for percent in percents),
+        )
     )
+    expected = [(key, np.std(data), *np.percentile(data, percents)) for key, data in groups.items()]
+    assert_rows(result, [*expected, ("only null", *[None] * 6)])
 
 
 def test_ordered_groups_split_a_hot_key_and_carry_values_across(spark, dice):

@@ -30,6 +30,11 @@ def test_filters_and_column_choice_reach_the_scan(spark, awkward_dir):
     assert "ReadSchema: struct<id:bigint,estado:string>" in plan
 
 
+@pytest.mark.parametrize("job", [reports.peak_hour_delays, reports.delay_distribution])
+def test_exact_percentiles_cost_no_second_scan_of_the_flights(spark, awkward_dir, job):
+    assert final_plan(job(spark, awkward_dir)).count("vuelo.parquet") == 1
+
+
 def test_lake_reports_scan_only_the_newest_snapshot(spark, awkward_dir):
     plan = final_plan(reports.delay_distribution_lake(spark, awkward_dir))
     assert "EqualTo(fecha_snapshot,2026-04-21)" in plan

@@ -98,6 +98,16 @@ class TestFiles:
             [(name, n, *files[name], text) for name in files for n, text in enumerate(texts, 1)],
         )
 
+    def test_a_rerun_destroys_nothing_and_a_failed_one_changes_nothing(self, spark, tmp_path):
+        folder = str(tmp_path / "numbers")
+        write_output(spark.range(2), folder)
+        with pytest.raises(PySparkException):
+            write_output(spark.range(1).select(F.raise_error("no").cast("int")), folder)
+        assert spark.read.parquet(folder).count() == 2
+        assert write_output(spark.range(3), folder) == spark.read.parquet(folder).count() == 3
+        [earlier] = tmp_path.glob("_reruns/numbers-*/replaced")
+        assert spark.read.parquet(str(earlier)).count() == 2
+
     def test_output_never_replaces_files_that_spark_did_not_write(self, spark, tmp_path):
         (tmp_path / "notes.txt").write_text("keep me")
         with pytest.raises(ForeignFilesError):
