@@ -116,6 +116,9 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser; each command leaves its function in ``command``."""
     parser = argparse.ArgumentParser(prog="taxiway", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default, what spark-submit was given")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     parser.add_argument("--save", metavar="DIR", help="write the result to a new Parquet folder")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -194,7 +197,10 @@ def _add_job(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) ->
 
 def _properties(path: str) -> dict[str, str]:
     """Connection properties come from a file, to keep passwords out of the process list."""
-    lines = Path(path).read_text(encoding="utf-8").splitlines()
+    return _key_values(Path(path).read_text(encoding="utf-8").splitlines())
+
+
+def _key_values(lines: Sequence[str]) -> dict[str, str]:
     return dict(line.split("=", 1) for line in lines if "=" in line and not line.startswith("#"))
 
 
@@ -203,7 +209,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("taxiway").setLevel(logging.INFO)
-    spark = build_session(args.master)
+    spark = build_session(args.master, _key_values(args.conf))
     try:
         result = args.command(spark, args)
         if args.save:

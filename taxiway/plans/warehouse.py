@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxiway.functions.columns import empty_to_null
-from taxiway.operators.frames import first_per_key, small_frame
+from taxiway.operators.frames import small_frame
+from taxiway.operators.joins import skew_join
 from taxiway.schemas import COLLECTIONS, INCIDENTS, TABLES, Collection, Table
 from taxiway.session import map_concurrently
 from taxiway.sources.csv_files import count_empty_fields, read_csv, write_csv
@@ -16,8 +17,6 @@ from taxiway.sources.scratch import Staged, new_folder
 from taxiway.transforms.deliveries import (
     DELIVERED_TABLES,
     DELIVERY_ORDER,
-    LINE_KEY,
-    QUARANTINE_COLUMNS,
     Reason,
     accepted,
     check_lines,
@@ -42,9 +41,8 @@ def flatten_to_csv(lines: DataFrame, output_dir: str) -> DataFrame:
             found = stored.agg(F.count("*"), count_empty_fields(stored.columns)).first()
             return (name, checked.metrics["lines"], refused, *found)
 
-        summary = map_concurrently(spark, export, tables)
-        checked.discard()
-        return summary
+        with checked:
+            return map_concurrently(spark, export, tables)
 
     return small_frame(
         spark,
@@ -87,28 +85,25 @@ class Warehouse:
     def _load_one(
         self, lines: DataFrame, declared: Table | Collection, strict: bool
     ) -> list[tuple]:
-        checked = Staged(_validated(lines, declared), lines=F.count("*"), bad=F.count("motivo"))
-        loaded = Staged(
-            first_per_key(accepted(checked.rows), declared.key, DELIVERY_ORDER), rows=F.count("*")
+        checked = Staged(_validated(lines, declared), bad=F.count("motivo"))
+        contested = Staged(
+            _repeated_keys(checked.rows, declared.key), duplicates=F.zeroifnull(F.sum("repeats"))
         )
-        left_out = checked.rows.join(loaded.rows, list(LINE_KEY), "anti")
-        quarantined = save_result(
-            left_out.fillna({"motivo": Reason.KEY.value}).select(*QUARANTINE_COLUMNS),
-            f"{self.root}/cuarentena/{declared.name}",
-        )
-        if strict:
-            refuse_any(quarantined)
-
-        if isinstance(declared, Collection):
-            tables = flatten(declared, loaded.rows, distinct_links=True)
-        else:
-            tables = {declared.name: loaded.rows.select(*declared.columns)}
-        main, *links = map_concurrently(self.spark, lambda item: self._store(*item), tables.items())
-        checked.discard()
-        loaded.discard()
-        bad = checked.metrics["bad"]
-        duplicates = checked.metrics["lines"] - bad - loaded.metrics["rows"]
-        return [(*main, duplicates, bad), *((*link, 0, 0) for link in links)]
+        with checked, contested:
+            is_repeat = F.struct(*DELIVERY_ORDER) > F.col("first")
+            judged = skew_join(checked.rows, contested.rows, declared.key, "left").withColumn(
+                "motivo", F.coalesce("motivo", F.when(is_repeat, Reason.KEY.value))
+            )
+            quarantined = save_result(rejected(judged), f"{self.root}/cuarentena/{declared.name}")
+            if strict:
+                refuse_any(quarantined)
+            if isinstance(declared, Collection):
+                tables = flatten(declared, accepted(judged), distinct_links=True)
+            else:
+                tables = {declared.name: accepted(judged).select(*declared.columns)}
+            main, *links = map_concurrently(self.spark, lambda n: self._store(n, tables[n]), tables)
+        counts = (contested.metrics["duplicates"], checked.metrics["bad"])
+        return [(*main, *counts), *((*link, 0, 0) for link in links)]
 
     def _store(self, name: str, rows: DataFrame) -> tuple[str, int]:
         write_output(rows, self._folder(name))
@@ -118,6 +113,16 @@ class Warehouse:
         return f"{self.root}/{TABLES[name].system}/{name}"
 
 
+def _repeated_keys(checked: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys with several good lines, and where the first one is. No other field is shuffled."""
+    return (
+        accepted(checked)
+        .groupBy(*key)
+        .agg(F.min(F.struct(*DELIVERY_ORDER)).alias("first"), (F.count("*") - 1).alias("repeats"))
+        .where(F.col("repeats") > 0)
+    )
+
+
 def _validated(lines: DataFrame, declared: Table | Collection) -> DataFrame:
     """Checked lines. Incident times are text in a document but must fit the typed table."""
     checked = check_lines(lines, declared)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taxiway.operators.joins import skew_join
+from taxiway.sources.dataset import DELIVERED_LINES
 from taxiway.sources.folders import locate
-from taxiway.sources.scratch import materialize
+from taxiway.sources.scratch import Staged, materialize
 
 # TABLE/DATE/FILE or TABLE/part-FILE, and otherwise a single file named after its table.
 _IN_TABLE_FOLDER = r"([^/]+)/(?:(\d{4}-\d\d-\d\d)/|part-)[^/]+$"
@@ -24,27 +25,31 @@ def read_delivered_lines(spark: SparkSession, inbox: str, default_date: date) ->
     files = spark.read.text(
         inbox, recursiveFileLookup=True, pathGlobFilter="{*.csv,*.jsonl,part-*}"
     )
-    lines = materialize(
-        files.select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("texto"),
-        )
+    unnumbered = files.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("texto"),
     )
+    with (
+        Staged(unnumbered) as lines,
+        Staged(_with_origin(_split_offsets(lines), inbox, default_date)) as splits,
+    ):
+        numbered = skew_join(lines, splits, ["path", "split"]).withColumn(
+            "linea", F.col("position") + F.col("shift")
+        )
+        # Stored file by file, so that a loader's filter on one table skips the others' rows.
+        return materialize(numbered.select(*DELIVERED_LINES.names))
+
+
+def _split_offsets(lines: DataFrame) -> DataFrame:
+    """What to add to the positions of each file split to get line numbers."""
     lines_before = F.sum("size").over(Window.partitionBy("path").orderBy("split")) - F.col("size")
-    splits = (
+    return (
         lines.groupBy("path", "split")
         .agg(F.count("*").alias("size"), F.min("position").alias("first"))
         .select("path", "split", (lines_before - F.col("first") + 1).alias("shift"))
     )
-    return skew_join(lines, _with_origin(splits, inbox, default_date), ["path", "split"]).select(
-        "archivo",
-        (F.col("position") + F.col("shift")).alias("linea"),
-        "tabla",
-        "fecha_entrega",
-        "texto",
-    )
 
 
 def _with_origin(splits: DataFrame, inbox: str, default_date: date) -> DataFrame:

@@ -54,4 +54,5 @@ def _collection(spark: SparkSession, source: str, collection: Collection) -> Dat
         return materialize(DocumentStore(spark, source).read(collection))
     if exists(spark, table_path(source, collection.name)):
         return read_table(spark, source, collection.name)
-    return read_jsonl(spark, f"{source}/{collection.name}{{,.jsonl}}", collection)
+    folder = f"{source}/{collection.name}"
+    return read_jsonl(spark, folder if exists(spark, folder) else f"{folder}.jsonl", collection)

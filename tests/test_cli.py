@@ -54,7 +54,7 @@ def test_the_warehouse_and_the_lake_give_the_same_reports(spark, run, tmp_path):
 
 
 def test_main_shows_or_saves_a_result(spark, monkeypatch, capsys, awkward_dir, tmp_path):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
     monkeypatch.setattr(cli, "clear_scratch", lambda session: None)
     job = ["run", "peak_hour_delays", "--data", awkward_dir, "--zone", "America/Lima"]
     cli.main(job)

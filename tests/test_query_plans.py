@@ -6,6 +6,7 @@ import pytest
 
 from taxiway import analytics, incremental, quality, reports, transforms
 from taxiway.sources.dataset import PERIOD_START, RUN_DATE, read_tables
+from taxiway.sources.delivered_files import read_delivered_lines
 from tests.compare import final_plan
 
 
@@ -65,6 +66,14 @@ def test_each_line_is_parsed_once(spark, awkward_dir, job, parser):
     assert final_plan(job(spark, awkward_dir)).count(parser) == 1
 
 
+def test_loading_one_table_of_an_inbox_is_a_filtered_scan(spark, tmp_path):
+    (tmp_path / "ticket.csv").write_text("header\n")
+    plan = final_plan(
+        read_delivered_lines(spark, str(tmp_path), RUN_DATE).where("tabla = 'ticket'")
+    )
+    assert "EqualTo(tabla,ticket)" in plan and "Exchange" not in plan
+
+
 def test_daily_top_ten_is_cut_before_the_shuffle(spark, awkward_dir):
     tables = read_tables(spark, awkward_dir, "incidencias", "recursos")
     plan = final_plan(incremental.rankings.daily_rankings(*tables, PERIOD_START, RUN_DATE))
