@@ -30,8 +30,10 @@ PLAIN = CsvStyle()
 LOSSLESS = CsvStyle(quote_empty=True)
 
 
-def write_csv(rows: DataFrame, folder: str, style: CsvStyle = PLAIN) -> int:
-    """Write part files in place of an earlier export, and return the number of records.
+def write_csv(
+    rows: DataFrame, folder: str, style: CsvStyle = PLAIN, keep_in: str | None = None
+) -> int:
+    """Write part files with ``write_output``, and return the number of records.
 
     Booleans become 1 and 0. No rows give one file that holds only the header.
     """
@@ -39,6 +41,7 @@ def write_csv(rows: DataFrame, folder: str, style: CsvStyle = PLAIN) -> int:
         rows.select(*(_spelled(field, style) for field in rows.schema)),
         folder,
         "csv",
+        keep_in,
         emptyValue='""' if style.quote_empty else "",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,

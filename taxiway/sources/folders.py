@@ -58,12 +58,18 @@ def write_new(rows: DataFrame, folder: str, /, **metrics: Column) -> dict[str, A
     return _write(rows, folder, metrics, format="parquet", mode="errorifexists")
 
 
-def write_output(rows: DataFrame, folder: str, file_format: str = "parquet", **options: Any) -> int:
+def write_output(
+    rows: DataFrame,
+    folder: str,
+    file_format: str = "parquet",
+    keep_in: str | None = None,
+    **options: Any,
+) -> int:
     """Write a job's output in place of its earlier output, and return the number of rows.
 
     Spark's overwrite mode deletes first, so a failed rerun would leave nothing. Here the earlier
-    output stays until the new one is complete, and is then kept in ``_reruns`` beside the folder.
-    A folder holding anything but Spark output is refused.
+    output stays until the new one is complete, and is then kept in ``keep_in``, by default
+    ``_reruns`` beside the folder. A folder holding anything but Spark output is refused.
     """
     spark = rows.sparkSession
 
@@ -77,7 +83,8 @@ def write_output(rows: DataFrame, folder: str, file_format: str = "parquet", **o
     if foreign := [name for name in held if not _is_spark_output(name)]:
         raise ForeignFilesError(f"not replacing {folder}: it holds {foreign[0]}")
     parent, _, name = absolute_uri(spark, folder).rpartition("/")
-    rerun = f"{parent}/{RERUNS}/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+    keep_in = keep_in or f"{parent}/{RERUNS}"
+    rerun = f"{keep_in}/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
     written = write(f"{rerun}/new")
     _move(spark, folder, f"{rerun}/replaced")
     _move(spark, f"{rerun}/new", folder)

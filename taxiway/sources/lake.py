@@ -66,9 +66,11 @@ class LakeTable:
         folder = self.folder(day)
         if on_empty == OnEmpty.SKIP and not folders.exists(self.spark, folder) and rows.isEmpty():
             return None
+        # Outside the zones, so that nothing that walks a table's folder finds a replaced copy.
+        keep_in = f"{self.root}/{folders.RERUNS}/{self._table_folder}"
         if self.zone == Zone.RAW:
-            return write_csv(rows, folder, style)
-        return folders.write_output(rows, folder)
+            return write_csv(rows, folder, style, keep_in)
+        return folders.write_output(rows, folder, keep_in=keep_in)
 
     def dates(self) -> list[date]:
         """The dates that have a complete snapshot, empty ones included, oldest first."""
