@@ -1,7 +1,7 @@
 """Early warnings for maintenance: days on which a resource departs from its own pattern.
 
 Two daily counts are watched per resource: incidents reported on it and flights that use it. A day
-is judged only by the days before it, so a warning could have been raised on that very day.
+is compared only with the days before it, so a warning could have been raised on that very day.
 """
 
 from datetime import date, timedelta

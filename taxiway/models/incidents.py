@@ -30,7 +30,7 @@ def _report_features() -> dict[str, Column]:
     return {**indicators, "log_resources": F.log1p(F.size(affected_resources()))}
 
 
-def _fit_log_minutes(examples: DataFrame) -> PipelineModel:
+def _fit_log_minutes(examples: DataFrame) -> PipelineModel | None:
     """Least squares on the logarithm, whose exponential estimates the median of a skewed duration.
 
     The mean of each combination of features, weighted by its size, gives the same fit as its rows.
@@ -44,16 +44,18 @@ def _fit_log_minutes(examples: DataFrame) -> PipelineModel:
         LinearRegression(weightCol="count", regParam=1e-3, solver="normal"),
     ]
     with Staged(means) as rows:
-        return Pipeline(stages=stages).fit(rows)
+        return None if rows.isEmpty() else Pipeline(stages=stages).fit(rows)
 
 
 def _description_features() -> dict[str, Column]:
     return {"words": F.regexp_extract_all(F.lower("descripcion"), F.lit(r"[\p{L}\p{M}]+"), 0)}
 
 
-def _fit_word_counts(examples: DataFrame) -> PipelineModel:
+def _fit_word_counts(examples: DataFrame) -> PipelineModel | None:
     """Naive Bayes on which words occur, so that padding a description does not outvote it."""
     types = sorted(row.label for row in examples.select("label").distinct().collect())
+    if not types:
+        return None
     numbered = examples.withColumn("label", switch("label", {t: n for n, t in enumerate(types)}))
     stages = [
         HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_FEATURES, binary=True),

@@ -1,6 +1,6 @@
 """Training, saving and applying the supervised models.
 
-Rows are split by time, never at random: a model learns from the past and is judged on what came
+Rows are split by time, never at random: a model learns from the past and is tested on what came
 after. Feature stages are stateless, so a label first seen at scoring time needs no handling.
 """
 
@@ -33,12 +33,13 @@ _FALLBACK = "fallback_prediction"
 class Predictor:
     """A kind of model: its features, how to fit it, and how to read its prediction.
 
-    ``fallback`` is the SQL literal that is predicted when there was nothing to learn from.
+    ``fit`` gives None if there is nothing to learn from; the SQL literal ``fallback`` is then
+    predicted for every row.
     """
 
     name: str
     features: Callable[[], dict[str, Column]]
-    fit: Callable[[DataFrame], PipelineModel]
+    fit: Callable[[DataFrame], PipelineModel | None]
     prediction: Callable[[], Column]
     fallback: str
 
@@ -49,11 +50,10 @@ class Predictor:
         """
         features = self.features()
         examples = rows.withColumns({**features, "label": label}).select(*features, "label")
-        if examples.isEmpty():
+        model = self.fit(examples)
+        if model is None:
             constant = f"SELECT *, {self.fallback} AS {_FALLBACK} FROM __THIS__"
             model = PipelineModel([SQLTransformer(statement=constant)])
-        else:
-            model = self.fit(examples)
         versions = folders.children(rows.sparkSession, f"{work_dir}/{self.name}")
         folder = f"{work_dir}/{self.name}/{int(versions[-1]) + 1 if versions else 1:06d}"
         model.save(folder)
@@ -80,13 +80,15 @@ def feature_names(examples: DataFrame) -> Sequence[str]:
     return [name for name in examples.columns if name != "label"]
 
 
-def fit_logistic(examples: DataFrame) -> PipelineModel:
+def fit_logistic(examples: DataFrame) -> PipelineModel | None:
     """Logistic regression, with text features as categories and numeric ones as they are.
 
     Equal examples are merged into one weighted row first, so that the optimizer's passes run over
     the distinct combinations rather than over every flight or ticket.
     """
     merged = Staged(examples.groupBy(*examples.columns).count(), examples=F.sum("count"))
+    if not merged.metrics["examples"]:
+        return None
     hasher = FeatureHasher(
         inputCols=feature_names(examples), outputCol="features", numFeatures=HASHED_FEATURES
     )

@@ -91,16 +91,16 @@ class Warehouse:
         )
         with checked, contested:
             is_repeat = F.struct(*DELIVERY_ORDER) > F.col("first")
-            judged = skew_join(checked.rows, contested.rows, declared.key, "left").withColumn(
+            marked = skew_join(checked.rows, contested.rows, declared.key, "left").withColumn(
                 "motivo", F.coalesce("motivo", F.when(is_repeat, Reason.KEY.value))
             )
-            quarantined = save_result(rejected(judged), f"{self.root}/cuarentena/{declared.name}")
+            quarantined = save_result(rejected(marked), f"{self.root}/cuarentena/{declared.name}")
             if strict:
                 refuse_any(quarantined)
             if isinstance(declared, Collection):
-                tables = flatten(declared, accepted(judged), distinct_links=True)
+                tables = flatten(declared, accepted(marked), distinct_links=True)
             else:
-                tables = {declared.name: accepted(judged).select(*declared.columns)}
+                tables = {declared.name: accepted(marked).select(*declared.columns)}
             main, *links = map_concurrently(self.spark, lambda n: self._store(n, tables[n]), tables)
         counts = (contested.metrics["duplicates"], checked.metrics["bad"])
         return [(*main, *counts), *((*link, 0, 0) for link in links)]

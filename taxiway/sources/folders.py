@@ -42,6 +42,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes in all files below a folder."""
+    file_system, hadoop_path = locate(spark, folder)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether the job that wrote the folder ran to its end."""
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")

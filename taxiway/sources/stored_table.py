@@ -18,8 +18,10 @@ from taxiway.operators.frames import empty_frame
 from taxiway.schemas import FLAG, TEXT, record
 from taxiway.sources import folders
 
-# Reading slows down as upserts pile up, so after this many they are folded into one full batch.
-MAX_PENDING_UPSERTS = 50
+# Reading slows down as changes pile up. Every so many, they are folded into one full batch if they
+# have grown to this share of the table, so a large table is not rewritten for a few small changes.
+COMPACTION_INTERVAL = 50
+COMPACTION_SHARE = 0.25
 
 _BATCH = "_batch"
 _REMOVED = "_removed"
@@ -50,6 +52,7 @@ class StoredTable:
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
+        self._seen_complete: set[_Batch] = set()
 
     def labels(self) -> list[str]:
         """The labels of the applied changes, oldest first."""
@@ -70,8 +73,6 @@ class StoredTable:
             markers = retire.select(*self.key, F.lit(True).alias(_REMOVED))
             changes = changes.unionByName(markers, allowMissingColumns=True)
         self._commit(_UPSERT, label, changes)
-        if sum(batch.kind == _UPSERT for batch in self._live_batches()) >= MAX_PENDING_UPSERTS:
-            self.compact()
 
     def compact(self) -> None:
         """Fold all changes into one full batch, which any Parquet reader can use as it is."""
@@ -98,6 +99,12 @@ class StoredTable:
             return
         number = max((int(batch.number) for batch in self._all_batches()), default=0) + 1
         folders.write_new(rows, self._path(_Batch(f"{number:010d}", kind, label)))
+        if number % COMPACTION_INTERVAL == 0 and self._worth_compacting():
+            self.compact()
+
+    def _worth_compacting(self) -> bool:
+        base, *changes = (folders.size_of(self.spark, self._path(b)) for b in self._live_batches())
+        return sum(changes) > COMPACTION_SHARE * base
 
     def _scan(self, batches: list[_Batch]) -> DataFrame:
         schema = StructType([*self.schema, *record(**{_REMOVED: FLAG, _BATCH: TEXT})])
@@ -116,7 +123,10 @@ class StoredTable:
 
     def _complete_batches(self) -> list[_Batch]:
         batches = self._all_batches()
-        return [batch for batch in batches if folders.is_complete(self.spark, self._path(batch))]
+        for batch in set(batches) - self._seen_complete:
+            if folders.is_complete(self.spark, self._path(batch)):
+                self._seen_complete.add(batch)
+        return [batch for batch in batches if batch in self._seen_complete]
 
     def _live_batches(self) -> list[_Batch]:
         batches = self._complete_batches()

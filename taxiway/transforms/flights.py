@@ -66,6 +66,7 @@ def nest_flights(
     """One record per flight with its airline, ticket totals, resources and incidents.
 
     Each source is reduced to one row per flight before it is joined, so none multiplies another.
+    The two id lists are part of the result, so a flight's distinct ids must fit in one row.
     """
     sales = tickets.groupBy("id_vuelo").agg(
         F.count("*").alias("tickets"),

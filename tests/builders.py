@@ -127,10 +127,12 @@ def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
 
 
 def add_file(data_dir: Path | str, name: str, rows: list[dict]) -> None:
-    """Let one more file of rows land in a dataset's table."""
+    """Let one more file of rows land in a dataset's table, hidden until it is whole."""
     folder = Path(table_path(str(data_dir), name))
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), folder / f"{len(list(folder.iterdir())):03d}.parquet")
+    target = folder / f"{len(list(folder.iterdir())):03d}.parquet"
+    pq.write_table(arrow_table(name, rows), folder / "_landing")
+    (folder / "_landing").rename(target)
 
 
 DATASET_TABLES = (

@@ -1,4 +1,4 @@
-"""Models are judged on held-out rows, and must not see anything of those rows' outcomes."""
+"""Models are tested on held-out rows, and must not see anything of those rows' outcomes."""
 
 from datetime import timedelta
 

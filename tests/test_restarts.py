@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 from taxiway import incremental, plans, streaming
 from taxiway.crosscheck import sql_for
 from taxiway.incremental.progress import OutOfOrderError
+from taxiway.sources.dataset import stream_table
 from taxiway.sources.lake import LakeTable
 from taxiway.sources.stored_table import StoredTable
+from taxiway.streaming.flights import hourly_delays_job
 from tests.awkward import awkward_tables
 from tests.builders import (
     add_file,
@@ -109,6 +111,23 @@ def test_dates_are_applied_once(spark, tmp_path, with_stops, job, table, column,
     assert set((tmp_path / "work").rglob("*")) == files
 
 
+def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path):
+    flights = awkward_tables(seed=13)["vuelo"]
+    data_dir = write_tables(tmp_path / "data", vuelo=flights[::3])
+    job = hourly_delays_job(
+        stream_table(spark, data_dir, "vuelo", files_per_batch=1), str(tmp_path)
+    )
+    query = job.start(processingTime="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        add_file(data_dir, "vuelo", flights[1::3])
+        add_file(data_dir, "vuelo", flights[2::3])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(job.result(), data_dir, sql_for(streaming.stream_hourly_delays))
+
+
 def test_an_old_snapshot_can_be_merged_late_but_not_added_to_the_history(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", vuelo_lake=[snapshot_row(1, "04-10")])
     merge, history = incremental.merge_flight_snapshots, incremental.flight_state_history

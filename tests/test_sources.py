@@ -156,7 +156,7 @@ class TestStoredTable:
         assert before.count() == 4 and before.where("key = 1").count() == 2
 
     def test_a_label_is_applied_once_even_after_compaction(self, table, rows, monkeypatch):
-        monkeypatch.setattr(stored_table, "MAX_PENDING_UPSERTS", 2)
+        monkeypatch.setattr(stored_table, "COMPACTION_INTERVAL", 2)
         table.upsert(rows((1, "a"), (2, "b")), "first")
         table.upsert(rows((1, "c")), "second")
         table.upsert(rows((1, "again")), "first")
@@ -164,6 +164,15 @@ class TestStoredTable:
         assert_rows(table.read(), [(1, "c"), (2, "b")])
         assert all(".full." in path for path in table.read().inputFiles())
 
+    def test_a_large_table_is_not_rewritten_for_small_changes(
+        self, spark, table, rows, monkeypatch
+    ):
+        monkeypatch.setattr(stored_table, "COMPACTION_INTERVAL", 2)
+        table.replace(spark.range(5000).selectExpr("id AS key", "md5(string(id)) AS value"))
+        table.upsert(rows((1, "a")))
+        assert len(list(Path(table.folder).glob("*.full.*"))) == 1
+        assert table.read().count() == 5000
+
     def test_a_failed_change_is_invisible_and_can_be_repeated(self, table, rows):
         table.replace(rows((1, "a")))
         with pytest.raises(PySparkException):
