@@ -78,9 +78,8 @@ def connections(tickets: DataFrame, flights: DataFrame) -> DataFrame:
     """Travellers who change flights, per origin, stopover and destination."""
     trips = tickets.where(is_travelling()).select("id_persona", "id_vuelo").distinct()
     legs = on_active_flights(trips, flights, "hora_programada", "hora_real", "origen", "destino")
-    connects = (F.col("previous.destino") == F.col("origen")) & _scheduled_gap().between(
-        1, MAX_LAYOVER
-    )
+    same_airport = F.col("previous.destino") == F.col("origen")
+    connects = same_airport & (_scheduled_gap() > 0) & (_scheduled_gap() <= MAX_LAYOVER)
     is_tight = elapsed("previous.hora_real", "hora_real") < TIGHT_CONNECTION
     return (
         _in_sequence(legs, "id_persona", "hora_real", "origen", "destino")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from taxiway import labels
 from taxiway.functions.columns import switch
-from taxiway.functions.numbers import whole_quotient, zero_padded
+from taxiway.functions.numbers import exact, whole_quotient, zero_padded
 from taxiway.synthetic.draws import Draws, Pool, Season
 
 # The fee categories: id, name, fee in soles, and percentage of passengers.
@@ -89,5 +89,5 @@ def _unique_digits(key: str, width: int) -> Column:
     """Digits that look random but differ for every key; longer only once ``width`` has run out."""
     modulus = 10**width
     low = F.pmod(key, F.lit(modulus))
-    overflow = F.nullif(whole_quotient(F.col(key) - low, modulus), F.lit(0))
+    overflow = F.nullif(whole_quotient(exact(key) - low, modulus), F.lit(0))
     return F.concat_ws("", overflow.cast("string"), zero_padded(low * _SHUFFLER % modulus, width))

@@ -73,7 +73,7 @@ def bags(sold: DataFrame, season: Season) -> DataFrame:
     per_ticket = season.draws("equipaje", "id_ticket")
     per_bag = season.draws("equipaje", "id_ticket", "bag")
     count = per_ticket.weighted("count", BAG_COUNT_SHARES)
-    tag = zero_padded(F.col("id_ticket") * max(BAG_COUNT_SHARES) + F.col("bag"), 10)
+    tag = F.concat(F.lit("BHS"), zero_padded("id_ticket", 9), "bag")
     kilos = per_bag.normal("weight", BAG_KILOS_MEAN, BAG_KILOS_DEVIATION)
     lightest, heaviest = map(F.lit, BAG_KILOS)
     return (
@@ -81,7 +81,7 @@ def bags(sold: DataFrame, season: Season) -> DataFrame:
         .where(per_ticket.chance("brings", BRINGS_BAGS))
         .withColumn("bag", F.explode(F.sequence(F.lit(0), count - 1)))
         .select(
-            F.concat(F.lit("BHS"), tag).alias("id"),
+            tag.alias("id"),
             F.least(F.greatest(kilos, lightest), heaviest).cast(MEASURE).alias("peso"),
             "id_persona",
             "id_vuelo",
