@@ -26,6 +26,7 @@ def skew_join(
 
     def equal(name: str) -> Column:
         if isinstance(rows.schema[name].dataType, IntegralType):
+            # One-to-one and still a single number, so Spark keeps its fast path for such keys.
             return F.bitwise_not(name) == F.bitwise_not(renamed[name])
         return F.equal_null(name, renamed[name])
 

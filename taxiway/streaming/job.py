@@ -43,7 +43,11 @@ class StreamJob(ABC):
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived since the last run, stop, and return the result."""
-        self.start(availableNow=True).awaitTermination()
+        query = self.start(availableNow=True)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
         return self.result()
 
 

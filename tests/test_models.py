@@ -13,7 +13,7 @@ from taxiway.models.predictor import TRAIN_UNTIL
 from taxiway.models.segments import FEATURES
 from taxiway.operators.frames import small_frame
 from tests.awkward import awkward_tables
-from tests.builders import at, checkin, day, flight, incident, ticket, write_tables
+from tests.builders import at, checkin, day, flight, incident, resource, ticket, write_tables
 from tests.compare import assert_rows, duck, rows_of
 
 
@@ -127,6 +127,43 @@ def test_predictions_ignore_the_outcomes_they_predict(spark, tmp_path, job):
     assert {row[0]: row[2] for row in after} == pytest.approx({row[0]: row[2] for row in before})
 
 
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (
+            models.predict_flight_delay,
+            """-- uses: active
+            SELECT id_vuelo, late::INT FROM active
+            WHERE clock >= '2026-04-10' AND (minutes IS NOT NULL OR late)""",
+        ),
+        (
+            models.predict_no_show,
+            """-- uses: active
+            SELECT id_ticket, (estado_boarding = 'No-show')::INT
+            FROM ticket JOIN active USING (id_vuelo)
+            WHERE clock >= '2026-04-10' AND estado_boarding IN ('Embarcado', 'No-show')""",
+        ),
+        (
+            models.predict_repair_time,
+            """-- uses: incidents
+            SELECT id, if(closed > reported, (epoch(closed) - epoch(reported)) / 60, NULL)
+            FROM incidents WHERE reported >= '2026-04-10 00:00:00Z'""",
+        ),
+        (
+            models.classify_incident_type,
+            """-- uses: incidents
+            SELECT id, tipo_incidencia FROM incidents
+            WHERE reported >= '2026-04-10 00:00:00Z' AND descripcion != ''""",
+        ),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_every_held_out_row_is_scored_once(spark, awkward_dir, job, sql):
+    scored = job(spark, awkward_dir).toArrow()
+    assert_rows(scored.select([0, 1]), rows_of(duck(awkward_dir, expand_sql(sql))))
+    assert scored.num_rows > 0 and scored[2].null_count == 0
+
+
 @pytest.mark.parametrize("examples", [0, 1])
 def test_models_cope_with_next_to_no_history(spark, tmp_path, examples):
     later = f"{TRAIN_UNTIL:%m-%d}"
@@ -159,6 +196,20 @@ def test_the_newest_saved_model_scores_new_rows_whatever_their_case(spark, tmp_p
     assert_rows(scored, [("ANDÉN", labels.FLOOD), ("señal débil", labels.RADAR_FAILURE)])
 
 
+def test_a_burst_of_incidents_warns_but_copies_of_one_do_not(spark, tmp_path):
+    steady = [incident(n, f"03-{n:02d}", resources=range(40)) for n in range(1, 31)]
+    burst = [incident(100 + n, "03-20 12:00", resources=[5]) for n in range(9)]
+    copies = [incident(200, "03-25", resources=[6, 6])] * 9
+    data_dir = write_tables(
+        tmp_path, recursos=list(map(resource, range(40))), incidencias=steady + burst + copies
+    )
+    warnings = models.detect_resource_anomalies(spark, data_dir)
+    assert_rows(
+        warnings.select("recurso_id", "fecha", "senal", "observado"),
+        [(5, day("03-20"), "incidencias", 10)],
+    )
+
+
 def test_planted_anomalies_are_found_with_few_false_alarms(spark):
     dice = np.random.default_rng(4)
     scale = np.array([30.0, *dice.uniform(0.5, 2, 59)])[:, None] * np.ones(50)

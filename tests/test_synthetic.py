@@ -22,6 +22,7 @@ from taxiway.sources.scratch import materialize
 from taxiway.synthetic.airport import generate_airport
 from taxiway.synthetic.draws import Season
 from taxiway.transforms.documents import flatten_all
+from tests.builders import passenger, ticket, write_tables
 from tests.compare import assert_rows, rows_of
 
 
@@ -134,3 +135,14 @@ def test_a_stand_in_has_each_real_key_once(spark, awkward_dir, job, table):
     real, stand_in = read_table(spark, awkward_dir, table), job(spark, awkward_dir)
     key = real.columns[0]
     assert_rows(stand_in.select(key), rows_of(real.select(key).distinct()))
+
+
+def test_documents_and_tags_stay_unique_for_extreme_ids(spark, tmp_path):
+    ids = [start + n for start in (-(2**63), -10, 10**8, 2**63 - 20) for n in range(20)]
+    data_dir = write_tables(
+        tmp_path, pasajero=list(map(passenger, ids)), ticket=list(map(ticket, ids))
+    )
+    documents = synthetic.generate_passengers(spark, data_dir).drop("id_persona", "id_categoria")
+    tags = synthetic.generate_baggage(spark, data_dir).select("id")
+    assert documents.distinct().count() == len(ids)
+    assert tags.distinct().count() == tags.count() > 0
