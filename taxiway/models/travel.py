@@ -78,11 +78,11 @@ def predict_no_show(
     """Learn from the tickets of past flights, and give each later one its chance of a no-show."""
     tickets, flights = read_tables(spark, data_dir, "ticket", "vuelo")
     state = F.col("estado_boarding")
-    settled = on_active_flights(
-        tickets.where(
-            state.isin(labels.BOARDED, labels.NO_SHOW)
-        ), flights, "hora_programada", "tipo"
-    ).withColumn("no_show", (state == labels.NO_SHOW).cast("int"))
+    settled = (
+        on_active_flights(tickets, flights, "hora_programada", "tipo")
+        .where(state.isin(labels.BOARDED, labels.NO_SHOW))
+        .withColumn("no_show", (state == labels.NO_SHOW).cast("int"))
+    )
     is_past = F.col("hora_programada") < time_literal(train_until)
     model = NO_SHOW.train(
         settled.where(is_past), F.col("no_show"), work_dir or new_folder(spark, "models")

@@ -69,13 +69,12 @@ def delay_distribution_report(
         names = airlines.select(F.col("ruc").alias("ruc_aerolinea"), "nombre")
         flown = skew_join(flown, names, "ruc_aerolinea", "left")
         levels.append(_level(BY_AIRLINE, F.col("nombre")))
+    # A row without a delay changes no figure, but keeps the overall group in existence.
+    placeholder = flights.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(overall)))
     delays = (
         flown.select(delay(mode).alias("delay"), F.inline(F.array(*levels)))
         .where(F.isnotnull("categoria"))
-        .unionByName(
-            flights.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(overall))),
-            allowMissingColumns=True,
-        )
+        .unionByName(placeholder, allowMissingColumns=True)
     )
     flown_count = _flights_where(F.isnotnull("delay"))
     figures = _delay_figures(

@@ -43,9 +43,8 @@ def load_system(
         if name in COLLECTIONS:
             DocumentStore(spark, target).load(rows, COLLECTIONS[name], replace=replace)
         else:
-            Database(spark, target, properties or {}).load_table(
-                rows, TABLES[name], replace=replace
-            )
+            database = Database(spark, target, properties or {})
+            database.load_table(rows, TABLES[name], replace=replace)
 
 
 def _collection(spark: SparkSession, source: str, collection: Collection) -> DataFrame:

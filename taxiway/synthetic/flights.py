@@ -85,9 +85,8 @@ def flights(ids: DataFrame, carriers: DataFrame, fleet: DataFrame, season: Seaso
     assigned = plates.pick_any(operators.pick(ids.toDF("id"), airline), draws, "aircraft")
 
     peak_hours = [hour for first, last in PEAK_BANDS.values() for hour in range(first, last + 1)]
-    hour = F.when(draws.chance("peak", PEAK_BIAS), draws.choice("peak hour", peak_hours)).otherwise(
-        draws.integer("hour", 0, 23)
-    )
+    peak_hour, any_hour = draws.choice("peak hour", peak_hours), draws.integer("hour", 0, 23)
+    hour = F.when(draws.chance("peak", PEAK_BIAS), peak_hour).otherwise(any_hour)
     day, minute = draws.integer("day", 0, season.days - 1), 5 * draws.integer("minute", 0, 11)
     late = {state: draws.integer("late", *limits) for state, limits in MINUTES_LATE.items()}
     airport = draws.integer("airport", 1, DOMESTIC_AIRPORTS + INTERNATIONAL_AIRPORTS)
