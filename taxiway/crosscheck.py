@@ -21,7 +21,7 @@ _VALID_TIME = (
 
 
 def has_sql(job: Callable) -> bool:
-    """Whether SQL can state the job's result; for models and sketches it cannot."""
+    """Whether the job has a statement. Models and sketches, among others, are tested otherwise."""
     return _statement_file(job).is_file()
 
 

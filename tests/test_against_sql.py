@@ -1,4 +1,4 @@
-"""Every job whose result SQL can state must return exactly what DuckDB computes."""
+"""Every job that has a statement in SQL must return exactly what DuckDB computes."""
 
 import inspect
 
