@@ -5,7 +5,11 @@ Spark plans later joins from their true size instead of an estimate.
 """
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from typing import Any
 
@@ -16,6 +20,11 @@ from taxiway.sources.folders import locate, write_new
 
 _RUN_FOLDER = f"taxiway-{uuid.uuid4().hex}"
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_cleanup_lock = threading.Lock()
+_cleanup_users: Counter[SparkSession] = Counter()
+_cleanup_before: dict[SparkSession, str] = {}
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in this run's scratch space."""
@@ -30,13 +39,15 @@ def clear_scratch(spark: SparkSession) -> None:
 class Staged:
     """Rows written once to a new scratch folder, with aggregates measured during the write.
 
-    As a context manager it gives the rows, and discards them at the end of the block.
+    The shuffle files behind the rows are freed as soon as the rows are stored. As a context manager
+    it gives the rows, and discards them at the end of the block.
     """
 
     def __init__(self, rows: DataFrame, /, **metrics: Column):
         spark = rows.sparkSession
         self._folder = new_folder(spark, "stage")
-        self.metrics: dict[str, Any] = write_new(rows, self._folder, **metrics)
+        with _freeing_shuffles(spark):
+            self.metrics: dict[str, Any] = write_new(rows, self._folder, **metrics)
         self.rows: DataFrame = spark.read.schema(rows.schema).parquet(self._folder)
 
     def discard(self) -> None:
@@ -55,6 +66,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Staged(rows).rows
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, not at some later garbage collection.
+
+    Several threads may stage rows at once; the last to finish restores the setting.
+    """
+    with _cleanup_lock:
+        if not _cleanup_users[spark]:
+            _cleanup_before[spark] = spark.conf.get(_SHUFFLE_CLEANUP)
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        _cleanup_users[spark] += 1
+    try:
+        yield
+    finally:
+        with _cleanup_lock:
+            _cleanup_users[spark] -= 1
+            if not _cleanup_users[spark]:
+                del _cleanup_users[spark]
+                spark.conf.set(_SHUFFLE_CLEANUP, _cleanup_before.pop(spark))
+
+
 def _shared_root(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if shared:
