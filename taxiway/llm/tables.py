@@ -1,0 +1,29 @@
+"""The tables of a corpus, and what tells their rows apart."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from taxiway.sources.dataset import table_path
+
+SCHEMAS = {
+    "documents": "doc_id long, text string, lang string, source string, n_chars long",
+    "labels": "doc_id long, quality int, toxic int",
+    "benchmark": "item_id long, text string",
+    "conversations": "conv_id long, turn long, role string, text string",
+}
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A corpus table with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def text_hash(documents: DataFrame) -> Column:
+    """What tells documents apart where ``doc_id`` is missing or repeated."""
+    return F.xxhash64(documents["text"]).alias("text_hash")
+
+
+def same_document(documents: DataFrame, findings: DataFrame) -> Column:
+    """The join condition for findings that carry ``doc_id`` and ``text_hash``."""
+    same_text = F.xxhash64(documents["text"]) == findings["text_hash"]
+    return documents["doc_id"].eqNullSafe(findings["doc_id"]) & same_text
