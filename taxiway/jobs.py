@@ -4,29 +4,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from taxiway import (
-    analytics,
-    incremental,
-    models,
-    plans,
-    quality,
-    reports,
-    streaming,
-    synthetic,
-    transforms,
-)
+from taxiway import analytics, incremental, models, plans, quality, reports, streaming, transforms
 
-_PACKAGES = (
-    reports,
-    plans,
-    transforms,
-    quality,
-    incremental,
-    streaming,
-    analytics,
-    models,
-    synthetic,
-)
+_PACKAGES = (reports, plans, transforms, quality, incremental, streaming, analytics, models)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(package, name) for package in _PACKAGES for name in package.__all__

@@ -1,33 +1 @@
-"""Made-up but consistent data for all three systems, at any scale."""
-
-from taxiway.synthetic.stand_ins import (
-    generate_aircraft,
-    generate_assignments,
-    generate_baggage,
-    generate_checkins,
-    generate_crew_assignments,
-    generate_descriptions,
-    generate_employees,
-    generate_flights,
-    generate_incidents,
-    generate_passengers,
-    generate_people,
-    generate_resources,
-    generate_tickets,
-)
-
-__all__ = [
-    "generate_aircraft",
-    "generate_assignments",
-    "generate_baggage",
-    "generate_checkins",
-    "generate_crew_assignments",
-    "generate_descriptions",
-    "generate_employees",
-    "generate_flights",
-    "generate_incidents",
-    "generate_passengers",
-    "generate_people",
-    "generate_resources",
-    "generate_tickets",
-]
+"""Made-up but consistent data for all three systems, to try the library out on."""

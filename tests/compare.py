@@ -10,8 +10,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from taxiway.sources.dataset import SCHEMAS
-
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, in their order. Arrow keeps instants aware of their zone."""
@@ -30,11 +28,9 @@ def final_plan(result: DataFrame) -> str:
 def duck(data_dir: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB over a dataset's tables."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 

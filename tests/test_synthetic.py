@@ -3,8 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from taxiway import synthetic
-from taxiway.operators.frames import union_all
+from taxiway.operators.frames import small_frame, union_all
 from taxiway.quality.audits import audit_boarding, audit_rosters
 from taxiway.quality.integrity import (
     DECLARED_RELATIONSHIPS,
@@ -17,12 +16,12 @@ from taxiway.reports.fees import FEE_TABLES, fee_revenue_report
 from taxiway.reports.fuel import incident_rate_report
 from taxiway.schemas import COLLECTIONS, TABLES
 from taxiway.session import map_concurrently
-from taxiway.sources.dataset import read_table
 from taxiway.sources.scratch import materialize
+from taxiway.synthetic import people, tickets
 from taxiway.synthetic.airport import generate_airport
 from taxiway.synthetic.draws import Season
 from taxiway.transforms.documents import flatten_all
-from tests.builders import passenger, ticket, write_tables
+from tests.builders import frame, ticket
 from tests.compare import assert_rows, rows_of
 
 
@@ -108,41 +107,20 @@ def test_reports_show_the_planted_signals(airport):
     assert sum(row.vuelos for row in peaks[:4]) / 23_750 == pytest.approx(0.66, abs=0.015)
 
 
-@pytest.mark.parametrize(
-    "job", [synthetic.generate_flights, synthetic.generate_tickets, synthetic.generate_incidents]
-)
-def test_rows_depend_on_the_seed_but_not_on_partitioning(spark, awkward_dir, request, job):
-    expected = rows_of(job(spark, awkward_dir))
-    assert sorted(rows_of(job(spark, awkward_dir, seed=2))) != sorted(expected)
-    request.getfixturevalue("as_if_large")
-    assert_rows(job(spark, awkward_dir), expected)
+def test_rows_depend_on_the_seed_but_not_on_partitioning(spark, request):
+    def generated(seed):
+        tables = generate_airport(spark, Season(seed), scale=0.01)
+        return [rows_of(tables[name].orderBy(1)) for name in ("vuelo", "ticket", "incidencias")]
 
-
-@pytest.mark.parametrize(
-    ("job", "table"),
-    [
-        (synthetic.generate_people, "pasajero"),
-        (synthetic.generate_passengers, "pasajero"),
-        (synthetic.generate_aircraft, "aeronave"),
-        (synthetic.generate_flights, "vuelo"),
-        (synthetic.generate_tickets, "ticket"),
-        (synthetic.generate_resources, "recursos"),
-        (synthetic.generate_incidents, "incidencias"),
-        (synthetic.generate_descriptions, "incidencias"),
-    ],
-)
-def test_a_stand_in_has_each_real_key_once(spark, awkward_dir, job, table):
-    real, stand_in = read_table(spark, awkward_dir, table), job(spark, awkward_dir)
-    key = real.columns[0]
-    assert_rows(stand_in.select(key), rows_of(real.select(key).distinct()))
+    expected = generated(1)
+    assert all(one != other for one, other in zip(expected, generated(2), strict=True))
+    request.getfixturevalue("as_if_large")
+    assert generated(1) == expected
 
 
-def test_documents_and_tags_stay_unique_for_extreme_ids(spark, tmp_path):
+def test_documents_and_tags_stay_unique_for_extreme_ids(spark):
     ids = [start + n for start in (-(2**63), -10, 10**8, 2**63 - 20) for n in range(20)]
-    data_dir = write_tables(
-        tmp_path, pasajero=list(map(passenger, ids)), ticket=list(map(ticket, ids))
-    )
-    documents = synthetic.generate_passengers(spark, data_dir).drop("id_persona", "id_categoria")
-    tags = synthetic.generate_baggage(spark, data_dir).select("id")
-    assert documents.distinct().count() == len(ids)
+    holders = people.passengers(small_frame(spark, zip(ids), "id bigint"), Season())
+    tags = tickets.bags(frame(spark, "ticket", list(map(ticket, ids))), Season()).select("id")
+    assert holders.drop("id_persona", "id_categoria").distinct().count() == len(ids)
     assert tags.distinct().count() == tags.count() > 0
