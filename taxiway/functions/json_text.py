@@ -12,9 +12,10 @@ from pyspark.sql.types import (
     ArrayType,
     BooleanType,
     DataType,
+    DecimalType,
     IntegralType,
-    NumericType,
     StringType,
+    StructField,
     StructType,
 )
 
@@ -23,6 +24,17 @@ from taxiway.functions.columns import all_of
 # What ``schema_of_variant`` calls a JSON null.
 _NULL = "VOID"
 
+# A ``VARIANT`` holds 128 MiB, which a line of this many bytes stays within even if all numbers.
+_SAFE_LINE_BYTES = 1 << 25
+
+# Standard JSON only, without the parser's default limits on the size of a value.
+_PARSER_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+}
+
 
 def parse_framed(line: Column) -> Column:
     """Parse ``[line, checksum]``, to be opened with ``framed_value``.
@@ -31,43 +43,64 @@ def parse_framed(line: Column) -> Column:
     lands in second place only if the line was exactly one value.
     """
     checksum = F.xxhash64(line).cast("string")
-    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), checksum, F.lit("]")))
+    framed = F.concat(F.lit("["), line, F.lit(","), checksum, F.lit("]"))
+    return F.from_json(framed, "array<variant>", _PARSER_OPTIONS)
 
 
 def framed_value(framed: Column, line: Column) -> Column:
-    """The line's one JSON value; null if it is blank, cut off or followed by more text."""
-    intact = F.try_variant_get(framed, "$[1]", "bigint") == F.xxhash64(line)
-    return F.when(intact, F.try_variant_get(framed, "$[0]", "variant"))
+    """The line's one JSON value; null if it is blank, cut off or followed by more text.
 
+    Where the cause could be Spark's own limit rather than the sender, the job fails instead.
+    """
+    intact = F.get(framed, 1).try_cast("bigint") == F.xxhash64(line)
+    too_long = F.raise_error("a JSON line is damaged or exceeds Spark's limit of 128 MiB per value")
+    return F.when(intact, F.get(framed, 0)).when(F.octet_length(line) > _SAFE_LINE_BYTES, too_long)
 
-def typed_document(value: Column, schema: StructType) -> Column:
+
+def typed_document(value: Column, schema: StructType, *, decimals_as_text: bool) -> Column:
     """The value as a struct, if it is an object whose declared keys all have their declared type.
 
-    Declared keys may be absent or null, at any depth. Other keys are ignored.
+    Declared keys may be absent or null, at any depth. Other keys are ignored. A decimal must fit
+    its type, unless ``decimals_as_text``; then it may be any number, and is given as text.
     """
-    return F.when(_conforms(value, schema), value.try_cast(schema))
+    target = _with_text_for_decimals(schema) if decimals_as_text else schema
+    return F.when(_conforms(value, schema, decimals_as_text), value.try_cast(target))
+
+
+def _with_text_for_decimals(data_type: DataType) -> DataType:
+    match data_type:
+        case StructType():
+            types = {field.name: _with_text_for_decimals(field.dataType) for field in data_type}
+            return StructType([StructField(*field) for field in types.items()])
+        case ArrayType(elementType=element_type):
+            return ArrayType(_with_text_for_decimals(element_type))
+    return StringType() if isinstance(data_type, DecimalType) else data_type
+
 
+def _conforms(value: Column, data_type: DataType, any_number: bool) -> Column:
+    def member(name: str) -> Column:
+        return F.try_variant_get(value, f"$.{name}", "variant")
 
-def _conforms(value: Column, data_type: DataType) -> Column:
     # Describing a whole object or list is costly, so those are recognised by casting them.
     written = F.coalesce(F.schema_of_variant(value), F.lit(_NULL))
     match data_type:
         case StructType():
             fields_conform = all_of(
-                _conforms(F.try_variant_get(value, f"$.{field.name}", "variant"), field.dataType)
-                for field in data_type
+                _conforms(member(field.name), field.dataType, any_number) for field in data_type
             )
             is_object = value.try_cast(StructType()).isNotNull()
             return F.when(is_object, fields_conform).otherwise(written == _NULL)
         case ArrayType(elementType=element_type):
             elements = value.try_cast("array<variant>")
-            elements_conform = F.forall(elements, lambda element: _conforms(element, element_type))
-            return F.coalesce(elements_conform, written == _NULL)
+            conform = F.forall(elements, lambda item: _conforms(item, element_type, any_number))
+            return F.coalesce(conform, written == _NULL)
         case IntegralType():
             in_range = value.try_cast(data_type).isNotNull()
             return F.when(written == "BIGINT", in_range).otherwise(written == _NULL)
-        case NumericType():
-            return written.rlike(f"^({_NULL}|BIGINT|DOUBLE|DECIMAL)")
+        case DecimalType():
+            fits = F.lit(True) if any_number else value.try_cast(data_type).isNotNull()
+            is_number = written.rlike("^(BIGINT|DOUBLE|DECIMAL)")
+            return F.when(is_number, fits).otherwise(written == _NULL)
         case StringType():
             return written.isin(_NULL, "STRING")
         case BooleanType():

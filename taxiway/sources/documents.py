@@ -12,11 +12,19 @@ from taxiway.schemas import Collection
 from taxiway.sources.folders import write_output
 
 
-def with_document(lines: DataFrame, text: str, schema: StructType) -> DataFrame:
-    """Add the struct ``documento``, which is null where column ``text`` is not readable."""
+def with_document(
+    lines: DataFrame, text: str, schema: StructType, *, decimals_as_text: bool = False
+) -> DataFrame:
+    """Add the struct ``documento``, which is null where column ``text`` is not readable.
+
+    Of a key that is repeated in an object, the last value counts. Spark offers this only as a
+    setting of the session, which is therefore switched on and left on.
+    """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     framed = lines.withColumn("documento", parse_framed(F.col(text)))
     values = framed.withColumn("documento", framed_value(F.col("documento"), F.col(text)))
-    return evaluate_once(values, documento=typed_document(F.col("documento"), schema))
+    typed = typed_document(F.col("documento"), schema, decimals_as_text=decimals_as_text)
+    return evaluate_once(values, documento=typed)
 
 
 def read_jsonl(spark: SparkSession, path: str, collection: Collection) -> DataFrame:

@@ -108,7 +108,10 @@ def _fault(text: Column, typed: Column, field: Field) -> Column:
 
 
 def check_lines(lines: DataFrame, declared: Table | Collection) -> DataFrame:
-    """The data lines of one table or collection, with its typed columns and ``motivo``."""
+    """The data lines of one table or collection, with its typed columns and ``motivo``.
+
+    A document may hold any number where a decimal is declared, so its decimals are given as text.
+    """
     if isinstance(declared, Collection):
         return _check_documents(lines, declared)
     return _check_records(lines, declared)
@@ -127,7 +130,8 @@ def _check_records(lines: DataFrame, table: Table) -> DataFrame:
 
 
 def _check_documents(lines: DataFrame, collection: Collection) -> DataFrame:
-    parsed = with_document(data_lines(lines, collection), "texto", collection.schema)
+    own = data_lines(lines, collection)
+    parsed = with_document(own, "texto", collection.schema, decimals_as_text=True)
     incomplete = any_of(F.isnull(f"documento.{name}") for name in collection.required)
     reason = F.when(F.isnull("documento"), Reason.FORMAT.value).when(incomplete, Reason.NULL.value)
     return parsed.select(*lines.columns, reason.alias("motivo"), "documento.*")

@@ -5,6 +5,7 @@ from datetime import UTC, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from taxiway.functions import times
@@ -110,6 +111,9 @@ def test_json_lines_must_be_one_object_of_the_declared_types(spark):
         start + "}": None,
         start + ',"otra":[{"id":"x"}],"manga":null}': None,
         start + ',"manga":{"longitud":1e1}}': None,
+        start + ',"manga":{"longitud":123456.5}}': None,
+        start + ',"x":1,"x":{"y":1,"y":2}}': None,
+        start + ',"manga":{"longitud":NaN}}': "formato",
         start + ',"manga":{"longitud":"1.5"}}': "formato",
         start + ',"manga":{"clase_max":3}}': "formato",
         start + ',"radar":{"rango_alcance":2147483648}}': "formato",
@@ -127,6 +131,18 @@ def test_json_lines_must_be_one_object_of_the_declared_types(spark):
     assert reasons(spark, RESOURCES, expected) == expected
 
 
+def test_the_last_of_a_repeated_key_counts_and_very_long_text_is_whole(spark):
+    def read(text):
+        lines = frame(spark, "archivo_linea", delivered(RESOURCES.name, "04-25", [text]))
+        checked = check_lines(lines, RESOURCES)
+        return rows_of(checked.select("motivo", "id", F.length("nombre_tecnico_locacion")))
+
+    start = '{"id":"first","id":2,"tipo":"radar","nombre_tecnico_locacion":"'
+    assert read(start + "n" * 21_000_000 + '"}') == [(None, 2, 21_000_000)]
+    with pytest.raises(PySparkException, match="limit of 128 MiB"):
+        read(start + "n" * 34_000_000)
+
+
 def test_reader_takes_any_declared_table_and_can_be_strict(spark):
     texts = ["header", "1,Q1,2026-03-01T06:00:00Z,,Programado,Nacional,AAA,BBB,P,01", "2,cut off"]
     lines = frame(spark, "archivo_linea", delivered("vuelo", "04-25", texts))
