@@ -4,15 +4,14 @@ Two daily counts are watched per resource: incidents reported on it and flights
 is compared only with the days before it, so a warning could have been raised on that very day.
 """
 
-from datetime import date, timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taxiway.functions.incidents import affected_resources
-from taxiway.functions.times import dates_between, utc_date
+from taxiway.functions.times import utc_date
+from taxiway.operators.frames import distinct_dates
 from taxiway.operators.joins import skew_join
-from taxiway.sources.dataset import PERIOD_START, RUN_DATE, read_tables
+from taxiway.sources.dataset import read_tables
 from taxiway.sources.scratch import materialize
 from taxiway.transforms.documents import distinct_assignments, reported_incidents
 from taxiway.transforms.flights import on_active_flights
@@ -28,14 +27,13 @@ PRIOR_EVENTS = 2
 
 
 def daily_activity(
-    incidents: DataFrame,
-    resources: DataFrame,
-    assignments: DataFrame,
-    flights: DataFrame,
-    first_day: date,
-    last_day: date,
+    incidents: DataFrame, resources: DataFrame, assignments: DataFrame, flights: DataFrame
 ) -> DataFrame:
-    """The ``SIGNALS`` of every known resource on every day, quiet days included."""
+    """The ``SIGNALS`` of every known resource, quiet or not, on every day of the calendar.
+
+    The calendar is the days on which any resource had an incident or a flight. So a closed season
+    is no part of the history, and a stray date adds one day rather than all the years up to it.
+    """
     failures = reported_incidents(incidents).select(
         F.explode(affected_resources()).alias("recurso_id"),
         utc_date("fecha_reporte").alias("fecha"),
@@ -44,7 +42,7 @@ def daily_activity(
     uses = on_active_flights(distinct_assignments(assignments), flights, "hora_programada").select(
         "id_recurso", utc_date("hora_programada"), F.lit(False)
     )
-    counts = (
+    counts = materialize(
         failures.union(uses)
         .groupBy("recurso_id", "fecha")
         .agg(
@@ -52,10 +50,11 @@ def daily_activity(
             F.count_if(~F.col("is_incident")).alias("usos"),
         )
     )
+    calendar = F.lit(distinct_dates(counts, "fecha")).cast("array<date>")
     return (
         resources.select(F.col("id").alias("recurso_id"), "tipo")
         .distinct()
-        .withColumn("fecha", F.explode(dates_between(first_day, last_day)))
+        .withColumn("fecha", F.explode(calendar))
         .join(counts, ["recurso_id", "fecha"], "left")
         .fillna(0, list(SIGNALS))
     )
@@ -107,13 +106,8 @@ def _poisson_residual(observed: Column, expected: Column) -> Column:
 
 
 def detect_resource_anomalies(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    first_day: date = PERIOD_START,
-    last_day: date = RUN_DATE - timedelta(days=1),
-    threshold: float = THRESHOLD,
+    spark: SparkSession, data_dir: str, *, threshold: float = THRESHOLD
 ) -> DataFrame:
     """Days on which a resource had unusually many incidents, or unusually much or little use."""
     tables = read_tables(spark, data_dir, "incidencias", "recursos", "asignaciones", "vuelo")
-    return unusual_days(daily_activity(*tables, first_day, last_day), threshold)
+    return unusual_days(daily_activity(*tables), threshold)

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, IndexToString, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from taxiway import labels
 from taxiway.functions.columns import switch
 from taxiway.functions.incidents import affected_resources
 from taxiway.functions.times import MINUTE, elapsed, time_literal
-from taxiway.models.predictor import HASHED_FEATURES, TRAIN_UNTIL, Predictor, feature_names
+from taxiway.models.predictor import TRAIN_UNTIL, Predictor, feature_names
 from taxiway.sources.dataset import read_table
 from taxiway.sources.scratch import Staged, materialize, new_folder
 from taxiway.transforms.documents import reported_incidents
@@ -48,7 +48,9 @@ def _fit_log_minutes(examples: DataFrame) -> PipelineModel | None:
 
 
 def _description_features() -> dict[str, Column]:
-    return {"words": F.regexp_extract_all(F.lower("descripcion"), F.lit(r"[\p{L}\p{M}]+"), 0)}
+    """The words, and one that every description has, so that the vocabulary is never empty."""
+    words = F.regexp_extract_all(F.lower("descripcion"), F.lit(r"[\p{L}\p{M}]+"), 0)
+    return {"words": F.array_append(words, "*")}
 
 
 def _fit_word_counts(examples: DataFrame) -> PipelineModel | None:
@@ -58,9 +60,9 @@ def _fit_word_counts(examples: DataFrame) -> PipelineModel | None:
         return None
     numbered = examples.withColumn("label", switch("label", {t: n for n, t in enumerate(types)}))
     stages = [
-        HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_FEATURES, binary=True),
-        # Smoothing is added to every hash bucket, used or not; more would swamp the rare types.
-        NaiveBayes(smoothing=0.001),
+        CountVectorizer(inputCol="words", outputCol="features", vocabSize=2**31 - 1, binary=True),
+        # Smoothing is added to every word of every type; much more would swamp the rare types.
+        NaiveBayes(smoothing=0.1),
         IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types),
     ]
     return Pipeline(stages=stages).fit(numbered)

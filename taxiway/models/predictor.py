@@ -1,7 +1,7 @@
 """Training, saving and applying the supervised models.
 
 Rows are split by time, never at random: a model learns from the past and is tested on what came
-after. Feature stages are stateless, so a label first seen at scoring time needs no handling.
+after. Each label seen in training has a coefficient of its own, and any other has no effect.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, SQLTransformer
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +20,6 @@ from taxiway.sources.scratch import Staged
 
 TRAIN_UNTIL = datetime(2026, 4, 10, tzinfo=UTC)
 
-HASHED_FEATURES = 1 << 15
-
 # The precision of the Gaussian prior on each coefficient. It keeps a rarely seen aircraft or route
 # near "no effect", and matters less the more rows there are.
 PRIOR_PRECISION = 10.0
@@ -75,6 +73,11 @@ class Predictor:
         return scored.select(*rows.columns, prediction.alias(output))
 
 
+def category(*parts: Column | str) -> Column:
+    """A text feature. The prefix is there because Spark cannot name a category by empty text."""
+    return F.concat_ws(">", F.lit("is"), *parts)
+
+
 def feature_names(examples: DataFrame) -> Sequence[str]:
     """The columns of a predictor's examples, other than the label."""
     return [name for name in examples.columns if name != "label"]
@@ -89,9 +92,14 @@ def fit_logistic(examples: DataFrame) -> PipelineModel | None:
     merged = Staged(examples.groupBy(*examples.columns).count(), examples=F.sum("count"))
     if not merged.metrics["examples"]:
         return None
-    hasher = FeatureHasher(
-        inputCols=feature_names(examples), outputCol="features", numFeatures=HASHED_FEATURES
-    )
+    categories = [name for name, kind in examples.dtypes if kind == "string"]
+    numbers = [name for name in feature_names(examples) if name not in categories]
+    indexes, flags = ([f"{name}_{step}" for name in categories] for step in ("index", "flags"))
+    encoding = [
+        StringIndexer(inputCols=categories, outputCols=indexes, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexes, outputCols=flags),
+        VectorAssembler(inputCols=[*numbers, *flags], outputCol="features"),
+    ]
     regression = LogisticRegression(
         family="binomial",
         weightCol="count",
@@ -100,7 +108,7 @@ def fit_logistic(examples: DataFrame) -> PipelineModel | None:
         tol=1e-4,
     )
     with merged as rows:
-        return Pipeline(stages=[hasher, regression]).fit(rows)
+        return Pipeline(stages=[*encoding, regression]).fit(rows)
 
 
 def positive_probability() -> Column:

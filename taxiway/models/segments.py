@@ -17,9 +17,6 @@ FEATURES = ("log_viajes", "log_precio", "dias_antelacion")
 SEGMENTS = 4
 RESTARTS = 4
 
-# Centres are fitted on cells this many deviations wide, weighted by the travellers in them.
-CELL_WIDTH = 0.25
-
 # A feature that varies less than this differs only by floating-point error.
 _CONSTANT = 1e-12
 
@@ -68,20 +65,19 @@ def with_segments(rows: DataFrame, features: Sequence[str], segments: int = SEGM
 
 
 def _centres(rows: DataFrame, point: list[Column], segments: int) -> list[list[float]]:
-    """The best of several k-means runs. Their cost follows the occupied cells, not the rows."""
-    cell = F.array(*(F.floor(axis / CELL_WIDTH) for axis in point))
-    cells = rows.groupBy(cell.alias("cell")).agg(
-        F.array(*map(F.avg, point)).alias("mean"), F.count("*").alias("weight")
-    )
-    staged = Staged(cells.orderBy("cell"), cells=F.count("*"))
+    """The best of several k-means runs on all points; equal ones are merged into a weight."""
+    points = rows.groupBy(F.array(*point).alias("point")).count()
+    staged = Staged(points.orderBy("point"), points=F.count("*"))
     with staged as stored:
-        if staged.metrics["cells"] <= segments:
-            return sorted(row.mean for row in stored.take(segments))
-        weighted = stored.select(array_to_vector(F.col("mean")).alias("features"), "weight")
+        if staged.metrics["points"] <= segments:
+            # The exact optimum, which MLlib cannot compute: every distinct point is a centre.
+            return sorted(row.point for row in stored.take(segments))
+        weighted = stored.select(array_to_vector(F.col("point")).alias("features"), "count")
 
         def fit(seed: int) -> KMeansModel:
-            kmeans = KMeans(k=segments, weightCol="weight", seed=seed, maxIter=60, tol=0.005)
-            return kmeans.fit(weighted)
+            return KMeans(
+                k=segments, weightCol="count", seed=seed, initSteps=segments, maxIter=60, tol=0.005
+            ).fit(weighted)
 
         models = map_concurrently(rows.sparkSession, fit, range(RESTARTS))
     best = min(models, key=lambda model: model.summary.trainingCost)

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from taxiway import labels
 from taxiway.functions.flights import is_active, is_delayed, peak_band, time_band
 from taxiway.functions.times import hour_of_day, time_literal, utc_date
-from taxiway.models.predictor import TRAIN_UNTIL, Predictor, fit_logistic, positive_probability
+from taxiway.models.predictor import (
+    TRAIN_UNTIL,
+    Predictor,
+    category,
+    fit_logistic,
+    positive_probability,
+)
 from taxiway.sources.dataset import read_table, read_tables
 from taxiway.sources.scratch import new_folder
 from taxiway.transforms.flights import on_active_flights
@@ -16,25 +22,25 @@ from taxiway.transforms.flights import on_active_flights
 
 def _schedule_features() -> dict[str, Column]:
     return {
-        "peak": peak_band("hora_programada"),
-        "band": time_band("hora_programada"),
-        "airline": F.col("ruc_aerolinea"),
-        "route": F.concat_ws(">", "origen", "destino"),
-        "flight_type": F.col("tipo"),
-        "aircraft": F.col("placa_aeronave"),
+        "peak": category(peak_band("hora_programada")),
+        "band": category(time_band("hora_programada")),
+        "airline": category("ruc_aerolinea"),
+        "route": category("origen", "destino"),
+        "flight_type": category("tipo"),
+        "aircraft": category("placa_aeronave"),
     }
 
 
 def _booking_features() -> dict[str, Column]:
-    """What is known at issue. Numbers are coarse and capped, so outliers cannot tilt the fit."""
+    """What is known at issue. Numbers grow logarithmically, so outliers cannot tilt the fit."""
     price = F.col("precio").cast("double")
-    weeks_ahead = F.round(F.date_diff(utc_date("hora_programada"), "fecha_emision") / 7)
+    months_ahead = F.date_diff(utc_date("hora_programada"), "fecha_emision") / 30
     return {
         "is_paid": price > 0,
-        "log_price": F.when(price > 0, F.round(F.log(price) * 5) / 5).otherwise(0.0),
-        "weeks_ahead": F.least(F.greatest(weeks_ahead, F.lit(0)), F.lit(52)),
-        "hour": hour_of_day("hora_programada").cast("string"),
-        "flight_type": F.col("tipo"),
+        "log_price": F.when(price > 0, F.log(price)).otherwise(0.0),
+        "lead_time": F.asinh(months_ahead),
+        "hour": category(hour_of_day("hora_programada")),
+        "flight_type": category("tipo"),
     }
 
 

@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from taxiway import labels, models
@@ -10,7 +11,8 @@ from taxiway.crosscheck import expand_sql
 from taxiway.models.anomalies import unusual_days
 from taxiway.models.incidents import INCIDENT_TYPE
 from taxiway.models.predictor import TRAIN_UNTIL
-from taxiway.models.segments import FEATURES
+from taxiway.models.segments import FEATURES, with_segments
+from taxiway.models.travel import FLIGHT_DELAY
 from taxiway.operators.frames import small_frame
 from tests.awkward import awkward_tables
 from tests.builders import at, checkin, day, flight, incident, resource, ticket, write_tables
@@ -64,16 +66,34 @@ def test_incident_type_accuracy(spark, data_dir):
     assert (known.tipo_previsto == known.tipo_incidencia).mean() >= 0.8
 
 
-def test_forecast_beats_a_flat_one_given_enough_checkins(spark, data_dir):
+def forecast_error_ratio(spark, data_dir):
+    """The forecast's error over that of a flat forecast, and the week's check-ins."""
     sql = """
         SELECT count(*) / (6 * 168) FROM checkin
         WHERE fecha_hora >= '2026-03-01 00:00:00Z' AND fecha_hora < '2026-04-12 00:00:00Z'
     """
     [(flat,)] = rows_of(duck(data_dir, sql))
     week = pandas_result(models.forecast_checkin_demand, spark, data_dir)
-    allowed = 1.0 if week.reales.sum() >= 20_000 else 1.25
     error = (week.reales - week.previstos).abs().mean()
-    assert error <= allowed * (week.reales - flat).abs().mean()
+    return error / (week.reales - flat).abs().mean(), week.reales.sum()
+
+
+def test_forecast_beats_a_flat_one_given_enough_checkins(spark, data_dir):
+    ratio, checkins = forecast_error_ratio(spark, data_dir)
+    assert ratio <= (0.75 if checkins >= 200_000 else 1.0 if checkins >= 20_000 else 1.25)
+
+
+def test_forecast_gains_more_at_a_larger_airport(spark, large_sample_dir, tmp_path):
+    # Ten times the traffic: each flight's check-ins are repeated on days drawn from the season.
+    sql = """-- uses: active
+        SELECT checkin.* REPLACE (fecha_hora + to_hours(24 * (
+            (hash(id_vuelo, copy) % 61)::INT - date_diff('day', DATE '2026-03-01', clock)
+        )) AS fecha_hora)
+        FROM checkin JOIN ticket USING (id_ticket) JOIN active USING (id_vuelo), range(10) t(copy)
+    """
+    pq.write_table(duck(large_sample_dir, expand_sql(sql)), tmp_path / "checkin.parquet")
+    ratio, checkins = forecast_error_ratio(spark, str(tmp_path))
+    assert checkins >= 200_000 and ratio <= 0.75
 
 
 def test_forecast_repeats_a_steady_rhythm_and_ignores_the_future(spark, tmp_path):
@@ -104,6 +124,36 @@ def test_segments_are_tight(spark, data_dir):
     assert np.square(points - means[segments]).sum() <= 0.5 * np.square(points).sum()
 
 
+def test_points_close_together_beside_an_outlier_still_give_four_segments(spark):
+    points = [(float(number % 13),) for number in range(999)] + [(1e6,)]
+    segmented = with_segments(small_frame(spark, points, "x double"), ["x"])
+    assert_rows(segmented.select("segmento").distinct(), [(0,), (1,), (2,), (3,)])
+
+
+def test_every_aircraft_has_a_coefficient_of_its_own(spark, tmp_path):
+    states = ["Retrasado", "Aterrizado"]
+    fleet = [
+        flight(n, "03-01", "03-01", placa_aeronave=f"P-{n}", estado=states[n % 2])
+        for n in range(40_000)
+    ]
+    models.predict_flight_delay(spark, write_tables(tmp_path / "data", vuelo=fleet), str(tmp_path))
+    other_features = 5
+    assert FLIGHT_DELAY.load(spark, str(tmp_path)).stages[-1].numFeatures == 40_000 + other_features
+
+
+def test_lead_time_keeps_counting_beyond_a_year_and_below_zero(spark, tmp_path):
+    def booked(number, flight_id, days_ahead, state=labels.BOARDED):
+        issued = day(("03-01", "04-20")[flight_id]) - timedelta(days_ahead)
+        return ticket(number, flight_id, state=state, fecha_emision=issued)
+
+    past = [booked(n, 0, n, labels.NO_SHOW if n > 50 else labels.BOARDED) for n in range(100)]
+    later = [booked(1000 + ahead, 1, ahead) for ahead in (-60, -30, 400, 800)]
+    flights = [flight(0, "03-01"), flight(1, "04-20")]
+    scored = models.predict_no_show(spark, write_tables(tmp_path, vuelo=flights, ticket=past + later))
+    chances = [chance for *_, chance in sorted(rows_of(scored))]
+    assert len(chances) == 4 and chances == sorted(set(chances))
+
+
 def test_identical_travellers_share_a_segment(spark, tmp_path):
     data_dir = write_tables(tmp_path, vuelo=[flight(1)], ticket=[ticket(n, 1, n) for n in range(3)])
     assert_rows(models.segment_passengers(spark, data_dir).select("segmento"), [(0,)] * 3)
@@ -196,17 +246,18 @@ def test_the_newest_saved_model_scores_new_rows_whatever_their_case(spark, tmp_p
     assert_rows(scored, [("ANDÉN", labels.FLOOD), ("señal débil", labels.RADAR_FAILURE)])
 
 
-def test_a_burst_of_incidents_warns_but_copies_of_one_do_not(spark, tmp_path):
-    steady = [incident(n, f"03-{n:02d}", resources=range(40)) for n in range(1, 31)]
-    burst = [incident(100 + n, "03-20 12:00", resources=[5]) for n in range(9)]
-    copies = [incident(200, "03-25", resources=[6, 6])] * 9
+@pytest.mark.parametrize("month", ["03", "09"])
+def test_a_burst_of_incidents_warns_in_any_season_but_copies_do_not(spark, tmp_path, month):
+    steady = [incident(n, f"{month}-{n:02d}", resources=range(40)) for n in range(1, 31)]
+    burst = [incident(100 + n, f"{month}-20 12:00", resources=[5]) for n in range(9)]
+    copies = [incident(200, f"{month}-25", resources=[6, 6])] * 9
     data_dir = write_tables(
         tmp_path, recursos=list(map(resource, range(40))), incidencias=steady + burst + copies
     )
     warnings = models.detect_resource_anomalies(spark, data_dir)
     assert_rows(
         warnings.select("recurso_id", "fecha", "senal", "observado"),
-        [(5, day("03-20"), "incidencias", 10)],
+        [(5, day(f"{month}-20"), "incidencias", 10)],
     )
 
 
