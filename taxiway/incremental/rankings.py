@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taxiway.functions.incidents import affected_resources, severity_weight
-from taxiway.functions.times import dates_between, next_midnight_date
+from taxiway.functions.times import dates_between, midnight, next_midnight_date
 from taxiway.operators.joins import skew_join
 from taxiway.reports.resources import TOP, WINDOW_DAYS
 from taxiway.sources.dataset import PERIOD_START, RUN_DATE, read_tables
 from taxiway.sources.scratch import new_folder
 from taxiway.sources.stored_table import StoredTable
-from taxiway.transforms.documents import reported_incidents
+from taxiway.transforms.documents import reported_between, without_copies
 
 
 def daily_rankings(
@@ -29,10 +29,10 @@ def daily_rankings(
     All dates come from one scan: incidents are added up per resource and day first, and each such
     total is then given to the dates whose window holds it.
     """
+    period = (midnight(F.lit(day)) for day in (first_day - timedelta(days), last_day))
     totals = (
-        reported_incidents(incidents)
+        without_copies(reported_between(incidents, *period))
         .withColumn("known_from", next_midnight_date("fecha_reporte"))
-        .where(F.col("known_from").between(first_day - timedelta(days - 1), last_day))
         .withColumn("recurso_id", F.explode(affected_resources()))
         .withColumn("closed_from", next_midnight_date("fecha_cierre"))
         .groupBy("recurso_id", "known_from", "closed_from")

@@ -13,9 +13,9 @@ from taxiway.operators.joins import skew_join
 from taxiway.sources.dataset import AS_OF, read_tables
 from taxiway.transforms.documents import (
     incident_rows,
+    reported_between,
     resource_links,
     resource_rows,
-    with_incident_times,
     without_copies,
 )
 
@@ -26,7 +26,7 @@ TOP = 10
 def recent_incidents(incidents: DataFrame, days: int, as_of: datetime | None = None) -> DataFrame:
     """The incidents reported after ``as_of`` (by default now) less ``days``, however late."""
     cutoff = shifted(time_literal(as_of) if as_of else F.current_timestamp(), -days * DAY)
-    return with_incident_times(incidents).where(F.col("fecha_reporte") > cutoff)
+    return reported_between(incidents, cutoff)
 
 
 def rank_failing_resources(
@@ -94,9 +94,12 @@ def _linked_hits(incidents: DataFrame, links: DataFrame, mode: Mode) -> DataFram
     copies = incidents.groupBy(
         F.col("id").alias("id_incidencia"), "weight", "critical", "open", "repair"
     ).agg(F.count("*").alias("copies"))
-    listings = links.groupBy("id_incidencia", "id_recurso").agg(F.count("*").alias("listings"))
-    times = F.ceil(F.col("listings") / F.col("copies")) if mode is Mode.LAKE else F.lit(1)
-    return skew_join(listings, copies, "id_incidencia").withColumn("times", times)
+    times = F.ceil(F.count("*") / F.col("copies")) if mode is Mode.LAKE else F.lit(1)
+    return (
+        skew_join(links, copies, "id_incidencia")
+        .groupBy(*copies.columns, "id_recurso")
+        .agg(times.alias("times"))
+    )
 
 
 def resource_failure_ranking(

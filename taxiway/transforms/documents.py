@@ -13,6 +13,7 @@ from taxiway.functions.incidents import (
     affected_resources,
     delayed_flights,
 )
+from taxiway.functions.times import utc_date
 from taxiway.operators.frames import union_all
 from taxiway.operators.joins import skew_join
 from taxiway.schemas import ASSIGNMENTS, COLLECTIONS, RESOURCES, TABLES, Collection
@@ -43,6 +44,21 @@ def reported_incidents(incidents: DataFrame) -> DataFrame:
     return without_copies(with_incident_times(incidents).where(F.isnotnull("fecha_reporte")))
 
 
+def reported_between(incidents: DataFrame, after: Column, until: Column | None = None) -> DataFrame:
+    """The incidents reported after one instant and up to another, their times as instants.
+
+    A time kept as text starts with a date that is at most a day off its UTC date. The scan can
+    test that much itself, and so skip most of the history unparsed.
+    """
+    reported = F.col("fecha_reporte")
+    if ("fecha_reporte", "string") in incidents.dtypes:
+        incidents = incidents.where(reported >= F.date_sub(utc_date(after), 1).cast("string"))
+        if until is not None:
+            incidents = incidents.where(reported < F.date_add(utc_date(until), 2).cast("string"))
+    recent = with_incident_times(incidents).where(reported > after)
+    return recent if until is None else recent.where(reported <= until)
+
+
 def resource_rows(resources: DataFrame) -> DataFrame:
     """One flat row per resource, with the other kind's columns null."""
     return resources.select("id", "nombre_tecnico_locacion", "tipo", "manga.*", "radar.*")

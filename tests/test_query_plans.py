@@ -7,7 +7,8 @@ import pytest
 from taxiway import analytics, incremental, quality, reports, transforms
 from taxiway.sources.dataset import PERIOD_START, RUN_DATE, read_tables
 from taxiway.sources.delivered_files import read_delivered_lines
-from tests.compare import final_plan
+from tests.builders import incident, resource, write_tables
+from tests.compare import final_plan, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -59,13 +60,38 @@ def test_long_descriptions_are_not_read_where_they_play_no_part(spark, awkward_d
     [
         (transforms.csv_typed_load, "regexp_extract_all"),
         (quality.baggage_reconciliation, "regexp_extract_all"),
-        (transforms.document_scan, "parseJson"),
+        (transforms.document_scan, "from_json"),
     ],
 )
 def test_each_line_is_parsed_once(spark, awkward_dir, job, parser):
     assert final_plan(job(spark, awkward_dir)).count(parser) == 1
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    "job", [reports.resource_failure_ranking, reports.resource_failure_ranking_lake]
+)
+def test_rankings_skip_old_incidents_and_never_group_all_links(spark, awkward_dir, job):
+    plan = final_plan(job(spark, awkward_dir))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(fecha_reporte,2026-04-17\)", plan)
+    assert not re.search(r"keys=\[id_incidencia#\w+, id_recurso#\w+\]", plan)
+
+
+def test_skipping_loses_no_incident_at_the_farthest_offsets(spark, tmp_path):
+    inside = ["2026-04-17T06:00:01-18:00", "2026-04-25 18:00:00+18:00"]
+    outside = ["2026-04-17T06:00:00-18:00", "2026-04-18 18:00:00+18:00"]
+    documents = [
+        incident(number, resources=[1], fecha_reporte=text)
+        for number, text in enumerate(inside + outside)
+    ]
+    data_dir = write_tables(tmp_path, incidencias=documents, recursos=[resource(1)])
+    tables = read_tables(spark, data_dir, "incidencias", "recursos")
+    one_day = incremental.rankings.daily_rankings(*tables, RUN_DATE, RUN_DATE)
+    assert "LessThan(fecha_reporte,2026-04-27)" in final_plan(one_day)
+    for ranking in (one_day, reports.resource_failure_ranking(spark, data_dir)):
+        assert rows_of(ranking.select("incidencias_total")) == [(2,)]
+
+
 def test_loading_one_table_of_an_inbox_is_a_filtered_scan(spark, tmp_path):
     (tmp_path / "ticket.csv").write_text("header\n")
     plan = final_plan(
