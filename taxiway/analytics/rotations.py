@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from taxiway.functions.flights import delay, is_delayed, is_travelling
 from taxiway.functions.incidents import is_critical
-from taxiway.functions.times import HOUR, MINUTE, elapsed
+from taxiway.functions.times import DAY, HOUR, MINUTE, elapsed, period_number
 from taxiway.operators.ordered import BLOCK, OrderedGroups
 from taxiway.operators.reach import nearest_source
 from taxiway.sources.dataset import read_table, read_tables
@@ -101,8 +101,11 @@ def knock_on_reach(incidents: DataFrame, flights: DataFrame, roster: DataFrame)
 
     Each comes with the fewest steps needed and the lowest incident id that needs no more.
     """
-    sources = on_active_flights(flight_links(incidents.where(is_critical())), flights).select(
-        F.col("id_vuelo").alias("node"), F.col("id_incidencia").alias("source")
+    named = flight_links(incidents.where(is_critical()))
+    sources = on_active_flights(named, flights, "hora_programada").select(
+        F.col("id_vuelo").alias("node"),
+        period_number("hora_programada", DAY).alias("day"),
+        F.col("id_incidencia").alias("source"),
     )
     reached = nearest_source(_handovers(flights, roster), sources)
     return reached.toDF("id_vuelo", "saltos", "id_incidencia")
@@ -127,6 +130,8 @@ def _handovers(flights: DataFrame, roster: DataFrame) -> DataFrame:
             F.row_number().over(ordered.within_block).alias("position"),
             F.col("previous.id_vuelo").alias("start"),
             F.col("id_vuelo").alias("end"),
+            period_number("previous.hora_programada", DAY).alias("start_day"),
+            period_number("hora_programada", DAY).alias("end_day"),
             _scheduled_gap().alias("gap"),
         )
         .where(F.col("gap") <= MAX_TURNAROUND)

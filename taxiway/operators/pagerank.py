@@ -39,6 +39,7 @@ def group_pagerank(
     scores = graph.rows.where(F.col("strength") > 0).withColumn("score", F.lit(common))
     outflow = (F.col("score") / F.col("strength")).alias("outflow")
     inflow = F.col("weight") * (F.sum("outflow").over(group) - F.col("outflow"))
+    stored = None
     for step in range(1, steps + 1):
         common = (1 - damping + damping * common * graph.metrics["isolated"]) / node_count
         scores = (
@@ -48,5 +49,8 @@ def group_pagerank(
             .agg(strength, (common + damping * F.sum("inflow")).alias("score"))
         )
         if step % STEPS_PER_STAGE == 0:
-            scores = materialize(scores)
+            earlier, stored = stored, Staged(scores)
+            scores = stored.rows
+            if earlier:
+                earlier.discard()
     return graph.rows.join(scores.select("node", "score"), "node", "left").fillna(common, ["score"])

@@ -3,11 +3,17 @@
 A line is a path, such as an aircraft's successive flights. Breadth-first search would need one pass
 per step along it. Here each line also gets jumps of growing length, as in a skip list, so a long
 line is crossed in a logarithmic number of passes for about five edges per stop.
+
+Every node lies on a day, and no edge leads back in time. Edges and labels are stored in day order,
+so a pass reads only the days that its frontier is on or can reach.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from taxiway.functions.columns import any_of
 from taxiway.operators.frames import union_all
 from taxiway.operators.joins import skew_join
 from taxiway.sources.scratch import Staged, materialize
@@ -22,37 +28,48 @@ MAX_PIECES = 16
 def nearest_source(legs: DataFrame, sources: DataFrame) -> DataFrame:
     """``(node, steps, source)`` for each node that a source reaches; the lowest source wins ties.
 
-    ``legs`` has one row per edge: ``line``, ``position``, ``start`` and ``end``. A line's legs have
-    consecutive positions, each starting where the one before ends, and fit in one task.
-    ``sources`` has ``node`` and ``source``.
+    ``legs`` has one row per edge: ``line``, ``position``, ``start`` and ``end``, with the numbers
+    ``start_day`` and ``end_day``. A line's legs have consecutive positions, each starting where the
+    one before ends, and fit in one task. ``sources`` has ``node``, its ``day``, and ``source``.
     """
-    with Staged(_jumps(legs)) as jumps:
-        frontier = _stage(_best(sources.select("node", _label(F.lit(0), F.col("source")))))
+    with Staged(_jumps(legs).orderBy("day")) as jumps:
+        # The calendar bounds the size of this.
+        last_reached = dict(jumps.groupBy("day").agg(F.max("end_day")).collect())
+        frontier = _stage(_best(sources.select("day", "node", _label(F.lit(0), F.col("source")))))
         pieces = [frontier.rows]
         arrival = _label(F.col("label.steps") + F.col("length"), F.col("label.source"))
         no_better = (F.col("node") == F.col("known")) & (F.col("label") >= F.col("known_label"))
-        while frontier.metrics["nodes"]:
+        while days := last_reached.keys() & frontier.metrics["days"]:
             if len(pieces) > MAX_PIECES:
-                pieces = [materialize(_best(union_all(pieces)))]
-            known = union_all(pieces).toDF("known", "known_label")
-            reached = skew_join(jumps, frontier.rows, "node").select("end", arrival)
-            frontier = _stage(_best(reached.toDF("node", "label")).join(known, no_better, "anti"))
+                pieces = [materialize(_best(union_all(pieces)).orderBy("day"))]
+            ahead = {later for day in days for later in range(day, last_reached[day] + 1)}
+            known = _on_days(union_all(pieces), ahead).toDF("known", "known_label")
+            reached = skew_join(_on_days(jumps, days), frontier.rows.drop("day"), "node")
+            labels = _best(reached.select("end_day", "end", arrival).toDF("day", "node", "label"))
+            frontier = _stage(labels.join(known, no_better, "anti"))
             pieces.append(frontier.rows)
     return _best(union_all(pieces)).select("node", "label.*")
 
 
+def _on_days(rows: DataFrame, days: Collection[int]) -> DataFrame:
+    """The rows of some days. The filter is a range per run of days, which a scan can apply."""
+    firsts = sorted(day for day in days if day - 1 not in days)
+    lasts = sorted(day for day in days if day + 1 not in days)
+    return rows.where(any_of(map(F.col("day").between, firsts, lasts))).drop("day")
+
+
 def _jumps(legs: DataFrame) -> DataFrame:
     along_line = Window.partitionBy("line").orderBy("position")
 
     def jump(length: int, spacing: int) -> Column:
-        end = F.when(F.col("position") % spacing == 0, F.lead("end", length - 1).over(along_line))
-        return F.struct(end.alias("end"), F.lit(length).alias("length"))
+        target = F.lead(F.struct("end", "end_day"), length - 1).over(along_line)
+        return F.when(F.col("position") % spacing == 0, target).withField("length", F.lit(length))
 
     return (
-        legs.select("start", F.array(*(jump(*item) for item in JUMPS.items())).alias("jumps"))
-        .select(F.col("start").alias("node"), F.inline("jumps"))
+        legs.withColumn("jumps", F.array(*(jump(*item) for item in JUMPS.items())))
+        .select(F.col("start_day").alias("day"), F.col("start").alias("node"), F.inline("jumps"))
         .where(F.isnotnull("end"))
-        .groupBy("node", "end")
+        .groupBy("day", "node", "end_day", "end")
         .agg(F.min("length").alias("length"))
     )
 
@@ -62,8 +79,8 @@ def _label(steps: Column, source: Column) -> Column:
 
 
 def _best(labels: DataFrame) -> DataFrame:
-    return labels.groupBy("node").agg(F.min("label").alias("label"))
+    return labels.groupBy("day", "node").agg(F.min("label").alias("label"))
 
 
 def _stage(labels: DataFrame) -> Staged:
-    return Staged(labels, nodes=F.count("*"))
+    return Staged(labels.sortWithinPartitions("day"), days=F.collect_set("day"))

@@ -176,7 +176,7 @@ def _delay_figures(
         sketch = F.percentile_approx("delay", [p / 100 for p in percents], PERCENTILE_ACCURACY)
         percentiles = {percent: sketch[at] for at, percent in enumerate(percents)}
     else:
-        rows = ranked_histogram(delays, keys, "delay", SECOND)
+        rows = ranked_histogram(delays, keys, "delay", MINUTE)
         deviation = population_deviation("delay")
         percentiles = {percent: interpolated_percentile("delay", percent) for percent in percents}
     measured = exact(_flights_where(F.isnotnull("delay")))

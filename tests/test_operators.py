@@ -122,9 +122,10 @@ def test_nearest_source_equals_breadth_first_search(spark, dice):
             (end, best[start][1]) for _, _, start, end in legs if start in best and end not in best
         ]
         steps += 1
+    days = {f"{name}_day": F.expr(f"`{name}` div 20") for name in ("start", "end")}
     result = nearest_source(
-        small_frame(spark, legs, "line int, position int, start bigint, end bigint"),
-        small_frame(spark, sources, "node bigint, source bigint"),
+        small_frame(spark, legs, "line int, position int, start long, end long").withColumns(days),
+        small_frame(spark, sources, "node long, source long").selectExpr("*", "node div 20 AS day"),
     )
     assert_rows(result, [(node, *label) for node, label in best.items()])
 
