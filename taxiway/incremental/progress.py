@@ -57,11 +57,11 @@ def winning_rows(table: StoredTable, rows: DataFrame, *, last_wins: bool) -> Dat
     """The delivered rows that change a ``delivered_table``, one per key.
 
     A row is compared with the stored one by its place in delivery order, not by when it arrived.
-    Files may therefore come late or twice.
+    Files may therefore come late or twice. ``rows`` are read several times, so should be stored.
     """
     pick = last_per_key if last_wins else first_per_key
     place, stored_place = F.struct(*DELIVERY_ORDER), F.col("stored_place")
-    stored = table.read().where(F.isnotnull("archivo"))
+    stored = table.read(near=rows).where(F.isnotnull("archivo"))
     wins = place > stored_place if last_wins else place < stored_place
     return (
         pick(rows, table.key, DELIVERY_ORDER)

@@ -1,4 +1,4 @@
-"""A join for keys that may be hot."""
+"""Joins for keys that may be hot, and for a few keys against a large sorted table."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from taxiway.functions.columns import all_of
+from taxiway.functions.columns import all_of, any_of
+
+KEY_RANGES = 32
 
 
 def skew_join(
@@ -32,3 +34,19 @@ def skew_join(
 
     keyed = other.where(all_of(map(F.isnotnull, renamed))).withColumnsRenamed(renamed)
     return rows.join(keyed, all_of(map(equal, renamed)), how).drop(*renamed.values())
+
+
+def near_keys(keys: DataFrame, column: str) -> Column:
+    """A condition that holds for all values that ``keys`` has in a column, and few others.
+
+    It is a fixed number of literal ranges, which a scan checks against Parquet's statistics. A
+    table stored in the order of that column is then read only around the keys.
+    """
+    ranges = (
+        keys.select(column)
+        .distinct()
+        .repartitionByRange(KEY_RANGES, column)
+        .groupBy(F.spark_partition_id())
+        .agg(F.min(column), F.max(column))
+    )
+    return any_of(F.col(column).between(low, high) for _, low, high in ranges.collect())

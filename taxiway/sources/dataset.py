@@ -15,6 +15,9 @@ PERIOD_START = date(2026, 3, 1)
 RUN_DATE = date(2026, 4, 25)
 AS_OF = datetime.combine(RUN_DATE, time.min, UTC)
 
+# A stream takes a backlog in batches of about this size, and saves its progress after each.
+BYTES_PER_BATCH = 1 << 33
+
 # The relational tables that every dataset holds.
 RELATIONAL_SOURCES = (
     "categoria_migratoria",
@@ -102,11 +105,9 @@ def system_tables(spark: SparkSession, data_dir: str, system: str) -> dict[str,
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BYTES_PER_BATCH
 ) -> DataFrame:
-    """A table as a stream of the files that land in it."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """A table as a stream of the files that land in it. A batch has at least one whole file."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # The file source wants a folder unless it is given a glob, which may also match one file.
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))

@@ -2,19 +2,20 @@
 
 Every change is a new sub-folder, which counts only once Spark has marked it complete. Nothing is
 rewritten or removed, so a reader never sees half a change and a stopped job can simply run again.
-An upsert writes only the changed keys; reading leaves out the rows they replaced. A table has one
-writer at a time.
+An upsert writes only the changed keys; reading leaves out the rows they replaced. Files are sorted
+by key, so that a few keys can be looked up cheaply. A table has one writer at a time.
 """
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from taxiway.functions.columns import all_of
 from taxiway.operators.frames import empty_frame
+from taxiway.operators.joins import near_keys
 from taxiway.schemas import FLAG, TEXT, record
 from taxiway.sources import folders
 
@@ -76,17 +77,24 @@ class StoredTable:
 
     def compact(self) -> None:
         """Fold all changes into one full batch, which any Parquet reader can use as it is."""
-        self.replace(self.read())
+        rows = self.read()
+        self.replace(rows.repartitionByRange(*self.key) if self.key else rows)
 
-    def read(self) -> DataFrame:
-        """The current rows. Later changes do not affect the returned frame."""
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows. Later changes do not affect the returned frame.
+
+        With ``near``, only the parts around its values of the first key column are read: all rows
+        with such a value, and maybe some others.
+        """
         batches = self._live_batches()
         if not batches:
             return empty_frame(self.spark, self.schema)
-        rows = self._scan(batches)
+        wanted = F.lit(True) if near is None else near_keys(near, self.key[0])
+        rows = self._scan(batches, wanted)
         upserts = [batch for batch in batches[1:] if batch.kind == _UPSERT]
         if upserts:
-            newest = self._scan(upserts).groupBy(*self.key).agg(F.max(_BATCH).alias("_newest"))
+            changes = self._scan(upserts, wanted)
+            newest = changes.groupBy(*self.key).agg(F.max(_BATCH).alias("_newest"))
             replaced = all_of(rows[name] == newest[name] for name in self.key)
             rows = rows.join(newest, replaced & (rows[_BATCH] < newest["_newest"]), "anti")
         return rows.where(F.isnull(_REMOVED)).select(*self.schema.names)
@@ -98,7 +106,8 @@ class StoredTable:
         if label in self.labels():
             return
         number = max((int(batch.number) for batch in self._all_batches()), default=0) + 1
-        folders.write_new(rows, self._path(_Batch(f"{number:010d}", kind, label)))
+        in_order = rows.sortWithinPartitions(*self.key) if self.key else rows
+        folders.write_new(in_order, self._path(_Batch(f"{number:010d}", kind, label)))
         if number % COMPACTION_INTERVAL == 0 and self._worth_compacting():
             self.compact()
 
@@ -106,10 +115,10 @@ class StoredTable:
         base, *changes = (folders.size_of(self.spark, self._path(b)) for b in self._live_batches())
         return sum(changes) > COMPACTION_SHARE * base
 
-    def _scan(self, batches: list[_Batch]) -> DataFrame:
+    def _scan(self, batches: list[_Batch], wanted: Column) -> DataFrame:
         schema = StructType([*self.schema, *record(**{_REMOVED: FLAG, _BATCH: TEXT})])
         reader = self.spark.read.schema(schema).option("basePath", self.folder)
-        return reader.parquet(*map(self._path, batches))
+        return reader.parquet(*map(self._path, batches)).where(wanted)
 
     def _path(self, batch: _Batch) -> str:
         return f"{self.folder}/{batch.folder_name}"

@@ -1,40 +1,61 @@
 """Live figures from check-ins: accrued fees, counter sessions, and the matching tickets."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from taxiway.functions.numbers import amount
 from taxiway.functions.times import MINUTE, elapsed, period_number, shifted, utc_date
+from taxiway.operators.joins import near_keys
 from taxiway.reports.fees import FEE_TABLES, ticket_categories, with_fee
 from taxiway.schemas import INTEGER
-from taxiway.sources.dataset import read_tables, stream_table
+from taxiway.sources.dataset import BYTES_PER_BATCH, read_tables, stream_table
 from taxiway.sources.scratch import Staged, materialize, new_folder
 from taxiway.sources.stored_table import StoredTable
-from taxiway.streaming.job import StoredAggregate, StreamJob
+from taxiway.streaming.job import StreamJob
 
 SESSION_GAP = 30 * MINUTE
 
 
-def fee_accrual_job(
-    checkins: DataFrame,
-    tickets: DataFrame,
-    passengers: DataFrame,
-    categories: DataFrame,
-    flights: DataFrame,
-    work_dir: str,
-) -> StoredAggregate:
+class FeeAccrual(StreamJob):
     """Keep the fees accrued per check-in date and category. Only ``checkins`` is a stream.
 
-    The fee of each ticket is worked out once per run, not once per batch.
+    ``fees`` has each billable ticket with its category and fee. It is stored in ticket order when
+    the run's first batch comes, and each batch reads only the parts around its own tickets.
     """
-    fees = materialize(with_fee(ticket_categories(tickets, passengers, flights), categories))
-    totals = (
-        checkins.join(fees, "id_ticket")
-        .groupBy(utc_date("fecha_hora").alias("fecha"), "id_categoria", "categoria")
-        .agg(F.count("*").alias("pasajeros"), amount(F.sum("tarifa")).alias("recaudacion_soles"))
-    )
-    return StoredAggregate(totals, work_dir, "tuua_por_dia", ["fecha", "id_categoria", "categoria"])
+
+    _KEY = ("fecha", "id_categoria", "categoria")
+
+    def __init__(self, checkins: DataFrame, fees: DataFrame, work_dir: str):
+        dated = checkins.select("id_ticket", utc_date("fecha_hora").alias("fecha"))
+        super().__init__(dated, work_dir)
+        self._fees = fees
+        self.totals = StoredTable(
+            self.spark,
+            f"{work_dir}/tuua_por_dia",
+            "fecha date, id_categoria bigint, categoria string, pasajeros bigint,"
+            " recaudacion_soles decimal(20,2)",
+            self._KEY,
+        )
+
+    def apply(self, batch: DataFrame, label: str) -> None:
+        fees = self._stored_fees.where(near_keys(batch, "id_ticket"))
+        accrued = batch.join(fees, "id_ticket").select(*self._KEY, F.lit(1), "tarifa")
+        totals = (
+            self.totals.read(near=batch)
+            .union(accrued)
+            .groupBy(*self._KEY)
+            .agg(*(F.sum(name).alias(name) for name in ("pasajeros", "recaudacion_soles")))
+        )
+        self.totals.upsert(totals, label)
+
+    def result(self) -> DataFrame:
+        return self.totals.read()
+
+    @cached_property
+    def _stored_fees(self) -> DataFrame:
+        return materialize(self._fees.orderBy("id_ticket"))
 
 
 class CounterSessions(StreamJob):
@@ -118,7 +139,7 @@ class TicketCheckinMatch(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         has_ticket, has_checkin = F.isnotnull("fecha_emision"), F.isnotnull("fecha_hora")
-        partners = self.waiting.read().join(batch, "id_ticket", "semi")
+        partners = self.waiting.read(near=batch).join(batch, "id_ticket", "semi")
         rows = batch.unionByName(partners)
         tickets = rows.where(has_ticket).select(*self._ticket_columns)
         checkins = rows.where(has_checkin).select(*self._checkin_columns)
@@ -134,27 +155,39 @@ class TicketCheckinMatch(StreamJob):
 
 
 def stream_fee_accrual(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    batch_bytes: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Airport-fee revenue per day and category, accrued as check-ins arrive."""
-    return fee_accrual_job(
-        stream_table(spark, data_dir, "checkin"),
-        *read_tables(spark, data_dir, *FEE_TABLES),
-        work_dir or new_folder(spark, "stream"),
-    ).catch_up()
+    tickets, passengers, categories, flights = read_tables(spark, data_dir, *FEE_TABLES)
+    fees = with_fee(ticket_categories(tickets, passengers, flights), categories)
+    checkins = stream_table(spark, data_dir, "checkin", batch_bytes)
+    return FeeAccrual(checkins, fees, work_dir or new_folder(spark, "stream")).catch_up()
 
 
 def stream_counter_sessions(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    batch_bytes: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """The working sessions of each check-in counter, from the stream of check-ins."""
-    checkins = stream_table(spark, data_dir, "checkin")
+    checkins = stream_table(spark, data_dir, "checkin", batch_bytes)
     return CounterSessions(checkins, work_dir or new_folder(spark, "stream")).catch_up()
 
 
 def stream_ticket_checkin_match(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    batch_bytes: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """A live list of checked-in passengers, from the ticket stream and the check-in stream."""
-    tickets, checkins = (stream_table(spark, data_dir, name) for name in ("ticket", "checkin"))
+    tickets = stream_table(spark, data_dir, "ticket", batch_bytes)
+    checkins = stream_table(spark, data_dir, "checkin", batch_bytes)
     return TicketCheckinMatch(tickets, checkins, work_dir or new_folder(spark, "stream")).catch_up()

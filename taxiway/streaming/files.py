@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from taxiway.incremental.progress import delivered_table, line_quarantine, winning_rows
 from taxiway.schemas import TABLES, Table
 from taxiway.session import run_concurrently
-from taxiway.sources.dataset import stream_table
+from taxiway.sources.dataset import BYTES_PER_BATCH, stream_table
 from taxiway.sources.scratch import new_folder
 from taxiway.streaming.job import StreamJob
 from taxiway.transforms.deliveries import accepted, check_lines, rejected
@@ -32,8 +32,12 @@ class FileLoad(StreamJob):
 
 
 def stream_baggage_file_load(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    batch_bytes: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Load bag files as they land, validating each line and keeping one row per bag tag."""
-    lines = stream_table(spark, data_dir, "archivo_linea")
+    lines = stream_table(spark, data_dir, "archivo_linea", batch_bytes)
     return FileLoad(lines, TABLES["equipaje"], work_dir or new_folder(spark, "stream")).catch_up()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from taxiway import labels
 from taxiway.functions.flights import OFF_PEAK, delay, is_active, is_delayed, peak_band
 from taxiway.functions.times import HOUR, MINUTE, period_start
-from taxiway.sources.dataset import stream_table
+from taxiway.sources.dataset import BYTES_PER_BATCH, stream_table
 from taxiway.sources.scratch import new_folder
 from taxiway.streaming.job import StoredAggregate
 
@@ -61,16 +61,24 @@ def flight_status_job(snapshot_rows: DataFrame, work_dir: str) -> StoredAggregat
 
 
 def stream_hourly_delays(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    batch_bytes: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Delayed flights per scheduled hour and flight type, updated as flights arrive."""
-    flights = stream_table(spark, data_dir, "vuelo")
+    flights = stream_table(spark, data_dir, "vuelo", batch_bytes)
     return hourly_delays_job(flights, work_dir or new_folder(spark, "stream")).catch_up()
 
 
 def stream_flight_status(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    batch_bytes: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """A live status per flight, from snapshot rows that may arrive out of order."""
-    rows = stream_table(spark, data_dir, "vuelo_lake")
+    rows = stream_table(spark, data_dir, "vuelo_lake", batch_bytes)
     return flight_status_job(rows, work_dir or new_folder(spark, "stream")).catch_up()

@@ -15,7 +15,7 @@ from taxiway.incremental.incidents import link_tables
 from taxiway.reports.resources import WINDOW_DAYS
 from taxiway.schemas import INCIDENTS, TABLES
 from taxiway.session import run_concurrently
-from taxiway.sources.dataset import stream_table
+from taxiway.sources.dataset import BYTES_PER_BATCH, stream_table
 from taxiway.sources.scratch import Staged, new_folder
 from taxiway.sources.stored_table import StoredTable
 from taxiway.streaming.job import StreamJob
@@ -34,7 +34,7 @@ class IncidentFlattening(StreamJob):
     def __init__(self, documents: DataFrame, work_dir: str):
         super().__init__(documents, work_dir)
         self.incidents = StoredTable(
-            self.spark, f"{work_dir}/incidencia", TABLES["incidencia"].schema
+            self.spark, f"{work_dir}/incidencia", TABLES["incidencia"].schema, ["id"]
         )
         self.links = link_tables(self.spark, work_dir)
         self.quarantine = StoredTable(self.spark, f"{work_dir}/cuarentena", INCIDENTS.schema)
@@ -42,7 +42,7 @@ class IncidentFlattening(StreamJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         acceptable = is_complete(INCIDENTS) & parse_time("fecha_reporte").isNotNull()
         accepted = reported_incidents(batch.where(is_complete(INCIDENTS)))
-        with Staged(accepted.join(self.incidents.read(), "id", "anti")) as new:
+        with Staged(accepted.join(self.incidents.read(near=batch), "id", "anti")) as new:
             run_concurrently(
                 self.spark,
                 partial(self.quarantine.append, batch.where(~acceptable), label),
@@ -65,13 +65,14 @@ class IncidentFlattening(StreamJob):
 class ResourceSeverity(StreamJob):
     """Keep each resource's incident load over seven-day windows, one starting each midnight."""
 
-    _KEY = ("recurso_id", "inicio")
+    # The date comes first: a batch touches many resources, but few days.
+    _KEY = ("inicio", "recurso_id")
     _FIGURES = ("incidencias", "severidad_ponderada", "criticas")
 
     def __init__(self, documents: DataFrame, work_dir: str):
         needed = documents.select("id", "gravedad", "fecha_reporte", "afecta_recursos")
         super().__init__(needed, work_dir)
-        self.counted = StoredTable(self.spark, f"{work_dir}/contadas", "id bigint")
+        self.counted = StoredTable(self.spark, f"{work_dir}/contadas", "id bigint", ["id"])
         self.windows = StoredTable(
             self.spark,
             f"{work_dir}/ventanas",
@@ -81,9 +82,10 @@ class ResourceSeverity(StreamJob):
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        with Staged(reported_incidents(batch).join(self.counted.read(), "id", "anti")) as new:
+        counted = self.counted.read(near=batch)
+        with Staged(reported_incidents(batch).join(counted, "id", "anti")) as new:
             additions = self._additions(new)
-            so_far = self.windows.read().join(additions, list(self._KEY), "semi")
+            so_far = self.windows.read(near=additions).join(additions, list(self._KEY), "semi")
             totals = (
                 additions.unionByName(so_far)
                 .groupBy(*self._KEY)
@@ -112,16 +114,24 @@ class ResourceSeverity(StreamJob):
 
 
 def stream_incident_flatten(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    batch_bytes: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Flatten incident documents as they arrive; return each incident with its link counts."""
-    documents = stream_table(spark, data_dir, INCIDENTS.name)
+    documents = stream_table(spark, data_dir, INCIDENTS.name, batch_bytes)
     return IncidentFlattening(documents, work_dir or new_folder(spark, "stream")).catch_up()
 
 
 def stream_resource_severity(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    batch_bytes: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """The severity-weighted incident load of every resource over sliding seven-day windows."""
-    documents = stream_table(spark, data_dir, INCIDENTS.name)
+    documents = stream_table(spark, data_dir, INCIDENTS.name, batch_bytes)
     return ResourceSeverity(documents, work_dir or new_folder(spark, "stream")).catch_up()

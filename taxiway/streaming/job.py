@@ -6,6 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from taxiway.sources.scratch import Staged
 from taxiway.sources.stored_table import StoredTable
 
 
@@ -37,7 +38,7 @@ class StreamJob(ABC):
         return (
             (writer.trigger(**trigger) if trigger else writer)
             .option("checkpointLocation", f"{self.work_dir}/checkpoint")
-            .foreachBatch(lambda batch, number: self.apply(batch, f"batch-{number}"))
+            .foreachBatch(lambda batch, number: self._handle(batch, f"batch-{number}"))
             .start()
         )
 
@@ -50,6 +51,11 @@ class StreamJob(ABC):
             query.stop()
         return self.result()
 
+    def _handle(self, batch: DataFrame, label: str) -> None:
+        """Read and parse the batch once, however often ``apply`` uses it."""
+        with Staged(batch) as rows:
+            self.apply(rows, label)
+
 
 class StoredAggregate(StreamJob):
     """A streaming aggregation whose changed groups are upserted into one table."""
@@ -65,5 +71,8 @@ class StoredAggregate(StreamJob):
         # state. Writing the same groups again is harmless.
         self.table.upsert(batch)
 
+    def _handle(self, batch: DataFrame, label: str) -> None:
+        self.apply(batch, label)
+
     def result(self) -> DataFrame:
         return self.table.read()
