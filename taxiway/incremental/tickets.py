@@ -2,25 +2,23 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taxiway.functions.numbers import amount
 from taxiway.incremental.progress import (
     BASE,
-    applied_dates,
-    dates_to_apply,
     delivered_table,
     line_quarantine,
     undelivered,
     winning_rows,
 )
-from taxiway.operators.frames import distinct_dates, last_per_key
+from taxiway.operators.frames import distinct_dates, last_per_key, small_frame
 from taxiway.reports.fees import FEE_TABLES, fee_categories, ticket_categories, with_category
 from taxiway.schemas import TABLES
 from taxiway.session import run_concurrently
 from taxiway.sources.dataset import read_table, read_tables
-from taxiway.sources.scratch import materialize, new_folder
+from taxiway.sources.scratch import Staged, new_folder
 from taxiway.sources.stored_table import StoredTable
 from taxiway.transforms.deliveries import LINE_KEY, accepted, check_lines, good_rows, rejected
 from taxiway.transforms.flights import journeys
@@ -35,13 +33,13 @@ def upsert_tickets(base: DataFrame, lines: DataFrame, work_dir: str) -> DataFram
     """
     spark = base.sparkSession
     table = delivered_table(spark, work_dir, TICKETS)
-    checked = check_lines(lines, TICKETS)
-    run_concurrently(
-        spark,
-        lambda: table.replace(undelivered(base), label=BASE),
-        lambda: line_quarantine(spark, work_dir).upsert(rejected(checked)),
-    )
-    table.upsert(winning_rows(table, accepted(checked), last_wins=True))
+    with Staged(check_lines(lines, TICKETS)) as checked:
+        run_concurrently(
+            spark,
+            lambda: table.replace(undelivered(base), label=BASE),
+            lambda: line_quarantine(spark, work_dir).upsert(rejected(checked)),
+        )
+        table.upsert(winning_rows(table, accepted(checked), last_wins=True))
     return table.read()
 
 
@@ -61,51 +59,81 @@ def with_action(stored: DataFrame, base: DataFrame) -> DataFrame:
 
 
 class FeeLedger:
-    """Fee totals per delivery date, and the category to which each billable ticket was charged.
+    """Fee totals per delivery date, kept up to date without recounting all tickets.
 
-    The charges are what lets a changed ticket be withdrawn without a recount. A date's totals are
-    written before its charges, and the date is finished only once both are there.
+    ``charges`` holds the category that each ticket was charged to at the start, and on each date
+    that delivered it; null if it was not billable then. ``files`` records what has been applied.
+    A file may come late or grow: its date is then parsed again, and the totals from there on are
+    redone from the charges. ``files`` changes last, and every step before it can be repeated.
     """
 
     def __init__(self, work_dir: str, categories: DataFrame):
-        spark = categories.sparkSession
+        self._spark = categories.sparkSession
         self._categories = fee_categories(categories)
-        self.charges = StoredTable(
-            spark, f"{work_dir}/cargos", "id_ticket bigint, id_categoria bigint", ["id_ticket"]
-        )
-        self.totals = StoredTable(
-            spark,
-            f"{work_dir}/totales",
-            "fecha_entrega date, id_categoria bigint, pasajeros bigint,"
-            " recaudacion_soles decimal(20,2), cambio_pasajeros bigint",
+
+        def by_date(name: str, columns: str) -> StoredTable:
+            schema = f"fecha_entrega date, {columns}"
+            return StoredTable(self._spark, f"{work_dir}/{name}", schema, ["fecha_entrega"])
+
+        self.files = by_date("archivos", "archivo string, lineas bigint")
+        self.charges = by_date("cargos", "id_ticket bigint, id_categoria bigint")
+        self.totals = by_date(
+            "totales",
+            "id_categoria bigint, pasajeros bigint, recaudacion_soles decimal(20,2),"
+            " cambio_pasajeros bigint",
         )
 
     def open(self, charges: DataFrame) -> None:
-        """Start from the charges before any delivery; their totals have no date."""
-        self.charges.replace(charges, label=BASE)
-        self._add_totals(None, None, self.charges.read().withColumn("change", F.lit(1)))
-
-    def apply(self, day: date, changed_tickets: DataFrame, charges: DataFrame) -> None:
-        """Withdraw what the changed tickets were charged, and add their new ``charges``."""
-        withdrawn = self.charges.read().join(changed_tickets, "id_ticket", "semi")
-        movements = charges.select("id_categoria", F.lit(1).alias("change")).union(
-            withdrawn.select("id_categoria", F.lit(-1))
+        """Start from the charges before any delivery. They and their totals have no date."""
+        self.charges.replace(undelivered(charges), label=BASE)
+        counts = self.charges.read().groupBy("fecha_entrega", "id_categoria").count()
+        start = counts.withColumns(dict.fromkeys(["pasajeros", "cambio_pasajeros"], F.col("count")))
+        self.totals.replace(self._priced(start), label=BASE)
+
+    def changed_dates(self, files: DataFrame) -> list[date]:
+        """The dates with a file that is new, or has other lines than when it was applied."""
+        return distinct_dates(files.subtract(self.files.read()), "fecha_entrega")
+
+    def apply(self, days: list[date], charges: DataFrame, files: DataFrame) -> None:
+        """Replace the charges of some dates, and redo the totals from the first of them on."""
+        dates = small_frame(self._spark, zip(days), "fecha_entrega date")
+        self.charges.upsert(charges, retire=dates)
+        with Staged(self._movements(days[0])) as movements:
+            self.totals.upsert(self._totals_from(days[0], movements), retire=dates)
+        self.files.upsert(files.where(F.col("fecha_entrega").isin(days)), retire=dates)
+
+    def _movements(self, first: date) -> DataFrame:
+        """Per date and category: the tickets charged, less those whose earlier charge went."""
+        since, charges = F.col("fecha_entrega") >= F.lit(first), self.charges.read()
+        in_order = Window.partitionBy("id_ticket").orderBy("fecha_entrega")
+        categories = F.array(F.col("id_categoria"), F.lag("id_categoria").over(in_order))
+        return (
+            charges.join(charges.where(since), "id_ticket", "semi")
+            .select("fecha_entrega", categories.alias("categories"))
+            .where(since)
+            .select("fecha_entrega", F.posexplode("categories").alias("withdrawn", "id_categoria"))
+            .groupBy("fecha_entrega", "id_categoria")
+            .agg(F.sum(1 - 2 * F.col("withdrawn")).alias("cambio_pasajeros"))
         )
-        self._add_totals(day, max(applied_dates(self.charges), default=None), movements)
-        self.charges.upsert(charges, label=day.isoformat(), retire=changed_tickets)
-
-    def _add_totals(self, day: date | None, previous: date | None, movements: DataFrame) -> None:
-        before = self.totals.read().where(F.col("fecha_entrega").eqNullSafe(F.lit(previous)))
-        changes = movements.groupBy("id_categoria").agg(F.sum("change").alias("cambio_pasajeros"))
-        totals = (
-            self._categories.join(changes, "id_categoria", "left")
+
+    def _totals_from(self, first: date, movements: DataFrame) -> DataFrame:
+        day = F.col("fecha_entrega")
+        earlier = self.totals.read().where(day.isNull() | (day < F.lit(first)))
+        before = last_per_key(earlier, ["id_categoria"], ["fecha_entrega"])
+        calendar = F.lit(distinct_dates(movements, "fecha_entrega")).cast("array<date>")
+        so_far = F.sum("cambio_pasajeros").over(Window.partitionBy("id_categoria").orderBy(day))
+        return self._priced(
+            self._categories.select("id_categoria", F.explode(calendar).alias("fecha_entrega"))
+            .join(movements, ["fecha_entrega", "id_categoria"], "left")
             .join(before.select("id_categoria", "pasajeros"), "id_categoria", "left")
             .fillna(0, ["pasajeros", "cambio_pasajeros"])
-            .withColumn("pasajeros", F.col("pasajeros") + F.col("cambio_pasajeros"))
-            .withColumn("recaudacion_soles", amount(F.col("pasajeros") * F.col("tarifa")))
-            .withColumn("fecha_entrega", F.lit(day))
+            .withColumn("pasajeros", F.col("pasajeros") + so_far)
         )
-        self.totals.append(totals, label=day.isoformat() if day else BASE)
+
+    def _priced(self, counts: DataFrame) -> DataFrame:
+        revenue = amount(F.col("pasajeros") * F.col("tarifa"))
+        priced = counts.join(self._categories, "id_categoria")
+        return priced.withColumn("recaudacion_soles", revenue)
 
 
 def update_fee_revenue(
@@ -116,19 +144,25 @@ def update_fee_revenue(
     lines: DataFrame,
     work_dir: str,
 ) -> DataFrame:
-    """Apply each new delivery date to the stored fee totals, and return the totals of all dates."""
+    """Apply the new files among ``lines`` to the stored fee totals, and return all dates' totals.
+
+    ``lines`` may leave out dates that are finished, but must hold all files of a date it has.
+    """
     ledger = FeeLedger(work_dir, categories)
-    unapplied = lines.where(~F.col("fecha_entrega").isin(applied_dates(ledger.charges)))
-    changes = last_per_key(good_rows(unapplied, TICKETS), ["fecha_entrega", "id_ticket"], LINE_KEY)
-    _, changed = run_concurrently(
-        tickets.sparkSession,
-        lambda: ledger.open(ticket_categories(tickets, passengers, flights)),
-        lambda: materialize(changes),
-    )
-    charges = materialize(with_category(journeys(changed, flights), passengers))
-    for day in dates_to_apply(ledger.charges, distinct_dates(changed, "fecha_entrega")):
-        that_day = F.col("fecha_entrega") == F.lit(day)
-        ledger.apply(day, changed.where(that_day), charges.where(that_day))
+    files = lines.where(F.col("tabla") == TICKETS.name).groupBy("fecha_entrega", "archivo").count()
+    with Staged(files) as delivered:
+        _, days = run_concurrently(
+            tickets.sparkSession,
+            lambda: ledger.open(ticket_categories(tickets, passengers, flights)),
+            lambda: ledger.changed_dates(delivered),
+        )
+        if days:
+            key = ["fecha_entrega", "id_ticket"]
+            parsed = good_rows(lines.where(F.col("fecha_entrega").isin(days)), TICKETS)
+            with Staged(last_per_key(parsed, key, LINE_KEY)) as changed:
+                billable = with_category(journeys(changed, flights), passengers)
+                charges = changed.select(*key).join(billable, key, "left")
+                ledger.apply(days, charges, delivered)
     return ledger.totals.read().where(F.isnotnull("fecha_entrega"))
 
 
