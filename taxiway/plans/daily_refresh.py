@@ -7,7 +7,6 @@ from taxiway.functions.flights import Mode, is_active, is_delayed, is_travelling
 from taxiway.functions.numbers import amount
 from taxiway.incremental.progress import dates_to_apply
 from taxiway.operators.frames import small_frame
-from taxiway.plans.ingest import reconcile
 from taxiway.plans.lake_catalog import TypedLake
 from taxiway.reports.fees import with_category, with_fee
 from taxiway.sources.dataset import read_tables
@@ -57,9 +56,8 @@ def refresh(lake: TypedLake, extracts: DataFrame, fees: DataFrame) -> DataFrame:
     if len(pending) > 1:
         fees = materialize(fees)
     for day in pending:
-        lake.publish("vuelo", flight_table(snapshot_on(extracts, day)), day)
+        lake.publish("vuelo", flight_table(snapshot_on(extracts, day)), day, extracted[day])
         figures = headline_figures(lake.catalog.table("vuelo"), fees).first()
-        reconcile("vuelo", extracted[day], figures.vuelos)
         history.append(small_frame(lake.spark, [(day, *figures)], _HISTORY), day.isoformat())
     return history.read()
 

@@ -1,6 +1,6 @@
 """Pulling a full snapshot of each source system into dated CSV folders of the lake.
 
-Every table is read back after it is written, and a run fails if the counts differ.
+Every table is read back before its snapshot becomes visible, and a run fails if the counts differ.
 """
 
 import logging
@@ -25,23 +25,13 @@ from taxiway.schemas import (
 from taxiway.session import map_concurrently, run_concurrently, runs_on_one_machine
 from taxiway.sources.csv_files import PLAIN, CsvStyle, count_empty_fields
 from taxiway.sources.dataset import RUN_DATE, system_tables, tables_by_name
-from taxiway.sources.lake import LakeTable, OnEmpty, Zone
+from taxiway.sources.lake import LakeTable, OnEmpty, Zone, reconcile
 from taxiway.sources.scratch import new_folder
 from taxiway.transforms.documents import flatten, is_complete, without_commas
 
 logger = logging.getLogger(__name__)
 
 
-class ReconciliationError(RuntimeError):
-    """A table does not hold as many rows as were read for it."""
-
-
-def reconcile(table: str, rows_read: int, rows_written: int) -> None:
-    """Raise ``ReconciliationError`` unless the two counts agree."""
-    if rows_read != rows_written:
-        raise ReconciliationError(f"{table}: {rows_read} rows read but {rows_written} written")
-
-
 @dataclass(frozen=True)
 class IngestRun:
     """One run's date and target. A dry run never touches ``destination``; a real run needs it."""
@@ -85,19 +75,21 @@ _RECEIPTS = (
 def take_snapshot(
     table: LakeTable, rows: DataFrame, day: date, on_empty: OnEmpty, style: CsvStyle = PLAIN
 ) -> Receipt:
-    """Write one table's snapshot and reconcile it."""
-    rows_read = table.write(rows, day, on_empty, style)
+    """Write one table's snapshot, and reconcile it before readers can see it."""
+    lengths = (F.sum(F.length(name)) for name, kind in rows.dtypes if kind == "string")
+    characters = sum(map(F.zeroifnull, lengths), F.lit(0))
+    found = []
+
+    def verify(stored: DataFrame, rows_read: int) -> None:
+        found.extend(stored.agg(F.count("*"), characters, count_empty_fields(rows.columns)).first())
+        reconcile(table.name, rows_read, found[0])
+
+    rows_read = table.write(rows, day, on_empty, style, verify)
     if rows_read is None:
         logger.info("%s: empty, skipped", table.name)
         return Receipt(table.name)
-    lengths = (F.sum(F.length(name)) for name, kind in rows.dtypes if kind == "string")
-    stored = table.read(day, rows.schema)
-    found = stored.agg(
-        F.count("*"), sum(map(F.zeroifnull, lengths), F.lit(0)), count_empty_fields(stored.columns)
-    ).first()
-    reconcile(table.name, rows_read, found[0])
     logger.info("%s: %d rows -> %s", table.name, rows_read, table.folder(day))
-    header = ",".join(stored.columns)
+    header = ",".join(rows.columns)
     return Receipt(table.name, table.relative_folder(day), header, rows_read, *found)
 
 
@@ -173,6 +165,13 @@ def ingest_infrastructure(
     )
 
 
+INGESTS = {
+    PASSENGER_SYSTEM: ingest_passengers,
+    FLIGHT_SYSTEM: ingest_flights,
+    INFRASTRUCTURE_SYSTEM: ingest_infrastructure,
+}
+
+
 def ingest_passenger_system(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, run_date: date = RUN_DATE
 ) -> DataFrame:

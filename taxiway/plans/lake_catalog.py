@@ -11,7 +11,7 @@ from taxiway.session import map_concurrently, run_concurrently
 from taxiway.sources.catalog import LakeCatalog, MissingTableError
 from taxiway.sources.dataset import RELATIONAL_SOURCES, RUN_DATE, read_table, tables_by_name
 from taxiway.sources.folders import write_output
-from taxiway.sources.lake import LakeTable, Zone
+from taxiway.sources.lake import LakeTable, Zone, reconcile
 from taxiway.sources.scratch import new_folder
 from taxiway.transforms.conform import flight_table, snapshot_dates, snapshot_on, typed_snapshot
 from taxiway.transforms.documents import flatten_all
@@ -41,11 +41,23 @@ class TypedLake:
             raise MissingTableError(f"{self.root} has no typed snapshot of {name}")
         return table.read(newest)
 
-    def publish(self, name: str, rows: DataFrame, day: date) -> None:
-        """Store a snapshot and, only once it is complete, move the catalog's table to it."""
+    def store(self, name: str, rows: DataFrame, day: date, expected: int | None = None) -> str:
+        """Write a snapshot and return its folder, once the ``expected`` rows have been read back.
+
+        By default, those are as many as were handed to the writer.
+        """
         table = self.snapshots(name)
-        logger.info("%s: %d rows -> %s", name, table.write(rows, day), table.folder(day))
-        self.catalog.register(name, table.folder(day), rows.schema)
+
+        def verify(stored: DataFrame, written: int) -> None:
+            reconcile(name, written if expected is None else expected, stored.count())
+
+        written = table.write(rows, day, verify=verify)
+        logger.info("%s: %d rows -> %s", name, written, table.folder(day))
+        return table.location(day)
+
+    def publish(self, name: str, rows: DataFrame, day: date, expected: int | None = None) -> None:
+        """``store`` a snapshot, and only then move the catalog's table to it."""
+        self.catalog.register(name, self.store(name, rows, day, expected), rows.schema)
 
     def publish_all(self, tables: Mapping[str, DataFrame], day: date) -> None:
         """``publish`` several tables side by side."""

@@ -1,7 +1,8 @@
 """One catalog database of external tables and views over the lake."""
 
 import re
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ class LakeCatalog:
     def __init__(self, spark: SparkSession, database: str, lake_root: str):
         self.spark = spark
         self.database = _identifier(database)
-        location = self._location(f"{lake_root}/catalog")
+        self._folder = f"{lake_root}/catalog"
+        location = self._location(self._folder)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {location}")
 
     def full_name(self, name: str) -> str:
@@ -45,6 +47,32 @@ class LakeCatalog:
         columns = schema.toNullable().toDDL()
         self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION {location}")
 
+    def register_together(self, tables: Mapping[str, tuple[str, StructType]]) -> None:
+        """Point several names at their paths and schemas in one atomic step.
+
+        Each path becomes a partition of the table ``NAME_ediciones``. ``NAME`` is a view of the
+        edition that the view ``edicion_vigente`` gives, so replacing that one view moves them all.
+        """
+        edition, current = uuid.uuid4().hex, self.full_name("edicion_vigente")
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {current} AS SELECT '' AS edicion")
+        for name, (path, schema) in tables.items():
+            editions = self.full_name(f"{name}_ediciones")
+            self.spark.sql(f"""
+                CREATE TABLE IF NOT EXISTS {editions} ({schema.toNullable().toDDL()})
+                USING parquet PARTITIONED BY (edicion STRING)
+                LOCATION {self._location(f"{self._folder}/{name}_ediciones")}
+            """)
+            self.spark.sql(f"""
+                ALTER TABLE {editions} ADD PARTITION (edicion = '{edition}')
+                LOCATION {self._location(path)}
+            """)
+            self.spark.sql(f"""
+                CREATE VIEW IF NOT EXISTS {self.full_name(name)} AS
+                SELECT * EXCEPT (edicion) FROM {editions}
+                WHERE edicion = (SELECT edicion FROM {current})
+            """)
+        self.spark.sql(f"ALTER VIEW {current} AS SELECT '{edition}' AS edicion")
+
     def publish_view(self, name: str, query: str) -> DataFrame:
         """Create or replace a view, which stores no rows, and return it."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.full_name(name)} AS {query}")

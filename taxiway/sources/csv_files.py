@@ -31,7 +31,11 @@ LOSSLESS = CsvStyle(quote_empty=True)
 
 
 def write_csv(
-    rows: DataFrame, folder: str, style: CsvStyle = PLAIN, keep_in: str | None = None
+    rows: DataFrame,
+    folder: str,
+    style: CsvStyle = PLAIN,
+    keep_in: str | None = None,
+    verify: Callable[[str, int], None] | None = None,
 ) -> int:
     """Write part files with ``write_output``, and return the number of records.
 
@@ -42,6 +46,7 @@ def write_csv(
         folder,
         "csv",
         keep_in,
+        verify,
         emptyValue='""' if style.quote_empty else "",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,

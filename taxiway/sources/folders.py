@@ -1,5 +1,6 @@
 """Listing and writing folders on any file system that Hadoop can reach."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 from typing import Any
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 SUCCESS_MARKER = "_SUCCESS"
 RERUNS = "_reruns"
 
-_ALWAYS_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class ForeignFilesError(OSError):
@@ -61,7 +62,8 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
 
 def write_new(rows: DataFrame, folder: str, /, **metrics: Column) -> dict[str, Any]:
     """Write Parquet to a folder that must not exist yet, measuring ``metrics`` on the way."""
-    return _write(rows, folder, metrics, format="parquet", mode="errorifexists")
+    options = {"format": "parquet", "mode": "errorifexists", _MARK_SUCCESS: True}
+    return _write(rows, folder, metrics, options)
 
 
 def write_output(
@@ -69,6 +71,7 @@ def write_output(
     folder: str,
     file_format: str = "parquet",
     keep_in: str | None = None,
+    verify: Callable[[str, int], None] | None = None,
     **options: Any,
 ) -> int:
     """Write a job's output in place of its earlier output, and return the number of rows.
@@ -76,33 +79,64 @@ def write_output(
     Spark's overwrite mode deletes first, so a failed rerun would leave nothing. Here the earlier
     output stays until the new one is complete, and is then kept in ``keep_in``, by default
     ``_reruns`` beside the folder. A folder holding anything but Spark output is refused.
+
+    ``verify`` gets the new files' folder and their number of rows. If it raises, they never count
+    as complete. A swap that an earlier run left half done is finished first.
     """
     spark = rows.sparkSession
+    options |= {"format": file_format, "mode": "append", _MARK_SUCCESS: verify is None}
 
     def write(target: str) -> int:
-        count = {"rows": F.count("*")}
-        return _write(rows, target, count, format=file_format, mode="append", **options)["rows"]
+        written = _write(rows, target, {"rows": F.count("*")}, options)["rows"]
+        if verify:
+            verify(target, written)
+            mark_complete(spark, target)
+        return written
 
+    parent, _, name = absolute_uri(spark, folder).rpartition("/")
+    keep_in = keep_in or f"{parent}/{RERUNS}"
+    if not exists(spark, folder) and (halfway := interrupted_swaps(spark, keep_in).get(name)):
+        _move(spark, f"{halfway}/new", folder)
     held = children(spark, folder)
     if not held:
         return write(folder)
     if foreign := [name for name in held if not _is_spark_output(name)]:
         raise ForeignFilesError(f"not replacing {folder}: it holds {foreign[0]}")
-    parent, _, name = absolute_uri(spark, folder).rpartition("/")
-    keep_in = keep_in or f"{parent}/{RERUNS}"
-    rerun = f"{keep_in}/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+    rerun = _rerun_folder(keep_in, name)
     written = write(f"{rerun}/new")
     _move(spark, folder, f"{rerun}/replaced")
     _move(spark, f"{rerun}/new", folder)
     return written
 
 
+def interrupted_swaps(spark: SparkSession, keep_in: str) -> dict[str, str]:
+    """By output name, the folders of reruns that hold both its ``replaced`` and its ``new`` files.
+
+    Such a rerun stopped between its two renames, or is between them now.
+    """
+    latest = {name.rpartition("-")[0]: f"{keep_in}/{name}" for name in children(spark, keep_in)}
+    return {name: at for name, at in latest.items() if children(spark, at) == ["new", "replaced"]}
+
+
+def set_aside(spark: SparkSession, folder: str, keep_in: str) -> None:
+    """Take an output, if there is one, out of its place and keep it like a replaced one."""
+    if exists(spark, folder):
+        rerun = _rerun_folder(keep_in, folder.rpartition("/")[2])
+        file_system, path = locate(spark, rerun)
+        file_system.mkdirs(path)
+        _move(spark, folder, f"{rerun}/replaced")
+
+
 def save_result(rows: DataFrame, folder: str, **options: Any) -> DataFrame:
     """Write Parquet with ``write_output`` and return the stored rows."""
     write_output(rows, folder, **options)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
+def _rerun_folder(keep_in: str, name: str) -> str:
+    return f"{keep_in}/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+
+
 def _move(spark: SparkSession, source: str, target: str) -> None:
     file_system, source_path = locate(spark, source)
     if not file_system.rename(source_path, locate(spark, target)[1]):
@@ -116,10 +150,10 @@ def _is_spark_output(name: str) -> bool:
 
 
 def _write(
-    rows: DataFrame, folder: str, metrics: dict[str, Column], **options: Any
+    rows: DataFrame, folder: str, metrics: dict[str, Column], options: dict[str, Any]
 ) -> dict[str, Any]:
     observation = Observation()
     if metrics:
         rows = rows.observe(observation, *(value.alias(name) for name, value in metrics.items()))
-    rows.write.save(folder, **_ALWAYS_MARK_SUCCESS, **options)
+    rows.write.save(folder, **options)
     return observation.get if metrics else {}

@@ -1,11 +1,12 @@
 """The lake: a full copy of each table per run date, at ``ZONE/SYSTEM/TABLE/YYYY-MM-DD``.
 
 Copies pile up, so a reader always chooses exactly one. Reading a table's folder as a whole would
-count every row once per run.
+count every row once per run. A copy becomes visible only after it has been read back and checked.
 """
 
 import re
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from datetime import date
 from enum import StrEnum
 
@@ -18,12 +19,27 @@ from taxiway.sources import folders
 from taxiway.sources.csv_files import PLAIN, CsvStyle, read_csv, write_csv
 
 
+class ReconciliationError(RuntimeError):
+    """A table does not hold the rows that were read for it."""
+
+
+def reconcile(table: str, rows_read: int, rows_written: int) -> None:
+    """Raise ``ReconciliationError`` unless the two counts agree."""
+    if rows_read != rows_written:
+        raise ReconciliationError(f"{table}: {rows_read} rows read but {rows_written} written")
+
+
 class Zone(StrEnum):
-    """``RAW`` holds CSV as extracted. ``TYPED`` and ``QUARANTINE`` hold Parquet."""
+    """``RAW`` holds CSV as extracted, and the others Parquet; ``ARCHIVE`` has old raw snapshots.
+
+    A catalog points into ``TYPED``, so nothing there is ever moved: each run of a date adds a
+    numbered folder inside that date's.
+    """
 
     RAW = "raw"
     TYPED = "typed"
     QUARANTINE = "quarantine"
+    ARCHIVE = "archive"
 
 
 class OnEmpty(StrEnum):
@@ -51,32 +67,66 @@ class LakeTable:
         """A snapshot's full path."""
         return f"{self.root}/{self.relative_folder(day)}"
 
+    @property
+    def archive(self) -> "LakeTable":
+        """Where this table's old raw snapshots go. Readers of the raw zone still find them."""
+        return replace(self, zone=Zone.ARCHIVE)
+
     def write(
         self,
         rows: DataFrame,
         day: date,
         on_empty: OnEmpty = OnEmpty.HEADER,
         style: CsvStyle = PLAIN,
+        verify: Callable[[DataFrame, int], None] | None = None,
     ) -> int | None:
         """Store the snapshot for ``day``; return its row count, or None if it was skipped.
 
-        A rerun replaces that day only. An empty rerun is never skipped, since that would leave the
-        rows of the earlier run standing.
+        A rerun replaces that day only, and a skipped one leaves the day without a snapshot.
+        ``verify`` gets the rows read back and the number written, before any reader can see them;
+        by default the counts must agree.
         """
-        folder = self.folder(day)
-        if on_empty == OnEmpty.SKIP and not folders.exists(self.spark, folder) and rows.isEmpty():
+        if on_empty == OnEmpty.SKIP and rows.isEmpty():
+            if self.zone == Zone.RAW:
+                self.archive.withdraw(day)
+            self.withdraw(day)
             return None
-        # Outside the zones, so that nothing that walks a table's folder finds a replaced copy.
-        keep_in = f"{self.root}/{folders.RERUNS}/{self._table_folder}"
+
+        def check(folder: str, written: int) -> None:
+            stored = self._read_folder(folder, rows.schema)
+            if verify:
+                verify(stored, written)
+            else:
+                reconcile(self.name, written, stored.count())
+
+        folder = self.folder(day)
         if self.zone == Zone.RAW:
-            return write_csv(rows, folder, style, keep_in)
-        return folders.write_output(rows, folder, keep_in=keep_in)
+            return write_csv(rows, folder, style, self._kept_folder, check)
+        if self.zone == Zone.TYPED:
+            folder += f"/{max(map(int, self._runs(day)), default=0) + 1:06d}"
+        options = {"compression": "zstd"} if self.zone == Zone.ARCHIVE else {}
+        return folders.write_output(rows, folder, "parquet", self._kept_folder, check, **options)
+
+    def withdraw(self, day: date) -> None:
+        """Take a day's folder out of this zone. Like a replaced one, it is kept in ``_reruns``."""
+        folders.set_aside(self.spark, self.folder(day), self._kept_folder)
+
+    def locations(self) -> dict[date, str]:
+        """The folder to read for each date that has a complete snapshot in this zone."""
+        swaps = folders.interrupted_swaps(self.spark, self._kept_folder)
+        names = {*folders.children(self.spark, f"{self.root}/{self._table_folder}"), *swaps}
+        days = sorted(date.fromisoformat(n) for n in names if re.fullmatch(r"\d{4}-\d\d-\d\d", n))
+        found = {day: self._location(day, swaps) for day in days}
+        return {day: folder for day, folder in found.items() if folder}
+
+    def location(self, day: date) -> str | None:
+        """One entry of ``locations``, without looking at the other dates."""
+        return self._location(day, folders.interrupted_swaps(self.spark, self._kept_folder))
 
     def dates(self) -> list[date]:
-        """The dates that have a complete snapshot, empty ones included, oldest first."""
-        names = folders.children(self.spark, f"{self.root}/{self._table_folder}")
-        days = [date.fromisoformat(n) for n in names if re.fullmatch(r"\d{4}-\d\d-\d\d", n)]
-        return [day for day in days if self._is_complete(day)]
+        """The dates that have a complete snapshot, empty or archived ones included, in order."""
+        archived = self.archive.locations() if self.zone == Zone.RAW else {}
+        return sorted(self.locations() | archived)
 
     def date_as_of(self, as_of: date) -> date | None:
         """The date of the newest complete snapshot on or before ``as_of``."""
@@ -84,9 +134,11 @@ class LakeTable:
 
     def read(self, day: date, schema: StructType | None = None) -> DataFrame:
         """One snapshot; in the raw zone all columns are text. A ``schema`` saves discovering it."""
+        if folder := self.location(day):
+            return self._read_folder(folder, schema)
         if self.zone == Zone.RAW:
-            return read_csv(self.spark, self.folder(day), schema.names if schema else None)
-        return self.spark.read.load(self.folder(day), "parquet", schema)
+            return self.archive.read(day)
+        raise FileNotFoundError(f"{self.root} has no complete snapshot of {self.name} for {day}")
 
     def inventory(self, schema: StructType | None = None) -> DataFrame:
         """Each snapshot's date and rows, and whether it is the one that readers now get."""
@@ -99,8 +151,28 @@ class LakeTable:
     def _table_folder(self) -> str:
         return f"{self.zone}/{self.system}/{self.name}"
 
-    def _is_complete(self, day: date) -> bool:
+    @property
+    def _kept_folder(self) -> str:
+        """Outside the zones, so that nothing that walks a table's folder finds a replaced copy."""
+        return f"{self.root}/{folders.RERUNS}/{self._table_folder}"
+
+    def _runs(self, day: date) -> list[str]:
+        return [name for name in folders.children(self.spark, self.folder(day)) if name.isdigit()]
+
+    def _location(self, day: date, swaps: dict[str, str]) -> str | None:
+        choices = [self.folder(day)]
+        if self.zone == Zone.TYPED:
+            choices[:0] = [f"{self.folder(day)}/{run}" for run in reversed(self._runs(day))]
+        if halfway := swaps.get(day.isoformat()):
+            choices += [f"{halfway}/replaced", f"{halfway}/new"]
+        return next(filter(self._is_complete, choices), None)
+
+    def _is_complete(self, folder: str) -> bool:
         """Other tools upload a snapshot as the one file ``TABLE.csv``, which needs no marker."""
-        folder = self.folder(day)
         uploaded = f"{folder}/{self.name}.csv"
         return folders.is_complete(self.spark, folder) or folders.exists(self.spark, uploaded)
+
+    def _read_folder(self, folder: str, schema: StructType | None) -> DataFrame:
+        if self.zone == Zone.RAW:
+            return read_csv(self.spark, folder, schema.names if schema else None)
+        return self.spark.read.load(folder, "parquet", schema)

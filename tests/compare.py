@@ -25,6 +25,14 @@ def final_plan(result: DataFrame) -> str:
     return printed.getvalue().split("== Initial Plan ==")[0]
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """The rows that the plan's scans decode. Adaptive execution must be off."""
+    result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(position) for position in range(leaves.size()))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def duck(data_dir: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB over a dataset's tables."""
     with duckdb.connect() as connection:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from taxiway.session import build_session
+from taxiway.sources import folders
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
 
@@ -55,16 +56,33 @@ def as_if_large(configure: Callable[[dict[str, str]], None]) -> None:
     )
 
 
+@pytest.fixture
+def lose_rows(monkeypatch: pytest.MonkeyPatch) -> Callable[[], None]:
+    """From the call on, each output holds one row, although the writer was handed them all."""
+    write = folders._write
+
+    def write_one_row(rows, *args):
+        return write(rows.limit(1), *args) | {"rows": rows.count()}
+
+    return lambda: monkeypatch.setattr(folders, "_write", write_one_row)
+
+
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample datasets")
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The medium-sized sample dataset."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
     """The largest sample dataset, for results that need many rows to show."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -11,7 +11,7 @@ from taxiway import incremental, plans, streaming
 from taxiway.crosscheck import sql_for
 from taxiway.incremental.progress import OutOfOrderError
 from taxiway.sources.dataset import stream_table
-from taxiway.sources.lake import LakeTable
+from taxiway.sources.lake import LakeTable, ReconciliationError
 from taxiway.sources.stored_table import StoredTable
 from taxiway.streaming.flights import hourly_delays_job
 from tests.awkward import awkward_tables
@@ -38,6 +38,7 @@ STREAMED_TABLES = {
     streaming.stream_ticket_checkin_match: ["ticket", "checkin"],
     incremental.upsert_ticket_deliveries: ["archivo_linea"],
     incremental.upsert_incident_documents: ["archivo_linea"],
+    incremental.incremental_fee_revenue: ["archivo_linea"],
 }
 
 
@@ -114,9 +115,7 @@ def test_dates_are_applied_once(spark, tmp_path, with_stops, job, table, column,
 def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path):
     flights = awkward_tables(seed=13)["vuelo"]
     data_dir = write_tables(tmp_path / "data", vuelo=flights[::3])
-    job = hourly_delays_job(
-        stream_table(spark, data_dir, "vuelo", files_per_batch=1), str(tmp_path)
-    )
+    job = hourly_delays_job(stream_table(spark, data_dir, "vuelo", batch_bytes=1), str(tmp_path))
     query = job.start(processingTime="100 milliseconds")
     try:
         query.processAllAvailable()
@@ -145,10 +144,10 @@ def test_the_catalog_stays_on_the_last_complete_snapshot(spark, tmp_path, monkey
     rows = [snapshot_row(1, "04-01"), snapshot_row(2, "04-02")]
     data_dir, write = write_tables(tmp_path / "data", vuelo_lake=rows), LakeTable.write
 
-    def stop_on_second_date(table, flights, run_date):
+    def stop_on_second_date(table, flights, run_date, **options):
         if run_date == day("04-02"):
             raise Stopped
-        return write(table, flights, run_date)
+        return write(table, flights, run_date, **options)
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(LakeTable, "write", stop_on_second_date)
@@ -158,6 +157,26 @@ def test_the_catalog_stays_on_the_last_complete_snapshot(spark, tmp_path, monkey
     assert_rows(spark.table("stopped.vuelo").select("id"), [(2,)])
 
 
+def test_the_catalog_does_not_move_to_a_short_write(spark, tmp_path, lose_rows):
+    data_dir = write_tables(tmp_path / "data", vuelo_lake=[snapshot_row(1, "04-01")])
+    plans.daily_lake_refresh(spark, data_dir, str(tmp_path), database="short")
+    add_file(data_dir, "vuelo_lake", [snapshot_row(number, "04-02") for number in (2, 3)])
+    lose_rows()
+    with pytest.raises(ReconciliationError, match="2 rows read but 1 written"):
+        plans.daily_lake_refresh(spark, data_dir, str(tmp_path), database="short")
+    assert_rows(spark.table("short.vuelo").select("id"), [(1,)])
+
+
+def test_a_backlog_is_taken_in_bounded_batches_until_it_is_done(spark, tmp_path):
+    tables = awkward_tables(seed=14)
+    arriving = tables.pop("checkin")
+    data_dir, job = write_tables(tmp_path / "data", **tables), streaming.stream_fee_accrual
+    for part in range(3):
+        add_file(data_dir, "checkin", arriving[part::3])
+    assert_matches_sql(job(spark, data_dir, str(tmp_path), batch_bytes=1), data_dir, sql_for(job))
+    assert len(list((tmp_path / "checkpoint/commits").glob("[0-9]*"))) == 4
+
+
 def test_a_late_checkin_joins_two_sessions(spark, tmp_path):
     early = [checkin(1, at("03-01 10:00")), checkin(2, at("03-01 11:00"))]
     data_dir = write_tables(tmp_path / "data", checkin=early)

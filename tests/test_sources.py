@@ -6,6 +6,7 @@ import random
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import Mock, call
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -16,19 +17,20 @@ from taxiway import plans
 from taxiway.operators.frames import small_frame
 from taxiway.plans.snapshots import flights_as_of
 from taxiway.schemas import COLLECTIONS, INCIDENTS, TABLES
-from taxiway.sources import scratch, stored_table
+from taxiway.sources import folders, scratch, stored_table
 from taxiway.sources.catalog import LakeCatalog, MissingTableError
 from taxiway.sources.csv_files import LOSSLESS, read_csv, write_csv
 from taxiway.sources.database import embedded_database
 from taxiway.sources.dataset import read_table
 from taxiway.sources.delivered_files import read_delivered_lines
-from taxiway.sources.documents import read_jsonl, write_jsonl
+from taxiway.sources.dialects import dialect_of
+from taxiway.sources.documents import DocumentStore, read_jsonl, write_jsonl
 from taxiway.sources.folders import ForeignFilesError, write_output
 from taxiway.sources.lake import LakeTable, OnEmpty
 from taxiway.sources.stored_table import StoredTable
 from taxiway.transforms.conform import typed_snapshot
 from tests.builders import at, checkin, day, flight, frame
-from tests.compare import assert_rows, duck, rows_of
+from tests.compare import assert_rows, duck, rows_of, rows_scanned
 
 
 def text_of(path: Path) -> str:
@@ -173,6 +175,15 @@ class TestStoredTable:
         assert len(list(Path(table.folder).glob("*.full.*"))) == 1
         assert table.read().count() == 5000
 
+    def test_a_few_keys_read_only_part_of_a_large_table(self, spark, configure, table, rows):
+        configure({"spark.sql.adaptive.enabled": "false"})
+        shuffled = spark.range(2_000_000, numPartitions=2).selectExpr("id * 7919 % 2000000 AS key")
+        table.replace(shuffled.withColumn("value", F.lit("old")))
+        table.upsert(rows((5, "new"), (6, "new")))
+        near = table.read(near=rows((5, None), (1_500_000, None), (None, None)))
+        assert_rows(near, [(5, "new"), (1_500_000, "old")])
+        assert rows_scanned(near) < 100_000
+
     def test_a_failed_change_is_invisible_and_can_be_repeated(self, table, rows):
         table.replace(rows((1, "a")))
         with pytest.raises(PySparkException):
@@ -199,12 +210,29 @@ class TestLake:
         table.write(flights(9), day("04-02"))
         assert rows_of(table.inventory()) == [(day("04-01"), 2, False), (day("04-02"), 1, True)]
 
+    def test_a_stop_between_the_renames_leaves_the_date_readable(self, table, flights, monkeypatch):
+        def stop_before_new(spark, source, target):
+            if source.endswith("/new"):
+                raise KeyboardInterrupt
+            move(spark, source, target)
+
+        move = folders._move
+        table.write(flights(1), day("04-01"))
+        table.write(flights(2), day("04-02"))
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            patch.setattr(folders, "_move", stop_before_new)
+            table.write(flights(3), day("04-02"))
+        assert_rows(flights_as_of(table, day("04-30")).select("id"), [(2,)])
+        with pytest.raises(PySparkException):
+            table.write(flights(4).withColumn("id", F.raise_error("no").cast("int")), day("04-02"))
+        assert_rows(flights_as_of(table, day("04-30")).select("id"), [(3,)])
+
     def test_empty_extracts(self, table, flights):
         assert table.write(flights(), day("04-01"), OnEmpty.SKIP) is None
         assert table.write(flights(), day("04-02"), OnEmpty.HEADER) == 0
         table.write(flights(1), day("04-03"))
-        table.write(flights(), day("04-03"), OnEmpty.SKIP)
-        assert rows_of(table.inventory()) == [(day("04-02"), 0, False), (day("04-03"), 0, True)]
+        assert table.write(flights(), day("04-03"), OnEmpty.SKIP) is None
+        assert rows_of(table.inventory()) == [(day("04-02"), 0, True)]
         [header_only] = Path(table.folder(day("04-02"))).glob("*.csv")
         assert text_of(header_only) == ",".join(TABLES["vuelo"].columns) + "\n"
 
@@ -273,6 +301,15 @@ class TestDatabase:
         sizes = extracted.groupBy(F.spark_partition_id()).count()
         assert sizes.agg(F.max("count")).first()[0] <= flights.count() / connections + 2
 
+    @pytest.mark.parametrize("codes", [["1A"], ["1A", "1'B", "2\\", "ñ", "", "3C", "4D", "5E"]])
+    def test_text_keys_are_split_even_if_the_first_is_constant(self, spark, database, codes):
+        seats = [(code, f"OB-{plate}") for code in codes for plate in range(40)]
+        database.load_table(small_frame(spark, seats, TABLES["asiento"].schema), TABLES["asiento"])
+        extracted = replace(database, connections=4).read_table("asiento")
+        assert_rows(extracted, seats)
+        sizes = extracted.groupBy(F.spark_partition_id()).count().select("count")
+        assert rows_of(sizes) == [(len(seats) // 4,)] * 4
+
     def test_types_survive(self, spark, database, awkward_dir):
         tables = {
             "checkin": frame(
@@ -301,3 +338,50 @@ class TestDatabase:
             load([(4, 4), (4, None)])
         assert_rows(database.read_table("usos"), [(1, 1), (2, 2)])
         assert database.table_names() == ["USOS"]
+
+
+class TestServerDialects:
+    """What would be sent to the database servers, checked as text."""
+
+    FIELDS = [TABLES["incidencia"].fields[position] for position in (0, 1, 2, 5)]
+
+    def test_postgresql(self):
+        dialect = dialect_of("jdbc:postgresql://host/flights")
+        assert dialect.create_table("t", self.FIELDS, ["id"]) == (
+            'CREATE TABLE t ("id" bigint NOT NULL, "gravedad" VARCHAR(15) NOT NULL, "descripcion"'
+            ' TEXT NOT NULL, "fecha_cierre" TIMESTAMP WITH TIME ZONE, PRIMARY KEY ("id"))'
+        )
+        assert dialect.nth_value("t", 'a"b', 10, "it's\\") == (
+            r"""SELECT "a""b" FROM t WHERE "a""b" > E'it''s\\' ORDER BY "a""b" OFFSET 9 ROWS"""
+            " FETCH FIRST 1 ROW ONLY"
+        )
+
+    @pytest.mark.parametrize("url", ["jdbc:mysql://host/people", "jdbc:mariadb://host/people"])
+    def test_mysql(self, url):
+        dialect = dialect_of(url)
+        assert dialect.create_table("t", self.FIELDS) == (
+            "CREATE TABLE t (`id` bigint NOT NULL, `gravedad` VARCHAR(15) NOT NULL, `descripcion`"
+            " LONGTEXT NOT NULL, `fecha_cierre` DATETIME(6))"
+        )
+        assert dialect.copy_distinct("s", "t", ["a", "b"]) == (
+            "INSERT INTO t (`a`, `b`) SELECT DISTINCT `a`, `b` FROM s"
+        )
+        assert dialect.nth_value("t", "a", 10, "ñ'") == (
+            "SELECT `a` FROM t WHERE `a` > _utf8mb4 X'c3b127' ORDER BY `a` LIMIT 1 OFFSET 9"
+        )
+        ranges = ["`a` <= -5", "`a` > -5 AND `a` <= 7", "`a` > 7", "`a` IS NULL"]
+        assert dialect.ranges("a", [-5, 7]) == ranges
+
+    def test_an_unknown_database_is_named_without_its_url(self):
+        with pytest.raises(ValueError, match="^cannot write SQL for oracle; supported"):
+            dialect_of("jdbc:oracle:thin:@host")
+
+    def test_mongodb(self):
+        session, documents = Mock(), Mock()
+        store = DocumentStore(session, "mongodb://host/airport")
+        store.read(INCIDENTS)
+        store.load(documents, INCIDENTS, replace=True)
+        options = {"connection.uri": "mongodb://host/airport", "collection": "incidencias"}
+        chosen = call.format("mongodb").options(**options)
+        assert session.read.mock_calls == chosen.schema(INCIDENTS.schema).load().call_list()
+        assert documents.write.mock_calls == chosen.mode("overwrite").save().call_list()
