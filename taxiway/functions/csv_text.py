@@ -8,7 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
-    DataType,
     DateType,
     DecimalType,
     IntegralType,
@@ -49,13 +48,13 @@ def typed_value(text: Column, field: Field) -> Column:
         return F.when(F.length(text) <= field.max_length, text) if field.max_length else text
     if isinstance(field.type, TimestampType):
         return parse_time(text)
-    return F.when(matches_whole(text, _accepted_form(field.type)), text.try_cast(field.type))
+    return F.when(matches_whole(text, _accepted_form(field)), text.try_cast(field.type))
 
 
-def _accepted_form(data_type: DataType) -> str:
-    match data_type:
+def _accepted_form(field: Field) -> str:
+    match field.type:
         case IntegralType():
-            return WHOLE_NUMBER
+            return rf"-?\d{{1,{field.max_length}}}" if field.max_length else WHOLE_NUMBER
         case DecimalType(precision=precision, scale=0):
             return rf"-?\d{{1,{precision}}}"
         case DecimalType(precision=precision, scale=scale):
@@ -64,4 +63,4 @@ def _accepted_form(data_type: DataType) -> str:
             return DATE_FORM
         case BooleanType():
             return "[01]"
-    raise TypeError(f"CSV fields of type {data_type.simpleString()} are not supported")
+    raise TypeError(f"CSV fields of type {field.type.simpleString()} are not supported")

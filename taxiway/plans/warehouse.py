@@ -1,29 +1,37 @@
 """Loading delivered files: flattening documents to CSV, and filling the typed warehouse."""
 
 from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StructType
 
 from taxiway.functions.columns import empty_to_null
 from taxiway.operators.frames import small_frame
 from taxiway.operators.joins import skew_join
-from taxiway.schemas import COLLECTIONS, INCIDENTS, TABLES, Collection, Table
+from taxiway.schemas import COLLECTIONS, ID, INCIDENTS, TABLES, Collection, Field, Table
 from taxiway.session import map_concurrently
 from taxiway.sources.csv_files import count_empty_fields, read_csv, write_csv
-from taxiway.sources.dataset import read_table
+from taxiway.sources.dataset import RUN_DATE, read_table
+from taxiway.sources.delivered_files import read_delivered_records
 from taxiway.sources.folders import save_result, write_output
 from taxiway.sources.scratch import Staged, new_folder
 from taxiway.transforms.deliveries import (
     DELIVERED_TABLES,
     DELIVERY_ORDER,
+    LINE_KEY,
     Reason,
     accepted,
     check_lines,
     refuse_any,
     rejected,
 )
-from taxiway.transforms.documents import flatten, with_incident_times
+from taxiway.transforms.documents import flatten, incident_rows, with_incident_times
+
+# What routine deliveries hold.
+DELIVERED = (*COLLECTIONS.values(), *DELIVERED_TABLES)
 
 
 def flatten_to_csv(lines: DataFrame, output_dir: str) -> DataFrame:
@@ -63,18 +71,21 @@ class Warehouse:
         return self.spark.read.schema(TABLES[name].schema).parquet(self._folder(name))
 
     def load(
-        self, lines: DataFrame, tables: Sequence[Table] = DELIVERED_TABLES, *, strict: bool = False
+        self,
+        lines: DataFrame,
+        declared: Sequence[Table | Collection] = DELIVERED,
+        *,
+        strict: bool = False,
     ) -> DataFrame:
-        """Replace the CSV ``tables`` and the flattened collections by what the lines deliver.
+        """Replace the ``declared`` CSV tables and flattened collections by what the lines deliver.
 
-        The first good line of each key is loaded; the others go to ``root/cuarentena``. With
-        ``strict``, any such line fails the load and leaves its table as it was. Returns each
-        table's rows, duplicates and rejected lines.
+        The first good line of each key is loaded; the others go to ``root/cuarentena``. A document
+        is loaded even if a value does not fit its column: text in full, and a number as null. Each
+        such value is listed in ``root/avisos``. With ``strict``, any of this fails the load and
+        leaves its table as it was. Returns each table's rows, duplicates and rejected lines.
         """
         summaries = map_concurrently(
-            self.spark,
-            lambda declared: self._load_one(lines, declared, strict),
-            [*COLLECTIONS.values(), *tables],
+            self.spark, lambda item: self._load_one(lines, item, strict), declared
         )
         return small_frame(
             self.spark,
@@ -82,6 +93,13 @@ class Warehouse:
             "tabla string, filas bigint, duplicadas bigint, rechazadas bigint",
         )
 
+    def load_inbox(
+        self, inbox: str, declared: Sequence[Table | Collection], day: date, *, strict: bool = False
+    ) -> DataFrame:
+        """``load`` the files below ``inbox``, where records may span lines and ids use 64 bits."""
+        records = read_delivered_records(self.spark, inbox, day)
+        return self.load(records, list(map(_with_longest_ids, declared)), strict=strict)
+
     def _load_one(
         self, lines: DataFrame, declared: Table | Collection, strict: bool
     ) -> list[tuple]:
@@ -99,20 +117,51 @@ class Warehouse:
                 refuse_any(quarantined)
             if isinstance(declared, Collection):
                 tables = flatten(declared, accepted(marked), distinct_links=True)
+                self._report_misfits(accepted(checked.rows), TABLES[next(iter(tables))], strict)
             else:
                 tables = {declared.name: accepted(marked).select(*declared.columns)}
             main, *links = map_concurrently(self.spark, lambda n: self._store(n, tables[n]), tables)
         counts = (contested.metrics["duplicates"], checked.metrics["bad"])
         return [(*main, *counts), *((*link, 0, 0) for link in links)]
 
+    def _report_misfits(self, documents: DataFrame, table: Table, strict: bool) -> None:
+        limited = [f for f in table.fields if f.max_length or isinstance(f.type, DecimalType)]
+        if not limited:
+            return
+        nested = [f"{f.name}.*" for f in documents.schema if isinstance(f.dataType, StructType)]
+        values = documents.select("*", *nested).select(
+            *LINE_KEY, F.inline(F.array(*map(_checked_value, limited)))
+        )
+        misfits = save_result(values.dropna(subset="motivo"), f"{self.root}/avisos/{table.name}")
+        if strict:
+            refuse_any(misfits)
+
     def _store(self, name: str, rows: DataFrame) -> tuple[str, int]:
-        write_output(rows, self._folder(name))
+        typed = (F.col(field.name).try_cast(field.type) for field in TABLES[name].fields)
+        write_output(rows.select(*typed), self._folder(name))
         return f"{TABLES[name].system}.{name}", self.read(name).count()
 
     def _folder(self, name: str) -> str:
         return f"{self.root}/{TABLES[name].system}/{name}"
 
 
+def _with_longest_ids(declared: Table | Collection) -> Table | Collection:
+    if isinstance(declared, Collection):
+        return declared
+    fields = (replace(f, max_length=19) if f.type == ID else f for f in declared.fields)
+    return replace(declared, fields=tuple(fields))
+
+
+def _checked_value(field: Field) -> Column:
+    """A document's text for a column, and why it does not fit that column, if it does not."""
+    text = F.col(field.name)
+    if field.max_length:
+        reason = F.when(F.length(text) > field.max_length, Reason.LENGTH.value)
+    else:
+        reason = F.when(text.isNotNull() & text.try_cast(field.type).isNull(), Reason.TYPE.value)
+    return F.struct(F.lit(field.name).alias("columna"), text.alias("valor"), reason.alias("motivo"))
+
+
 def _repeated_keys(checked: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys with several good lines, and where the first one is. No other field is shuffled."""
     return (
@@ -150,3 +199,15 @@ def load_warehouse(
     """Load all delivered files into typed, keyed tables, and report their row counts."""
     warehouse = Warehouse(spark, work_dir or new_folder(spark, "warehouse"))
     return warehouse.load(read_table(spark, data_dir, "archivo_linea"), strict=strict)
+
+
+def load_multiline_csv(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, strict: bool = False
+) -> DataFrame:
+    """Hand the incidents over as CSV files and load them, line breaks in free text included."""
+    root, table = work_dir or new_folder(spark, "warehouse"), TABLES["incidencia"]
+    incidents = incident_rows(read_table(spark, data_dir, INCIDENTS.name))
+    write_csv(incidents, f"{root}/inbox/{table.name}")
+    warehouse = Warehouse(spark, root)
+    warehouse.load_inbox(f"{root}/inbox", [table], RUN_DATE, strict=strict)
+    return warehouse.read(table.name)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taxiway.operators.joins import skew_join
+from taxiway.operators.ordered import OrderedGroups
+from taxiway.schemas import TABLES
 from taxiway.sources.dataset import DELIVERED_LINES
 from taxiway.sources.folders import locate
 from taxiway.sources.scratch import Staged, materialize
@@ -22,8 +24,46 @@ def read_delivered_lines(spark: SparkSession, inbox: str, default_date: date) ->
     dated folder counts as delivered on ``default_date``. A large file is read by many tasks; its
     lines are numbered from the sizes of the splits before theirs.
     """
+    return _without_line_ends(_numbered_lines(spark, inbox, default_date))
+
+
+def read_delivered_records(spark: SparkSession, inbox: str, default_date: date) -> DataFrame:
+    """Like ``read_delivered_lines``, but a CSV record ends only at a line end outside quotes.
+
+    A record has the number of its first line. Whether a line starts inside quotes follows from a
+    running count of them, so a large file is still read by many tasks. A quote that is never
+    closed makes the rest of its file one malformed record.
+    """
+    lines = _numbered_lines(spark, inbox, default_date)
+    quotes = F.octet_length("texto") - F.octet_length(F.replace("texto", F.lit('"')))
+    unbalanced = lines.where(F.col("tabla").isin(*TABLES) & (quotes % 2 == 1))
+    files = Staged(unbalanced.select("archivo").distinct(), count=F.count("*"))
+    if not files.metrics["count"]:
+        return _without_line_ends(lines)
+
+    own_start = F.when((F.col("quotes") - quotes) % 2 == 0, F.col("linea"))
+    pieces = F.sort_array(F.collect_list(F.struct("linea", "texto")))
+    records = (
+        OrderedGroups.of(skew_join(lines, files.rows, "archivo", "semi"), "archivo", ["linea"])
+        .with_running_sum(quotes=quotes)
+        .with_max_before(start=own_start)
+        .rows.groupBy("archivo", F.coalesce(own_start, "start"), "tabla", "fecha_entrega")
+        .agg(F.array_join(pieces["texto"], "\n"))
+    )
+    plain = skew_join(lines, files.rows, "archivo", "anti")
+    return _without_line_ends(plain.union(materialize(records.toDF(*lines.columns))))
+
+
+def _without_line_ends(lines: DataFrame) -> DataFrame:
+    text = F.col("texto")
+    trimmed = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return lines.withColumn("texto", trimmed)
+
+
+def _numbered_lines(spark: SparkSession, inbox: str, default_date: date) -> DataFrame:
+    """The lines up to each line feed, carriage returns included."""
     files = spark.read.text(
-        inbox, recursiveFileLookup=True, pathGlobFilter="{*.csv,*.jsonl,part-*}"
+        inbox, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="{*.csv,*.jsonl,part-*}"
     )
     unnumbered = files.select(
         F.col("_metadata.file_path").alias("path"),

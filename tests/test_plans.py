@@ -1,5 +1,6 @@
 """What the multi-step jobs leave behind, and how they behave when rerun or stopped."""
 
+import csv
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,15 +10,15 @@ from pyspark.sql import functions as F
 
 from taxiway import plans, quality, reports
 from taxiway.plans import ingest
-from taxiway.plans.ingest import IngestRun, ReconciliationError
+from taxiway.plans.ingest import IngestRun
 from taxiway.plans.reconciliation import compare_with_lake
 from taxiway.plans.report_suite import CONTROL_COLUMNS, REPORT_TABLES, build_reports, save_reports
 from taxiway.plans.views import FEE_REVENUE_VIEW, PEAK_HOUR_VIEW
-from taxiway.plans.warehouse import Warehouse
-from taxiway.schemas import COLLECTIONS, TABLES
+from taxiway.plans.warehouse import Warehouse, flatten_to_csv
+from taxiway.schemas import COLLECTIONS, RESOURCES, TABLES
 from taxiway.sources.catalog import LakeCatalog
 from taxiway.sources.dataset import tables_by_name
-from taxiway.sources.lake import LakeTable
+from taxiway.sources.lake import LakeTable, ReconciliationError
 from taxiway.transforms.deliveries import BadLineError
 from tests.builders import at, checkin, day, delivered, flight, frame, incident, write_tables
 from tests.compare import assert_rows, rows_of
@@ -72,12 +73,26 @@ class TestIngest:
         quarantined = pq.read_table(lake / "quarantine/ms3/incidencias/2026-04-25")
         assert quarantined["id"].to_pylist() == [2]
 
-    def test_lost_rows_fail_the_run(self, spark, tmp_path, monkeypatch):
-        read = LakeTable.read
-        monkeypatch.setattr(LakeTable, "read", lambda *args: read(*args).limit(1))
-        tables = {"vuelo": frame(spark, "vuelo", [flight(1), flight(2)])}
-        with pytest.raises(ReconciliationError, match="vuelo: 2 rows read but 1 written"):
-            ingest.ingest_flights(spark, tables, IngestRun(day("04-25"), str(tmp_path)))
+    def test_lost_rows_fail_the_run_before_readers_see_them(self, spark, tmp_path, lose_rows):
+        def run(run_date, *numbers):
+            tables = {"vuelo": frame(spark, "vuelo", list(map(flight, numbers)))}
+            ingest.ingest_flights(spark, tables, IngestRun(day(run_date), str(tmp_path)))
+
+        run("04-25", 7)
+        lose_rows()
+        for run_date in ("04-25", "04-26"):
+            with pytest.raises(ReconciliationError, match="vuelo: 2 rows read but 1 written"):
+                run(run_date, 1, 2)
+        table = LakeTable(spark, str(tmp_path), "ms2", "vuelo")
+        assert_rows(table.read(table.date_as_of(day("04-30"))).select("id"), [("7",)])
+
+    def test_an_empty_passenger_rerun_leaves_no_folder(self, spark, tmp_path):
+        for rows in ([checkin(1, at("04-25"))], []):
+            tables = {"checkin": frame(spark, "checkin", rows)}
+            manifest = ingest.ingest_passengers(spark, tables, IngestRun(day("04-25"), str(tmp_path)))
+        assert_rows(manifest, [("checkin", None, 0, 0, 0)])
+        assert not (tmp_path / "raw/ms1/checkin/2026-04-25").exists()
+        assert len(list(tmp_path.glob("_reruns/raw/ms1/checkin/2026-04-25-*/replaced"))) == 1
 
     def test_value_comparison_notices_what_row_counts_miss(self, spark, tmp_path):
         stored = {"vuelo": frame(spark, "vuelo", [flight(1, origen="", destino="X")])}
@@ -108,6 +123,49 @@ class TestWarehouse:
             load(("04-27", ["header", "8,a", "8,a"]), strict=True)
         assert_rows(warehouse.read("tripulacion"), [(7, "early")])
 
+    @pytest.mark.parametrize(
+        ("name", "length", "misfit", "loaded"),
+        [
+            ("n", "123456.5", ("longitud", "123456.5", "tipo"), None),
+            ("n" * 300, "40.5", ("nombre_tecnico_locacion", "n" * 300, "longitud"), 40.5),
+        ],
+        ids=["number", "text"],
+    )
+    def test_a_value_that_does_not_fit_is_never_lost_silently(
+        self, spark, tmp_path, name, length, misfit, loaded
+    ):
+        text = f'{{"id":1,"nombre_tecnico_locacion":"{name}","tipo":"manga",'
+        lines = delivered("recursos", "04-25", [f'{text}"manga":{{"longitud":{length}}}}}'])
+        lines, warehouse = frame(spark, "archivo_linea", lines), Warehouse(spark, str(tmp_path))
+        flatten_to_csv(lines, f"{tmp_path}/flat")
+        assert f"1,{name},manga,,{length},,," in lines_in(tmp_path / "flat/recurso")
+        with pytest.raises(BadLineError, match=f"line 1: {misfit[2]}"):
+            warehouse.load(lines, [RESOURCES], strict=True)
+        assert not (tmp_path / "ms3").exists()
+        assert_rows(warehouse.load(lines, [RESOURCES]), [("ms3.recurso", 1, 0, 0)])
+        stored = warehouse.read("recurso").select("nombre_tecnico_locacion", "longitud")
+        assert_rows(stored, [(name, loaded)])
+        warnings = spark.read.parquet(f"{tmp_path}/avisos/recurso")
+        assert_rows(warnings, [("recursos/a/04-25", 1, *misfit)])
+
+    def test_records_that_span_lines_and_splits_load_whole(self, spark, configure, tmp_path):
+        configure({"spark.sql.files.maxPartitionBytes": "500"})
+        configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+        texts = ["a\nb", "a\r\nb\r", '\n\n"\n', "plain", '",\n7,"']
+        rows = [(2**63 - 1 - number, texts[number % 5]) for number in range(100)]
+        (tmp_path / "inbox").mkdir()
+        with (tmp_path / "inbox/tripulacion.csv").open("w", newline="") as file:
+            # The record without a number is corrupted on purpose.
+            csv.writer(file).writerows([("id", "text"), ("x", "cut\nhere"), *rows, rows[0]])
+        warehouse, table = Warehouse(spark, str(tmp_path)), TABLES["tripulacion"]
+        counts = warehouse.load_inbox(f"{tmp_path}/inbox", [table], day("04-25"))
+        assert_rows(counts, [("ms2.tripulacion", 100, 1, 1)])
+        assert_rows(warehouse.read(table.name), rows)
+        assert_rows(
+            spark.read.parquet(f"{tmp_path}/cuarentena/tripulacion").select("texto", "motivo"),
+            [('x,"cut\nhere"', "tipo"), (f'{2**63 - 1},"a\nb"', "clave")],
+        )
+
     def test_screened_lines_are_stored_apart_and_once(self, spark, tmp_path):
         lines = delivered("tripulacion", "04-25", ["header", "1,a", "1,a", ""])
         data_dir = write_tables(tmp_path / "data", archivo_linea=lines)
