@@ -24,6 +24,7 @@ from taxiway.analytics.rotations import (
     incident_knock_on_reach,
     passenger_connections,
 )
+from taxiway.analytics.statistics import peak_hour_effect, repair_time_survival
 
 __all__ = [
     "aircraft_delay_chains",
@@ -39,6 +40,8 @@ __all__ = [
     "open_incident_backlog",
     "passenger_connections",
     "passenger_identity_clusters",
+    "peak_hour_effect",
+    "repair_time_survival",
     "resource_availability",
     "resource_cofailure_pairs",
     "resource_criticality_rank",
