@@ -12,34 +12,26 @@ from pyspark.sql import DataFrame, SparkSession
 from taxiway import labels
 from taxiway.functions.flights import Mode
 from taxiway.jobs import JOBS
-from taxiway.plans.ingest import IngestRun, ingest_flights, ingest_infrastructure, ingest_passengers
+from taxiway.plans.archive import KEEP_DAYS, archive_old_snapshots
+from taxiway.plans.ingest import INGESTS, IngestRun
 from taxiway.plans.lake_catalog import LAKE_DATABASE, TypedLake
+from taxiway.plans.lake_flow import FLOW_DATABASE, run_lake_flow
 from taxiway.plans.report_suite import REPORT_TABLES, build_reports, save_reports
+from taxiway.plans.restatements import compare_runs
 from taxiway.plans.views import create_views
 from taxiway.plans.warehouse import Warehouse, flatten_to_csv
 from taxiway.quality.integrity import DECLARED_RELATIONSHIPS, count_orphans, row_counts
 from taxiway.reports.resources import WINDOW_DAYS
-from taxiway.schemas import (
-    FLIGHT_SYSTEM,
-    INFRASTRUCTURE_SYSTEM,
-    PASSENGER_SYSTEM,
-    TABLES,
-    tables_of,
-)
+from taxiway.schemas import COLLECTIONS, FLIGHT_SYSTEM, PASSENGER_SYSTEM, TABLES, tables_of
 from taxiway.session import build_session
 from taxiway.sources.delivered_files import read_delivered_lines
 from taxiway.sources.folders import write_new
+from taxiway.sources.lake import LakeTable
 from taxiway.sources.scratch import clear_scratch
 from taxiway.sources.systems import extract_system, load_system
 from taxiway.synthetic.airport import generate_airport, write_dataset, write_seed_files
 from taxiway.synthetic.draws import Season
 
-INGESTS = {
-    PASSENGER_SYSTEM: ingest_passengers,
-    FLIGHT_SYSTEM: ingest_flights,
-    INFRASTRUCTURE_SYSTEM: ingest_infrastructure,
-}
-
 ROWS_SHOWN = 100
 
 _CONVERTERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, int: int, float: float}
@@ -76,6 +68,18 @@ def catalog(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return lake.catalog.smoke_test(names)
 
 
+def flow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Ingest all three systems, publish the date, and save the five reports from the lake."""
+    sources = dict.fromkeys(INGESTS, args.source) | _key_values(args.system)
+    return run_lake_flow(spark, sources, args.destination, args.date, args.database)
+
+
+def archive(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Move a table's old raw snapshots to the lake's compressed archive."""
+    table = LakeTable(spark, args.lake, TABLES[args.table].system, args.table)
+    return archive_old_snapshots(table, args.date, args.keep_days)
+
+
 def flatten(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Turn JSON Lines files into five flat CSV tables."""
     return flatten_to_csv(read_delivered_lines(spark, args.inbox, args.date), args.output)
@@ -83,9 +87,10 @@ def flatten(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load CSV and JSON Lines files into the nineteen typed warehouse tables."""
-    lines = read_delivered_lines(spark, args.inbox, args.date)
-    tables = [*tables_of(PASSENGER_SYSTEM), *tables_of(FLIGHT_SYSTEM)]
-    return Warehouse(spark, args.warehouse).load(lines, tables, strict=args.strict)
+    declared = [*COLLECTIONS.values(), *tables_of(PASSENGER_SYSTEM), *tables_of(FLIGHT_SYSTEM)]
+    chosen = [TABLES[name] for name in args.table] or declared
+    warehouse = Warehouse(spark, args.warehouse)
+    return warehouse.load_inbox(args.inbox, chosen, args.date, strict=args.strict)
 
 
 def orphans(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -105,6 +110,11 @@ def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return save_reports(spark, reports, args.output)
 
 
+def compare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the figures that differ between two saved runs of the reports."""
+    return compare_runs(spark, args.baseline, args.fresh)
+
+
 def _stored_tables(
     spark: SparkSession, args: argparse.Namespace, names: Sequence[str]
 ) -> dict[str, DataFrame]:
@@ -149,9 +159,21 @@ def build_parser() -> argparse.ArgumentParser:
         )
 
     command(catalog, "lake", dated=True).add_argument("--database", default=LAKE_DATABASE)
+    flowing = command(flow, "source", "destination", dated=True)
+    flowing.add_argument("--database", default=FLOW_DATABASE)
+    flowing.add_argument(
+        "--system", action="append", default=[], metavar="NAME=SOURCE", help="one found elsewhere"
+    )
+    archiving = command(archive, "lake", dated=True)
+    archiving.add_argument("table", choices=TABLES)
+    archiving.add_argument("--keep-days", type=int, default=KEEP_DAYS)
+    command(compare, "baseline", "fresh")
     command(flatten, "inbox", "output", dated=True)
     loading = command(load, "inbox", "warehouse", dated=True)
     loading.add_argument("--strict", action="store_true", help="fail on any line left out")
+    loading.add_argument(
+        "--table", action="append", default=[], choices=TABLES, help="load only this, from CSV"
+    )
 
     reporting = command(report, "output")
     reporting.add_argument("--days", type=int, default=WINDOW_DAYS)

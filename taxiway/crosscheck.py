@@ -5,10 +5,11 @@ scale, over a dataset's tables under their own names. A first line ``-- uses: NA
 the shared relations of ``transforms/sql/shared``.
 """
 
+import inspect
 import re
 from collections.abc import Callable
 from importlib.resources import files
-from importlib.resources.abc import Traversable
+from pathlib import Path
 
 _USES = re.compile(r"\A-- uses: (.+)\n")
 
@@ -40,8 +41,8 @@ def expand_sql(text: str) -> str:
     return re.sub(r"valid_time\(([\w.]+)\)", lambda call: _VALID_TIME.format(call[1]), statement)
 
 
-def _statement_file(job: Callable) -> Traversable:
-    return files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+def _statement_file(job: Callable) -> Path:
+    return Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
 
 
 def _resolve(text: str, shared: dict[str, str]) -> str:

@@ -10,9 +10,10 @@ from taxiway.plans.ingest import (
 from taxiway.plans.lake_catalog import register_lake_catalog
 from taxiway.plans.reconciliation import ingest_reconciliation
 from taxiway.plans.report_suite import run_report_suite
+from taxiway.plans.restatements import report_baseline_diff
 from taxiway.plans.snapshots import snapshot_read_as_of
 from taxiway.plans.views import publish_fee_revenue_view, publish_peak_hour_view
-from taxiway.plans.warehouse import flatten_document_files, load_warehouse
+from taxiway.plans.warehouse import flatten_document_files, load_multiline_csv, load_warehouse
 
 __all__ = [
     "csv_export",
@@ -24,10 +25,12 @@ __all__ = [
     "ingest_passenger_system",
     "ingest_reconciliation",
     "jsonl_export",
+    "load_multiline_csv",
     "load_warehouse",
     "publish_fee_revenue_view",
     "publish_peak_hour_view",
     "register_lake_catalog",
+    "report_baseline_diff",
     "run_report_suite",
     "snapshot_read_as_of",
 ]

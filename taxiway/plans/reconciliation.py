@@ -6,7 +6,7 @@ Ingestion only compares row counts. A shifted column or a lost fraction of a sec
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxiway.functions.columns import empty_to_null
@@ -35,8 +35,8 @@ def compare_with_lake(sources: Mapping[str, DataFrame], root: str, day: date) ->
             stored = typed_snapshot(table.read(day, source.schema), declared)
         else:
             stored = empty_frame(source.sparkSession, declared.schema)
-        in_lake, row_hash = F.col("in_lake"), exact("hash")
-        balance = F.zeroifnull(F.sum(F.when(in_lake, row_hash).otherwise(-row_hash)))
+        in_lake, own_hash = F.col("in_lake"), F.col("hash")
+        balance = F.zeroifnull(F.sum(F.when(in_lake, own_hash).otherwise(-own_hash)))
         hashes = _hashes(source.select(*declared.columns), False).union(_hashes(stored, True))
         return hashes.agg(
             F.lit(name).alias("tabla"),
@@ -48,11 +48,15 @@ def compare_with_lake(sources: Mapping[str, DataFrame], root: str, day: date) ->
     return union_all(map(both_sides, sources))
 
 
-def _hashes(rows: DataFrame, in_lake: bool) -> DataFrame:
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of all of a row's values, with empty text as null. Its sum identifies a table."""
     # A hash skips nulls, so each value is hashed alone first to keep its position.
     values = (empty_to_null(name) if kind == "string" else name for name, kind in rows.dtypes)
-    row_hash = F.xxhash64(*map(F.xxhash64, values))
-    return rows.select(row_hash.alias("hash"), F.lit(in_lake).alias("in_lake"))
+    return exact(F.xxhash64(*map(F.xxhash64, values)))
+
+
+def _hashes(rows: DataFrame, in_lake: bool) -> DataFrame:
+    return rows.select(row_hash(rows).alias("hash"), F.lit(in_lake).alias("in_lake"))
 
 
 def ingest_reconciliation(

@@ -10,13 +10,13 @@ from taxiway import labels
 from taxiway.functions.flights import Mode
 from taxiway.operators.frames import union_all
 from taxiway.reports.delays import delay_distribution_report, peak_hour_report
-from taxiway.reports.fees import FEE_TABLES, fee_revenue_report
+from taxiway.reports.fees import FEE_TABLES, keyed_fee_revenue
 from taxiway.reports.fuel import incident_rate_report
 from taxiway.reports.resources import WINDOW_DAYS, rank_failing_resources
 from taxiway.schemas import INCIDENTS, RESOURCES, TABLES
 from taxiway.session import map_concurrently
 from taxiway.sources.dataset import AS_OF, discover_tables
-from taxiway.sources.folders import save_result
+from taxiway.sources.folders import is_complete, save_result
 from taxiway.sources.scratch import new_folder
 from taxiway.transforms.conform import unify_layout
 from taxiway.transforms.documents import FLIGHT_LINKS, RESOURCE_LINKS, flatten_all
@@ -32,6 +32,19 @@ CONTROL_COLUMNS = {
     "peak_hour_delays": "vuelos_retrasados",
 }
 
+# For each report, the columns that tell its rows apart.
+REPORT_KEYS = {
+    "resource_failure_ranking": ["recurso_id"],
+    "delay_distribution": ["grupo", "categoria"],
+    "fuel_incident_rate": ["ruc"],
+    "fee_revenue_by_category": ["id_categoria"],
+    "peak_hour_delays": ["franja", "tipo"],
+}
+
+# This key is no part of the published report, so a copy that has it is saved in a sub-folder.
+_UNPUBLISHED_KEY = "id_categoria"
+_WITH_KEYS = "con_claves"
+
 
 def build_reports(
     tables: Mapping[str, DataFrame],
@@ -58,7 +71,7 @@ def build_reports(
         "fuel_incident_rate": incident_rate_report(
             flights, airlines, incidents, tables[FLIGHT_LINKS]
         ),
-        "fee_revenue_by_category": fee_revenue_report(*(tables[name] for name in FEE_TABLES)),
+        "fee_revenue_by_category": keyed_fee_revenue(*(tables[name] for name in FEE_TABLES)),
         "peak_hour_delays": peak_hour_report(flights, mode=mode),
     }
 
@@ -70,7 +83,10 @@ def save_reports(
 
     def save(name: str) -> DataFrame:
         # A report is a page of sorted rows; one file keeps them in that order.
-        saved = save_result(reports[name].coalesce(1), f"{output_dir}/{name}")
+        report = reports[name].coalesce(1)
+        if _UNPUBLISHED_KEY in report.columns:
+            report = save_result(report, f"{output_dir}/{_WITH_KEYS}/{name}").drop(_UNPUBLISHED_KEY)
+        saved = save_result(report, f"{output_dir}/{name}")
         return saved.agg(
             F.lit(name).alias("reporte"),
             F.count("*").alias("filas"),
@@ -80,6 +96,20 @@ def save_reports(
     return union_all(map_concurrently(spark, save, reports))
 
 
+def read_saved_report(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
+    """A report from ``save_reports``, with all of its ``REPORT_KEYS``."""
+    published, keyed = f"{output_dir}/{name}", f"{output_dir}/{_WITH_KEYS}/{name}"
+    if not is_complete(spark, published):
+        raise FileNotFoundError(f"{output_dir} holds no {name}")
+    return spark.read.parquet(keyed if _UNPUBLISHED_KEY in REPORT_KEYS[name] else published)
+
+
+def report_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The ``REPORT_TABLES`` of a dataset."""
+    tables = discover_tables(spark, data_dir, *FEE_TABLES, "aerolinea")
+    return tables | flatten_all(discover_tables(spark, data_dir, RESOURCES.name, INCIDENTS.name))
+
+
 def run_report_suite(
     spark: SparkSession,
     data_dir: str,
@@ -90,7 +120,6 @@ def run_report_suite(
     as_of: datetime = AS_OF,
 ) -> DataFrame:
     """Run the five reports and save them in ``work_dir`` as the baseline for later runs."""
-    tables = discover_tables(spark, data_dir, *FEE_TABLES, "aerolinea")
-    tables |= flatten_all(discover_tables(spark, data_dir, RESOURCES.name, INCIDENTS.name))
+    tables = report_tables(spark, data_dir)
     reports = build_reports(tables, days=days, flight_type=flight_type, as_of=as_of)
     return save_reports(spark, reports, work_dir or new_folder(spark, "reports"))

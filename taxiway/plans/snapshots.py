@@ -1,4 +1,4 @@
-"""Archiving dated copies of the flight table, and reading it as it stood on a date."""
+"""Storing dated copies of the flight table, and reading it as it stood on a date."""
 
 from datetime import date
 
@@ -16,7 +16,7 @@ from taxiway.sources.scratch import new_folder
 from taxiway.transforms.conform import snapshot_dates, snapshot_on, unify_layout
 
 
-def archive_snapshots(
+def store_snapshots(
     table: LakeTable, snapshots: DataFrame, on_empty: OnEmpty = OnEmpty.HEADER
 ) -> None:
     """Write the rows of each ``fecha_snapshot`` as that date's folder, replacing what it held."""
@@ -54,7 +54,7 @@ def snapshot_read_as_of(
     *,
     as_of: date = date(2026, 4, 20),
 ) -> DataFrame:
-    """Archive the flight snapshots, and read the flight table as the lake knew it on ``as_of``."""
+    """Store the flight snapshots, and read the flight table as the lake knew it on ``as_of``."""
     table = LakeTable(spark, work_dir or new_folder(spark, "lake"), FLIGHT_SYSTEM, "vuelo")
-    archive_snapshots(table, read_table(spark, data_dir, "vuelo_lake"))
+    store_snapshots(table, read_table(spark, data_dir, "vuelo_lake"))
     return flights_as_of(table, as_of)

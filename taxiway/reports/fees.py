@@ -42,7 +42,14 @@ def ticket_categories(tickets: DataFrame, passengers: DataFrame, flights: DataFr
 def fee_revenue_report(
     tickets: DataFrame, passengers: DataFrame, categories: DataFrame, flights: DataFrame
 ) -> DataFrame:
-    """Revenue and its share per category, largest first. ``pasajeros`` counts tickets.
+    """Revenue and its share per category, largest first. ``pasajeros`` counts tickets."""
+    return keyed_fee_revenue(tickets, passengers, categories, flights).drop("id_categoria")
+
+
+def keyed_fee_revenue(
+    tickets: DataFrame, passengers: DataFrame, categories: DataFrame, flights: DataFrame
+) -> DataFrame:
+    """``fee_revenue_report`` with ``id_categoria``, since two categories may share a name.
 
     Tickets are counted per person first, so a group account meets the passengers as one row.
     """
@@ -58,6 +65,7 @@ def fee_revenue_report(
     return (
         per_category.join(fee_categories(categories), "id_categoria")
         .select(
+            "id_categoria",
             "categoria",
             F.col("tarifa").alias("tarifa_tuua_soles"),
             "pasajeros",

@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, TimestampType
 from taxiway.functions.columns import empty_to_null
 from taxiway.functions.times import parse_time
 from taxiway.operators.frames import distinct_dates, evaluate_once
-from taxiway.schemas import FLIGHT_ALIASES, TABLES, Field, Table
+from taxiway.schemas import FLIGHT_ALIASES, INFRASTRUCTURE_SYSTEM, TABLES, Field, Table
 from taxiway.sources.dataset import read_table
 from taxiway.sources.folders import save_result
 from taxiway.sources.scratch import new_folder
@@ -47,7 +47,8 @@ def typed_snapshot(text_rows: DataFrame, table: Table) -> DataFrame:
     """A raw snapshot with the table's declared columns and types, matched by name.
 
     Sources keep some times as free text, so one that is not valid becomes null. Any other value
-    that does not convert means a damaged file, and fails the job.
+    that does not convert means a damaged file, and fails the job. CSV spells null and empty text
+    alike, so an empty field is empty text where the column is required.
     """
     rows = unify_layout(text_rows) if table.name == "vuelo" else text_rows
     return rows.select(*(_converted(table, field).alias(field.name) for field in table.fields))
@@ -55,9 +56,10 @@ def typed_snapshot(text_rows: DataFrame, table: Table) -> DataFrame:
 
 def _converted(table: Table, field: Field) -> Column:
     if isinstance(field.type, StringType):
-        return F.col(field.name)
+        return F.coalesce(field.name, F.lit("")) if field.required else F.col(field.name)
     if isinstance(field.type, TimestampType):
-        return parse_time(field.name, allow_fraction=True)
+        # Only the relational systems hold real instants, which may have a fraction of a second.
+        return parse_time(field.name, allow_fraction=table.system != INFRASTRUCTURE_SYSTEM)
     text = empty_to_null(field.name)
     problem = F.lit(f"{table.name}.{field.name} is not a {field.type.simpleString()}: ")
     return F.when(
