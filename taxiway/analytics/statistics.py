@@ -17,12 +17,13 @@ CRITICAL_VALUE = 1.96
 
 
 def survival_curves(incidents: DataFrame, as_of: datetime) -> DataFrame:
-    """Kaplan-Meier curves per incident type, with a row for each duration at which one was repaired.
+    """Kaplan-Meier curves per incident type, with a row for each duration of a repair.
 
     An incident still open at ``as_of`` counts as at risk for as long as it has lasted. Incidents
     are counted per minute of duration first, so the calendar bounds each type's window.
     """
     now = time_literal(as_of)
+    is_repaired = F.col("fecha_cierre") <= now
     duration = elapsed("fecha_reporte", F.least("fecha_cierre", now))
     by_duration = Window.partitionBy("tipo_incidencia").orderBy("minutos")
     at_risk = F.sum("ended").over(by_duration.orderBy(F.desc("minutos")))
@@ -35,7 +36,7 @@ def survival_curves(incidents: DataFrame, as_of: datetime) -> DataFrame:
             F.coalesce("tipo_incidencia", F.lit(labels.OTHER_INCIDENT)).alias("tipo_incidencia"),
             whole_quotient(duration, MINUTE).alias("minutos"),
         )
-        .agg(F.count("*").alias("ended"), F.count_if(F.col("fecha_cierre") <= now).alias("reparadas"))
+        .agg(F.count("*").alias("ended"), F.count_if(is_repaired).alias("reparadas"))
         .select("tipo_incidencia", "minutos", at_risk.alias("en_riesgo"), "reparadas")
         .where(F.col("reparadas") > 0)
         .withColumn("prob_abierta", chance)
@@ -56,7 +57,7 @@ def stratified_peak_effect(flights: DataFrame) -> DataFrame:
     return (
         flights.where(is_active())
         .groupBy("tipo", "ruc_aerolinea", utc_date("hora_programada"))
-        .agg(F.count("*").alias("n"), *(F.count_if(cell).alias(name) for name, cell in cells.items()))
+        .agg(F.count("*").alias("n"), *(F.count_if(cells[name]).alias(name) for name in cells))
         .where((a + b > 0) & (c + d > 0))
         .groupBy("tipo")
         .agg(

@@ -28,6 +28,7 @@ from tests.builders import (
 )
 from tests.compare import assert_rows, rows_of
 
+FUEL = {"tipo_incidencia": "Falta_Combustible"}
 AIRPORT = {
     "categoria_migratoria": [category(1, "", "10.00"), category(2, "", "30.00")],
     "pasajero": [passenger(1, 1), passenger(2, 2)],
@@ -39,8 +40,7 @@ AIRPORT = {
     ],
     "recursos": [resource(1), resource(1), resource(2, None)],
     "incidencias": [
-        *[incident(1, "04-20", "04-20 00:30:59", [1, 1, 2], [1], tipo_incidencia="Falta_Combustible")]
-        * 2,
+        *[incident(1, "04-20", "04-20 00:30:59", [1, 1, 2], [1], **FUEL)] * 2,
         incident(2, "04-20", resources=[1], descripcion=None),
         incident(3, "04-20 00:00:00.5", resources=[1]),
     ],
@@ -120,7 +120,7 @@ def test_restated_figures_are_matched_by_id_and_listed_one_by_one(spark, tmp_pat
     reopened = '{"id":1,"gravedad":"Leve","descripcion":"","tipo_incidencia":"Otro",'
     reopened += '"fecha_reporte":"2026-04-20T00:00:00Z","afecta_recursos":[{"recurso_id":2}]}'
     tables = AIRPORT | {
-        "incidencias": [incident(1, "04-20", "04-21", [1], [1], tipo_incidencia="Falta_Combustible")],
+        "incidencias": [incident(1, "04-20", "04-21", [1], [1], **FUEL)],
         "archivo_linea": delivered("ticket", "04-25", ["header", "3,1,2026-02-01,Check-in,1,1"])
         + delivered("incidencias", "04-26", [reopened]),
     }

@@ -149,7 +149,8 @@ def test_lead_time_keeps_counting_beyond_a_year_and_below_zero(spark, tmp_path):
     past = [booked(n, 0, n, labels.NO_SHOW if n > 50 else labels.BOARDED) for n in range(100)]
     later = [booked(1000 + ahead, 1, ahead) for ahead in (-60, -30, 400, 800)]
     flights = [flight(0, "03-01"), flight(1, "04-20")]
-    scored = models.predict_no_show(spark, write_tables(tmp_path, vuelo=flights, ticket=past + later))
+    data_dir = write_tables(tmp_path, vuelo=flights, ticket=past + later)
+    scored = models.predict_no_show(spark, data_dir)
     chances = [chance for *_, chance in sorted(rows_of(scored))]
     assert len(chances) == 4 and chances == sorted(set(chances))
 

@@ -87,9 +87,10 @@ class TestIngest:
         assert_rows(table.read(table.date_as_of(day("04-30"))).select("id"), [("7",)])
 
     def test_an_empty_passenger_rerun_leaves_no_folder(self, spark, tmp_path):
+        run = IngestRun(day("04-25"), str(tmp_path))
         for rows in ([checkin(1, at("04-25"))], []):
             tables = {"checkin": frame(spark, "checkin", rows)}
-            manifest = ingest.ingest_passengers(spark, tables, IngestRun(day("04-25"), str(tmp_path)))
+            manifest = ingest.ingest_passengers(spark, tables, run)
         assert_rows(manifest, [("checkin", None, 0, 0, 0)])
         assert not (tmp_path / "raw/ms1/checkin/2026-04-25").exists()
         assert len(list(tmp_path.glob("_reruns/raw/ms1/checkin/2026-04-25-*/replaced"))) == 1

@@ -91,11 +91,12 @@ def test_each_ticket_is_excluded_for_its_first_reason(run):
 
 
 def test_nested_flights_multiply_nothing(run):
+    refund = ticket(2, precio=Decimal(-30))
     nested = run(
         transforms.nest_flight_documents,
         aerolinea=[{"ruc": "01", "nombre": "Sol", "alianza": ""}],
         vuelo=[flight(1), flight(2, estado="Cancelado", ruc_aerolinea="1")],
-        ticket=[ticket(1), ticket(2, precio=Decimal(-30)), ticket(3, state="No-show"), ticket(4, 9)],
+        ticket=[ticket(1), refund, ticket(3, state="No-show"), ticket(4, 9)],
         asignaciones=uses((1, 8), (1, 3), (1, 8), (1, None), (9, 3)),
         incidencias=[incident(7, flights=[1, 1])] * 2 + [incident(5, flights=[1, 9])],
     )
@@ -146,7 +147,11 @@ def test_a_bridge_is_too_small_only_if_both_classes_are_known(run):
     )
     assert_rows(
         findings,
-        [(1, "manga_pequena", 2, 1, "C"), (3, "sin_manga", 0, 0, "C"), (5, "sin_manga", 0, 0, None)],
+        [
+            (1, "manga_pequena", 2, 1, "C"),
+            (3, "sin_manga", 0, 0, "C"),
+            (5, "sin_manga", 0, 0, None),
+        ],
     )
 
 
@@ -160,7 +165,11 @@ def test_bags_count_once_however_many_lines_and_tickets(run):
     )
     assert_rows(
         bags,
-        [(1, 2, Decimal("12.50"), 1, 0), (2, 0, Decimal("0.00"), 0, 1), (9, 1, Decimal("1.00"), 1, 0)],
+        [
+            (1, 2, Decimal("12.50"), 1, 0),
+            (2, 0, Decimal("0.00"), 0, 1),
+            (9, 1, Decimal("1.00"), 1, 0),
+        ],
     )
 
 
@@ -192,7 +201,8 @@ def test_load_factor_counts_seats_once_and_a_full_flight_is_not_overbooked(run):
         ticket=[ticket(n, number, state=state) for n, (number, state) in enumerate(sold)],
     )
     assert_rows(
-        routes, [("01", "AAA", "BBB", 2, 4, 3, 1, 1, 0.75), ("01", "BBB", "AAA", 1, 2, 0, 0, 0, 0.0)]
+        routes,
+        [("01", "AAA", "BBB", 2, 4, 3, 1, 1, 0.75), ("01", "BBB", "AAA", 1, 2, 0, 0, 0, 0.0)],
     )
 
 
@@ -289,10 +299,11 @@ def test_open_incidents_stay_at_risk_for_as_long_as_they_have_lasted(run):
 
 
 def test_a_late_airline_that_flies_at_the_peak_is_no_effect_of_the_peak(run):
-    counts = {("01", "06"): (9, 3), ("01", "09"): (3, 1), ("02", "20"): (1, 3), ("02", "21"): (3, 9)}
+    counts = {("01", "06"): (9, 3), ("01", "09"): (3, 1)}
+    counts |= {("02", "20"): (1, 3), ("02", "21"): (3, 9), ("03", "07"): (5, 0)}
     schedule = [
         {"scheduled": f"03-02 {hour}:00", "ruc_aerolinea": airline, "estado": state}
-        for (airline, hour), (late, punctual) in (counts | {("03", "07"): (5, 0)}).items()
+        for (airline, hour), (late, punctual) in counts.items()
         for state in ["Retrasado"] * late + ["Programado"] * punctual
     ]
     effect = run(analytics.peak_hour_effect, vuelo=[flight(n, **f) for n, f in enumerate(schedule)])
