@@ -45,7 +45,7 @@ def format_conversations(turns: DataFrame, turns_per_part: int = 256) -> DataFra
 
     A null text or role counts as empty, and no text is cut. Rows without a turn number come last,
     and ties are ordered by role and text. A repeated row is a repeated turn. Rows without
-    ``conv_id`` are left out, and other columns are ignored.
+    ``conv_id`` are left out, no rows give no rows, and other columns are ignored.
     """
     rows = turns.where(F.isnotnull("conv_id")).select(
         "conv_id",

@@ -31,7 +31,7 @@ from taxiway.llm.arrays import (
     small_batches,
     text_slices,
 )
-from taxiway.llm.tables import same_document, text_hash
+from taxiway.llm.identity import same_document, text_hash
 from taxiway.llm.words import Words
 from taxiway.operators.frames import union_all
 from taxiway.sources.scratch import materialize
@@ -72,8 +72,8 @@ def find_passages(
     is taken in blocks of about ``block_bytes``, which changes no result.
 
     Null and blank texts have no words, in either table. Repeated rows count once. Rows whose ids
-    are null or equal are told apart by their text. Texts of any length are read in full. Other
-    columns are ignored.
+    are null or equal are told apart by their text. Texts of any length are read in full. If
+    either table is empty, so is the result. Other columns are ignored.
     """
     items = benchmark.select("item_id", "text").distinct()
     size = items.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 8)).first()[0]

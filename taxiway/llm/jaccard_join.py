@@ -27,9 +27,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxiway.llm.arrays import offsets_of, runs, small_batches, whole_groups
+from taxiway.llm.identity import same_document, text_hash
 from taxiway.llm.parity_sketch import BAND_SHIFT, SizeBands, screening_bits, shingle_sets
 from taxiway.llm.shared_keys import shared_keys
-from taxiway.llm.tables import same_document, text_hash
 from taxiway.operators.components import connected_components
 from taxiway.operators.frames import last_per_key
 from taxiway.operators.joins import skew_join
@@ -54,8 +54,8 @@ def similarity_classes(
     one shingle. ``slice_shingles`` bounds the work of a task and changes no result.
 
     A null or blank text has an empty set and links with nothing. Rows without an id are left out.
-    Rows that share an id are one document, that with the largest set. Texts of any length are read
-    in full. Other columns are ignored.
+    Rows that share an id are one document, that with the largest set and then the highest text
+    hash. Texts of any length are read in full, and no rows give no rows. Other columns are ignored.
     """
     join = _Join(documents, _Measure(shingle_words, Fraction(str(threshold))), slice_shingles)
     nodes = join.sets.withColumnRenamed("representative", "label")

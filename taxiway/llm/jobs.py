@@ -1,4 +1,4 @@
-"""The operators applied to a dataset's tables with production settings, a result row each.
+"""The operators applied to a dataset's tables with production settings.
 
 Where an operator's output is text or token ids, the job reports counts and digests of it.
 """
@@ -15,9 +15,9 @@ from taxiway.llm.quality_rules import apply_quality_rules, language_references
 from taxiway.llm.secret_examples import starter_findings
 from taxiway.llm.secret_scan import find_secrets, train_forest
 from taxiway.llm.substring_dedup import remove_repeated_substrings
-from taxiway.llm.tables import read_table
 from taxiway.llm.token_store import read_token_store, write_token_store
 from taxiway.llm.tokens import Vocabulary
+from taxiway.sources.dataset import discover_table
 from taxiway.sources.scratch import new_folder
 
 MIN_QUALITY = 0.3
@@ -29,14 +29,14 @@ PACKING_TOKENIZER = "word_bpe_49k.json"
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names or quotes, with the findings behind them."""
-    scanned = scan_licenses(read_table(spark, data_dir, "documents"))
+    scanned = scan_licenses(discover_table(spark, data_dir, "documents"))
     return scanned.select("doc_id", "licenses", "license_family", "license_findings")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word runs of benchmark items, and of which."""
-    documents = read_table(spark, data_dir, "documents")
-    passages = find_passages(documents, read_table(spark, data_dir, "benchmark"))
+    documents = discover_table(spark, data_dir, "documents")
+    passages = find_passages(documents, discover_table(spark, data_dir, "benchmark"))
     as_text = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",", "")
     return contamination_report(documents, passages).select(
         "doc_id",
@@ -50,13 +50,13 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, its distances from its language, and whether it is kept."""
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    documents = discover_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     return apply_quality_rules(documents, language_references(documents)).drop("text", "lang")
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in repeated runs of 35, and a digest of the others."""
-    cleaned = remove_repeated_substrings(read_table(spark, data_dir, "documents"), window=35)
+    cleaned = remove_repeated_substrings(discover_table(spark, data_dir, "documents"), window=35)
     spaced = F.trim(F.regexp_replace("text", r"[\t-\r ]{2,}+|[\t-\r]", " "))
     digest = F.sha2(spaced, 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_words", "n_removed", digest)
@@ -66,26 +66,27 @@ def token_export(spark: SparkSession, data_dir: str, folder: str | None = None)
     """Write all documents as a token store, and give each one's place and checksum as read back."""
     folder = folder or new_folder(spark, "tokens")
     vocabulary = Vocabulary.load(STORE_TOKENIZER, END_ID)
-    write_token_store(read_table(spark, data_dir, "documents"), folder, vocabulary)
+    write_token_store(discover_table(spark, data_dir, "documents"), folder, vocabulary)
     return _with_checksum(read_token_store(spark, folder))
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate secret in the documents, with the forest's verdict."""
     forest = train_forest(starter_findings(spark))
-    return find_secrets(read_table(spark, data_dir, "documents"), forest)
+    return find_secrets(discover_table(spark, data_dir, "documents"), forest)
 
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sequence and offset of every piece of every document, with a checksum of its ids."""
     vocabulary = Vocabulary.load(PACKING_TOKENIZER, END_ID)
-    pieces = cut_into_pieces(read_table(spark, data_dir, "documents"), vocabulary, SEQUENCE_TOKENS)
+    documents = discover_table(spark, data_dir, "documents")
+    pieces = cut_into_pieces(documents, vocabulary, SEQUENCE_TOKENS)
     return place_pieces(_with_checksum(pieces), SEQUENCE_TOKENS)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score, from a model that has not seen the held-out labels."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = discover_table(spark, data_dir, "documents")
     model = train_quality_model(documents, training_labels(spark, data_dir))
     scored = documents.select(
         "doc_id", _held_out().alias("held_out"), model.score(F.col("text")).alias("score")
@@ -95,13 +96,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class under links of 85% Jaccard similarity on four-word shingles."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = discover_table(spark, data_dir, "documents")
     return similarity_classes(documents, shingle_words=4, threshold=0.85).drop("text_hash")
 
 
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dataset's labels, without the fifth that is held out to measure models by."""
-    return read_table(spark, data_dir, "labels").where(~_held_out())
+    return discover_table(spark, data_dir, "labels").where(~_held_out())
 
 
 def _held_out() -> Column:

@@ -54,8 +54,8 @@ def scan_licenses(documents: DataFrame, rules: ScanRules = ScanRules()) -> DataF
     ``reduction`` as a share of what the template itself achieves, and each differing word.
 
     Without findings, as for a null or empty text, the lists are empty and the family is null. Each
-    row is scanned on its own and in full, whatever its id and length. Other columns are carried
-    along, unless they have one of the three new names.
+    row is scanned on its own and in full, whatever its id and length, so the result has exactly
+    the input's rows. Other columns are carried along, unless they have one of the three new names.
     """
     findings_type = DataType.fromDDL(_FINDINGS)
     arrow_type = to_arrow_type(findings_type)

@@ -32,7 +32,8 @@ def cut_into_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int)
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` within the document, ``length``, and ``ids``
     as little-endian unsigned 32-bit integers. A null or empty text is just the end id. Every row
-    is a document, whether or not its id is null or repeated. Other columns are ignored.
+    is a document, whether or not its id is null or repeated, and no rows give no pieces. Other
+    columns are ignored.
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

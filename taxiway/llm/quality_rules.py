@@ -111,7 +111,7 @@ def apply_quality_rules(
 
     A null text counts as empty, and fails. Distances are null for a text without words, and where
     ``lang`` is null or has no reference; then the base rules alone decide. Each row is judged on
-    its own and in full, whatever its id and length.
+    its own and in full, whatever its id and length, so the result has exactly the input's rows.
     """
     known = materialize(references.select("lang", F.to_json(F.struct("*")).alias("reference")))
     rows = documents.select(F.struct("*").alias("row"))

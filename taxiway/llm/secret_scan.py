@@ -24,7 +24,7 @@ from taxiway.sources.scratch import Staged
 REDACTED = "[REDACTED]"
 
 # How credentials of well-known services begin.
-_ISSUER = r"(?:AKIA|ASIA|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|AIza|eyJ|-----BEGIN )"
+_ISSUER = "(?:AKIA|ASIA|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|AIza|eyJ|-----BEGIN )"
 
 # Words that placeholders and identifiers are made of, and generated secrets are not.
 _DICTIONARY = """account admin api app auth base change client code config data default demo docs
@@ -130,7 +130,8 @@ def find_secrets(
     names the column that says where a document came from.
 
     A null or empty text has no candidates, and a null path counts as empty. Each row is scanned on
-    its own and in full, whatever its id and length. Other columns are ignored.
+    its own and in full, whatever its id and length, so no rows give no findings and a repeated row
+    gives its findings again. Other columns are ignored.
     """
     found = documents.select(
         "doc_id",

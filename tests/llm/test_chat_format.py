@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from taxiway.llm.chat_format import conversation_digests, format_conversations, read_turns
-from taxiway.llm.tables import read_table
+from taxiway.sources.dataset import discover_table
 from tests.compare import assert_rows, final_plan, rows_of
 from tests.llm.brute_force import sha256
 from tests.llm.corpora import table, with_clashing
@@ -89,5 +89,5 @@ def test_nulls_ties_and_repeated_rows(spark):
 
 
 def test_formatting_needs_no_python_and_one_shuffle(spark, sample_dir):
-    plan = final_plan(format_conversations(read_table(spark, sample_dir, "conversations")))
+    plan = final_plan(format_conversations(discover_table(spark, sample_dir, "conversations")))
     assert not re.search("Python|Arrow|Pandas", plan) and plan.count("Exchange") == 1

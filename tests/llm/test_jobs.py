@@ -5,8 +5,8 @@ import pytest
 from taxiway.crosscheck import sql_for
 from taxiway.llm import jobs
 from taxiway.llm.chat_format import conversation_digests, format_conversations
-from taxiway.llm.tables import read_table
 from taxiway.session import map_concurrently
+from taxiway.sources.dataset import discover_table
 from tests.compare import assert_matches_sql
 from tests.llm.corpora import write_corpus
 
@@ -18,7 +18,7 @@ def test_job_matches_its_sql(spark, sample_dir, job):
 
 def test_empty_tables_give_empty_results(spark, tmp_path):
     def chats(spark, data_dir):
-        turns = read_table(spark, data_dir, "conversations")
+        turns = discover_table(spark, data_dir, "conversations")
         return conversation_digests(format_conversations(turns))
 
     every_job = [

@@ -87,7 +87,8 @@ def test_a_long_run_of_notices_is_found_whole(spark):
 
 
 def test_odd_rows_and_the_strictest_family(spark):
-    both = f"SPDX-License-Identifier: MIT {prose(random.Random(0), 200_000)} Licensed under CC BY-ND 4"
+    filler = prose(random.Random(0), 200_000)
+    both = f"SPDX-License-Identifier: MIT {filler} Licensed under CC BY-ND 4"
     rows = [*enumerate(ODD_TEXTS), (None, both), (None, both)]
     scanned = scan_licenses(with_clashing(documents(spark, rows), "licenses start"))
     assert_rows(

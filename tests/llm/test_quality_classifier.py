@@ -71,8 +71,9 @@ def test_word_order_is_learned_and_held_out_labels_are_not(spark, tmp_path):
 
 def test_scores_of_odd_rows_are_dot_products_whatever_the_partitioning(spark):
     texts = [*ODD_TEXTS, prose(random.Random(0), 250_000)]
-    rows = with_clashing(documents(spark, [*enumerate(texts), (3, "word"), (None, "")]), "label draw")
-    marks = [(n, n % 2, None) for n in range(12)] + [(3, 0, 0), (None, 1, 0), (4, None, 0), (4, 7, 0)]
+    rows = with_clashing(documents(spark, [*enumerate(texts), (3, "word"), (None, "")]), "label")
+    marks = [(n, n % 2, None) for n in range(12)]
+    marks += [(3, 0, 0), (None, 1, 0), (4, None, 0), (4, 7, 0)]
     labels, hashing = with_clashing(table(spark, "labels", marks), "text shard"), Hashing(12, 3)
     model = train_quality_model(rows, labels, hashing=hashing)
     tidy = documents(spark, enumerate(texts)).repartition(5), table(spark, "labels", marks[:11])

@@ -14,7 +14,7 @@ from taxiway.llm.quality_rules import (
     jensen_shannon_distance,
     language_references,
 )
-from taxiway.llm.tables import read_table
+from taxiway.sources.dataset import discover_table
 from tests.compare import rows_of
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, prose, table, with_clashing
@@ -95,7 +95,7 @@ def test_guards_and_verdicts(spark, references):
 
 
 def test_good_sample_documents_stay_and_bad_ones_go(spark, large_sample_dir):
-    labels = read_table(spark, large_sample_dir, "labels")
+    labels = discover_table(spark, large_sample_dir, "labels")
     judged = jobs.quality_verdicts(spark, large_sample_dir).where("NOT base_failed")
     shares = judged.join(labels, "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int")))
     kept = dict(rows_of(shares))

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from taxiway.llm.fm_index import FMIndex, WaveletTree
 from taxiway.llm.substring_dedup import remove_repeated_substrings
-from taxiway.llm.tables import read_table
+from taxiway.sources.dataset import discover_table
 from tests.compare import assert_rows, final_plan, rows_of
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashing
@@ -100,5 +100,5 @@ def test_odd_rows_are_documents_of_their_own_and_spacing_survives(spark):
 @pytest.mark.usefixtures("as_if_large")
 def test_the_corpus_is_shuffled_once(spark, configure, sample_dir):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
-    cleaned = remove_repeated_substrings(read_table(spark, sample_dir, "documents"))
+    cleaned = remove_repeated_substrings(discover_table(spark, sample_dir, "documents"))
     assert final_plan(cleaned).count("documents.parquet") == 1
