@@ -14,8 +14,8 @@ from taxiway.llm.packing import pack_sequences
 from taxiway.llm.quality_classifier import train_quality_model
 from taxiway.llm.secret_examples import starter_findings
 from taxiway.llm.secret_scan import redact_secrets, train_forest
-from taxiway.llm.tables import read_table
 from taxiway.llm.tokens import Vocabulary
+from taxiway.sources.dataset import discover_table
 from taxiway.sources.scratch import Staged
 
 
@@ -41,7 +41,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Null and blank texts stay, and rows are judged by their own text whatever their id.
     """
-    return drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
+    return drop_contaminated(docs, discover_table(spark, data_dir, "benchmark"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take a dataset's documents through all stages, storing each result for the next to read."""
-    docs, stored = read_table(spark, sf_dir, "documents"), None
+    docs, stored = discover_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
         previous, stored = stored, Staged(stage(spark, docs, sf_dir))
         if previous:
