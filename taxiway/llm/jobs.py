@@ -1,11 +1,12 @@
 """The operators applied to a dataset's tables with production settings.
 
-Where an operator's output is text or token ids, the job reports counts and digests of it.
+Where an operator's output is as large as the corpus, the job reports counts and digests of it.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taxiway.llm.chat_format import format_conversations
 from taxiway.llm.decontamination import contamination_report, find_passages
 from taxiway.llm.jaccard_join import similarity_classes
 from taxiway.llm.license_scan import scan_licenses
@@ -33,6 +34,11 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scanned.select("doc_id", "licenses", "license_family", "license_findings")
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as a training text, with the spans that the loss covers."""
+    return format_conversations(discover_table(spark, data_dir, "conversations"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word runs of benchmark items, and of which."""
     documents = discover_table(spark, data_dir, "documents")
@@ -100,6 +106,23 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_classes(documents, shingle_words=4, threshold=0.85).drop("text_hash")
 
 
+JOBS = {
+    job.__name__: job
+    for job in (
+        license_scan,
+        formatted_chats,
+        benchmark_contamination,
+        quality_verdicts,
+        substring_dedup,
+        token_export,
+        secret_findings,
+        sequence_packing,
+        quality_scores,
+        near_duplicate_classes,
+    )
+}
+
+
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dataset's labels, without the fifth that is held out to measure models by."""
     return discover_table(spark, data_dir, "labels").where(~_held_out())

@@ -59,7 +59,8 @@ def remove_repeated_substrings(
 
     A null text counts as empty, and a text shorter than the window stays whole. Every row is a
     document of its own, whether or not its id is null or repeated, so repeated rows remove each
-    other. Texts of any length are read in full, and no rows give no rows. Other columns are ignored.
+    other. Texts of any length are read in full, and no rows give no rows. Other columns are
+    ignored.
     """
     cutter = _Cutter(window)
     owner = F.coalesce("doc_id", F.xxhash64("text")).alias("owner")

@@ -2,36 +2,28 @@
 
 import pytest
 
-from taxiway.crosscheck import sql_for
-from taxiway.llm import jobs
-from taxiway.llm.chat_format import conversation_digests, format_conversations
+from taxiway.crosscheck import has_sql, sql_for
+from taxiway.llm import __main__ as command_line
+from taxiway.llm.jobs import JOBS
 from taxiway.session import map_concurrently
-from taxiway.sources.dataset import discover_table
 from tests.compare import assert_matches_sql
-from tests.llm.corpora import write_corpus
+from tests.llm.corpora import document_rows, write_corpus
 
 
-@pytest.mark.parametrize("job", [jobs.substring_dedup, jobs.near_duplicate_classes])
+@pytest.mark.parametrize("job", list(filter(has_sql, JOBS.values())))
 def test_job_matches_its_sql(spark, sample_dir, job):
     assert_matches_sql(job(spark, sample_dir), sample_dir, sql_for(job))
 
 
 def test_empty_tables_give_empty_results(spark, tmp_path):
-    def chats(spark, data_dir):
-        turns = discover_table(spark, data_dir, "conversations")
-        return conversation_digests(format_conversations(turns))
-
-    every_job = [
-        jobs.secret_findings,
-        jobs.near_duplicate_classes,
-        jobs.license_scan,
-        jobs.benchmark_contamination,
-        jobs.quality_verdicts,
-        jobs.substring_dedup,
-        jobs.token_export,
-        jobs.sequence_packing,
-        jobs.quality_scores,
-        chats,
-    ]
     data_dir = write_corpus(tmp_path)
-    assert not any(map_concurrently(spark, lambda job: job(spark, data_dir).collect(), every_job))
+    results = map_concurrently(spark, lambda job: job(spark, data_dir).collect(), JOBS.values())
+    assert results == [[]] * 10
+
+
+def test_the_command_line_saves_a_result(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    monkeypatch.setattr(command_line, "clear_scratch", lambda session: None)
+    data_dir = write_corpus(tmp_path, documents=document_rows({1: "All rights reserved."}))
+    command_line.main(["license_scan", "--data", data_dir, "--save", f"{tmp_path}/result"])
+    assert spark.read.parquet(f"{tmp_path}/result").first().license_family == "proprietary"

@@ -34,7 +34,7 @@ def test_each_stage_makes_its_own_decision_on_what_the_last_one_kept(spark, tmp_
         tmp_path, documents=document_rows(rows), labels=labels, benchmark=[(1, item)]
     )
 
-    docs = with_clashing(discover_table(spark, data_dir, "documents"), "score row text_hash found ids")
+    docs = with_clashing(discover_table(spark, data_dir, "documents"), "score row text_hash ids")
     columns, ids = docs.columns, {doc_id for doc_id, _ in rows}
     *filters, (_, pack) = corpus_pipeline.STAGES
     for (_, stage), gone in zip(filters, [junk, {200, 201, None}, {202}, ()], strict=True):
