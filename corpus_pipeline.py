@@ -4,6 +4,8 @@ Each stage takes what the one before it kept. Cheap rejection comes first, so th
 less; secrets are redacted after deduplication and decontamination, which need the original words.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,10 @@ from taxiway.llm.quality_classifier import train_quality_model
 from taxiway.llm.secret_examples import starter_findings
 from taxiway.llm.secret_scan import redact_secrets, train_forest
 from taxiway.llm.tokens import Vocabulary
+from taxiway.session import build_session
 from taxiway.sources.dataset import discover_table
-from taxiway.sources.scratch import Staged
+from taxiway.sources.folders import write_new
+from taxiway.sources.scratch import Staged, clear_scratch
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -74,3 +78,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         docs = stored.rows
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="the dataset's folder")
+    parser.add_argument("output", help="a new folder for the sequences")
+    args, spark = parser.parse_args(), build_session()
+    try:
+        write_new(run(spark, args.data), args.output)
+    finally:
+        clear_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()
