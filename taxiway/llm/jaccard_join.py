@@ -86,13 +86,17 @@ def similar_pairs(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
-    """One row, with all its columns, for the lowest id of each of the ``similarity_classes``."""
+    """One row, with all its columns, for the lowest id of each of the ``similarity_classes``.
+
+    Rows without an id are in no class, and all stay.
+    """
     classes = similarity_classes(documents, shingle_words, threshold)
     keepers = materialize(classes.where("doc_id = component_id").select("doc_id", "text_hash"))
     key = ["doc_id", "text_hash"]
     rows = documents.select("doc_id", text_hash(documents), F.struct("*").alias("row"))
     first = F.row_number().over(Window.partitionBy(*key).orderBy(*key)) == 1
-    return rows.withColumn("first", first).where("first").join(keepers, key, "semi").select("row.*")
+    kept = rows.withColumn("first", first).where("first").join(keepers, key, "semi")
+    return kept.select("row.*").union(documents.where(F.isnull("doc_id")))
 
 
 @dataclass(frozen=True)

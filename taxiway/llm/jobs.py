@@ -68,10 +68,12 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
-def token_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def token_export(
+    spark: SparkSession, data_dir: str, folder: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Write all documents as a token store, and give each one's place and checksum as read back."""
     folder = folder or new_folder(spark, "tokens")
-    vocabulary = Vocabulary.load(STORE_TOKENIZER, END_ID)
+    vocabulary = Vocabulary.load(STORE_TOKENIZER, END_ID, tokenizer_dir)
     write_token_store(discover_table(spark, data_dir, "documents"), folder, vocabulary)
     return _with_checksum(read_token_store(spark, folder))
 
@@ -82,9 +84,11 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_secrets(discover_table(spark, data_dir, "documents"), forest)
 
 
-def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+def sequence_packing(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The sequence and offset of every piece of every document, with a checksum of its ids."""
-    vocabulary = Vocabulary.load(PACKING_TOKENIZER, END_ID)
+    vocabulary = Vocabulary.load(PACKING_TOKENIZER, END_ID, tokenizer_dir)
     documents = discover_table(spark, data_dir, "documents")
     pieces = cut_into_pieces(documents, vocabulary, SEQUENCE_TOKENS)
     return place_pieces(_with_checksum(pieces), SEQUENCE_TOKENS)

@@ -1,7 +1,7 @@
 """A quality classifier: logistic regression on hashed word n-grams, trained with FTRL-Proximal.
 
 The update is that of McMahan et al., "Ad Click Prediction: a View from the Trenches" (2013). Shards
-of the examples learn side by side, and their states are averaged after each round.
+of the examples learn side by side, and their states are averaged after each epoch.
 
 Besides the words themselves, n-grams of their *shapes* are hashed: how a word begins and ends, and
 whether it repeats the word before. These carry over to words and languages without examples.
@@ -125,14 +125,14 @@ def train_quality_model(
     labels: DataFrame,
     *,
     max_examples: int = 20_000,
-    rounds: int = 2,
+    epochs: int = 2,
     passes: int = 2,
     hashing: Hashing = Hashing(),
     ftrl: Ftrl = Ftrl(),
 ) -> QualityModel:
     """Learn ``labels.quality`` from the whole texts of the documents with the same ``doc_id``.
 
-    At most ``max_examples`` labels are used, those whose ids hash lowest. In each of ``rounds``,
+    At most ``max_examples`` labels are used, those whose ids hash lowest. In each of ``epochs``,
     every shard makes ``passes`` over its examples. The model does not depend on partitioning.
 
     Labels other than 0 and 1, and rows without an id, are ignored. A repeated id counts once, with
@@ -158,7 +158,7 @@ def train_quality_model(
     state = np.zeros((2, hashing.bias + 1), np.float32)
     with examples as rows:
         sharded = rows.withColumn("shard", F.pmod("draw", F.lit(shards)))
-        for _ in range(rounds):
+        for _ in range(epochs):
             train = partial(_train_shard, hashing, ftrl, passes, state)
             changes = (
                 sharded.groupBy("shard")

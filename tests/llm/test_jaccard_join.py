@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from taxiway.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_classes
 from taxiway.llm.parity_sketch import BAND_SHIFT, SizeBands, screening_bits
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashing
 
@@ -38,7 +38,7 @@ def families(seed: int) -> dict[int, str | None]:
     st.floats(0, 1),
     st.integers(0, 2**32),
 )
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 def test_sets_right_at_the_threshold_share_a_key_and_pass_the_screen(threshold, common, side, seed):
     different = common // threshold - common
     shingles = np.random.default_rng(seed).integers(0, 2**64, common + different, np.uint64)
@@ -95,9 +95,8 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     clashing = with_clashing(documents(spark, rows), "row first text_hash component_id label")
     kept = drop_near_duplicates(clashing, shingle_words=1, threshold=0.85)
     assert kept.columns == clashing.columns
-    assert sorted(rows_of(kept.select("doc_id", "text", "first"))) == [
-        (*rows[at], "mine") for at in (0, 2, 3, 6, 8, 9, 10)
-    ]
+    expected = [(*rows[at], "mine") for at in (0, 2, 3, 6, 7, 8, 9, 10)]
+    assert_rows(kept.select("doc_id", "text", "first"), expected)
 
 
 def test_a_threshold_of_zero_is_refused(spark):

@@ -3,7 +3,7 @@
 import random
 import textwrap
 
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from taxiway.llm import jobs
@@ -33,7 +33,6 @@ def edit_distance(left: str, right: str) -> int:
 
 
 @given(st.text("abc", min_size=1, max_size=6), st.text("abcd", max_size=10), st.integers(0, 3))
-@settings(deadline=None)
 def test_alignment_finds_the_closest_stretch(expected, block, most_edits):
     ends = range(len(block) + 1)
     fewest = min(edit_distance(expected, block[start:end]) for start in ends for end in ends)

@@ -28,7 +28,7 @@ def fills(places) -> list[int]:
 
 
 @given(st.lists(st.integers(1, 30) | st.sampled_from([4, 10, 11, 15, 30]), max_size=80))
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 def test_the_plan_fills_sequences_like_packing_piece_by_piece(lengths):
     slots = plan_slots(Counter(lengths), 30)
     places = [

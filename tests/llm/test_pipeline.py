@@ -8,7 +8,7 @@ import corpus_pipeline
 from taxiway.llm import jobs
 from taxiway.sources.dataset import discover_table
 from taxiway.sources.scratch import materialize
-from tests.compare import rows_of
+from tests.compare import assert_rows, rows_of
 from tests.llm.brute_force import token_ids
 from tests.llm.corpora import document_rows, prose, with_clashing, write_corpus
 
@@ -18,7 +18,7 @@ PASSWORD = "7f3a9c1e5b8d2046af"
 
 def test_each_stage_makes_its_own_decision_on_what_the_last_one_kept(spark, tmp_path):
     rng = random.Random(0)
-    clean = {number: prose(rng, 150) for number in range(60)} | {60: prose(rng, 5000)}
+    clean = {number: prose(rng, 150) for number in range(60)} | {None: prose(rng, 5000)}
     junk = {number: prose(rng, 150).upper().replace(" ", "!! ") for number in range(100, 120)}
     item, around = prose(rng, 20), prose(rng, 150)
     planted = {
@@ -28,7 +28,7 @@ def test_each_stage_makes_its_own_decision_on_what_the_last_one_kept(spark, tmp_
         203: f"{around} password={PASSWORD}",
         204: None,
     }
-    rows = [*(clean | junk | planted).items(), (3, clean[3]), (None, prose(rng, 150))]
+    rows = [*(clean | junk | planted).items(), (3, clean[3])]
     labels = [(n, int(n in clean), 0) for n in [*range(40), *range(100, 112)]]
     data_dir = write_corpus(
         tmp_path, documents=document_rows(rows), labels=labels, benchmark=[(1, item)]
@@ -37,16 +37,15 @@ def test_each_stage_makes_its_own_decision_on_what_the_last_one_kept(spark, tmp_
     docs = with_clashing(discover_table(spark, data_dir, "documents"), "score row text_hash ids")
     columns, ids = docs.columns, {doc_id for doc_id, _ in rows}
     *filters, (_, pack) = corpus_pipeline.STAGES
-    for (_, stage), gone in zip(filters, [junk, {200, 201, None}, {202}, ()], strict=True):
+    for (_, stage), gone in zip(filters, [junk, {200, 201}, {202}, ()], strict=True):
         docs = materialize(stage(spark, docs, data_dir))
         ids -= set(gone)
         assert docs.columns == columns
         assert {doc_id for (doc_id,) in rows_of(docs.select("doc_id"))} == ids
 
     final = clean | {203: f"{around} password=[REDACTED]", 204: None}
-    assert sorted(rows_of(docs.select("doc_id", "text", "n_chars"))) == [
-        (doc_id, text, text and len(text)) for doc_id, text in final.items()
-    ]
+    expected = [(doc_id, text, text and len(text)) for doc_id, text in final.items()]
+    assert_rows(docs.select("doc_id", "text", "n_chars"), expected)
     tokens = sum(len(token_ids(jobs.PACKING_TOKENIZER, text)) for text in final.values())
     totals = pack(spark, docs, data_dir).agg(F.sum("n_tokens"), F.max("n_tokens"))
     assert rows_of(totals) == [(tokens, 2048)]

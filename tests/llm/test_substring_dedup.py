@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from taxiway.llm.fm_index import FMIndex, WaveletTree
@@ -22,7 +22,6 @@ def dense(symbols: list[int]) -> np.ndarray:
 
 
 @given(st.lists(st.integers(0, 2) | st.integers(0, 99), min_size=1, max_size=200))
-@settings(deadline=None)
 def test_wavelet_tree_counts_every_symbol_before_every_position(symbols):
     sequence = dense(symbols)
     alphabet, ends = np.arange(sequence.max() + 1), np.arange(len(sequence) + 1)
@@ -31,7 +30,6 @@ def test_wavelet_tree_counts_every_symbol_before_every_position(symbols):
 
 
 @given(st.lists(st.tuples(PASSAGE, st.booleans()), min_size=1, max_size=5))
-@settings(deadline=None)
 def test_matching_statistics_are_the_longest_runs_held_twice(passages):
     spelled = ["".join(chr(65 + symbol) for symbol in passage) for passage, _ in passages]
     held = " ".join(f"{text} " * (1 + copied) for text, (_, copied) in zip(spelled, passages))

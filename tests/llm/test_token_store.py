@@ -31,7 +31,7 @@ def encoder(file: str) -> Encoder:
 
 @pytest.mark.parametrize("file", [jobs.STORE_TOKENIZER, jobs.PACKING_TOKENIZER])
 @given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join)))
-@settings(deadline=None, max_examples=200)
+@settings(max_examples=200)
 def test_encoding_word_by_word_equals_encoding_whole_texts(file, texts):
     ids, counts = encoder(file).encode(pa.array(texts, pa.string()))
     expected = [token_ids(file, text) for text in texts]

@@ -4,7 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from taxiway.llm.arrays import whole_groups
@@ -18,7 +18,6 @@ TEXTS = st.lists(st.none() | st.text("abAZ09@[`{ \t\n\r\x00\x1c\x7fé漢", max_s
 
 
 @given(TEXTS, st.integers(0, 2))
-@settings(deadline=None)
 def test_words_are_those_of_the_patterns(texts, skipped):
     sliced, texts = pa.array(texts, pa.string())[skipped:], texts[skipped:]
     for words, split in (
@@ -30,7 +29,6 @@ def test_words_are_those_of_the_patterns(texts, skipped):
 
 
 @given(st.lists(st.text("aaaab\x00 ", max_size=60), max_size=6), st.integers(1, 4))
-@settings(deadline=None)
 def test_shingle_hashes_are_equal_exactly_for_equal_words(texts, size):
     split = [text.split() for text in texts]
     shingles = [tuple(words[at : at + size]) for words in split for at in range(len(words))]
@@ -39,7 +37,6 @@ def test_shingle_hashes_are_equal_exactly_for_equal_words(texts, size):
 
 
 @given(st.lists(st.integers(-3, 6), max_size=30).map(sorted), st.integers(1, 8), st.integers(1, 9))
-@settings(deadline=None)
 def test_regrouped_batches_keep_every_row_and_split_no_key(keys, rows, limit):
     columns = {"key": pa.array(keys, "int64"), "text": pa.array(["ab"] * len(keys), "string")}
     batches = whole_groups(pa.table(columns).to_batches(rows), "key", limit)
