@@ -35,7 +35,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the lowest id among documents linked by 80% similarity on five-word shingles.
 
-    Blank documents all stay. Rows without an id go, and of rows with one id a single one stays.
+    Blank documents and rows without an id all stay. Of rows that share an id, at most one does.
     """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
