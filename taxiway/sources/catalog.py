@@ -55,8 +55,11 @@ class LakeCatalog:
         """
         edition, current = uuid.uuid4().hex, self.full_name("edicion_vigente")
         self.spark.sql(f"CREATE VIEW IF NOT EXISTS {current} AS SELECT '' AS edicion")
+        views = self.views()
         for name, (path, schema) in tables.items():
-            editions = self.full_name(f"{name}_ediciones")
+            view, editions = self.full_name(name), self.full_name(f"{name}_ediciones")
+            if self.spark.catalog.tableExists(view) and name not in views:
+                raise ValueError(f"{view} is registered on its own, so it is left as it is")
             self.spark.sql(f"""
                 CREATE TABLE IF NOT EXISTS {editions} ({schema.toNullable().toDDL()})
                 USING parquet PARTITIONED BY (edicion STRING)
@@ -67,7 +70,7 @@ class LakeCatalog:
                 LOCATION {self._location(path)}
             """)
             self.spark.sql(f"""
-                CREATE VIEW IF NOT EXISTS {self.full_name(name)} AS
+                CREATE VIEW IF NOT EXISTS {view} AS
                 SELECT * EXCEPT (edicion) FROM {editions}
                 WHERE edicion = (SELECT edicion FROM {current})
             """)
