@@ -25,8 +25,8 @@ ODD_TEXTS = [
     " \t\r\n\v\f ",
     "word",
     "Two  WORDS\n",
-    "no break   em　 space\u0085 \x1c nul\x00 \x00",
-    "ÉCOLE école İstanbul ΟΔΟΣ é ́a 漢字かな 🙂🙂 it's  it 's",
+    "no\u00a0break \u2003 em\u3000 space\u0085 \x1c nul\x00 \x00",
+    "ÉCOLE école İstanbul ΟΔΟΣ e\u0301 \u0301a 漢字かな 🙂🙂 it's  it 's",
     "a\na\n\n \n \na \na\r\na",
     "x" * 5000,
     "la " * 200,

@@ -21,7 +21,11 @@ from tests.compare import assert_rows, rows_of
 from tests.llm.brute_force import as_bytes, token_ids
 from tests.llm.corpora import ODD_TEXTS, documents, prose, read_texts, with_clashing
 
-FRAGMENTS = [*"aZ9.' \t\n\r\x1c\x85\xa0   　́Σé漢🙂", "'s", "<|endoftext|>"]
+FRAGMENTS = [
+    *"aZ9.,#=_<|'Σé漢🙂\u0301\u0338",
+    *" \t\n\r\x1c\x85\xa0\u1680\u2003\u2028\u3000",
+    *("'s", "<|endoftext|>"),
+]
 
 
 @cache
