@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from taxiway import incremental, plans, streaming
 from taxiway.crosscheck import sql_for
 from taxiway.incremental.progress import OutOfOrderError
-from taxiway.sources.dataset import stream_table
+from taxiway.sources.dataset import read_table, stream_table
 from taxiway.sources.lake import LakeTable, ReconciliationError
 from taxiway.sources.stored_table import StoredTable
 from taxiway.streaming.flights import hourly_delays_job
+from taxiway.streaming.incidents import IncidentFlattening
 from tests.awkward import awkward_tables
 from tests.builders import (
     add_file,
@@ -177,6 +178,14 @@ def test_a_backlog_is_taken_in_bounded_batches_until_it_is_done(spark, tmp_path)
     assert len(list((tmp_path / "checkpoint/commits").glob("[0-9]*"))) == 4
 
 
+def test_a_batch_is_read_once_however_many_tables_it_feeds(spark, awkward_dir, tmp_path):
+    job = IncidentFlattening(stream_table(spark, awkward_dir, "incidencias"), str(tmp_path))
+    query = job.start(availableNow=True)
+    query.awaitTermination()
+    rows_read = sum(progress.numInputRows for progress in query.recentProgress)
+    assert rows_read == read_table(spark, awkward_dir, "incidencias").count()
+
+
 def test_a_late_checkin_joins_two_sessions(spark, tmp_path):
     early = [checkin(1, at("03-01 10:00")), checkin(2, at("03-01 11:00"))]
     data_dir = write_tables(tmp_path / "data", checkin=early)
