@@ -55,7 +55,6 @@ def format_conversations(turns: DataFrame, turns_per_part: int = 256) -> DataFra
     )
     collected = (
         _with_parts(rows, turns_per_part)
-        .repartition("conv_id", "part")
         .groupBy("conv_id", "part")
         .agg(F.sort_array(F.collect_list(F.struct(*_ORDER))).alias("turns"))
     )

@@ -83,7 +83,7 @@ def test_guards_and_verdicts(spark, references):
         ("en", words[:49], True, False),
         ("en", [word.upper() for word in words], False, False),
         ("en", [f"{word}###" for word in words], False, False),
-        ("en", [f"{word}a ii" for word in words], False, False),
+        ("en", [f"{a}x{b} e" for a, b in zip(words, reversed(words))], False, False),
         ("xx", [word.upper() for word in words], False, True),
         (None, distinct + distinct[:25], False, True),
         (None, distinct[:74] + distinct[:25], True, False),
