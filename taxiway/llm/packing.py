@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from taxiway.functions.numbers import whole_quotient
 from taxiway.llm.arrays import owners_of, ranges, small_batches
-from taxiway.llm.tokens import BATCH_BYTES, Encoder, Vocabulary, id_bytes
+from taxiway.llm.tokens import BATCH_BYTES, Vocabulary, id_bytes, worker_encoder
 from taxiway.operators.frames import small_frame
 from taxiway.operators.ordered import OrderedGroups
 from taxiway.sources.scratch import materialize
@@ -35,12 +35,11 @@ def cut_into_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int)
     is a document, whether or not its id is null or repeated, and no rows give no pieces. Other
     columns are ignored.
     """
+    get_encoder = worker_encoder(documents.sparkSession, vocabulary)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in small_batches(batches, BATCH_BYTES):
-            encoder = encoder or Encoder(vocabulary)
-            ids, counts = encoder.encode(batch["text"])
+            ids, counts = get_encoder().encode(batch["text"])
             pieces = -(-counts // capacity)
             row, piece = owners_of(pieces), ranges(0, pieces)
             length = np.minimum(counts[row] - piece * capacity, capacity)

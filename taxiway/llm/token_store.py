@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from taxiway.llm.arrays import bounded_slices, small_batches
 from taxiway.llm.plane_file import Layout, PlaneReader, PlaneWriter
-from taxiway.llm.tokens import BATCH_BYTES, Encoder, Vocabulary, id_bytes
+from taxiway.llm.tokens import BATCH_BYTES, Vocabulary, id_bytes, worker_encoder
 from taxiway.operators.ordered import OrderedGroups
 from taxiway.sources import folders
 from taxiway.sources.scratch import Staged
@@ -59,12 +59,13 @@ def write_token_store(
     if folders.children(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
     uri = folders.absolute_uri(spark, folder)
+    get_encoder = worker_encoder(spark, vocabulary)
 
     def write_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = small_batches(batches, min(BATCH_BYTES, shard_ids))
         if (batch := next(rows, None)) is None:
             return
-        encoder = Encoder(vocabulary)
+        encoder = get_encoder()
         layout = Layout(chunk_ids, plane_bits, -(-encoder.id_bits // plane_bits))
         storage, path = _storage(uri)
         storage.create_dir(path)

@@ -1,13 +1,16 @@
 """Turning texts into token ids inside tasks, with a vocabulary of the ``tokenizers`` library."""
 
 import os
-from dataclasses import dataclass
+import string
+from collections.abc import Callable
+from dataclasses import asdict, dataclass
 from pathlib import Path
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from taxiway.llm.arrays import offsets_of, ranges, text_slices
@@ -16,15 +19,16 @@ from taxiway.llm.words import is_space, string_array, text_bytes
 # Texts are best encoded in batches of about this size.
 BATCH_BYTES = 1 << 22
 
-_REMEMBERED_BYTES = 1 << 25
+_REMEMBERED_BYTES = 1 << 26
 _CALL_BYTES = 1 << 15
 
 # The first bytes, in UTF-8, of all white space outside ASCII.
 _TWO_BYTE_SPACE = 0xC2
 _THREE_BYTE_SPACES = (0xE1, 0xE2, 0xE3)
 
-# Every kind of boundary between a word and white space.
-_PROBE = " It's 12 of the élèves' (a)  b.\nC,\r\n\n\td:\t  e \n 中 3\n"
+# Every kind of boundary between a word and the white space or punctuation after it.
+_PROBE = " It's 12 of the élèves' (a)  b.\nC,\r\n\n\td:\t  e \n 中 3\n"
+_PROBE += "it".join(string.punctuation)
 
 
 @dataclass(frozen=True)
@@ -41,11 +45,27 @@ class Vocabulary:
         return cls(path.read_text(encoding="utf-8"), end_id)
 
 
+def worker_encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[], "Encoder"]:
+    """A function for tasks to get an encoder, which all tasks of one Python worker then share.
+
+    A worker keeps a broadcast's value for as long as its tasks use it, and so the words met so far.
+    """
+    shipped = spark.sparkContext.broadcast(asdict(vocabulary))
+
+    def encoder() -> Encoder:
+        held = shipped.value
+        if "encoder" not in held:
+            held["encoder"] = Encoder(Vocabulary(**held))
+        return held["encoder"]
+
+    return encoder
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, but encodes each word only once.
 
-    Texts are cut where white space follows a word. A tokenizer whose tokens can span such a cut
-    is noticed when it is loaded, and gets whole texts instead.
+    Texts are cut where white space follows a word, or punctuation a letter. A tokenizer whose
+    tokens can span such a cut is noticed when it is loaded, and gets whole texts instead.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -53,6 +73,9 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = vocabulary.end_id
+        self._added = list(self._tokenizer.get_added_tokens_decoder().values())
+        marks = set(string.punctuation).difference("'", *(token.content for token in self._added))
+        self._is_mark = np.isin(np.arange(256), list(map(ord, marks)))
         self._cuts_words = self._words_stand_alone()
         self._forget()
 
@@ -64,7 +87,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's ids and the end id, end to end, and how many each has. Null is empty."""
         data, bounds = text_bytes(texts)
-        cuts = _word_cuts(data, bounds) if self._cuts_words else np.unique(bounds)
+        cuts = self._word_cuts(data, bounds) if self._cuts_words else np.unique(bounds)
         pieces = string_array(data, cuts).dictionary_encode()
         entries = self._look_up(pieces.dictionary)[pieces.indices.to_numpy()]
         counts = self._counts[entries]
@@ -101,25 +124,26 @@ class Encoder:
         return np.array(encoding.ids, "<u4"), counts
 
     def _words_stand_alone(self) -> bool:
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        if any(token.rstrip or token.content.split() != [token.content] for token in added):
+        if any(token.rstrip or token.content.split() != [token.content] for token in self._added):
             return False
         data, bounds = text_bytes(pa.array([_PROBE]))
-        by_words, _ = self._encode_pieces(string_array(data, _word_cuts(data, bounds)))
+        by_words, _ = self._encode_pieces(string_array(data, self._word_cuts(data, bounds)))
         return by_words.tolist() == self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
 
+    def _word_cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The texts' bounds and their words' ends. Leaving out a doubtful cut is always safe."""
+        spaces = np.flatnonzero(is_space(data[1:]) & (data[:-1] > 32)) + 1
+        after_space = data.take(spaces - 2, mode="clip") == _TWO_BYTE_SPACE
+        after_space |= np.isin(data.take(spaces - 3, mode="clip"), _THREE_BYTE_SPACES)
+        is_letter = (data | 32) - 97 < 26
+        after_letter = np.flatnonzero(is_letter[:-1] & ~is_letter[1:] & (data[1:] > 32)) + 1
+        marks = after_letter[self._is_mark[data[after_letter]]]
+        cut = np.zeros(len(data) + 1, bool)
+        cut[spaces[~after_space]] = cut[marks] = cut[bounds] = True
+        return np.flatnonzero(cut)
+
 
 def id_bytes(ids: np.ndarray, counts: np.ndarray) -> pa.BinaryArray:
     """Each of consecutive groups of ids as little-endian unsigned 32-bit integers."""
     data = ids.astype("<u4", copy=False).view(np.uint8)
     return string_array(data, 4 * offsets_of(counts)).view(pa.binary())
-
-
-def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The texts' bounds, and wherever ASCII white space follows what is surely no white space."""
-    at = np.flatnonzero(is_space(data[1:]) & (data[:-1] > 32)) + 1
-    unsure = data.take(at - 2, mode="clip") == _TWO_BYTE_SPACE
-    unsure |= np.isin(data.take(at - 3, mode="clip"), _THREE_BYTE_SPACES)
-    cut = np.zeros(len(data) + 1, bool)
-    cut[at[~unsure]] = cut[bounds] = True
-    return np.flatnonzero(cut)
