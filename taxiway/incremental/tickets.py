@@ -150,7 +150,7 @@ def update_fee_revenue(
     """
     ledger = FeeLedger(work_dir, categories)
     files = lines.where(F.col("tabla") == TICKETS.name).groupBy("fecha_entrega", "archivo").count()
-    with Staged(files) as delivered:
+    with Staged(files.withColumnRenamed("count", "lineas")) as delivered:
         _, days = run_concurrently(
             tickets.sparkSession,
             lambda: ledger.open(ticket_categories(tickets, passengers, flights)),
