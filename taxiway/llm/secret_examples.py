@@ -65,7 +65,10 @@ _ANY_LEADS = ("", "(", '"', "see ", "value = ", "name: ")
 
 _PATHS = ("", "web", "src/app.py", ".env", "config/prod.yml", "deploy.sh", "README.md", "main.js")
 _SAMPLE_PATHS = ("tests/test_auth.py", "docs/guide.md", "examples/demo.js", "fixtures/user.json")
-_NEIGHBOURS = ("", "the", "and then", "de la", "import os", "???? ?????", "??????.", "}", "??, ???")
+_NEIGHBOURS = (
+    *("", "the", "and then", "de la", "import os", "}", "???? ?????", "??????.", "??, ???"),
+    *("do not commit", "we hash", "in public"),
+)
 
 # Whether it is a secret, then what its lead, value, tail and path are drawn from.
 _RECIPES = (

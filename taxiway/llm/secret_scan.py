@@ -221,8 +221,9 @@ def _features(candidate: Column, path: Column) -> Column:
     def share(pattern: str) -> Column:
         return 1 - F.length(F.regexp_replace(value, pattern, "")) / length
 
-    def in_last_two_words(words: str) -> Column:
-        return before.rlike(rf"(?:{words})\W*+\w*+\W*+\z")
+    def neighbours(words: str) -> list[Column]:
+        """Whether one of these is the word before the candidate, and among the last two."""
+        return [before.rlike(rf"(?:{words})\W*+{between}\z") for between in ("", r"\w*+\W*+")]
 
     class_runs = F.regexp_count(value, F.lit("[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+"))
     dictionary = "|".join(sorted(_DICTIONARY, key=len, reverse=True))
@@ -237,9 +238,9 @@ def _features(candidate: Column, path: Column) -> Column:
         path.rlike(_SAMPLE_PATHS),
         path.rlike(_SETTINGS_PATHS),
         candidate["assigned"],
-        in_last_two_words(_SECRET_WORDS),
-        in_last_two_words(_DIGEST_WORDS),
-        in_last_two_words(_SAMPLE_WORDS),
+        *neighbours(_SECRET_WORDS),
+        *neighbours(_DIGEST_WORDS),
+        *neighbours(_SAMPLE_WORDS),
         candidate["after"].rlike(rf"(?i)\A\W*(?:{_SAMPLE_WORDS})"),
         candidate["after"].startswith("@"),
     ]
