@@ -32,6 +32,7 @@ from taxiway.llm.arrays import (
     text_slices,
 )
 from taxiway.llm.identity import same_document, text_hash
+from taxiway.llm.settings import use_small_arrow_batches
 from taxiway.llm.words import Words
 from taxiway.operators.frames import union_all
 from taxiway.sources.scratch import materialize
@@ -75,6 +76,7 @@ def find_passages(
     are null or equal are told apart by their text. Texts of any length are read in full. If
     either table is empty, so is the result. Other columns are ignored.
     """
+    use_small_arrow_batches(documents.sparkSession)
     items = benchmark.select("item_id", "text").distinct()
     size = items.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 8)).first()[0]
     blocks = math.ceil((size or 1) / block_bytes)

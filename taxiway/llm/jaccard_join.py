@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from taxiway.llm.arrays import offsets_of, runs, small_batches, whole_groups
 from taxiway.llm.identity import same_document, text_hash
 from taxiway.llm.parity_sketch import BAND_SHIFT, SizeBands, screening_bits, shingle_sets
+from taxiway.llm.settings import use_small_arrow_batches
 from taxiway.llm.shared_keys import shared_keys
 from taxiway.operators.components import connected_components
 from taxiway.operators.frames import last_per_key
@@ -174,6 +175,7 @@ class _Join:
     """The stored steps of one join: the distinct sets, who meets at which hub, and their texts."""
 
     def __init__(self, documents: DataFrame, measure: _Measure, slice_shingles: int):
+        use_small_arrow_batches(documents.sparkSession)
         self._measure = measure
         self._slice_shingles = slice_shingles
         texts = documents.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")

@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from taxiway.llm.license_templates import CUES, DECISIVE_WORDS, FAMILIES, TEMPLATES, Template
+from taxiway.llm.settings import use_small_arrow_batches
 
 _FINDINGS = (
     "array<struct<start: long, end: long, license: string, family: string, form: string,"
@@ -57,6 +58,7 @@ def scan_licenses(documents: DataFrame, rules: ScanRules = ScanRules()) -> DataF
     row is scanned on its own and in full, whatever its id and length, so the result has exactly
     the input's rows. Other columns are carried along, unless they have one of the three new names.
     """
+    use_small_arrow_batches(documents.sparkSession)
     findings_type = DataType.fromDDL(_FINDINGS)
     arrow_type = to_arrow_type(findings_type)
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from taxiway.functions.numbers import whole_quotient
 from taxiway.llm.arrays import owners_of, ranges, small_batches
+from taxiway.llm.settings import use_small_arrow_batches
 from taxiway.llm.tokens import BATCH_BYTES, Vocabulary, id_bytes, worker_encoder
 from taxiway.operators.frames import small_frame
 from taxiway.operators.ordered import OrderedGroups
@@ -35,6 +36,7 @@ def cut_into_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int)
     is a document, whether or not its id is null or repeated, and no rows give no pieces. Other
     columns are ignored.
     """
+    use_small_arrow_batches(documents.sparkSession)
     get_encoder = worker_encoder(documents.sparkSession, vocabulary)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

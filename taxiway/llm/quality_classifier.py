@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxiway.llm.arrays import mix, runs, text_slices
+from taxiway.llm.settings import use_small_arrow_batches
 from taxiway.llm.words import Words
 from taxiway.sources.scratch import Staged
 
@@ -139,6 +140,7 @@ def train_quality_model(
     its highest label and text. A null text counts as empty. Without examples every score is 0.5.
     Other columns are ignored.
     """
+    use_small_arrow_batches(documents.sparkSession)
     sample = (
         labels.where(F.isnotnull("doc_id") & F.col("quality").isin(0, 1))
         .groupBy("doc_id")

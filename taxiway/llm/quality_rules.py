@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxiway.llm.arrays import covered, mix, owners_of, repeated, runs, small_batches, text_slices
+from taxiway.llm.settings import use_small_arrow_batches
 from taxiway.llm.words import Words, is_space
 from taxiway.sources.scratch import materialize
 
@@ -72,6 +73,7 @@ def language_references(
     Returns ``lang``, ``n_words``, and maps of counts: ``characters`` by class, and the most common
     ``words``, with ties going to the first by code point. Rows without a language are ignored.
     """
+    use_small_arrow_batches(documents.sparkSession)
     counts = (
         documents.select("lang", "text")
         .dropna()
@@ -113,6 +115,7 @@ def apply_quality_rules(
     ``lang`` is null or has no reference; then the base rules alone decide. Each row is judged on
     its own and in full, whatever its id and length, so the result has exactly the input's rows.
     """
+    use_small_arrow_batches(documents.sparkSession)
     known = materialize(references.select("lang", F.to_json(F.struct("*")).alias("reference")))
     rows = documents.select(F.struct("*").alias("row"))
     measured = rows.join(known, F.col("row.lang") == F.col("lang"), "left").select(

@@ -35,6 +35,7 @@ from taxiway.llm.arrays import (
     whole_groups,
 )
 from taxiway.llm.fm_index import FMIndex
+from taxiway.llm.settings import use_small_arrow_batches
 from taxiway.llm.shared_keys import shared_keys
 from taxiway.llm.words import Words, string_array
 from taxiway.operators.joins import skew_join
@@ -62,6 +63,7 @@ def remove_repeated_substrings(
     other. Texts of any length are read in full, and no rows give no rows. Other columns are
     ignored.
     """
+    use_small_arrow_batches(documents.sparkSession)
     cutter = _Cutter(window)
     owner = F.coalesce("doc_id", F.xxhash64("text")).alias("owner")
     texts = documents.select(owner, "doc_id", "text")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from taxiway.llm.arrays import bounded_slices, small_batches
 from taxiway.llm.plane_file import Layout, PlaneReader, PlaneWriter
+from taxiway.llm.settings import use_small_arrow_batches
 from taxiway.llm.tokens import BATCH_BYTES, Vocabulary, id_bytes, worker_encoder
 from taxiway.operators.ordered import OrderedGroups
 from taxiway.sources import folders
@@ -58,6 +59,7 @@ def write_token_store(
         raise ValueError("a plane holds 1 or 8 bits of each id")
     if folders.children(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
+    use_small_arrow_batches(spark)
     uri = folders.absolute_uri(spark, folder)
     get_encoder = worker_encoder(spark, vocabulary)
 
