@@ -8,8 +8,9 @@
 4. At a hub, pairs are screened by Hamming distance and then verified on their sets.
 
 A hub too large for one task is cut into slices. For classes, slices are first linked within
-themselves, which joins up a group of near copies in linear time. Only members left outside the
-hub's main class are then compared with the other slices, a pair of slices per task.
+themselves, which joins up a group of near copies in linear time. The members of such a crowd are
+then regrouped by their rarest shingles, and only those outside a new hub's main class are compared
+with the others, a pair of slices per task.
 
 Shingles are compared by 64-bit hashes. No key, hub or candidate is ever dropped for its size.
 """
@@ -26,6 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from taxiway.functions.numbers import whole_quotient
 from taxiway.llm.arrays import offsets_of, runs, small_batches, whole_groups
 from taxiway.llm.identity import same_document, text_hash
 from taxiway.llm.parity_sketch import BAND_SHIFT, SizeBands, screening_bits, shingle_sets
@@ -193,9 +195,9 @@ class _Join:
         seated = sliced.rows.withColumn("seat", F.explode(seats.otherwise(F.array("slice"))))
         maps = [self._connect(seated.withColumn("tile", F.xxhash64("hub", "seat")))]
         if (sliced.metrics["most"] or 0) > 1:
-            crowds = sliced.rows.where("slices > 1").select(*members.columns)
-            with Staged(_relabel(self._with_enough_in_common(crowds), maps[0])) as labelled:
-                maps.append(self._connect(self._tiles(_mark_main_class(labelled))))
+            crowd = sliced.rows.where("slices > 1").select("doc_id", "n_shingles", "label")
+            with self._regrouped(_relabel(crowd.distinct(), maps[0])) as regrouped:
+                maps.append(self._connect(self._tiles(_mark_main_class(regrouped))))
         sliced.discard()
         return maps
 
@@ -247,17 +249,43 @@ class _Join:
             members = skew_join(holders, hubs.where("n > 1"), "key")
             return Staged(members.select("hub", "doc_id", "n_shingles").distinct())
 
-    def _with_enough_in_common(self, crowds: DataFrame) -> DataFrame:
-        """Leave out members with too many shingles of their own to be similar to any other.
+    def _regrouped(self, crowd: DataFrame) -> Staged:
+        """Smaller hubs for a crowd, in which any two similar members of different classes meet.
 
-        These are the pages around one long passage, and the heavily edited copies of one text.
+        Pigeonhole keys cannot tell apart the edited copies of one text, or the pages around one
+        long passage. But a similar pair also meets at the rarest shingle that it shares, and that
+        one must leave each of them enough commoner shingles for the overlap that the pair needs.
         """
-        size = self.sets.join(crowds, "doc_id", "semi").agg(F.sum("n_shingles")).first()[0]
-        texts = self._texts.rows.join(crowds, "doc_id", "semi")
-        shared = shared_keys(texts, self._measure.draw_shingles, ["key", "doc_id"], size)
         part, whole = self._measure.threshold.as_integer_ratio()
-        counted = crowds.join(shared.groupBy("doc_id").count(), "doc_id")
-        return counted.where(whole * F.col("count") >= part * F.col("n_shingles")).drop("count")
+        size, rest = F.col("n_shingles"), F.col("commoner") + 1
+        members = Staged(crowd, shingles=F.sum(size))
+        texts = self._texts.rows.join(members.rows, "doc_id", "semi")
+        draw, expected = self._measure.draw_shingles, members.metrics["shingles"]
+        with members, Staged(shared_keys(texts, draw, ["key", "doc_id"], expected)) as shared:
+            common_first = F.sort_array(F.collect_list(F.struct("count", "key")), asc=False)
+            rarest = Staged(
+                skew_join(shared, shared.groupBy("key").count(), "key")
+                .repartition("doc_id")
+                .groupBy("doc_id")
+                .agg(common_first["key"].alias("keys"))
+                .join(members.rows, "doc_id")
+                .withColumn("skipped", whole_quotient(part * size - 1, whole).cast("int"))
+                .select("*", F.posexplode(F.slice("keys", F.col("skipped") + 1, F.size("keys"))))
+                .selectExpr(*crowd.columns, "col AS key", "skipped + pos AS commoner")
+            )
+        # Shingles share a hub if they have the same lowest holder and are about equally common.
+        hub = F.xxhash64(F.min("doc_id"), F.floor(F.log2(F.count("*"))))
+        is_mixed = F.min("label") < F.max("label")
+        with rarest as holders:
+            hubs = holders.groupBy("key").agg(
+                F.when(is_mixed, hub).alias("hub"), F.min(size).alias("smallest")
+            )
+            return Staged(
+                skew_join(holders, hubs.dropna(), "key")
+                .where((whole + part) * rest >= part * (size + F.col("smallest")))
+                .select("hub", *crowd.columns)
+                .distinct()
+            )
 
     def _sliced(self, members: DataFrame, *group: str) -> DataFrame:
         """Add how many ``slices`` each group needs, and each member's ``slice``."""

@@ -65,6 +65,22 @@ def test_classes_equal_brute_force_whether_or_not_hubs_are_sliced(spark, size, t
     assert_rows(found.drop("text_hash"), brute_force.classes(texts, size, threshold))
 
 
+def test_no_link_is_lost_in_a_crowd_whose_members_share_their_edits(spark):
+    rng = random.Random(0)
+
+    def variant():
+        words = [f"w{at}" for at in range(rng.choice([44, 49, 50, 50]))]
+        for at in rng.sample(range(0, 44, 4), rng.randrange(1, 7)):
+            words[at] = rng.choice("xyz")
+        return " ".join(words)
+
+    texts = {doc_id: variant() for doc_id in range(400)}
+    expected = brute_force.classes(texts, 2, 0.85)
+    assert 20 < len({component for *_, component in expected}) < 300
+    found = similarity_classes(documents(spark, texts), 2, 0.85, slice_shingles=700)
+    assert_rows(found.drop("text_hash"), expected)
+
+
 def test_pairs_are_all_links_between_representatives(spark):
     texts = families(1)
     pairs, membership = similar_pairs(documents(spark, texts), 3, 0.7, slice_shingles=1500)
