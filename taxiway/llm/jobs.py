@@ -14,11 +14,12 @@ from taxiway.llm.packing import cut_into_pieces, place_pieces
 from taxiway.llm.quality_classifier import train_quality_model
 from taxiway.llm.quality_rules import apply_quality_rules, language_references
 from taxiway.llm.secret_examples import starter_findings
-from taxiway.llm.secret_scan import find_secrets, train_forest
+from taxiway.llm.secret_scan import Forest, find_secrets, train_forest
 from taxiway.llm.substring_dedup import remove_repeated_substrings
 from taxiway.llm.token_store import read_token_store, write_token_store
 from taxiway.llm.tokens import Vocabulary
-from taxiway.sources.dataset import discover_table
+from taxiway.sources import folders
+from taxiway.sources.dataset import discover_table, table_path
 from taxiway.sources.scratch import new_folder
 
 MIN_QUALITY = 0.3
@@ -80,7 +81,7 @@ def token_export(
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate secret in the documents, with the forest's verdict."""
-    forest = train_forest(starter_findings(spark))
+    forest = secret_forest(spark, data_dir)
     return find_secrets(discover_table(spark, data_dir, "documents"), forest)
 
 
@@ -132,6 +133,13 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return discover_table(spark, data_dir, "labels").where(~_held_out())
 
 
+def secret_forest(spark: SparkSession, data_dir: str) -> Forest:
+    """A forest fitted to a dataset's reviewed ``findings``, or to the starter set if it has none."""
+    if folders.exists(spark, table_path(data_dir, "findings")):
+        return train_forest(discover_table(spark, data_dir, "findings"))
+    return train_forest(starter_findings(spark))
+
+
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 

@@ -36,6 +36,12 @@ _ISSUED = (
 _HEX = tuple("%" * length for length in (16, 18, 20, 24, 32, 40, 64))
 _RANDOM = (*_HEX, "@" * 16, "@" * 24, "@" * 32, "^" * 26, "~" * 40, "~" * 43 + "=")
 _PASSWORDS = ("@" * 8, "@" * 12, "??????##!", "@@@@@!@@@@@", "????####??", "%" * 12, "Summer####!")
+_QUOTED_PASSWORDS = ("@@@@@@,@@@;(@)", "@@@@ @@@@@ @@@@@@", "@@(@@@#@@)@@", "@@@#@ @@@@@!", "@#@;@@@@@")
+_MESSAGES = (
+    *("Enter your password", "Password is required.", "The token has expired, sign in again"),
+    *("???? ?? ???????", "S??????? ??? ?????.", "????? ????", "M??? ?? ?????, ??? (????)"),
+)
+_VARIABLES = ("?" * 8, "?" * 11, "?????????.", "?????_??????", "????.??????_???", "???_????????:")
 _UUID = "-".join("%" * length for length in (8, 4, 4, 4, 12))
 _PLACEHOLDERS = (
     *"changeme password123 your_api_key_here YOUR_TOKEN_HERE REDACTED undefined required".split(),
@@ -55,7 +61,9 @@ _NAMES = (
 _SECRET_LEADS = (
     *("password=", "passwd: ", "pwd=", 'password = "', "DB_PASSWORD=", "secret: ", 'token = "'),
     *("token=", "api_key=", '"apiKey": "', "export SECRET_KEY='", "client_secret = "),
+    *("'password' => '", "token := ", "password        = ", "password == ", "/v1?api_key="),
 )
+_QUOTING_LEADS = ('password = "', '"password": "', 'passphrase => "', 'env["SECRET"] = "')
 _OTHER_SECRET_LEADS = ("Authorization: Bearer ", "my api key is ", "use the token ")
 _DIGEST_LEADS = (
     *("commit ", "sha256: ", "md5=", 'checksum = "', "revision ", '"id": "', "request_id="),
@@ -77,9 +85,13 @@ _RECIPES = (
     (True, _SECRET_LEADS, _RANDOM, "", _PATHS),
     (True, _SECRET_LEADS + _OTHER_SECRET_LEADS * 3, (*_RANDOM, _UUID), "", _PATHS),
     (True, _SECRET_LEADS, _PASSWORDS, "", _PATHS),
-    (True, ("postgres://admin:", "https://deploy:"), _PASSWORDS, "@host/db", _PATHS),
+    (True, _QUOTING_LEADS, _QUOTED_PASSWORDS, '"', _PATHS),
+    (True, ("<password>", "<apiKey>"), _PASSWORDS + _RANDOM, "</", _PATHS),
+    (True, ("postgres://admin:", "https://deploy:", "redis://:"), _PASSWORDS, "@host/db", _PATHS),
     (False, ("postgres://user:",), ("password", "changeme", "${DB_PASSWORD}"), "@host", _PATHS),
     (False, _SECRET_LEADS, _PLACEHOLDERS, "", _PATHS + _SAMPLE_PATHS),
+    (False, _SECRET_LEADS, _VARIABLES, "", _PATHS + _SAMPLE_PATHS),
+    (False, _QUOTING_LEADS, _MESSAGES, '"', _PATHS + _SAMPLE_PATHS),
     (False, _SECRET_LEADS + _ANY_LEADS, _DOCUMENTED + _PLACEHOLDERS[-2:], "", _PATHS),
     (False, _SECRET_LEADS, _PASSWORDS, "", _SAMPLE_PATHS),
     (False, ("dummy_token = ", "fake_password=", "example key: "), _RANDOM, "", _PATHS),

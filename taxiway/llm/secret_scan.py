@@ -40,21 +40,34 @@ _SAMPLE_WORDS = "example|sample|dummy|fake|placeholder|mock"
 _SAMPLE_PATHS = "test|example|sample|fixture|mock|docs?/"
 _SETTINGS_PATHS = r"\.env|config|settings|credentials|deploy"
 
-_ASSIGNED = rf"""[=:](?<=(?i:{_SECRET_WORDS})["']?[ \t]{{0,3}}.)[ \t]{{0,3}}+["']?+"""
-_IN_URL = r"://[^\s:/@]{1,64}+:(?=[^\s@/]++@)"
+_NAME = rf"""(?i:{_SECRET_WORDS})["'\]]{{0,2}}"""
+_ASSIGNED = rf"""[=:](?<={_NAME}[ \t]{{0,16}}.)[=>]{{0,2}}+[ \t]{{0,16}}+["']?+"""
+_IN_TAG = rf">(?<={_NAME}.)(?=[^\s<>]++</)"
+_IN_URL = r"://[^\s:/@]{0,64}+:(?=[^\s@/]++@)"
+
+# A value ends at its closing quote; a bare one before a URL's next parameter or a closing tag.
+_URL_PASSWORD = r"(?<=:)[^\s@/]{6,256}+(?=@)"
+_QUOTED = "|".join(rf"(?<={quote})[^{quote}\r\n]{{8,}}+(?={quote})" for quote in "\"'")
+_BARE = r"""(?:(?!&\w{1,32}=|</)[^\s"',;()]){8,}+"""
+
+# Header fields, then lines of Base64, which in source code may be quoted, joined and escaped.
+_KEY_LABEL = "[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_BREAK = r"""(?:[\s"',]|\\[nr]|\+\s)"""
 _PRIVATE_KEY = (
-    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\s\w+/=]++(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?"
+    rf"-----BEGIN {_KEY_LABEL}(?:{_BREAK}++[A-Z][\w-]{{0,20}}: [^\r\n\\]{{0,200}}+){{0,8}}+"
+    rf"(?:{_BREAK}*+[\w+/=]{{16,}}+)++"
+    rf"(?:(?:{_BREAK}++[\w+/=]++){{0,2}}+{_BREAK}*+-----END {_KEY_LABEL})?"
 )
 _WEB_TOKEN = r"eyJ[\w-]++\.[\w-]++\.[\w-]++"
 _GENERATED = rf"(?={_ISSUER}|[\w+/-]*?(?:\d|[a-z][A-Z]))[\w+/-]++={{0,2}}"
 
 # Group 1 is what leads up to the candidate, and the rest of the match is the candidate itself.
 _CANDIDATE = (
-    rf"""({_ASSIGNED}|{_IN_URL})(?:(?<=:)[^\s@/]{{6,}}+(?=@)|[^\s"',;()]{{8,}}+)"""
+    rf"({_ASSIGNED}|{_IN_TAG}|{_IN_URL})(?:{_PRIVATE_KEY}|{_URL_PASSWORD}|{_QUOTED}|{_BARE})"
     rf"|(?<![\w+/-])(?:{_PRIVATE_KEY}|(?=[\w+/-]{{16}})(?:{_WEB_TOKEN}|{_GENERATED}))"
 )
 
-_CONTEXT_CHARS = 32
+_CONTEXT_CHARS = 48
 
 
 @dataclass(frozen=True)
@@ -231,7 +244,7 @@ def _features(candidate: Column, path: Column) -> Column:
         length,
         (class_runs - 1) / length,
         F.regexp_count(value, F.lit(r"(.)(?=\1)")) / length,
-        *(share(f"[{each}]") for each in ("0-9", "A-Z", "a-f0-9", "^a-zA-Z0-9")),
+        *(share(f"[{each}]") for each in ("0-9", "A-Z", "a-f0-9", "^a-zA-Z0-9", " ")),
         share(f"(?i){dictionary}"),
         value.rlike(f"(?i){_SAMPLE_WORDS}"),
         value.rlike(rf"\A{_ISSUER}"),
