@@ -14,8 +14,7 @@ from taxiway.llm.decontamination import drop_contaminated
 from taxiway.llm.jaccard_join import drop_near_duplicates
 from taxiway.llm.packing import pack_sequences
 from taxiway.llm.quality_classifier import train_quality_model
-from taxiway.llm.secret_examples import starter_findings
-from taxiway.llm.secret_scan import redact_secrets, train_forest
+from taxiway.llm.secret_scan import redact_secrets
 from taxiway.llm.tokens import Vocabulary
 from taxiway.session import build_session
 from taxiway.sources.dataset import discover_table
@@ -50,7 +49,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Redact credentials and bring ``n_chars`` up to date. Every row stays, and null stays null."""
-    redacted = redact_secrets(docs, train_forest(starter_findings(spark)))
+    redacted = redact_secrets(docs, jobs.secret_forest(spark, data_dir))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
