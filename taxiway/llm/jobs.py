@@ -134,7 +134,7 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_forest(spark: SparkSession, data_dir: str) -> Forest:
-    """A forest fitted to a dataset's reviewed ``findings``, or to the starter set if it has none."""
+    """A forest fitted to a dataset's reviewed ``findings``, or else to the starter set."""
     if folders.exists(spark, table_path(data_dir, "findings")):
         return train_forest(discover_table(spark, data_dir, "findings"))
     return train_forest(starter_findings(spark))

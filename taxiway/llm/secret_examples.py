@@ -36,7 +36,7 @@ _ISSUED = (
 _HEX = tuple("%" * length for length in (16, 18, 20, 24, 32, 40, 64))
 _RANDOM = (*_HEX, "@" * 16, "@" * 24, "@" * 32, "^" * 26, "~" * 40, "~" * 43 + "=")
 _PASSWORDS = ("@" * 8, "@" * 12, "??????##!", "@@@@@!@@@@@", "????####??", "%" * 12, "Summer####!")
-_QUOTED_PASSWORDS = ("@@@@@@,@@@;(@)", "@@@@ @@@@@ @@@@@@", "@@(@@@#@@)@@", "@@@#@ @@@@@!", "@#@;@@@@@")
+_QUOTED_PASSWORDS = ("@@@@@@,@@@;(@)", "@@@@ @@@@@ @@@@@@", "@@(@@@#@@)@@", "@#@;@@@@@")
 _MESSAGES = (
     *("Enter your password", "Password is required.", "The token has expired, sign in again"),
     *("???? ?? ???????", "S??????? ??? ?????.", "????? ????", "M??? ?? ?????, ??? (????)"),
