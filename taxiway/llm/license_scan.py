@@ -28,8 +28,17 @@ _FINDINGS = (
     " reduction: double, differences: array<struct<expected: string, found: string>>>>"
 )
 
-_WORD = re.compile(r"[^\W_]+(?:(?<=\d)\.\d+)*")
-_LEVEL = 6
+_WORD = re.compile(r"(?i:[al]?gpl(?=v?\d))|[^\W_]+(?:(?<=\d)\.\d+)*")
+_VERSION_MARK = re.compile(r"\A(?:version|v)(?=\d|\Z)")
+_SPELLINGS = {"a": "the", "noderivs": "noderivatives"}
+
+# A tag may join several identifiers, as in "(MIT OR Apache-2.0) AND GPL-3.0".
+_TAG = "SPDX-License-Identifier:"
+_OPERAND = re.compile(r"[ )]+(?:AND|OR|WITH)[ (]+([\w.+-]*[\w+])")
+_EXPRESSION = re.compile(rf"{_TAG}[ (]*[\w.+-]+(?:{_OPERAND.pattern})+")
+
+# A level that searches for the best matches; greedier ones blur the ranking of similar templates.
+_LEVEL = 14
 
 
 @dataclass(frozen=True)
@@ -38,7 +47,8 @@ class ScanRules:
 
     Blocks reach ``reach`` characters to either side of a cue. The ``shortlist`` best templates of
     a block are aligned with it, and may differ in ``max_difference`` of their words. Case,
-    punctuation, spacing, the spelling of "licence" and a version's ".0" never count as differences.
+    punctuation, spacing, "a" for "the", the spelling of "licence" and the way a version is written
+    never count as differences.
     """
 
     templates: Sequence[Template] = TEMPLATES
@@ -52,7 +62,8 @@ def scan_licenses(documents: DataFrame, rules: ScanRules = ScanRules()) -> DataF
     """Add ``license_findings``, the sorted ``licenses``, and the strictest ``license_family``.
 
     A finding has its span in code points, its template's license, family and form, the
-    ``reduction`` as a share of what the template itself achieves, and each differing word.
+    ``reduction`` as a share of what the template itself achieves, and each differing word. A tag
+    that joins several licenses gives a finding for each, even where it offers a choice.
 
     Without findings, as for a null or empty text, the lists are empty and the family is null. Each
     row is scanned on its own and in full, whatever its id and length, so the result has exactly
@@ -124,7 +135,7 @@ class _Wording:
 
     def __init__(self, template: Template, plain: zstandard.ZstdCompressor):
         self.template = template
-        self.words = [_normal(word) for word in _WORD.findall(template.text)]
+        self.words = list(_words(template.text, 0, len(template.text)).values())
         text = _spelled(self.words)
         dictionary = zstandard.ZstdCompressionDict(text, zstandard.DICT_TYPE_RAWCONTENT)
         dictionary.precompute_compress(level=_LEVEL)
@@ -134,7 +145,7 @@ class _Wording:
 
     def reduction(self, block: bytes, plain_size: int) -> float:
         """The bytes that the template saves on a block, as a share of those it saves on itself."""
-        return (plain_size - len(self._compressor.compress(block))) / self._own_saving
+        return min((plain_size - len(self._compressor.compress(block))) / self._own_saving, 1.0)
 
     def confirm(self, block: Sequence[str], max_difference: float) -> Alignment | None:
         """Where the block has this wording, unless a difference would change the license."""
@@ -147,14 +158,16 @@ class _Scanner:
     def __init__(self, rules: ScanRules):
         self._rules = rules
         self._plain = zstandard.ZstdCompressor(level=_LEVEL)
-        self._wordings = [_Wording(template, self._plain) for template in rules.templates]
+        # Of two templates that a block holds in full, the longer ranks first.
+        longest_first = sorted(rules.templates, key=lambda template: -len(template.text))
+        self._wordings = [_Wording(template, self._plain) for template in longest_first]
         self.cue = re.compile("|".join(map(re.escape, rules.cues)), re.IGNORECASE)
         # Blocks overlap by this much where a long run of cues has to be cut into several.
         self._overlap = 2 * max(len(template.text) for template in rules.templates)
 
     def scan(self, text: str) -> list[tuple]:
         """All findings in a text, in order. What is left beside a finding is scanned again."""
-        findings = []
+        findings = list(self._further_operands(text))
         pending = self._blocks(text)
         while pending:
             start, end = pending.pop()
@@ -167,6 +180,14 @@ class _Scanner:
                 apart.append(finding)
         return apart
 
+    def _further_operands(self, text: str) -> Iterator[tuple]:
+        """Each identifier after the first in a tag, judged as if it had a tag of its own."""
+        for expression in _EXPRESSION.finditer(text):
+            for operand in _OPERAND.finditer(text, *expression.span()):
+                alone = f"{_TAG} {operand[1]}"
+                if found := self._best(alone, 0, len(alone)):
+                    yield *operand.span(1), *found[2:]
+
     def _blocks(self, text: str) -> list[tuple[int, int]]:
         blocks: list[tuple[int, int]] = []
         for cue in self.cue.finditer(text):
@@ -179,8 +200,8 @@ class _Scanner:
 
     def _best(self, text: str, start: int, end: int) -> tuple | None:
         """The confirmed template that explains most of a block, as a finding."""
-        places = list(_WORD.finditer(text, start, end))
-        words = [_normal(place[0]) for place in places]
+        by_place = _words(text, start, end)
+        places, words = list(by_place), list(by_place.values())
         block = _spelled(words)
         plain_size = len(self._plain.compress(block))
         reductions = {wording: wording.reduction(block, plain_size) for wording in self._wordings}
@@ -194,12 +215,19 @@ class _Scanner:
             return None
         best = max(confirmed, key=lambda one: len(one.words) - 3 * len(confirmed[one].differences))
         first, stop, differences = confirmed[best]
-        span = places[first].start(), places[stop - 1].end()
+        span = places[first][0], places[stop - 1][1]
         return (*span, *best.template[:3], reductions[best], differences)
 
 
+def _words(text: str, start: int, end: int) -> dict[tuple[int, int], str]:
+    """The words that count in a stretch of text, by their spans."""
+    places = _WORD.finditer(text, start, end)
+    return {place.span(): word for place in places if (word := _normal(place[0]))}
+
+
 def _normal(word: str) -> str:
-    return word.lower().replace("licenc", "licens").removesuffix(".0")
+    word = _VERSION_MARK.sub("", word.lower()).replace("licenc", "licens").removesuffix(".0")
+    return _SPELLINGS.get(word, word)
 
 
 def _spelled(words: Sequence[str]) -> bytes:

@@ -15,6 +15,25 @@ class Template(NamedTuple):
 # What a license allows, from the freest to the most restrictive.
 FAMILIES = ("public-domain", "permissive", "copyleft", "restricted", "proprietary")
 
+# The GNU licenses: abbreviation, title and version.
+_GNU_LICENSES = (
+    ("GPL", "General", "2.0"),
+    ("GPL", "General", "3.0"),
+    ("LGPL", "Lesser General", "2.1"),
+    ("LGPL", "Lesser General", "3.0"),
+    ("AGPL", "Affero General", "3.0"),
+)
+
+# The Creative Commons licenses: abbreviation, title and family.
+_COMMONS_LICENSES = (
+    ("BY", "Attribution", "permissive"),
+    ("BY-SA", "Attribution-ShareAlike", "copyleft"),
+    ("BY-NC", "Attribution-NonCommercial", "restricted"),
+    ("BY-ND", "Attribution-NoDerivatives", "restricted"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", "restricted"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "restricted"),
+)
+
 # Identifier: family, and the names by which one-line notices call it.
 _LICENSES = {
     "CC0-1.0": ("public-domain", "CC0 1.0"),
@@ -26,33 +45,26 @@ _LICENSES = {
     "Apache-2.0": ("permissive", "the Apache License, Version 2.0", "the Apache 2.0 License"),
     "BSL-1.0": ("permissive", "the Boost Software License, Version 1.0"),
     "MPL-2.0": ("copyleft", "the Mozilla Public License, Version 2.0"),
-    "GPL-2.0": ("copyleft", "the GNU General Public License, version 2"),
-    "GPL-3.0": ("copyleft", "the GNU General Public License, version 3"),
-    "LGPL-2.1": ("copyleft", "the GNU Lesser General Public License, version 2.1"),
-    "LGPL-3.0": ("copyleft", "the GNU Lesser General Public License, version 3"),
-    "AGPL-3.0": ("copyleft", "the GNU Affero General Public License, version 3"),
-    "CC-BY-4.0": ("permissive", "CC BY 4.0", "a Creative Commons Attribution 4.0"),
-    "CC-BY-SA-4.0": ("copyleft", "CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0"),
-    "CC-BY-NC-4.0": (
-        "restricted",
-        "CC BY-NC 4.0",
-        "a Creative Commons Attribution-NonCommercial 4.0",
-    ),
-    "CC-BY-ND-4.0": (
-        "restricted",
-        "CC BY-ND 4.0",
-        "a Creative Commons Attribution-NoDerivatives 4.0",
-    ),
-    "CC-BY-NC-SA-4.0": (
-        "restricted",
-        "CC BY-NC-SA 4.0",
-        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0",
-    ),
-    "CC-BY-NC-ND-4.0": (
-        "restricted",
-        "CC BY-NC-ND 4.0",
-        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0",
-    ),
+    "EPL-2.0": ("copyleft", "the Eclipse Public License, Version 2.0"),
+    **{
+        f"{short}-{version}": (
+            "copyleft",
+            f"the GNU {title} Public License, version {version}",
+            f"the GNU {short}, version {version}",
+            f"the {short}, version {version}",
+        )
+        for short, title, version in _GNU_LICENSES
+    },
+    **{
+        f"CC-{short}-{version}": (
+            family,
+            f"CC {short} {version}",
+            f"a Creative Commons {title} {version}",
+            f"the Creative Commons {title} License {version}",
+        )
+        for short, title, family in _COMMONS_LICENSES
+        for version in ("3.0", "4.0")
+    },
 }
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
@@ -100,18 +112,18 @@ _GRANTS = {
     "Unlicense": _UNLICENSE,
     "Apache-2.0": _APACHE,
     "MPL-2.0": _MPL,
-    "GPL-2.0": _GNU.format("General", "2"),
-    "GPL-3.0": _GNU.format("General", "3"),
-    "LGPL-2.1": _GNU.format("Lesser General", "2.1"),
-    "LGPL-3.0": _GNU.format("Lesser General", "3"),
-    "AGPL-3.0": _GNU.format("Affero General", "3"),
+    **{
+        f"{short}-{version}": _GNU.format(title, version)
+        for short, title, version in _GNU_LICENSES
+    },
 }
 
 TEMPLATES = (
     *(
-        Template(identifier, family, "notice", f"Licensed under {name}")
+        Template(identifier, family, "notice", f"{opening} {name}")
         for identifier, (family, *names) in _LICENSES.items()
         for name in names
+        for opening in ("Licensed under", "Licensed under the terms of")
     ),
     *(
         Template(identifier, family, "tag", f"SPDX-License-Identifier: {identifier}")
@@ -125,10 +137,13 @@ TEMPLATES = (
 )
 
 # Parts of words, one of which stands in or near every line of license wording.
-CUES = ("licen", "copyright", "rights", "permission", "redistribut", "unencumbered")
+CUES = (
+    *("licen", "copyright", "rights", "permission", "redistribut", "unencumbered"),
+    *("gpl", "cc by", "cc-by", "creative commons"),
+)
 
 # Words that tell licenses apart, or reverse a term. Version numbers do so too.
 DECISIVE_WORDS = frozenset(
-    """affero apache boost bsd cc cc0 gnu isc lesser mit mozilla unlicense
-    agpl bsl gpl lgpl mpl nc nd sa noderivatives noncommercial sharealike no not""".split()
+    """affero apache boost bsd cc cc0 eclipse gnu isc lesser mit mozilla unlicense
+    agpl bsl epl gpl lgpl mpl nc nd sa noderivatives noncommercial sharealike no not""".split()
 )

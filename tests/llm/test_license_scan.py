@@ -68,11 +68,39 @@ def test_spans_and_differences_are_exact(spark):
     assert reserved["differences"] == []
 
 
+def test_a_notice_is_found_in_its_usual_spellings(spark):
+    notices = {
+        "Licensed under the GPLv3.": "GPL-3.0",
+        "Released under the GNU GPL version 2": "GPL-2.0",
+        "Licensed under the GNU General Public License v3.0": "GPL-3.0",
+        "Distributed under the terms of the LGPLv2.1": "LGPL-2.1",
+        "made available under the terms of the Eclipse Public License v. 2.0": "EPL-2.0",
+        "Licensed under CC BY-NC 3.0.": "CC-BY-NC-3.0",
+        "licensed under a Creative Commons Attribution-NoDerivs 3.0 License": "CC-BY-ND-3.0",
+        "available under the Creative Commons Attribution-ShareAlike 4.0 License": "CC-BY-SA-4.0",
+    }
+    found = [[one["license"] for one in each] for each in findings(spark, notices)]
+    assert found == [[name] for name in notices.values()]
+
+
+def test_every_license_of_a_tag_counts(spark):
+    expressions = {
+        "MIT OR Apache-2.0": ["MIT", "Apache-2.0"],
+        "(MIT OR ISC) AND GPL-3.0": ["MIT", "ISC", "GPL-3.0"],
+        "Acme-1.0 AND GPL-2.0 WITH Classpath-exception-2.0": ["GPL-2.0"],
+    }
+    texts = [f"/* SPDX-License-Identifier: {each} */ this OR MPL-2.0" for each in expressions]
+    for text, found, names in zip(texts, findings(spark, texts), expressions.values(), strict=True):
+        assert [one["license"] for one in found] == names
+        assert [text[one["end"] - len(one["license"]) : one["end"]] for one in found] == names
+
+
 def test_near_misses_are_not_confirmed(spark):
     texts = [
         "Licensed under the Apache License, Version 1.1.",
         "Licensed under the Acme License.",
-        "Licensed under CC BY-NC 3.0.",
+        "Licensed under CC BY-NC 2.5.",
+        "Licensed under the GPLv4.",
         "She was licensed under the general rules for public drivers.",
         "Not all rights are equal, and some seats are reserved.",
     ]
