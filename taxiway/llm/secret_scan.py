@@ -44,10 +44,15 @@ _NAME = rf"""(?i:{_SECRET_WORDS})["'\]]{{0,2}}"""
 _ASSIGNED = rf"""[=:](?<={_NAME}[ \t]{{0,16}}.)[=>]{{0,2}}+[ \t]{{0,16}}+["']?+"""
 _IN_TAG = rf">(?<={_NAME}.)(?=[^\s<>]++</)"
 _IN_URL = r"://[^\s:/@]{0,64}+:(?=[^\s@/]++@)"
+_LEAD = f"{_ASSIGNED}|{_IN_TAG}|{_IN_URL}"
 
-# A value ends at its closing quote; a bare one before a URL's next parameter or a closing tag.
+# A value ends at its closing quote, unless that would hide another candidate inside it. A bare one
+# ends before a URL's next parameter or a closing tag.
 _URL_PASSWORD = r"(?<=:)[^\s@/]{6,256}+(?=@)"
-_QUOTED = "|".join(rf"(?<={quote})[^{quote}\r\n]{{8,}}+(?={quote})" for quote in "\"'")
+_NESTED = rf"{_LEAD}|[^\w+/-][\w+/-]{{16}}"
+_QUOTED = "|".join(
+    rf"(?<={quote})(?:(?!{_NESTED})[^{quote}\r\n]){{8,}}+(?={quote})" for quote in "\"'"
+)
 _BARE = r"""(?:(?!&\w{1,32}=|</)[^\s"',;()]){8,}+"""
 
 # Header fields, then lines of Base64, which in source code may be quoted, joined and escaped.
@@ -63,7 +68,7 @@ _GENERATED = rf"(?={_ISSUER}|[\w+/-]*?(?:\d|[a-z][A-Z]))[\w+/-]++={{0,2}}"
 
 # Group 1 is what leads up to the candidate, and the rest of the match is the candidate itself.
 _CANDIDATE = (
-    rf"({_ASSIGNED}|{_IN_TAG}|{_IN_URL})(?:{_PRIVATE_KEY}|{_URL_PASSWORD}|{_QUOTED}|{_BARE})"
+    rf"({_LEAD})(?:{_PRIVATE_KEY}|{_URL_PASSWORD}|{_QUOTED}|{_BARE})"
     rf"|(?<![\w+/-])(?:{_PRIVATE_KEY}|(?=[\w+/-]{{16}})(?:{_WEB_TOKEN}|{_GENERATED}))"
 )
 
