@@ -2,11 +2,13 @@
 
 Text around a cue word is a candidate block. A block compresses better with a template as its
 Zstandard dictionary the more of that template it contains, so the reduction in size ranks all
-templates at the speed of a compressor. The best few are then aligned with the block word by word,
-and one is accepted only if the exact differences are few and none changes the license.
+templates at the speed of a compressor. In that order they are aligned with the block word by word,
+and one is accepted only if the exact differences are few and none changes the license. A template
+is passed over only where the words that the block lacks prove that it cannot win.
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -46,9 +48,10 @@ class ScanRules:
     """What to look for, and how closely it must match.
 
     Blocks reach ``reach`` characters to either side of a cue. The ``shortlist`` best templates of
-    a block are aligned with it, and may differ in ``max_difference`` of their words. Case,
-    punctuation, spacing, "a" for "the", the spelling of "licence" and the way a version is written
-    never count as differences.
+    a block are always aligned with it, and the others if they could still win, so its size changes
+    only the work. A template may differ in ``max_difference`` of its words. Case, punctuation,
+    spacing, "a" for "the", the spelling of "licence" and the way a version is written never count
+    as differences.
     """
 
     templates: Sequence[Template] = TEMPLATES
@@ -141,17 +144,42 @@ class _Wording:
         dictionary.precompute_compress(level=_LEVEL)
         self._compressor = zstandard.ZstdCompressor(level=_LEVEL, dict_data=dictionary)
         self._own_saving = max(len(plain.compress(text)) - len(self._compressor.compress(text)), 1)
-        self._versions = {word for word in self.words if word[0].isdigit()}
+        self._decisive = DECISIVE_WORDS | {word for word in self.words if word[0].isdigit()}
+        self._counts = Counter(self.words)
 
     def reduction(self, block: bytes, plain_size: int) -> float:
         """The bytes that the template saves on a block, as a share of those it saves on itself."""
         return min((plain_size - len(self._compressor.compress(block))) / self._own_saving, 1.0)
 
+    def merit(self, differences: int) -> int:
+        """How much of a block this wording explains, if it is there with so many differences."""
+        return len(self.words) - 3 * differences
+
+    def could_exceed(self, merit: float, block: Counter, max_difference: float) -> bool:
+        """False only if no alignment can do better: each word the block lacks is a difference."""
+        lacking = {word: n - block[word] for word, n in self._counts.items() if n > block[word]}
+        fewest = sum(lacking.values())
+        return (
+            fewest <= int(max_difference * len(self.words))
+            and self._decisive.isdisjoint(lacking)
+            and self.merit(fewest) > merit
+        )
+
     def confirm(self, block: Sequence[str], max_difference: float) -> Alignment | None:
-        """Where the block has this wording, unless a difference would change the license."""
-        alignment = align(self.words, block, int(max_difference * len(self.words)))
-        changed = {word for pair in alignment.differences for word in pair} if alignment else set()
-        return None if changed & (DECISIVE_WORDS | self._versions) else alignment
+        """Where the block has this wording, with no difference that would change the license.
+
+        The closest stretch may be a near miss; then the search goes on to either side of it.
+        """
+        most_edits, pending = int(max_difference * len(self.words)), [(0, len(block))]
+        while pending:
+            low, high = pending.pop()
+            found = align(self.words, block[low:high], most_edits)
+            if found and found.start < found.end:
+                start, end = low + found.start, low + found.end
+                if all(map(self._decisive.isdisjoint, found.differences)):
+                    return Alignment(start, end, found.differences)
+                pending += [(low, start), (end, high)]
+        return None
 
 
 class _Scanner:
@@ -205,18 +233,17 @@ class _Scanner:
         block = _spelled(words)
         plain_size = len(self._plain.compress(block))
         reductions = {wording: wording.reduction(block, plain_size) for wording in self._wordings}
-        winners = sorted(reductions, key=reductions.get, reverse=True)[: self._rules.shortlist]
-        confirmed = {
-            wording: alignment
-            for wording in winners
-            if (alignment := wording.confirm(words, self._rules.max_difference))
-        }
-        if not confirmed:
-            return None
-        best = max(confirmed, key=lambda one: len(one.words) - 3 * len(confirmed[one].differences))
-        first, stop, differences = confirmed[best]
-        span = places[first][0], places[stop - 1][1]
-        return (*span, *best.template[:3], reductions[best], differences)
+        counts, allowed = Counter(words), self._rules.max_difference
+        best, merit = None, -np.inf
+        for rank, wording in enumerate(sorted(reductions, key=reductions.get, reverse=True)):
+            if rank >= self._rules.shortlist and not wording.could_exceed(merit, counts, allowed):
+                continue
+            found = wording.confirm(words, allowed)
+            if found and wording.merit(len(found.differences)) > merit:
+                span = places[found.start][0], places[found.end - 1][1]
+                best = (*span, *wording.template[:3], reductions[wording], found.differences)
+                merit = wording.merit(len(found.differences))
+        return best
 
 
 def _words(text: str, start: int, end: int) -> dict[tuple[int, int], str]:

@@ -107,6 +107,28 @@ def test_near_misses_are_not_confirmed(spark):
     assert findings(spark, texts) == [[]] * len(texts)
 
 
+def test_a_near_miss_does_not_hide_the_notice_beside_it(spark):
+    # These notices are made up for the test.
+    miss = "Text is licensed under the Creative Commons Attribution-NonCommercial-ShareAlike 2.5"
+    notices = {
+        "Photos: all rights reserved": "LicenseRef-All-Rights-Reserved",
+        "Code: released under the MIT License": "MIT",
+        "SPDX-License-Identifier: ISC": "ISC",
+        "Released under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0": (
+            "CC-BY-NC-SA-4.0"
+        ),
+    }
+    cases = {
+        text: [name]
+        for notice, name in notices.items()
+        for text in (f"{miss} License. {notice}.", f"{notice}. {miss} License.")
+    }
+    found = findings(spark, cases)
+    assert [[one["license"] for one in each] for each in found] == list(cases.values())
+    for shortlist in (0, len(TEMPLATES)):
+        assert found == findings(spark, cases, ScanRules(shortlist=shortlist))
+
+
 def test_a_long_run_of_notices_is_found_whole(spark):
     (found,) = findings(spark, ["Licensed under CC BY-SA 4.0, with thanks. " * 300])
     assert [one["start"] for one in found] == list(range(0, 42 * 300, 42))
