@@ -37,11 +37,18 @@ _HEX = tuple("%" * length for length in (16, 18, 20, 24, 32, 40, 64))
 _RANDOM = (*_HEX, "@" * 16, "@" * 24, "@" * 32, "^" * 26, "~" * 40, "~" * 43 + "=")
 _PASSWORDS = ("@" * 8, "@" * 12, "??????##!", "@@@@@!@@@@@", "????####??", "%" * 12, "Summer####!")
 _QUOTED_PASSWORDS = ("@@@@@@,@@@;(@)", "@@@@ @@@@@ @@@@@@", "@@(@@@#@@)@@", "@#@;@@@@@")
+_SHORT_PASSWORDS = ("??????#", "?????#", "????##", "???###", "@@#@@@@", "?#@@@", "S???#!", "?#Q?")
+_PUNCTUATED_PASSWORDS = ("@#@(@@@@@@@@", "@@@@@@@@,#@@", "@#;@@@@@)@@", "????(##)??!", "@@#@)@@")
 _MESSAGES = (
     *("Enter your password", "Password is required.", "The token has expired, sign in again"),
     *("???? ?? ???????", "S??????? ??? ?????.", "????? ????", "M??? ?? ?????, ??? (????)"),
 )
 _VARIABLES = ("?" * 8, "?" * 11, "?????????.", "?????_??????", "????.??????_???", "???_????????:")
+_SHORT_VALUES = (
+    *"None null true False nil str String int 0 1 -1 ## *** ... xxx $1 $PW {} [] { TODO".split(),
+    *("?", "??", "???", "????", "?????", "??????", "???????", "????.", "S????", "?[#]", "?.???"),
+)
+_CALLS = ("???(?????)", "get_token(????)", "?????.????(???,??)", "str(self.????)", "(?,?)")
 _UUID = "-".join("%" * length for length in (8, 4, 4, 4, 12))
 _PLACEHOLDERS = (
     *"changeme password123 your_api_key_here YOUR_TOKEN_HERE REDACTED undefined required".split(),
@@ -64,6 +71,7 @@ _SECRET_LEADS = (
     *("'password' => '", "token := ", "password        = ", "password == ", "/v1?api_key="),
 )
 _QUOTING_LEADS = ('password = "', '"password": "', 'passphrase => "', 'env["SECRET"] = "')
+_URL_LEADS = ("postgres://admin:", "https://deploy:", "redis://:")
 _OTHER_SECRET_LEADS = ("Authorization: Bearer ", "my api key is ", "use the token ")
 _DIGEST_LEADS = (
     *("commit ", "sha256: ", "md5=", 'checksum = "', "revision ", '"id": "', "request_id="),
@@ -85,12 +93,14 @@ _RECIPES = (
     (True, _SECRET_LEADS, _RANDOM, "", _PATHS),
     (True, _SECRET_LEADS + _OTHER_SECRET_LEADS * 3, (*_RANDOM, _UUID), "", _PATHS),
     (True, _SECRET_LEADS, _PASSWORDS, "", _PATHS),
+    (True, _SECRET_LEADS, _SHORT_PASSWORDS + _PUNCTUATED_PASSWORDS, "", _PATHS),
     (True, _QUOTING_LEADS, _QUOTED_PASSWORDS, '"', _PATHS),
     (True, ("<password>", "<apiKey>"), _PASSWORDS + _RANDOM, "</", _PATHS),
-    (True, ("postgres://admin:", "https://deploy:", "redis://:"), _PASSWORDS, "@host/db", _PATHS),
+    (True, _URL_LEADS, _PASSWORDS + _SHORT_PASSWORDS, "@host/db", _PATHS),
     (False, ("postgres://user:",), ("password", "changeme", "${DB_PASSWORD}"), "@host", _PATHS),
     (False, _SECRET_LEADS, _PLACEHOLDERS, "", _PATHS + _SAMPLE_PATHS),
     (False, _SECRET_LEADS, _VARIABLES, "", _PATHS + _SAMPLE_PATHS),
+    (False, _SECRET_LEADS, _SHORT_VALUES + _CALLS * 2, "", _PATHS),
     (False, _QUOTING_LEADS, _MESSAGES, '"', _PATHS + _SAMPLE_PATHS),
     (False, _SECRET_LEADS + _ANY_LEADS, _DOCUMENTED + _PLACEHOLDERS[-2:], "", _PATHS),
     (False, _SECRET_LEADS, _PASSWORDS, "", _SAMPLE_PATHS),

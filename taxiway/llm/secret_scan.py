@@ -46,14 +46,18 @@ _IN_TAG = rf">(?<={_NAME}.)(?=[^\s<>]++</)"
 _IN_URL = r"://[^\s:/@]{0,64}+:(?=[^\s@/]++@)"
 _LEAD = f"{_ASSIGNED}|{_IN_TAG}|{_IN_URL}"
 
-# A value ends at its closing quote, unless that would hide another candidate inside it. A bare one
-# ends before a URL's next parameter or a closing tag.
-_URL_PASSWORD = r"(?<=:)[^\s@/]{6,256}+(?=@)"
+# A value of any length ends at its closing quote, unless that would hide another candidate inside
+# it. A bare one runs through commas, semicolons and brackets, except those that end it or stand
+# before the next field, a chained call or an issued token. It also ends before a URL's next
+# parameter or a closing tag.
+_URL_PASSWORD = r"[^\s@/]++"
 _NESTED = rf"{_LEAD}|[^\w+/-][\w+/-]{{16}}"
 _QUOTED = "|".join(
-    rf"(?<={quote})(?:(?!{_NESTED})[^{quote}\r\n]){{8,}}+(?={quote})" for quote in "\"'"
+    rf"(?<={quote})(?:(?!{_NESTED})[^{quote}\r\n])++(?={quote})" for quote in "\"'"
 )
-_BARE = r"""(?:(?!&\w{1,32}=|</)[^\s"',;()]){8,}+"""
+_FIELD = r"(?:[A-Za-z_.-]{2,}+\d*+|(?<=;)[A-Z][a-z]++ [A-Z]\w*+)[=:]"
+_NEXT = rf"{_FIELD}|(?<=\))\.\w++\(|{_ISSUER}"
+_BARE = rf"""(?:(?:[,;()]++(?!{_NEXT}))?+(?!&\w{{1,32}}=|</)[^\s"',;()])++"""
 
 # Header fields, then lines of Base64, which in source code may be quoted, joined and escaped.
 _KEY_LABEL = "[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
@@ -67,8 +71,9 @@ _WEB_TOKEN = r"eyJ[\w-]++\.[\w-]++\.[\w-]++"
 _GENERATED = rf"(?={_ISSUER}|[\w+/-]*?(?:\d|[a-z][A-Z]))[\w+/-]++={{0,2}}"
 
 # Group 1 is what leads up to the candidate, and the rest of the match is the candidate itself.
+# The empty group 2 is set only in a URL, so that no other value ends at an "@".
 _CANDIDATE = (
-    rf"({_LEAD})(?:{_PRIVATE_KEY}|{_URL_PASSWORD}|{_QUOTED}|{_BARE})"
+    rf"({_ASSIGNED}|{_IN_TAG}|{_IN_URL}())(?:{_PRIVATE_KEY}|\2{_URL_PASSWORD}|{_QUOTED}|{_BARE})"
     rf"|(?<![\w+/-])(?:{_PRIVATE_KEY}|(?=[\w+/-]{{16}})(?:{_WEB_TOKEN}|{_GENERATED}))"
 )
 
