@@ -5,7 +5,6 @@ its most common words. A document is compared with it by Jensen-Shannon distance
 shouting, tables and word salad lie far from the reference, and so does text in another language.
 """
 
-import json
 import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -19,7 +18,6 @@ from pyspark.sql import functions as F
 from taxiway.llm.arrays import covered, mix, owners_of, repeated, runs, small_batches, text_slices
 from taxiway.llm.settings import use_small_arrow_batches
 from taxiway.llm.words import Words, is_space
-from taxiway.sources.scratch import materialize
 
 SYMBOLS = b"#*$%&|<>"
 
@@ -42,6 +40,9 @@ CHARACTER_CLASSES = {
 
 _BYTES = np.arange(256, dtype=np.uint8)
 _IN_CLASS = np.stack([np.isin(_BYTES, list(each)) for each in CHARACTER_CLASSES.values()], axis=1)
+_IS_LETTER = np.isin(
+    list(CHARACTER_CLASSES), ["lower", "accented", "other alphabet", "ideographic"]
+)
 _STARTS_WORD_CHARACTER = ~is_space(_BYTES) & (_BYTES >> 6 != 2)
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -111,15 +112,23 @@ def apply_quality_rules(
     ``base_failed`` marks texts too short or too repetitive to judge by their histograms. ``kept``
     marks the others whose ``char_distance`` and ``word_distance`` are within the limits.
 
-    A null text counts as empty, and fails. Distances are null for a text without words, and where
-    ``lang`` is null or has no reference; then the base rules alone decide. Each row is judged on
-    its own and in full, whatever its id and length, so the result has exactly the input's rows.
+    A text whose ``lang`` is null is judged as one of the language that it is nearest to. One whose
+    ``lang`` has no reference is judged by its characters against the nearest reference, with the
+    letters of all scripts as one class; its ``word_distance`` is null, since another language's
+    words say nothing about it. Without any reference, every text is judged in that way against the
+    characters of all documents together.
+
+    A null text counts as empty, and fails. Distances are null for a text without words. Each row is
+    judged in full, whatever its id and length, so the result has exactly the input's rows.
     """
     use_small_arrow_batches(documents.sparkSession)
-    known = materialize(references.select("lang", F.to_json(F.struct("*")).alias("reference")))
-    rows = documents.select(F.struct("*").alias("row"))
-    measured = rows.join(known, F.col("row.lang") == F.col("lang"), "left").select(
-        "row", _measure(F.col("row.text"), F.col("reference")).alias("measures")
+    known, lang = references.collect(), F.col("row.lang")
+    if not known:
+        pooled = documents.select("text", F.lit("all").alias("lang"))
+        known, lang = language_references(pooled, min_words=1).collect(), F.lit("unknown")
+    by_language = {row.lang: row.asDict() for row in sorted(known, key=lambda row: row.lang)}
+    measured = documents.select(F.struct("*").alias("row")).select(
+        "row", _measure(F.col("row.text"), lang, by_language).alias("measures")
     )
     measures = F.col("measures")
     n_words = measures["n_words"]
@@ -187,18 +196,18 @@ def _batch_counts(batch: pa.RecordBatch) -> list[pa.Table]:
     ]
 
 
-def _measure(text: Column, reference: Column) -> Column:
+def _measure(text: Column, lang: Column, references: dict[str, dict]) -> Column:
     fields = [*(f"{name} long" for name in _COUNTS), *(f"{name} double" for name in _DISTANCES)]
 
     @F.arrow_udf(", ".join(fields))
-    def quality_measures(texts: pa.Array, references: pa.Array) -> pa.Array:
-        parts = [_measures(texts[part], references[part]) for part in text_slices(texts)]
+    def quality_measures(texts: pa.Array, langs: pa.Array) -> pa.Array:
+        parts = [_measures(texts[part], langs[part], references) for part in text_slices(texts)]
         return pa.concat_arrays(parts)
 
-    return quality_measures(text, reference)
+    return quality_measures(text, lang)
 
 
-def _measures(texts: pa.Array, references: pa.Array) -> pa.StructArray:
+def _measures(texts: pa.Array, langs: pa.Array, references: dict[str, dict]) -> pa.StructArray:
     words = Words(texts)
     byte_counts = _byte_counts(words)
     counts = [
@@ -208,18 +217,42 @@ def _measures(texts: pa.Array, references: pa.Array) -> pa.StructArray:
         _duplicate_lines(words),
         _repeated_words(words),
     ]
-    distances = np.full((len(_DISTANCES), len(texts)), np.nan)
-    languages = references.dictionary_encode()
-    language = np.where(words.counts > 0, languages.indices.fill_null(-1).to_numpy(), -1)
-    for number, reference in enumerate(map(json.loads, languages.dictionary.to_pylist())):
-        chosen = language == number
-        usual = np.array([reference["characters"].get(name, 0) for name in CHARACTER_CLASSES])
-        distances[0, chosen] = jensen_shannon_distance(byte_counts[chosen] @ _IN_CLASS, usual)
-        distances[1, chosen] = _word_distances(words, chosen, reference)
+    distances = _distances(words, byte_counts @ _IN_CLASS, langs.to_pylist(), references)
     columns = [*counts, *(pa.array(values, mask=np.isnan(values)) for values in distances)]
     return pa.StructArray.from_arrays(columns, [*_COUNTS, *_DISTANCES])
 
 
+def _distances(
+    words: Words, classes: np.ndarray, langs: list[str | None], references: dict[str, dict]
+) -> np.ndarray:
+    """Each text's distances from the reference of its language, or else from the nearest one."""
+    names, has_words = np.array(langs, object), words.counts > 0
+    unnamed = np.array([lang is None for lang in langs])
+    foreign = has_words & ~unnamed & np.array([lang not in references for lang in langs])
+    distances = np.full((len(_DISTANCES), len(langs)), np.nan)
+    nearest = np.full(len(langs), np.inf)
+    for lang, reference in references.items():
+        found = np.full_like(distances, np.nan)
+        usual = np.array([reference["characters"].get(name, 0) for name in CHARACTER_CLASSES])
+        chosen = has_words & (unnamed | (names == lang))
+        if chosen.any():
+            found[0, chosen] = jensen_shannon_distance(classes[chosen], usual)
+            found[1, chosen] = _word_distances(words, chosen, reference)
+        if foreign.any():
+            own = _in_any_script(classes[foreign])
+            found[0, foreign] = jensen_shannon_distance(own, _in_any_script(usual))
+        overall = np.hypot(found[0], np.nan_to_num(found[1]))
+        nearer = overall < nearest
+        distances[:, nearer], nearest[nearer] = found[:, nearer], overall[nearer]
+    return distances
+
+
+def _in_any_script(classes: np.ndarray) -> np.ndarray:
+    """Counts by class of character, with the letters of all scripts as one class."""
+    letters = classes[..., _IS_LETTER].sum(axis=-1, keepdims=True)
+    return np.concatenate([letters, classes[..., ~_IS_LETTER]], axis=-1)
+
+
 def _byte_counts(words: Words) -> np.ndarray:
     """How often each text holds each byte."""
     bounds = pairwise(words.text_offsets.tolist())

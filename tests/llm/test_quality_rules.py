@@ -84,14 +84,47 @@ def test_guards_and_verdicts(spark, references):
         ("en", [word.upper() for word in words], False, False),
         ("en", [f"{word}###" for word in words], False, False),
         ("en", [f"{a}x{b} e" for a, b in zip(words, reversed(words))], False, False),
-        ("xx", [word.upper() for word in words], False, True),
-        (None, distinct + distinct[:25], False, True),
+        ("xx", words, False, True),
+        ("xx", [word.upper() for word in words], False, False),
+        (None, words, False, True),
+        (None, distinct + distinct[:25], False, False),
         (None, distinct[:74] + distinct[:25], True, False),
     ]
     rows = [(n, " ".join(text), lang, None, None) for n, (lang, text, *_) in enumerate(cases)]
     judged = apply_quality_rules(table(spark, "documents", rows), references).orderBy("doc_id")
     found = rows_of(judged.select("base_failed", "kept", F.isnull("word_distance")))
-    assert found == [(failed, kept, lang != "en") for lang, _, failed, kept in cases]
+    assert found == [(failed, kept, lang == "xx") for lang, _, failed, kept in cases]
+
+
+def test_texts_without_a_reference_are_judged_by_the_nearest(spark, corpus):
+    # Made up for the test: a second language, a third script, and corrupted copies of a text.
+    second = {letter: 97 + (letter + 1) % 26 for letter in range(97, 123)}
+    cyrillic = {letter: letter + 975 for letter in range(97, 123)}
+    known = [(0, text, "en", None, None) for text in corpus]
+    known += [(0, text.translate(second), "zz", None, None) for text in corpus]
+    text = prose(random.Random(3), 400)
+    spoiled = [text.upper(), text.replace(" ", "### ")]
+    cases = [
+        ("zz", text.translate(second), True),
+        (None, text.translate(second), True),
+        (None, text, True),
+        ("xx", text.translate(cyrillic), True),
+        *((lang, bad, False) for lang in (None, "xx") for bad in spoiled),
+    ]
+    rows = [(n, text, lang, None, None) for n, (lang, text, _) in enumerate(cases)]
+    references = language_references(table(spark, "documents", known))
+    judged = apply_quality_rules(table(spark, "documents", rows), references).orderBy("doc_id")
+    found = rows_of(judged.select("kept", "char_distance", "word_distance"))
+    assert [kept for kept, *_ in found] == [kept for *_, kept in cases]
+    assert found[1] == pytest.approx(found[0])
+
+
+def test_a_corpus_without_languages_is_judged_by_its_own_characters(spark, corpus):
+    # The shouting copy is made up for the test.
+    rows = [(n, text, None, None, None) for n, text in enumerate([corpus[0].upper(), *corpus])]
+    unlabelled = table(spark, "documents", rows)
+    judged = apply_quality_rules(unlabelled, language_references(unlabelled))
+    assert rows_of(judged.where("NOT kept").select("doc_id")) == [(0,)]
 
 
 def test_good_sample_documents_stay_and_bad_ones_go(spark, large_sample_dir):
