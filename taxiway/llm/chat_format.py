@@ -33,6 +33,7 @@ _OPENERS = {role: opener for role, (opener, _) in MARKS.items()}
 _CLOSERS = {role: closer for role, (_, closer) in MARKS.items()}
 _CONTROLS = (BEGIN, NEXT, ROLE, SAYS, END_ROLE, *_OPENERS.values(), *_CLOSERS.values())
 _ORDER = ("unnumbered", "turn", "role", "text")
+_NEIGHBOURS = ("role_before", "role_after")
 
 
 def format_conversations(turns: DataFrame, turns_per_part: int = 256) -> DataFrame:
@@ -41,7 +42,9 @@ def format_conversations(turns: DataFrame, turns_per_part: int = 256) -> DataFra
     Returns ``conv_id``, ``part``, ``n_messages``, the formatted ``text``, and ``loss_spans``: where
     each assistant text stands in it, as half-open offsets in code points. A conversation is one
     row, unless it has over ``turns_per_part`` turns; then it goes on in parts numbered from 0,
-    which are formatted by different tasks.
+    which are formatted by different tasks. Joined in order, the parts are exactly the text of the
+    whole conversation. Spans count from the start of their part, and a message counts in the part
+    where it begins.
 
     A null text or role counts as empty, and no text is cut. Rows without a turn number come last,
     and ties are ordered by role and text. A repeated row is a repeated turn. Rows without
@@ -53,35 +56,56 @@ def format_conversations(turns: DataFrame, turns_per_part: int = 256) -> DataFra
         "turn",
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
+    turn = F.when(F.isnotnull("role"), F.struct(*_ORDER))
     collected = (
         _with_parts(rows, turns_per_part)
         .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list(F.struct(*_ORDER))).alias("turns"))
+        .agg(
+            F.sort_array(F.collect_list(turn)).alias("turns"),
+            *(F.max(name).alias(name) for name in _NEIGHBOURS),
+        )
+        .where(F.size("turns") > 0)
+    )
+    merged = collected.select(
+        "conv_id",
+        "part",
+        _merge_turns(F.col("turns")).alias("messages"),
+        F.equal_null("role_before", F.element_at("turns.role", 1)).alias("continued"),
+        F.equal_null("role_after", F.element_at("turns.role", -1)).alias("unfinished"),
     )
-    merged = collected.select("conv_id", "part", _merge_turns(F.col("turns")).alias("messages"))
-    segmented = merged.withColumn("segments", F.flatten(F.transform("messages", _segments)))
+
+    def segments_of(message: Column, position: Column) -> Column:
+        is_first, is_last = position == 0, position == F.size("messages") - 1
+        return _segments(message, is_first & F.col("continued"), is_last & F.col("unfinished"))
+
+    segmented = merged.withColumn("segments", F.flatten(F.transform("messages", segments_of)))
+    begin = F.when(F.col("part") == 0, BEGIN).otherwise("")
     return segmented.select(
         "conv_id",
         "part",
-        F.size("messages").alias("n_messages"),
-        F.concat(F.lit(BEGIN), F.array_join("segments.text", "")).alias("text"),
-        _loss_spans(F.col("segments")).alias("loss_spans"),
+        (F.size("messages") - F.col("continued").cast("int")).alias("n_messages"),
+        F.concat(begin, F.array_join("segments.text", "")).alias("text"),
+        _loss_spans(F.col("segments"), F.length(begin)).alias("loss_spans"),
     )
 
 
 def read_turns(formatted: Column) -> Column:
-    """The ``(role, text)`` turns of a formatted text, as they were before merging and escaping."""
+    """The ``(role, text)`` turns of a formatted text, as they were before merging and escaping.
+
+    In a part read on its own, the turns that continue a message of the part before have no role.
+    """
 
     def turns_of(message: Column) -> Column:
         named = F.substr(F.substring_index(message, SAYS, 1), F.lit(len(ROLE) + 1))
         opener = F.regexp_extract(message, rf"\A(?:{_any_of(*_OPENERS.values())})", 0)
         role = switch(opener, {mark: role for role, mark in _OPENERS.items()}, unescape(named))
-        body = F.split(message, _any_of(*_OPENERS.values(), SAYS), 2)[1]
+        role = F.when(~message.startswith(NEXT), role)
+        body = F.split(message, _any_of(*_OPENERS.values(), SAYS, NEXT), 2)[1]
         texts = F.transform(F.split(body, _any_of(NEXT)), unescape)
-        roles = F.array_repeat(role, F.regexp_count(message, F.lit(_any_of(NEXT))) + 1)
+        roles = F.array_repeat(role, F.regexp_count(body, F.lit(_any_of(NEXT))) + 1)
         return F.zip_with(roles, texts, lambda a, b: F.struct(a.alias("role"), b.alias("text")))
 
-    body = F.substr(formatted, F.lit(len(BEGIN) + 1))
+    body = F.substr(formatted, F.when(formatted.startswith(BEGIN), len(BEGIN) + 1).otherwise(1))
     messages = F.array_remove(F.split(body, _any_of(*_CLOSERS.values(), END_ROLE)), "")
     return F.flatten(F.transform(messages, turns_of))
 
@@ -106,27 +130,23 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     def lines(turn: Column) -> Column:
         return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
 
-    parsed = formatted.withColumn("turns", read_turns(F.col("text")))
-    part = F.struct(
-        "part",
-        F.array_join(F.transform("turns", lines), "").alias("lines"),
-        learned_text(F.col("text"), F.col("loss_spans")).alias("learned"),
-    )
-    sizes = {"n_turns": F.size("turns"), "formatted_chars": F.length("text")}
+    learned = learned_text(F.col("text"), F.col("loss_spans"))
+    part = F.struct("part", "text", learned.alias("learned"))
     whole = (
-        parsed.withColumns({**sizes, "part": part})
+        formatted.withColumns({"formatted_chars": F.length("text"), "part": part})
         .repartition("conv_id")
         .groupBy("conv_id")
         .agg(
-            *(F.sum(name).alias(name) for name in (*sizes, "n_messages")),
+            *(F.sum(name).alias(name) for name in ("formatted_chars", "n_messages")),
             F.sort_array(F.collect_list("part")).alias("parts"),
         )
-        .withColumn("learned", F.array_join("parts.learned", ""))
+        .withColumns({name: F.array_join(f"parts.{name}", "") for name in ("text", "learned")})
+        .withColumn("turns", read_turns(F.col("text")))
     )
     return whole.select(
         "conv_id",
-        "n_turns",
-        F.sha2(F.array_join("parts.lines", ""), 256).alias("turns_sha256"),
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(F.transform("turns", lines), ""), 256).alias("turns_sha256"),
         F.length("learned").cast("long").alias("loss_chars"),
         F.sha2("learned", 256).alias("loss_sha256"),
         "formatted_chars",
@@ -158,16 +178,29 @@ def _any_of(*strings: str) -> str:
 
 
 def _with_parts(rows: DataFrame, size: int) -> DataFrame:
-    """Number the turns of long conversations in blocks, so that none is sorted by one task."""
+    """Number the turns of long conversations in blocks, so that none is sorted by one task.
+
+    A turn beside a cut also tells the part across it its role, in a row that holds no turn.
+    """
+    uncut = {"part": F.lit(0).cast("long")} | dict.fromkeys(_NEIGHBOURS, F.lit(None).cast("string"))
     counts = rows.groupBy("conv_id").count()
     long = Staged(counts.where(F.col("count") > size).select("conv_id"), found=F.count("*"))
     if not long.metrics["found"]:
-        return rows.withColumn("part", F.lit(0).cast("long"))
+        return rows.withColumns(uncut)
     ordered = OrderedGroups.of(skew_join(rows, long.rows, "conv_id", "semi"), "conv_id", _ORDER)
     ranked = ordered.with_running_sum(rank=F.lit(1)).rows
-    parts = ranked.select(*rows.columns, whole_quotient(F.col("rank") - 1, size).alias("part"))
-    short = skew_join(rows, long.rows, "conv_id", "anti")
-    return parts.unionByName(short.withColumn("part", F.lit(0)))
+    rank, role = F.col("rank"), F.col("role")
+    part = whole_quotient(rank - 1, size)
+    ends = ranked.where(rank % size == 0).select(
+        "conv_id", (part + 1).alias("part"), role.alias("role_before")
+    )
+    starts = ranked.where(((rank - 1) % size == 0) & (part > 0)).select(
+        "conv_id", (part - 1).alias("part"), role.alias("role_after")
+    )
+    parts = skew_join(rows, long.rows, "conv_id", "anti").withColumns(uncut)
+    for more in (ranked.select(*rows.columns, part.alias("part")), ends, starts):
+        parts = parts.unionByName(more, allowMissingColumns=True)
+    return parts
 
 
 def _merge_turns(turns: Column) -> Column:
@@ -184,8 +217,12 @@ def _merge_turns(turns: Column) -> Column:
     return F.aggregate(turns, none, add)
 
 
-def _segments(message: Column) -> Column:
-    """A message as ``(text, learned)`` pieces: a mark before each of its texts, and one after."""
+def _segments(message: Column, continued: Column, unfinished: Column) -> Column:
+    """A message as ``(text, learned)`` pieces: a mark before each of its texts, and one after.
+
+    One that is ``continued`` from the part before is not opened again, and an ``unfinished`` one is
+    left for a later part to close.
+    """
     role = message["role"]
     opener = switch(role, _OPENERS, F.concat(F.lit(ROLE), escape(role), F.lit(SAYS)))
 
@@ -193,14 +230,14 @@ def _segments(message: Column) -> Column:
         return F.struct(text.alias("text"), F.lit(learned).alias("learned"))
 
     def marked(text: Column, position: Column) -> Column:
-        mark = F.when(position == 0, opener).otherwise(NEXT)
+        mark = F.when((position == 0) & ~continued, opener).otherwise(NEXT)
         return F.array(segment(mark), segment(escape(text), role == LEARNED_ROLE))
 
-    closer = segment(switch(role, _CLOSERS, END_ROLE))
+    closer = segment(F.when(unfinished, "").otherwise(switch(role, _CLOSERS, END_ROLE)))
     return F.array_append(F.flatten(F.transform(message["texts"], marked)), closer)
 
 
-def _loss_spans(segments: Column) -> Column:
+def _loss_spans(segments: Column, offset: Column) -> Column:
     def advance(so_far: Column, segment: Column) -> Column:
         end = (so_far["end"] + F.length(segment["text"])).alias("end")
         more = F.array_append(so_far["spans"], F.struct(so_far["end"].alias("start"), end))
@@ -208,5 +245,5 @@ def _loss_spans(segments: Column) -> Column:
         return F.struct(end, spans.alias("spans"))
 
     none = F.array().cast("array<struct<start: int, end: int>>")
-    start = F.struct(F.lit(len(BEGIN)).alias("end"), none.alias("spans"))
+    start = F.struct(offset.alias("end"), none.alias("spans"))
     return F.aggregate(segments, start, advance)["spans"]

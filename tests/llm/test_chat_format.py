@@ -55,9 +55,16 @@ def test_hostile_turns_are_read_back_exactly(spark, turns_per_part):
     turns = table(spark, "conversations", rng.sample(rows, len(rows)))
     formatted = format_conversations(turns, turns_per_part)
 
+    def read_alone(chat, at):
+        part, open_role = [], chat[at - 1][0] if at else None
+        for role, text in chat[at : at + turns_per_part]:
+            open_role = role if role == open_role else None
+            part.append((role if open_role is None else None, text))
+        return part
+
     read = rows_of(formatted.select("conv_id", "part", read_turns(F.col("text"))))
     assert {(n, part): [tuple(one.values()) for one in found] for n, part, found in read} == {
-        (n, at // turns_per_part): chat[at : at + turns_per_part]
+        (n, at // turns_per_part): read_alone(chat, at)
         for n, chat in chats.items()
         for at in range(0, len(chat), turns_per_part)
     }
@@ -72,6 +79,30 @@ def test_hostile_turns_are_read_back_exactly(spark, turns_per_part):
     )
 
 
+@pytest.mark.parametrize("turns_per_part", [1, 256])
+def test_parts_join_to_exactly_the_uncut_conversation(spark, turns_per_part):
+    rng = random.Random(1)
+    roles = {
+        1: rng.choices(["user", "assistant", "assistant", "tool", None], k=600),
+        2: ["user"] + ["assistant"] * 767,
+        3: ["user", "assistant"] * 256,
+    }
+    rows = [(n, at, role, rng.choice(FRAGMENTS)) for n in roles for at, role in enumerate(roles[n])]
+    turns = table(spark, "conversations", rows)
+    cut, uncut = format_conversations(turns, turns_per_part), format_conversations(turns, 1000)
+
+    def joined(formatted):
+        whole = dict.fromkeys(roles, ("", []))
+        for n, _, _, text, spans in sorted(rows_of(formatted)):
+            before, mask = whole[n]
+            moved = [(span["start"] + len(before), span["end"] + len(before)) for span in spans]
+            whole[n] = before + text, mask + moved
+        return whole
+
+    assert joined(cut) == joined(uncut)
+    assert_rows(conversation_digests(cut), rows_of(conversation_digests(uncut)))
+
+
 def test_nulls_ties_and_repeated_rows(spark):
     rows = [
         (1, None, "user", "last"),
