@@ -3,8 +3,7 @@
 from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from taxiway.functions.columns import switch
 from taxiway.functions.incidents import affected_resources
 from taxiway.functions.times import MINUTE, elapsed, time_literal
 from taxiway.models.predictor import TRAIN_UNTIL, Predictor, feature_names
+from taxiway.models.word_counts import WordCountClassifier
 from taxiway.sources.dataset import read_table
 from taxiway.sources.scratch import Staged, materialize, new_folder
 from taxiway.transforms.documents import reported_incidents
@@ -47,27 +47,6 @@ def _fit_log_minutes(examples: DataFrame) -> PipelineModel | None:
         return None if rows.isEmpty() else Pipeline(stages=stages).fit(rows)
 
 
-def _description_features() -> dict[str, Column]:
-    """The words, and one that every description has, so that the vocabulary is never empty."""
-    words = F.regexp_extract_all(F.lower("descripcion"), F.lit(r"[\p{L}\p{M}]+"), 0)
-    return {"words": F.array_append(words, "*")}
-
-
-def _fit_word_counts(examples: DataFrame) -> PipelineModel | None:
-    """Naive Bayes on which words occur, so that padding a description does not outvote it."""
-    types = sorted(row.label for row in examples.select("label").distinct().collect())
-    if not types:
-        return None
-    numbered = examples.withColumn("label", switch("label", {t: n for n, t in enumerate(types)}))
-    stages = [
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=2**31 - 1, binary=True),
-        # Smoothing is added to every word of every type; much more would swamp the rare types.
-        NaiveBayes(smoothing=0.1),
-        IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types),
-    ]
-    return Pipeline(stages=stages).fit(numbered)
-
-
 REPAIR_TIME = Predictor(
     "tiempo_reparacion",
     _report_features,
@@ -75,13 +54,7 @@ REPAIR_TIME = Predictor(
     lambda: F.exp("prediction"),
     fallback="CAST(NULL AS DOUBLE)",
 )
-INCIDENT_TYPE = Predictor(
-    "tipo_incidencia",
-    _description_features,
-    _fit_word_counts,
-    lambda: F.col("predicted_type"),
-    fallback="CAST(NULL AS STRING)",
-)
+INCIDENT_TYPE = WordCountClassifier("tipo_incidencia", "descripcion")
 
 
 def predict_repair_time(

@@ -1,5 +1,8 @@
 """Models are tested on held-out rows, and must not see anything of those rows' outcomes."""
 
+import math
+import random
+from collections import Counter
 from datetime import timedelta
 
 import numpy as np
@@ -247,6 +250,35 @@ def test_the_newest_saved_model_scores_new_rows_whatever_their_case(spark, tmp_p
     assert_rows(scored, [("ANDÉN", labels.FLOOD), ("señal débil", labels.RADAR_FAILURE)])
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_incident_types_are_scored_from_a_table_of_counts_as_by_naive_bayes(spark, tmp_path):
+    # The descriptions are made up for the test.
+    rng = random.Random(0)
+
+    def description(letters):
+        return " ".join("".join(rng.choices(letters, k=3)) for _ in range(rng.randrange(12)))
+
+    past = [(description("abcde"), rng.choice("xxyyyz")) for _ in range(300)]
+    later = [description("abcdef") for _ in range(100)] * 2
+    counts = Counter((word, kind) for text, kind in past for word in {*text.split(), "*"})
+    vocabulary = {word for word, _ in counts}
+
+    def likelihood(text, kind):
+        total = sum(counts[word, kind] + 0.1 for word in vocabulary)
+        known = {*text.split(), "*"} & vocabulary
+        shares = ((counts[word, kind] + 0.1) / total for word in known)
+        return math.prod(shares, start=counts["*", kind] + 0.1)
+
+    examples = small_frame(spark, past, "descripcion string, kind string")
+    model = INCIDENT_TYPE.train(examples, examples["kind"], str(tmp_path))
+    assert_rows(model, [(*key, count) for key, count in counts.items()])
+    rows = small_frame(spark, [(text,) for text in later], "descripcion string")
+    assert_rows(
+        INCIDENT_TYPE.score(model, rows, "tipo"),
+        [(text, max("xyz", key=lambda kind: likelihood(text, kind))) for text in later],
+    )
+
+
 @pytest.mark.parametrize("month", ["03", "09"])
 def test_a_burst_of_incidents_warns_in_any_season_but_copies_do_not(spark, tmp_path, month):
     steady = [incident(n, f"{month}-{n:02d}", resources=range(40)) for n in range(1, 31)]
