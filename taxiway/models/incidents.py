@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxiway import labels
-from taxiway.functions.columns import switch
 from taxiway.functions.incidents import affected_resources
 from taxiway.functions.times import MINUTE, elapsed, time_literal
 from taxiway.models.predictor import TRAIN_UNTIL, Predictor, feature_names
