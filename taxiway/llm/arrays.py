@@ -65,6 +65,18 @@ def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.cumsum(opened - closed)[:size] > 0
 
 
+def merged_intervals(
+    groups: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each group's half-open intervals in order, with those that overlap or touch made one."""
+    order = np.lexsort((starts, groups))
+    groups, starts, ends = groups[order], starts[order], ends[order]
+    apart = owners_of(runs(groups)[1]) * (int(ends.max(initial=0)) + 1)
+    reach = np.maximum.accumulate(ends + apart)
+    heads, sizes = runs(np.cumsum(starts + apart > np.roll(reach, 1)))
+    return groups[heads], starts[heads], reach[heads + sizes - 1] - apart[heads]
+
+
 def sort_groups(values: np.ndarray, counts: np.ndarray) -> None:
     """Sort each of consecutive groups in place."""
     for start, end in pairwise(offsets_of(counts).tolist()):

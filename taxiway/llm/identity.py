@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taxiway.sources.scratch import Staged
+
 
 def text_hash(documents: DataFrame) -> Column:
     """What tells documents apart where ``doc_id`` is missing or repeated."""
@@ -13,3 +15,17 @@ def same_document(documents: DataFrame, findings: DataFrame) -> Column:
     """The join condition for findings that carry ``doc_id`` and ``text_hash``."""
     same_text = F.xxhash64(documents["text"]) == findings["text_hash"]
     return documents["doc_id"].eqNullSafe(findings["doc_id"]) & same_text
+
+
+def split_by_repeated_id(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that have their ``doc_id`` to themselves, and the others. Null is an id like any.
+
+    Only the ids are read to find out, so a corpus with a proper key is passed on untouched.
+    """
+    ids = documents.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
+    repeated = Staged(ids, count=F.count("*"))
+    if not repeated.metrics["count"]:
+        repeated.discard()
+        return documents, documents.limit(0)
+    same = documents["doc_id"].eqNullSafe(repeated.rows["doc_id"])
+    return documents.join(repeated.rows, same, "anti"), documents.join(repeated.rows, same, "semi")

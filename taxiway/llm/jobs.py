@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from taxiway.llm.chat_format import format_conversations
 from taxiway.llm.decontamination import contamination_report, find_passages
+from taxiway.llm.filter_audit import audit_filters, measure_documents, with_marks
+from taxiway.llm.importance import Features, draw_by_importance, fit_importance
 from taxiway.llm.jaccard_join import similarity_classes
 from taxiway.llm.license_scan import scan_licenses
 from taxiway.llm.packing import cut_into_pieces, place_pieces
@@ -16,6 +18,7 @@ from taxiway.llm.quality_rules import apply_quality_rules, language_references
 from taxiway.llm.secret_examples import starter_findings
 from taxiway.llm.secret_scan import Forest, find_secrets, train_forest
 from taxiway.llm.substring_dedup import remove_repeated_substrings
+from taxiway.llm.suffix_dedup import remove_later_repeats
 from taxiway.llm.token_store import read_token_store, write_token_store
 from taxiway.llm.tokens import Vocabulary
 from taxiway.sources import folders
@@ -111,6 +114,46 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_classes(documents, shingle_words=4, threshold=0.85).drop("text_hash")
 
 
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 100 bytes that stood earlier, and a digest of the rest."""
+    cleaned = remove_later_repeats(discover_table(spark, data_dir, "documents"), window=100)
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark's words, and its rank in a draw of a tenth."""
+    documents = discover_table(spark, data_dir, "documents")
+    target = discover_table(spark, data_dir, "benchmark")
+    model = fit_importance(documents, target, Features(max_words=1, buckets=10_000))
+    draw = draw_by_importance(documents, model, percent=10, min_words=20, seed=2024)
+    return draw.drop("n_words", "text_hash")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each language in each of their orders, good and toxic too.
+
+    A rejects short texts, B repetitive ones, C shouting, D markup symbols and E exact copies.
+    """
+    measured = measure_documents(discover_table(spark, data_dir, "documents"), F.col("lang"))
+    labels = discover_table(spark, data_dir, "labels")
+    marked = with_marks(measured, labels, good=F.col("quality") == 1, toxic=F.col("toxic") == 1)
+    failures = {
+        "A": F.col("n_words") < 200,
+        "B": 100 * F.col("n_distinct_words") < 50 * F.col("n_words"),
+        "C": 100 * F.col("n_capitals") > 3 * F.col("n_chars"),
+        "D": F.col("has_symbol"),
+        "E": F.col("is_copy"),
+    }
+    losses = {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")}
+    return audit_filters(marked, failures, F.col("part"), losses)
+
+
 JOBS = {
     job.__name__: job
     for job in (
@@ -124,6 +167,9 @@ JOBS = {
         sequence_packing,
         quality_scores,
         near_duplicate_classes,
+        suffix_dedup,
+        importance_resampling,
+        filter_interactions,
     )
 }
 

@@ -1,13 +1,15 @@
 """Slow, obvious versions of the operators, on dictionaries of texts."""
 
 import hashlib
+import math
 import os
 import re
 import struct
+import zlib
 from collections import Counter
 from fractions import Fraction
 from functools import cache
-from itertools import combinations
+from itertools import combinations, groupby, permutations
 from pathlib import Path
 
 from tokenizers import Tokenizer
@@ -143,3 +145,66 @@ def packed_lengths(lengths: list[int], capacity: int) -> list[list[int]]:
         else:
             bins.append([length])
     return bins
+
+
+def later_repeats(texts: list[str | None], size: int) -> list[tuple[bytes, list[dict]]]:
+    """For texts in corpus order: the bytes that stay, and the spans that go."""
+    seen, results = set(), []
+    for text in texts:
+        data = (text or "").encode()
+        gone = bytearray(len(data))
+        for at in range(len(data) - size + 1):
+            if data[at : at + size] in seen:
+                gone[at : at + size] = b"\1" * size
+            seen.add(data[at : at + size])
+        stretches = [list(run) for cut, run in groupby(range(len(data)), gone.__getitem__) if cut]
+        kept = bytes(byte for byte, cut in zip(data, gone, strict=True) if not cut)
+        results.append((kept, [{"start": run[0], "end": run[-1] + 1} for run in stretches]))
+    return results
+
+
+def feature_buckets(text: str | None, max_words: int, buckets: int) -> list[int]:
+    split = alphanumeric_words(text)
+    runs = (run for size in range(1, max_words + 1) for run in windows(split, size))
+    return [zlib.crc32(" ".join(run).encode()) % buckets for run in runs]
+
+
+def importance_draw(
+    texts: Texts, target: list, max_words: int, buckets: int, percent: int, min_words: int
+) -> list[tuple]:
+    """Per document: id, features, weight, score and rank, for the seed 2024."""
+    features = {doc_id: feature_buckets(text, max_words, buckets) for doc_id, text in texts.items()}
+    source = Counter(bucket for each in features.values() for bucket in each)
+    wanted = Counter(b for text in target for b in feature_buckets(text, max_words, buckets))
+    ratio = (source.total() + buckets), (wanted.total() + buckets)
+    gains = [
+        math.floor(1000 * math.log((wanted[b] + 1) * ratio[0] / ((source[b] + 1) * ratio[1])))
+        for b in range(buckets)
+    ]
+    weights = {doc_id: sum(gains[bucket] for bucket in each) for doc_id, each in features.items()}
+    scores = {}
+    for doc_id, weight in weights.items():
+        uniform = (int(sha256(f"2024:{doc_id}")[:8], 16) + 0.5) / 2**32
+        scores[doc_id] = weight + math.floor(-1000 * math.log(-math.log(uniform)))
+    eligible = [n for n, text in texts.items() if len(alphanumeric_words(text)) >= min_words]
+    drawn = sorted(eligible, key=lambda n: (-scores[n], n))[: percent * len(eligible) // 100]
+    ranks = {doc_id: rank for rank, doc_id in enumerate(drawn, 1)}
+    return [(n, len(features[n]), weights[n], scores[n], ranks.get(n)) for n in texts]
+
+
+def filter_steps(rows: list[tuple[object, set[str], bool]], names: str) -> list[tuple]:
+    """Run the filters in every order over rows of part, filters failed, and a mark."""
+    steps, removed_by = [], Counter()
+    for part in {row[0] for row in rows}:
+        own = [row for row in rows if row[0] == part]
+        for order in permutations(names):
+            left = own
+            for step, name in enumerate(order, 1):
+                removed = [row for row in left if name in row[1]]
+                left = [row for row in left if name not in row[1]]
+                redundant = sum(name in row[1] for row in own) - len(removed)
+                alone, marked = sum(row[1] == {name} for row in own), sum(r[2] for r in removed)
+                counts = (len(left), len(removed), redundant, alone, marked)
+                steps.append((part, "".join(order), step, *counts, name))
+                removed_by[part, name] += len(removed)
+    return [(*step[:-1], removed_by[step[0], step[-1]], step[-1]) for step in steps]

@@ -18,7 +18,7 @@ def test_job_matches_its_sql(spark, sample_dir, job):
 def test_empty_tables_give_empty_results(spark, tmp_path):
     data_dir = write_corpus(tmp_path)
     results = map_concurrently(spark, lambda job: job(spark, data_dir).collect(), JOBS.values())
-    assert results == [[]] * 10
+    assert results == [[]] * 13
 
 
 def test_the_command_line_saves_a_result(spark, monkeypatch, tmp_path):
