@@ -18,6 +18,7 @@ from taxiway.plans.lake_catalog import LAKE_DATABASE, TypedLake
 from taxiway.plans.lake_flow import FLOW_DATABASE, run_lake_flow
 from taxiway.plans.report_suite import REPORT_TABLES, build_reports, save_reports
 from taxiway.plans.restatements import compare_runs
+from taxiway.plans.uploads import convert_uploads
 from taxiway.plans.views import create_views
 from taxiway.plans.warehouse import Warehouse, flatten_to_csv
 from taxiway.quality.integrity import DECLARED_RELATIONSHIPS, count_orphans, row_counts
@@ -68,6 +69,11 @@ def catalog(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return lake.catalog.smoke_test(names)
 
 
+def convert(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Convert a lake of uploaded CSV files, one per table and date, to typed tables."""
+    return convert_uploads(spark, args.lake, args.destination)
+
+
 def flow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Ingest all three systems, publish the date, and save the five reports from the lake."""
     sources = dict.fromkeys(INGESTS, args.source) | _key_values(args.system)
@@ -159,6 +165,7 @@ def build_parser() -> argparse.ArgumentParser:
         )
 
     command(catalog, "lake", dated=True).add_argument("--database", default=LAKE_DATABASE)
+    command(convert, "lake", "destination")
     flowing = command(flow, "source", "destination", dated=True)
     flowing.add_argument("--database", default=FLOW_DATABASE)
     flowing.add_argument(
@@ -208,8 +215,8 @@ def _add_job(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) ->
         elif option.annotation is bool:
             parser.add_argument(flag, action="store_true")
         else:
-            convert = _CONVERTERS.get(option.annotation, str)
-            parser.add_argument(flag, type=convert, default=option.default, help="(%(default)s)")
+            parse = _CONVERTERS.get(option.annotation, str)
+            parser.add_argument(flag, type=parse, default=option.default, help="(%(default)s)")
 
     def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         return job(spark, args.data, **{item.name: getattr(args, item.name) for item in options})

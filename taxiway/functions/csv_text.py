@@ -26,12 +26,15 @@ _FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
 _LINE = rf"(?:{_FIELD})(?:,(?:{_FIELD}))*+"
 
 
+def is_well_quoted(line: Column) -> Column:
+    """Whether each field is bare and has no quote, or is wrapped with its inner quotes doubled."""
+    return matches_whole(line, _LINE)
+
+
 def split_fields(line: Column) -> Column:
     """The line's fields, still in their quotes; null if its quoting is broken."""
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        matches_whole(line, _LINE), quoted_fields
-    )
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_quoted(line), quoted_fields)
 
 
 def unquote(field: Column) -> Column:

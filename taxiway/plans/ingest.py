@@ -1,6 +1,8 @@
 """Pulling a full snapshot of each source system into dated CSV folders of the lake.
 
-Every table is read back before its snapshot becomes visible, and a run fails if the counts differ.
+A live source changes while it is read, so each table or collection is read exactly once. All of a
+system's snapshots are read back and reconciled first, and then become visible in one commit. A run
+that fails or stops leaves readers on what they saw before.
 """
 
 import logging
@@ -23,11 +25,12 @@ from taxiway.schemas import (
     PASSENGER_SYSTEM,
 )
 from taxiway.session import map_concurrently, run_concurrently, runs_on_one_machine
+from taxiway.sources.commits import Commit
 from taxiway.sources.csv_files import PLAIN, CsvStyle, count_empty_fields
 from taxiway.sources.dataset import RUN_DATE, system_tables, tables_by_name
 from taxiway.sources.lake import LakeTable, OnEmpty, Zone, reconcile
-from taxiway.sources.scratch import new_folder
-from taxiway.transforms.documents import flatten, is_complete, without_commas
+from taxiway.sources.scratch import Staged, new_folder
+from taxiway.transforms.documents import flat_row_counts, flatten, is_complete, without_commas
 
 logger = logging.getLogger(__name__)
 
@@ -73,9 +76,14 @@ _RECEIPTS = (
 
 
 def take_snapshot(
-    table: LakeTable, rows: DataFrame, day: date, on_empty: OnEmpty, style: CsvStyle = PLAIN
+    table: LakeTable,
+    rows: DataFrame,
+    day: date,
+    commit: Commit,
+    on_empty: OnEmpty,
+    style: CsvStyle = PLAIN,
 ) -> Receipt:
-    """Write one table's snapshot, and reconcile it before readers can see it."""
+    """Write one table's snapshot as part of a commit, and reconcile it."""
     lengths = (F.sum(F.length(name)) for name, kind in rows.dtypes if kind == "string")
     characters = sum(map(F.zeroifnull, lengths), F.lit(0))
     found = []
@@ -84,7 +92,7 @@ def take_snapshot(
         found.extend(stored.agg(F.count("*"), characters, count_empty_fields(rows.columns)).first())
         reconcile(table.name, rows_read, found[0])
 
-    rows_read = table.write(rows, day, on_empty, style, verify)
+    rows_read = table.write(rows, day, on_empty, style, verify, commit)
     if rows_read is None:
         logger.info("%s: empty, skipped", table.name)
         return Receipt(table.name)
@@ -122,9 +130,10 @@ def _ingest_tables(
 
     def ingest(name: str) -> Receipt:
         table = LakeTable(spark, root, system, name)
-        return take_snapshot(table, tables[name], run.run_date, on_empty, style)
+        return take_snapshot(table, tables[name], run.run_date, commit, on_empty, style)
 
-    return small_frame(spark, map_concurrently(spark, ingest, tables), _RECEIPTS)
+    with Commit(spark, root) as commit:
+        return small_frame(spark, map_concurrently(spark, ingest, tables), _RECEIPTS)
 
 
 def ingest_infrastructure(
@@ -138,31 +147,38 @@ def ingest_infrastructure(
     on_empty = OnEmpty.SKIP if run.dry_run else OnEmpty.HEADER
 
     def ingest(name: str) -> list[tuple]:
-        collection, documents = COLLECTIONS[name], collections[name]
-        complete = documents.where(is_complete(collection))
+        collection = COLLECTIONS[name]
+        copy = Staged(collections[name], documents=F.count("*"), **flat_row_counts(collection))
+        complete = copy.rows.where(is_complete(collection))
         if collection is INCIDENTS:
             complete = without_commas(complete)
         tables = flatten(collection, complete)
-        quarantine = LakeTable(spark, root, INFRASTRUCTURE_SYSTEM, name, Zone.QUARANTINE)
+
+        def set_aside() -> int:
+            quarantine = LakeTable(spark, root, INFRASTRUCTURE_SYSTEM, name, Zone.QUARANTINE)
+            incomplete = copy.rows.where(~is_complete(collection))
+            return quarantine.write(incomplete, run.run_date, commit=commit)
 
         def store(table: str) -> Receipt:
             target = LakeTable(spark, root, INFRASTRUCTURE_SYSTEM, table)
-            return take_snapshot(target, tables[table], run.run_date, on_empty)
-
-        total, refused, receipts = run_concurrently(
-            spark,
-            documents.count,
-            lambda: quarantine.write(documents.where(~is_complete(collection)), run.run_date),
-            lambda: map_concurrently(spark, store, tables),
-        )
+            receipt = take_snapshot(target, tables[table], run.run_date, commit, on_empty)
+            reconcile(table, copy.metrics[table], receipt.filas_escritas)
+            return receipt
+
+        with copy:
+            refused, receipts = run_concurrently(
+                spark, set_aside, lambda: map_concurrently(spark, store, tables)
+            )
+        total = copy.metrics["documents"]
         reconcile(name, total, receipts[0].filas_escritas + refused)
         return [(item.tabla, item.ruta, total, refused, item.filas_escritas) for item in receipts]
 
-    return small_frame(
-        spark,
-        (row for rows in map_concurrently(spark, ingest, collections) for row in rows),
-        "tabla string, ruta string, documentos bigint, rechazados bigint, filas bigint",
-    )
+    with Commit(spark, root) as commit:
+        return small_frame(
+            spark,
+            (row for rows in map_concurrently(spark, ingest, collections) for row in rows),
+            "tabla string, ruta string, documentos bigint, rechazados bigint, filas bigint",
+        )
 
 
 INGESTS = {

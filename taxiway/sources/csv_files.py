@@ -34,7 +34,6 @@ def write_csv(
     rows: DataFrame,
     folder: str,
     style: CsvStyle = PLAIN,
-    keep_in: str | None = None,
     verify: Callable[[str, int], None] | None = None,
 ) -> int:
     """Write part files with ``write_output``, and return the number of records.
@@ -45,7 +44,6 @@ def write_csv(
         rows.select(*(_spelled(field, style) for field in rows.schema)),
         folder,
         "csv",
-        keep_in,
         verify,
         emptyValue='""' if style.quote_empty else "",
         ignoreLeadingWhiteSpace=False,
@@ -56,7 +54,9 @@ def write_csv(
     )
 
 
-def read_csv(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str | list[str], columns: Sequence[str] | None = None
+) -> DataFrame:
     """Read every field as text; a bare empty field is null. A record of the wrong width fails.
 
     Columns are named by the header, which must agree with ``columns`` if they are given.
@@ -71,6 +71,11 @@ def read_csv(spark: SparkSession, path: str, columns: Sequence[str] | None = Non
     return reader.csv(path)
 
 
+def as_text(rows: DataFrame, style: CsvStyle = PLAIN) -> DataFrame:
+    """Every column as the text that ``write_csv`` writes for it."""
+    return rows.select(*(_spelled(field, style).cast("string") for field in rows.schema))
+
+
 def record_text(columns: Sequence[str]) -> Column:
     """The record that ``write_csv`` writes for these text columns, without its line end."""
 

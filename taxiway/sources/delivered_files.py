@@ -2,12 +2,17 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxiway.operators.joins import skew_join
-from taxiway.operators.ordered import OrderedGroups
 from taxiway.schemas import TABLES
+from taxiway.sources.csv_records import (
+    has_odd_quotes,
+    join_quoted_lines,
+    numbered_lines,
+    without_line_end,
+)
 from taxiway.sources.dataset import DELIVERED_LINES
 from taxiway.sources.folders import locate
 from taxiway.sources.scratch import Staged, materialize
@@ -24,76 +29,40 @@ def read_delivered_lines(spark: SparkSession, inbox: str, default_date: date) ->
     dated folder counts as delivered on ``default_date``. A large file is read by many tasks; its
     lines are numbered from the sizes of the splits before theirs.
     """
-    return _without_line_ends(_numbered_lines(spark, inbox, default_date))
+    lines = _inbox_lines(spark, inbox, default_date)
+    return lines.withColumn("texto", without_line_end(F.col("texto")))
 
 
 def read_delivered_records(spark: SparkSession, inbox: str, default_date: date) -> DataFrame:
     """Like ``read_delivered_lines``, but a CSV record ends only at a line end outside quotes.
 
-    A record has the number of its first line. Whether a line starts inside quotes follows from a
-    running count of them, so a large file is still read by many tasks. A quote that is never
-    closed makes the rest of its file one malformed record.
+    A record has the number of its first line. A quote that is never closed makes the rest of its
+    file one malformed record. Such a record is marked ``malformado``, and if it is long it comes in
+    ordered pieces, so that no text is lost and no task holds all of it.
     """
-    lines = _numbered_lines(spark, inbox, default_date)
-    quotes = F.octet_length("texto") - F.octet_length(F.replace("texto", F.lit('"')))
-    unbalanced = lines.where(F.col("tabla").isin(*TABLES) & (quotes % 2 == 1))
+    lines = _inbox_lines(spark, inbox, default_date)
+    as_records = {"texto": without_line_end(F.col("texto")), "malformado": F.lit(False)}
+    unbalanced = lines.where(F.col("tabla").isin(*TABLES) & has_odd_quotes())
     files = Staged(unbalanced.select("archivo").distinct(), count=F.count("*"))
     if not files.metrics["count"]:
-        return _without_line_ends(lines)
+        return lines.withColumns(as_records)
+    plain, spanning = (skew_join(lines, files.rows, "archivo", how) for how in ("anti", "semi"))
+    return plain.withColumns(as_records).unionByName(join_quoted_lines(spanning))
 
-    own_start = F.when((F.col("quotes") - quotes) % 2 == 0, F.col("linea"))
-    pieces = F.sort_array(F.collect_list(F.struct("linea", "texto")))
-    records = (
-        OrderedGroups.of(skew_join(lines, files.rows, "archivo", "semi"), "archivo", ["linea"])
-        .with_running_sum(quotes=quotes)
-        .with_max_before(start=own_start)
-        .rows.groupBy("archivo", F.coalesce(own_start, "start"), "tabla", "fecha_entrega")
-        .agg(F.array_join(pieces["texto"], "\n"))
-    )
-    plain = skew_join(lines, files.rows, "archivo", "anti")
-    return _without_line_ends(plain.union(materialize(records.toDF(*lines.columns))))
-
-
-def _without_line_ends(lines: DataFrame) -> DataFrame:
-    text = F.col("texto")
-    trimmed = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return lines.withColumn("texto", trimmed)
 
-
-def _numbered_lines(spark: SparkSession, inbox: str, default_date: date) -> DataFrame:
+def _inbox_lines(spark: SparkSession, inbox: str, default_date: date) -> DataFrame:
     """The lines up to each line feed, carriage returns included."""
     files = spark.read.text(
         inbox, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="{*.csv,*.jsonl,part-*}"
     )
-    unnumbered = files.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("texto"),
-    )
-    with (
-        Staged(unnumbered) as lines,
-        Staged(_with_origin(_split_offsets(lines), inbox, default_date)) as splits,
-    ):
-        numbered = skew_join(lines, splits, ["path", "split"]).withColumn(
-            "linea", F.col("position") + F.col("shift")
-        )
+    with numbered_lines(files, **_origin(spark, inbox, default_date)) as lines:
         # Stored file by file, so that a loader's filter on one table skips the others' rows.
-        return materialize(numbered.select(*DELIVERED_LINES.names))
+        return materialize(lines.select(*DELIVERED_LINES.names))
 
 
-def _split_offsets(lines: DataFrame) -> DataFrame:
-    """What to add to the positions of each file split to get line numbers."""
-    lines_before = F.sum("size").over(Window.partitionBy("path").orderBy("split")) - F.col("size")
-    return (
-        lines.groupBy("path", "split")
-        .agg(F.count("*").alias("size"), F.min("position").alias("first"))
-        .select("path", "split", (lines_before - F.col("first") + 1).alias("shift"))
-    )
-
-
-def _with_origin(splits: DataFrame, inbox: str, default_date: date) -> DataFrame:
-    file_system, folder = locate(splits.sparkSession, inbox)
+def _origin(spark: SparkSession, inbox: str, default_date: date) -> dict[str, Column]:
+    """What a file's ``path`` says about it."""
+    file_system, folder = locate(spark, inbox)
     prefix = file_system.makeQualified(folder).toUri().getRawPath().rstrip("/")
     escaped = F.substr(F.parse_url("path", F.lit("PATH")), F.lit(len(prefix) + 2))
     name = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
@@ -101,6 +70,4 @@ def _with_origin(splits: DataFrame, inbox: str, default_date: date) -> DataFrame
         name.rlike(_IN_TABLE_FOLDER), F.regexp_extract(name, _IN_TABLE_FOLDER, 1)
     ).otherwise(F.regexp_extract(name, _NAMED_AFTER_TABLE, 1))
     day = F.regexp_extract(name, _IN_TABLE_FOLDER, 2).try_cast("date")
-    return splits.withColumns(
-        {"archivo": name, "tabla": table, "fecha_entrega": F.coalesce(day, F.lit(default_date))}
-    )
+    return {"archivo": name, "tabla": table, "fecha_entrega": F.coalesce(day, F.lit(default_date))}

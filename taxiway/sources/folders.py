@@ -1,13 +1,17 @@
 """Listing and writing folders on any file system that Hadoop can reach."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from contextlib import closing
 from datetime import UTC, datetime
+from functools import cache
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 SUCCESS_MARKER = "_SUCCESS"
+SWAP_RECORD = "_swap.json"
 RERUNS = "_reruns"
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -19,7 +23,7 @@ class ForeignFilesError(OSError):
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop ``FileSystem`` and ``Path`` for a path or URI."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = _path_class(spark._jvm)(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -60,6 +64,52 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     file_system.createNewFile(marker)
 
 
+def read_bytes(spark: SparkSession, path: str, most: int = 2**31 - 1) -> bytes:
+    """A small file, or the start of a large one."""
+    file_system, hadoop_path = locate(spark, path)
+    try:
+        stream = file_system.open(hadoop_path)
+    except Py4JJavaError as error:
+        if file_system.exists(hadoop_path):
+            raise
+        raise FileNotFoundError(path) from error
+    with closing(stream):
+        return bytes(stream.readNBytes(most))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file, making the folders above it."""
+    file_system, hadoop_path = locate(spark, path)
+    with closing(file_system.create(hadoop_path)) as stream:
+        stream.write(text.encode())
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder, making the folders above the target. It need not be atomic."""
+    file_system, target_path = locate(spark, target)
+    file_system.mkdirs(target_path.getParent())
+    if not file_system.rename(locate(spark, source)[1], target_path):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def move_files(spark: SparkSession, source: str, target: str, names: Iterable[str]) -> None:
+    """Move some children of one folder to another."""
+    for name in sorted(names):
+        move(spark, f"{source}/{name}", f"{target}/{name}")
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the caller has made itself, in this run."""
+    file_system, hadoop_path = locate(spark, path)
+    file_system.delete(hadoop_path, True)
+
+
+def refuse_foreign_files(spark: SparkSession, folder: str) -> None:
+    """Raise ``ForeignFilesError`` if the folder holds anything but Spark output."""
+    if foreign := [name for name in children(spark, folder) if not _is_spark_output(name)]:
+        raise ForeignFilesError(f"not replacing {folder}: it holds {foreign[0]}")
+
+
 def write_new(rows: DataFrame, folder: str, /, **metrics: Column) -> dict[str, Any]:
     """Write Parquet to a folder that must not exist yet, measuring ``metrics`` on the way."""
     options = {"format": "parquet", "mode": "errorifexists", _MARK_SUCCESS: True}
@@ -70,15 +120,14 @@ def write_output(
     rows: DataFrame,
     folder: str,
     file_format: str = "parquet",
-    keep_in: str | None = None,
     verify: Callable[[str, int], None] | None = None,
     **options: Any,
 ) -> int:
     """Write a job's output in place of its earlier output, and return the number of rows.
 
     Spark's overwrite mode deletes first, so a failed rerun would leave nothing. Here the earlier
-    output stays until the new one is complete, and is then kept in ``keep_in``, by default
-    ``_reruns`` beside the folder. A folder holding anything but Spark output is refused.
+    output stays until the new one is complete, and is then kept in ``_reruns`` beside the folder.
+    A folder holding anything but Spark output is refused.
 
     ``verify`` gets the new files' folder and their number of rows. If it raises, they never count
     as complete. A swap that an earlier run left half done is finished first.
@@ -94,57 +143,47 @@ def write_output(
         return written
 
     parent, _, name = absolute_uri(spark, folder).rpartition("/")
-    keep_in = keep_in or f"{parent}/{RERUNS}"
-    if not exists(spark, folder) and (halfway := interrupted_swaps(spark, keep_in).get(name)):
-        _move(spark, f"{halfway}/new", folder)
-    held = children(spark, folder)
-    if not held:
+    keep_in = f"{parent}/{RERUNS}"
+    if not exists(spark, folder) and (halfway := _interrupted_swaps(spark, keep_in).get(name)):
+        move(spark, f"{halfway}/new", folder)
+    if not children(spark, folder):
         return write(folder)
-    if foreign := [name for name in held if not _is_spark_output(name)]:
-        raise ForeignFilesError(f"not replacing {folder}: it holds {foreign[0]}")
-    rerun = _rerun_folder(keep_in, name)
+    refuse_foreign_files(spark, folder)
+    rerun = rerun_folder(keep_in, name)
     written = write(f"{rerun}/new")
-    _move(spark, folder, f"{rerun}/replaced")
-    _move(spark, f"{rerun}/new", folder)
+    move(spark, folder, f"{rerun}/replaced")
+    move(spark, f"{rerun}/new", folder)
     return written
 
 
-def interrupted_swaps(spark: SparkSession, keep_in: str) -> dict[str, str]:
-    """By output name, the folders of reruns that hold both its ``replaced`` and its ``new`` files.
-
-    Such a rerun stopped between its two renames, or is between them now.
-    """
-    latest = {name.rpartition("-")[0]: f"{keep_in}/{name}" for name in children(spark, keep_in)}
-    return {name: at for name, at in latest.items() if children(spark, at) == ["new", "replaced"]}
-
-
-def set_aside(spark: SparkSession, folder: str, keep_in: str) -> None:
-    """Take an output, if there is one, out of its place and keep it like a replaced one."""
-    if exists(spark, folder):
-        rerun = _rerun_folder(keep_in, folder.rpartition("/")[2])
-        file_system, path = locate(spark, rerun)
-        file_system.mkdirs(path)
-        _move(spark, folder, f"{rerun}/replaced")
-
-
 def save_result(rows: DataFrame, folder: str, **options: Any) -> DataFrame:
     """Write Parquet with ``write_output`` and return the stored rows."""
     write_output(rows, folder, **options)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
-def _rerun_folder(keep_in: str, name: str) -> str:
+def rerun_folder(keep_in: str, name: str) -> str:
+    """A new place in ``keep_in`` for what a rerun of the output ``name`` puts aside."""
     return f"{keep_in}/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
 
 
-def _move(spark: SparkSession, source: str, target: str) -> None:
-    file_system, source_path = locate(spark, source)
-    if not file_system.rename(source_path, locate(spark, target)[1]):
-        raise OSError(f"could not move {source} to {target}")
+def _interrupted_swaps(spark: SparkSession, keep_in: str) -> dict[str, str]:
+    """By output name, the folders of reruns that hold both its ``replaced`` and its ``new`` files.
+
+    Such a rerun stopped between its two renames, or is between them now.
+    """
+    latest = {name.rpartition("-")[0]: f"{keep_in}/{name}" for name in children(spark, keep_in)}
+    return {name: at for name, at in latest.items() if children(spark, at) == ["new", "replaced"]}
+
+
+@cache
+def _path_class(jvm: Any) -> Any:
+    """Looked up once, since each part of the name takes a call to the JVM."""
+    return jvm.org.apache.hadoop.fs.Path
 
 
 def _is_spark_output(name: str) -> bool:
-    prefixes = ("part-", SUCCESS_MARKER, "_temporary")
+    prefixes = ("part-", SUCCESS_MARKER, SWAP_RECORD, "_temporary")
     is_partition = "=" in name
     return is_partition or name.removeprefix(".").startswith(prefixes)
 

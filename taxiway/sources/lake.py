@@ -1,11 +1,13 @@
 """The lake: a full copy of each table per run date, at ``ZONE/SYSTEM/TABLE/YYYY-MM-DD``.
 
 Copies pile up, so a reader always chooses exactly one. Reading a table's folder as a whole would
-count every row once per run. A copy becomes visible only after it has been read back and checked.
+count every row once per run. A copy becomes visible only after it has been read back and checked,
+and all at once, whether or not the storage can rename atomically.
 """
 
 import re
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from datetime import date
 from enum import StrEnum
@@ -16,7 +18,9 @@ from pyspark.sql.types import StructType
 from taxiway.operators.frames import small_frame
 from taxiway.session import map_concurrently
 from taxiway.sources import folders
+from taxiway.sources.commits import Commit, visible_files
 from taxiway.sources.csv_files import PLAIN, CsvStyle, read_csv, write_csv
+from taxiway.sources.csv_records import read_split_csv
 
 
 class ReconciliationError(RuntimeError):
@@ -79,49 +83,65 @@ class LakeTable:
         on_empty: OnEmpty = OnEmpty.HEADER,
         style: CsvStyle = PLAIN,
         verify: Callable[[DataFrame, int], None] | None = None,
+        commit: Commit | None = None,
     ) -> int | None:
         """Store the snapshot for ``day``; return its row count, or None if it was skipped.
 
-        A rerun replaces that day only, and a skipped one leaves the day without a snapshot.
-        ``verify`` gets the rows read back and the number written, before any reader can see them;
-        by default the counts must agree.
+        The rows are computed once. A rerun replaces that day only, and a skipped one leaves the day
+        without a snapshot. ``verify`` gets the rows read back and the number written, before any
+        reader can see them; by default the counts must agree. Outside the typed zone, a snapshot
+        that is part of a ``commit`` becomes visible together with the rest of it.
         """
-        if on_empty == OnEmpty.SKIP and rows.isEmpty():
-            if self.zone == Zone.RAW:
-                self.archive.withdraw(day)
-            self.withdraw(day)
-            return None
 
         def check(folder: str, written: int) -> None:
-            stored = self._read_folder(folder, rows.schema)
+            stored = self._read_files([folder], rows.schema)
             if verify:
                 verify(stored, written)
             else:
                 reconcile(self.name, written, stored.count())
 
-        folder = self.folder(day)
-        if self.zone == Zone.RAW:
-            return write_csv(rows, folder, style, self._kept_folder, check)
         if self.zone == Zone.TYPED:
-            folder += f"/{max(map(int, self._runs(day)), default=0) + 1:06d}"
-        options = {"compression": "zstd"} if self.zone == Zone.ARCHIVE else {}
-        return folders.write_output(rows, folder, "parquet", self._kept_folder, check, **options)
+            if commit or on_empty == OnEmpty.SKIP:
+                raise ValueError("typed snapshots are always stored, and published by the catalog")
+            run = f"{self.folder(day)}/{max(map(int, self._runs(day)), default=0) + 1:06d}"
+            return folders.write_output(rows, run, verify=check)
+
+        with nullcontext(commit) if commit else Commit(self.spark, self.root) as change:
+            draft = change.new_draft()
+            if self.zone == Zone.RAW:
+                written = write_csv(rows, draft, style, check)
+            else:
+                options = {"compression": "zstd"} if self.zone == Zone.ARCHIVE else {}
+                written = folders.write_output(rows, draft, verify=check, **options)
+            if written or on_empty == OnEmpty.HEADER:
+                change.replace(self.folder(day), draft, self._kept_folder)
+                return written
+            for table in [self, self.archive] if self.zone == Zone.RAW else [self]:
+                change.withdraw(table.folder(day), table._kept_folder)
+            return None
 
     def withdraw(self, day: date) -> None:
         """Take a day's folder out of this zone. Like a replaced one, it is kept in ``_reruns``."""
-        folders.set_aside(self.spark, self.folder(day), self._kept_folder)
+        with Commit(self.spark, self.root) as change:
+            change.withdraw(self.folder(day), self._kept_folder)
 
     def locations(self) -> dict[date, str]:
-        """The folder to read for each date that has a complete snapshot in this zone."""
-        swaps = folders.interrupted_swaps(self.spark, self._kept_folder)
-        names = {*folders.children(self.spark, f"{self.root}/{self._table_folder}"), *swaps}
-        days = sorted(date.fromisoformat(n) for n in names if re.fullmatch(r"\d{4}-\d\d-\d\d", n))
-        found = {day: self._location(day, swaps) for day in days}
+        """The folder of each date that has a complete snapshot in this zone."""
+        found = {day: self.location(day) for day in self._dated_folders()}
         return {day: folder for day, folder in found.items() if folder}
 
     def location(self, day: date) -> str | None:
         """One entry of ``locations``, without looking at the other dates."""
-        return self._location(day, folders.interrupted_swaps(self.spark, self._kept_folder))
+        if self.zone != Zone.TYPED:
+            return self.folder(day) if self._files(day) or self._upload(day) else None
+        runs = [f"{self.folder(day)}/{run}" for run in reversed(self._runs(day))]
+        choices = [*runs, self.folder(day)]
+        return next((run for run in choices if folders.is_complete(self.spark, run)), None)
+
+    def uploads(self) -> dict[date, str]:
+        """The snapshots that another tool has uploaded, each as the one file ``TABLE.csv``."""
+        found = {day: self._upload(day) for day in self._dated_folders()}
+        return {day: path for day, path in found.items() if path}
 
     def dates(self) -> list[date]:
         """The dates that have a complete snapshot, empty or archived ones included, in order."""
@@ -133,9 +153,14 @@ class LakeTable:
         return max((day for day in self.dates() if day <= as_of), default=None)
 
     def read(self, day: date, schema: StructType | None = None) -> DataFrame:
-        """One snapshot; in the raw zone all columns are text. A ``schema`` saves discovering it."""
-        if folder := self.location(day):
-            return self._read_folder(folder, schema)
+        """One snapshot; in the raw zone all columns are text. A ``schema`` saves discovering it.
+
+        An uploaded file is read by several tasks, like the part files that ``write`` leaves.
+        """
+        if files := self._files(day):
+            return self._read_files(files, schema)
+        if upload := self._upload(day):
+            return read_split_csv(self.spark, upload, schema.names if schema else None).rows
         if self.zone == Zone.RAW:
             return self.archive.read(day)
         raise FileNotFoundError(f"{self.root} has no complete snapshot of {self.name} for {day}")
@@ -159,20 +184,36 @@ class LakeTable:
     def _runs(self, day: date) -> list[str]:
         return [name for name in folders.children(self.spark, self.folder(day)) if name.isdigit()]
 
-    def _location(self, day: date, swaps: dict[str, str]) -> str | None:
-        choices = [self.folder(day)]
+    def _dated_folders(self) -> list[date]:
+        names = folders.children(self.spark, f"{self.root}/{self._table_folder}")
+        return [date.fromisoformat(n) for n in names if re.fullmatch(r"\d{4}-\d\d-\d\d", n)]
+
+    def _files(self, day: date) -> list[str]:
+        """What to read of a snapshot that this library wrote; nothing if there is none."""
         if self.zone == Zone.TYPED:
-            choices[:0] = [f"{self.folder(day)}/{run}" for run in reversed(self._runs(day))]
-        if halfway := swaps.get(day.isoformat()):
-            choices += [f"{halfway}/replaced", f"{halfway}/new"]
-        return next(filter(self._is_complete, choices), None)
+            return [folder] if (folder := self.location(day)) else []
+        names = visible_files(self.spark, self.root, self.folder(day))
+        return [f"{self.folder(day)}/{name}" for name in names or () if name != self._upload_name]
 
-    def _is_complete(self, folder: str) -> bool:
-        """Other tools upload a snapshot as the one file ``TABLE.csv``, which needs no marker."""
-        uploaded = f"{folder}/{self.name}.csv"
-        return folders.is_complete(self.spark, folder) or folders.exists(self.spark, uploaded)
+    @property
+    def _upload_name(self) -> str:
+        return f"{self.name}.csv"
 
-    def _read_folder(self, folder: str, schema: StructType | None) -> DataFrame:
+    def _upload(self, day: date) -> str | None:
+        """A single file appears whole or not at all, so it needs no marker."""
+        path = f"{self.folder(day)}/{self._upload_name}"
+        return path if self.zone == Zone.RAW and folders.exists(self.spark, path) else None
+
+    def _read_files(self, paths: list[str], schema: StructType | None) -> DataFrame:
         if self.zone == Zone.RAW:
-            return read_csv(self.spark, folder, schema.names if schema else None)
-        return self.spark.read.load(folder, "parquet", schema)
+            return read_csv(self.spark, paths, schema.names if schema else None)
+        return self.spark.read.load(paths, "parquet", schema)
+
+
+def raw_tables(spark: SparkSession, root: str) -> list[LakeTable]:
+    """Every table that has a folder in a lake's raw zone."""
+    return [
+        LakeTable(spark, root, system, name)
+        for system in folders.children(spark, f"{root}/{Zone.RAW}")
+        for name in folders.children(spark, f"{root}/{Zone.RAW}/{system}")
+    ]

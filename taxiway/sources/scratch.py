@@ -16,7 +16,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from taxiway.session import runs_on_one_machine
-from taxiway.sources.folders import locate, write_new
+from taxiway.sources.folders import remove_own, write_new
 
 _RUN_FOLDER = f"taxiway-{uuid.uuid4().hex}"
 
@@ -33,7 +33,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def clear_scratch(spark: SparkSession) -> None:
     """Remove what this run put in scratch space. Results that still read from it become invalid."""
-    _remove(spark, f"{_shared_root(spark)}/{_RUN_FOLDER}")
+    remove_own(spark, f"{_shared_root(spark)}/{_RUN_FOLDER}")
 
 
 class Staged:
@@ -52,7 +52,7 @@ class Staged:
 
     def discard(self) -> None:
         """Free the space, once nothing reads these rows any more."""
-        _remove(self.rows.sparkSession, self._folder)
+        remove_own(self.rows.sparkSession, self._folder)
 
     def __enter__(self) -> DataFrame:
         return self.rows
@@ -99,8 +99,3 @@ def _shared_root(spark: SparkSession) -> str:
 @cache
 def _single_machine_root() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="taxiway-", ignore_cleanup_errors=True)
-
-
-def _remove(spark: SparkSession, own_folder: str) -> None:
-    file_system, path = locate(spark, own_folder)
-    file_system.delete(path, True)

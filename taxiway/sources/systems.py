@@ -9,7 +9,6 @@ from taxiway.sources.database import Database
 from taxiway.sources.dataset import read_table, system_tables, table_path
 from taxiway.sources.documents import DocumentStore, read_jsonl
 from taxiway.sources.folders import exists
-from taxiway.sources.scratch import materialize
 
 _JDBC = "jdbc:"
 _MONGODB = ("mongodb://", "mongodb+srv://")
@@ -49,8 +48,7 @@ def load_system(
 
 def _collection(spark: SparkSession, source: str, collection: Collection) -> DataFrame:
     if source.startswith(_MONGODB):
-        # Read once, so that all tables flattened from a live collection see the same documents.
-        return materialize(DocumentStore(spark, source).read(collection))
+        return DocumentStore(spark, source).read(collection)
     if exists(spark, table_path(source, collection.name)):
         return read_table(spark, source, collection.name)
     folder = f"{source}/{collection.name}"

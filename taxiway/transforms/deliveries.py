@@ -61,14 +61,21 @@ def data_lines(lines: DataFrame, *declared: Table | Collection) -> DataFrame:
     csv = [item.name for item in declared if isinstance(item, Table)]
     json = [item.name for item in declared if isinstance(item, Collection)]
     table = F.col("tabla")
-    return lines.where((table.isin(csv) & (F.col("linea") > 1)) | table.isin(json))
+    is_data = (F.col("linea") > 1) | _is_malformed(lines)
+    return lines.where((table.isin(csv) & is_data) | table.isin(json))
+
+
+def _is_malformed(lines: DataFrame) -> Column:
+    """A reader that joins lines marks what it could not join. That is no header and no row."""
+    return F.col("malformado") if "malformado" in lines.columns else F.lit(False)
 
 
 def with_csv_fields(lines: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """The tables' data lines with ``campos``: the fields in their quotes, or null if malformed."""
     width = switch("tabla", {table.name: len(table.fields) for table in tables})
     split = data_lines(lines, *tables).withColumn("campos", split_fields(F.col("texto")))
-    return evaluate_once(split, campos=F.when(F.size("campos") == width, F.col("campos")))
+    is_record = (F.size("campos") == width) & ~_is_malformed(lines)
+    return evaluate_once(split, campos=F.when(is_record, F.col("campos")))
 
 
 def map_fields(tables: Sequence[Table], function: Callable[[Column, Field], Column]) -> Column:

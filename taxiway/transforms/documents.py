@@ -126,6 +126,20 @@ def flatten(
     return {"incidencia": incident_rows(documents), **links}
 
 
+def flat_row_counts(collection: Collection) -> dict[str, Column]:
+    """Aggregates over documents: the rows that the complete ones give each flat table."""
+    if collection is RESOURCES:
+        sizes = {"recurso": F.lit(1)}
+    elif collection is ASSIGNMENTS:
+        sizes = {"asignacion": F.lit(1)}
+    else:
+        lists = {RESOURCE_LINKS: RESOURCE_IDS, FLIGHT_LINKS: FLIGHT_IDS}
+        sizes = {name: F.array_size(F.array_compact(ids)) for name, ids in lists.items()}
+        sizes["incidencia"] = F.lit(1)
+    complete = is_complete(collection)
+    return {name: F.zeroifnull(F.sum(F.when(complete, size))) for name, size in sizes.items()}
+
+
 def flatten_all(collections: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The flat tables of several collections, which are given by name."""
     return {

@@ -110,6 +110,21 @@ class TestFiles:
         [earlier] = tmp_path.glob("_reruns/numbers-*/replaced")
         assert spark.read.parquet(str(earlier)).count() == 2
 
+    def test_a_swap_stopped_between_its_renames_is_finished(self, spark, tmp_path, monkeypatch):
+        def stop_before_new(spark, source, target):
+            if source.endswith("/new"):
+                raise KeyboardInterrupt
+            move(spark, source, target)
+
+        folder, move = str(tmp_path / "numbers"), folders.move
+        write_output(spark.range(2), folder)
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            patch.setattr(folders, "move", stop_before_new)
+            write_output(spark.range(3), folder)
+        with pytest.raises(PySparkException):
+            write_output(spark.range(1).select(F.raise_error("no").cast("int")), folder)
+        assert spark.read.parquet(folder).count() == 3
+
     def test_output_never_replaces_files_that_spark_did_not_write(self, spark, tmp_path):
         (tmp_path / "notes.txt").write_text("keep me")
         with pytest.raises(ForeignFilesError):
@@ -210,23 +225,6 @@ class TestLake:
         table.write(flights(9), day("04-02"))
         assert rows_of(table.inventory()) == [(day("04-01"), 2, False), (day("04-02"), 1, True)]
 
-    def test_a_stop_between_the_renames_leaves_the_date_readable(self, table, flights, monkeypatch):
-        def stop_before_new(spark, source, target):
-            if source.endswith("/new"):
-                raise KeyboardInterrupt
-            move(spark, source, target)
-
-        move = folders._move
-        table.write(flights(1), day("04-01"))
-        table.write(flights(2), day("04-02"))
-        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-            patch.setattr(folders, "_move", stop_before_new)
-            table.write(flights(3), day("04-02"))
-        assert_rows(flights_as_of(table, day("04-30")).select("id"), [(2,)])
-        with pytest.raises(PySparkException):
-            table.write(flights(4).withColumn("id", F.raise_error("no").cast("int")), day("04-02"))
-        assert_rows(flights_as_of(table, day("04-30")).select("id"), [(3,)])
-
     def test_empty_extracts(self, table, flights):
         assert table.write(flights(), day("04-01"), OnEmpty.SKIP) is None
         assert table.write(flights(), day("04-02"), OnEmpty.HEADER) == 0
