@@ -3,7 +3,15 @@ WITH documents AS (
     SELECT *, doc ->> 'fecha_reporte' AS reported, doc ->> 'fecha_cierre' AS closed,
         motivo IS NULL AND (tabla != 'incidencias' OR (
             valid_time(reported) IS NOT NULL
-            AND (coalesce(closed, '') = '' OR valid_time(closed) IS NOT NULL))) AS good,
+            AND (coalesce(closed, '') = '' OR valid_time(closed) IS NOT NULL)
+            AND length(doc ->> 'gravedad') <= 15 AND length(doc ->> 'tipo_incidencia') <= 30
+        )) AND (tabla != 'recursos' OR (
+            length(doc ->> 'nombre_tecnico_locacion') > 100 OR length(doc ->> 'tipo') > 10
+            OR length(doc ->> '$.manga.estado_acople') > 20
+            OR length(doc ->> '$.manga.clase_max') > 10
+            OR length(doc ->> '$.radar.frecuencia') > 20
+            OR abs(try_cast(doc ->> '$.manga.longitud' AS DOUBLE)) >= 9999.995
+        ) IS NOT TRUE) AS good,
         if(tabla = 'asignaciones', [doc ->> 'vuelo_id', doc ->> 'recurso_id'], [doc ->> 'id'])
             AS key
     FROM json_lines

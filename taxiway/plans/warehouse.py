@@ -4,14 +4,23 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StructType
+from pyspark.sql.types import StructType
 
-from taxiway.functions.columns import empty_to_null
+from taxiway.functions.columns import any_of, empty_to_null
 from taxiway.operators.frames import small_frame
 from taxiway.operators.joins import skew_join
-from taxiway.schemas import COLLECTIONS, ID, INCIDENTS, TABLES, Collection, Field, Table
+from taxiway.schemas import (
+    COLLECTIONS,
+    ID,
+    INCIDENTS,
+    MEASURE,
+    RESOURCES,
+    TABLES,
+    Collection,
+    Table,
+)
 from taxiway.session import map_concurrently
 from taxiway.sources.csv_files import count_empty_fields, read_csv, write_csv
 from taxiway.sources.dataset import RUN_DATE, read_table
@@ -79,10 +88,10 @@ class Warehouse:
     ) -> DataFrame:
         """Replace the ``declared`` CSV tables and flattened collections by what the lines deliver.
 
-        The first good line of each key is loaded; the others go to ``root/cuarentena``. A document
-        is loaded even if a value does not fit its column: text in full, and a number as null. Each
-        such value is listed in ``root/avisos``. With ``strict``, any of this fails the load and
-        leaves its table as it was. Returns each table's rows, duplicates and rejected lines.
+        The first good line of each key is loaded. The others go to ``root/cuarentena``, as does a
+        document with a value that its flat table cannot hold. With ``strict``, any such line fails
+        the load and leaves its table as it was. Returns each table's rows, duplicates and rejected
+        lines.
         """
         summaries = map_concurrently(
             self.spark, lambda item: self._load_one(lines, item, strict), declared
@@ -117,25 +126,12 @@ class Warehouse:
                 refuse_any(quarantined)
             if isinstance(declared, Collection):
                 tables = flatten(declared, accepted(marked), distinct_links=True)
-                self._report_misfits(accepted(checked.rows), TABLES[next(iter(tables))], strict)
             else:
                 tables = {declared.name: accepted(marked).select(*declared.columns)}
             main, *links = map_concurrently(self.spark, lambda n: self._store(n, tables[n]), tables)
         counts = (contested.metrics["duplicates"], checked.metrics["bad"])
         return [(*main, *counts), *((*link, 0, 0) for link in links)]
 
-    def _report_misfits(self, documents: DataFrame, table: Table, strict: bool) -> None:
-        limited = [f for f in table.fields if f.max_length or isinstance(f.type, DecimalType)]
-        if not limited:
-            return
-        nested = [f"{f.name}.*" for f in documents.schema if isinstance(f.dataType, StructType)]
-        values = documents.select("*", *nested).select(
-            *LINE_KEY, F.inline(F.array(*map(_checked_value, limited)))
-        )
-        misfits = save_result(values.dropna(subset="motivo"), f"{self.root}/avisos/{table.name}")
-        if strict:
-            refuse_any(misfits)
-
     def _store(self, name: str, rows: DataFrame) -> tuple[str, int]:
         typed = (F.col(field.name).try_cast(field.type) for field in TABLES[name].fields)
         write_output(rows.select(*typed), self._folder(name))
@@ -152,16 +148,6 @@ def _with_longest_ids(declared: Table | Collection) -> Table | Collection:
     return replace(declared, fields=tuple(fields))
 
 
-def _checked_value(field: Field) -> Column:
-    """A document's text for a column, and why it does not fit that column, if it does not."""
-    text = F.col(field.name)
-    if field.max_length:
-        reason = F.when(F.length(text) > field.max_length, Reason.LENGTH.value)
-    else:
-        reason = F.when(text.isNotNull() & text.try_cast(field.type).isNull(), Reason.TYPE.value)
-    return F.struct(F.lit(field.name).alias("columna"), text.alias("valor"), reason.alias("motivo"))
-
-
 def _repeated_keys(checked: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys with several good lines, and where the first one is. No other field is shuffled."""
     return (
@@ -173,16 +159,24 @@ def _repeated_keys(checked: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _validated(lines: DataFrame, declared: Table | Collection) -> DataFrame:
-    """Checked lines. Incident times are text in a document but must fit the typed table."""
+    """Checked lines. A document knows no lengths or times, but must fit the typed table."""
     checked = check_lines(lines, declared)
-    if declared is not INCIDENTS:
+    if declared is RESOURCES:
+        length = F.col("manga.longitud")
+        table, mistyped = TABLES["recurso"], length.isNotNull() & length.try_cast(MEASURE).isNull()
+    elif declared is INCIDENTS:
+        is_closed = empty_to_null("fecha_cierre").isNotNull()
+        checked = with_incident_times(checked.withColumn("closed", is_closed))
+        table = TABLES["incidencia"]
+        mistyped = F.isnull("fecha_reporte") | (F.col("closed") & F.isnull("fecha_cierre"))
+    else:
         return checked
-    typed = with_incident_times(
-        checked.withColumn("closed", empty_to_null("fecha_cierre").isNotNull())
-    )
-    bad_time = F.isnull("fecha_reporte") | (F.col("closed") & F.isnull("fecha_cierre"))
-    reason = F.coalesce("motivo", F.when(bad_time, Reason.TYPE.value))
-    return typed.withColumn("motivo", reason).drop("closed")
+    nested = (field for field in declared.schema if isinstance(field.dataType, StructType))
+    paths = {name: f"{field.name}.{name}" for field in nested for name in field.dataType.names}
+    limited = (field for field in table.fields if field.max_length)
+    too_long = any_of(F.length(paths.get(f.name, f.name)) > f.max_length for f in limited)
+    misfit = F.when(mistyped, Reason.TYPE.value).when(too_long, Reason.LENGTH.value)
+    return checked.withColumn("motivo", F.coalesce("motivo", misfit)).drop("closed")
 
 
 def flatten_document_files(

@@ -1,6 +1,7 @@
 """What the multi-step jobs leave behind, and how they behave when rerun or stopped."""
 
 import csv
+import json
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -20,7 +21,17 @@ from taxiway.sources.catalog import LakeCatalog
 from taxiway.sources.dataset import tables_by_name
 from taxiway.sources.lake import LakeTable, ReconciliationError
 from taxiway.transforms.deliveries import BadLineError
-from tests.builders import at, checkin, day, delivered, flight, frame, incident, write_tables
+from tests.builders import (
+    at,
+    checkin,
+    day,
+    delivered,
+    flight,
+    frame,
+    incident,
+    resource,
+    write_tables,
+)
 from tests.compare import assert_rows, rows_of
 
 
@@ -124,30 +135,27 @@ class TestWarehouse:
             load(("04-27", ["header", "8,a", "8,a"]), strict=True)
         assert_rows(warehouse.read("tripulacion"), [(7, "early")])
 
-    @pytest.mark.parametrize(
-        ("name", "length", "misfit", "loaded"),
-        [
-            ("n", "123456.5", ("longitud", "123456.5", "tipo"), None),
-            ("n" * 300, "40.5", ("nombre_tecnico_locacion", "n" * 300, "longitud"), 40.5),
-        ],
-        ids=["number", "text"],
-    )
-    def test_a_value_that_does_not_fit_is_never_lost_silently(
-        self, spark, tmp_path, name, length, misfit, loaded
-    ):
-        text = f'{{"id":1,"nombre_tecnico_locacion":"{name}","tipo":"manga",'
-        lines = delivered("recursos", "04-25", [f'{text}"manga":{{"longitud":{length}}}}}'])
-        lines, warehouse = frame(spark, "archivo_linea", lines), Warehouse(spark, str(tmp_path))
+    def test_a_document_that_does_not_fit_its_table_is_quarantined(self, spark, tmp_path):
+        def bridge(number, name="n", length=40.5, largest="C"):
+            manga = {"longitud": length, "clase_max": largest}
+            return json.dumps(resource(number, nombre_tecnico_locacion=name, manga=manga))
+
+        fitting = [bridge(1, "ñ" * 100), bridge(2, length=-9999.994), bridge(3, largest="C" * 10)]
+        misfits = [bridge(1, "n" * 101), bridge(4, length=9999.995), bridge(5, largest="C" * 11)]
+        lines = frame(spark, "archivo_linea", delivered("recursos", "04-25", misfits + fitting))
         flatten_to_csv(lines, f"{tmp_path}/flat")
-        assert f"1,{name},manga,,{length},,," in lines_in(tmp_path / "flat/recurso")
-        with pytest.raises(BadLineError, match=f"line 1: {misfit[2]}"):
+        flat = {f"1,{'n' * 101},manga,,40.5,C,,", "4,n,manga,,9999.995,C,,"}
+        assert flat < lines_in(tmp_path / "flat/recurso")
+
+        warehouse = Warehouse(spark, str(tmp_path))
+        with pytest.raises(BadLineError, match="line 1: longitud"):
             warehouse.load(lines, [RESOURCES], strict=True)
         assert not (tmp_path / "ms3").exists()
-        assert_rows(warehouse.load(lines, [RESOURCES]), [("ms3.recurso", 1, 0, 0)])
-        stored = warehouse.read("recurso").select("nombre_tecnico_locacion", "longitud")
-        assert_rows(stored, [(name, loaded)])
-        warnings = spark.read.parquet(f"{tmp_path}/avisos/recurso")
-        assert_rows(warnings, [("recursos/a/04-25", 1, *misfit)])
+        assert_rows(warehouse.load(lines, [RESOURCES]), [("ms3.recurso", 3, 0, 3)])
+        stored = warehouse.read("recurso").select("id", F.col("longitud").cast("string"))
+        assert_rows(stored, [(1, "40.50"), (2, "-9999.99"), (3, "40.50")])
+        refused = spark.read.parquet(f"{tmp_path}/cuarentena/recursos").select("texto", "motivo")
+        assert_rows(refused, zip(misfits, ["longitud", "tipo", "longitud"], strict=True))
 
     def test_records_that_span_lines_and_splits_load_whole(self, spark, configure, tmp_path):
         configure({"spark.sql.files.maxPartitionBytes": "500"})
