@@ -11,6 +11,7 @@ from taxiway.plans.lake_catalog import register_lake_catalog
 from taxiway.plans.reconciliation import ingest_reconciliation
 from taxiway.plans.report_suite import run_report_suite
 from taxiway.plans.restatements import report_baseline_diff
+from taxiway.plans.seed_export import export_seed_files
 from taxiway.plans.snapshots import snapshot_read_as_of
 from taxiway.plans.views import publish_fee_revenue_view, publish_peak_hour_view
 from taxiway.plans.warehouse import flatten_document_files, load_multiline_csv, load_warehouse
@@ -19,6 +20,7 @@ __all__ = [
     "csv_export",
     "daily_lake_refresh",
     "database_bulk_load",
+    "export_seed_files",
     "flatten_document_files",
     "ingest_flight_system",
     "ingest_infrastructure_system",
