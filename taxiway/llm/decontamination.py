@@ -7,38 +7,38 @@ the whole corpus, which keeps stock phrases out of the join. A joined shingle fi
 could lie, give or take the shingles that may be missing. Where it fits inside the document there,
 containment is counted exactly over a window of the probe's size.
 
-The corpus is never shuffled. The benchmark travels to it in blocks of a bounded size, and each
-block costs two scans: one to count and one to join. Shingles are compared by 64-bit hashes.
+Probes, counts and the prefix index are DataFrames, so the benchmark may be of any size, and the
+corpus is scanned twice whatever that is: once to count and once to join. In each scan a Bloom
+filter of bounded size holds back the shingles that cannot join, and texts are never shuffled.
+Shingles are compared by 64-bit hashes.
 """
 
-import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from taxiway.llm.arrays import (
     bounded_slices,
-    offsets_of,
+    list_array,
     owners_of,
     ranges,
-    runs,
     small_batches,
     text_slices,
 )
+from taxiway.llm.bloom import MAX_WORDS, BloomFilter
 from taxiway.llm.identity import same_document, text_hash
 from taxiway.llm.settings import use_small_arrow_batches
 from taxiway.llm.words import Words
-from taxiway.operators.frames import union_all
-from taxiway.sources.scratch import materialize
+from taxiway.operators.joins import skew_join
+from taxiway.sources.scratch import Staged, materialize
 
-BLOCK_BYTES = 1 << 23
-_STEP = 1 << 20
+_SHINGLES_PER_BATCH = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -65,12 +65,12 @@ def find_passages(
     documents: DataFrame,
     benchmark: DataFrame,
     matching: Matching = Matching(),
-    block_bytes: int = BLOCK_BYTES,
+    filter_words: int = MAX_WORDS,
 ) -> DataFrame:
     """``doc_id``, ``text_hash``, ``item_id``, ``start`` and ``end`` of every leaked passage.
 
-    A passage is a half-open span of document words that windows of one item cover. The benchmark
-    is taken in blocks of about ``block_bytes``, which changes no result.
+    A passage is a half-open span of document words that windows of one item cover.
+    ``filter_words`` bounds the Bloom filters, and changes no result.
 
     Null and blank texts have no words, in either table. Repeated rows count once. Rows whose ids
     are null or equal are told apart by their text. Texts of any length are read in full. If
@@ -78,12 +78,27 @@ def find_passages(
     """
     use_small_arrow_batches(documents.sparkSession)
     items = benchmark.select("item_id", "text").distinct()
-    size = items.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 8)).first()[0]
-    blocks = math.ceil((size or 1) / block_bytes)
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    windows = Staged(
+        items.mapInArrow(
+            partial(_item_windows, matching),
+            f"{_declared(items, 'item_id')}, probe long, width long, slack long,"
+            " shingles array<long>",
+        ),
+        count=F.count("*"),
+        widths=F.collect_set("width"),
+    )
+    scan = _Scan(matching, sorted(windows.metrics["widths"]))
     texts = documents.select("doc_id", text_hash(documents), "text")
-    found = [_search(texts, items.where(block == number), matching) for number in range(blocks)]
-    return union_all(found).distinct()
+    with windows, Staged(windows.rows.drop("item_id").distinct()) as probes:
+        tokens = probes.select("probe", "slack", F.posexplode("shingles").alias("place", "token"))
+        known = BloomFilter.of(tokens, "token", 2 * windows.metrics["count"], filter_words)
+        prefixes = _prefixes(tokens, scan.frequencies(texts, known))
+        index = Staged(prefixes.join(probes, "probe"), count=F.count("*"))
+        with index as entries:
+            wanted = BloomFilter.of(entries, "token", index.metrics["count"], filter_words)
+            matches = _verified(skew_join(scan.occurrences(texts, wanted), entries, "token"))
+            owners = windows.rows.select("probe", "item_id").distinct()
+            return materialize(_merged(skew_join(matches.distinct(), owners, "probe")))
 
 
 def contamination_report(documents: DataFrame, passages: DataFrame) -> DataFrame:
@@ -122,19 +137,145 @@ def drop_contaminated(
     return documents.join(leaked, same_document(documents, leaked), "anti")
 
 
-def _search(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """The passages of one block of the benchmark."""
-    block = _Block(items.toArrow(), matching)
-    counts = (
-        texts.select("text")
-        .mapInArrow(block.count_shingles, "token long, n long")
-        .groupBy("token")
-        .sum("n")
-        .toArrow()
+@dataclass(frozen=True)
+class _Scan:
+    """The two passes over the corpus. An item shorter than a shingle has a width of its own."""
+
+    matching: Matching
+    widths: Sequence[int]
+
+    def frequencies(self, texts: DataFrame, known: BloomFilter) -> DataFrame:
+        """How often the corpus holds each ``token`` that the filter lets pass."""
+
+        def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in small_batches(batches):
+                words = _words(batch["text"])
+                for shingles in map(words.shingles, self.widths):
+                    tokens, counts = np.unique(shingles[known.sift(shingles)], return_counts=True)
+                    yield pa.record_batch({"token": tokens.view(np.int64), "n": counts})
+
+        counted = texts.select("text").mapInArrow(count, "token long, n long")
+        return counted.groupBy("token").agg(F.sum("n").alias("frequency"))
+
+    def occurrences(self, texts: DataFrame, wanted: BloomFilter) -> DataFrame:
+        """Each ``token`` that the filter lets pass, and the word ``at`` which it stands.
+
+        ``context`` holds the shingles of all windows around it, from the word ``first`` on.
+        """
+
+        def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in small_batches(batches):
+                words = _words(batch["text"])
+                for width in self.widths:
+                    yield from self._with_contexts(batch, words, width, wanted)
+
+        return texts.mapInArrow(
+            find,
+            f"{_declared(texts, 'doc_id')}, text_hash long, token long, at long, first long,"
+            " context array<long>",
+        )
+
+    def _with_contexts(
+        self, batch: pa.RecordBatch, words: Words, width: int, wanted: BloomFilter
+    ) -> Iterator[pa.RecordBatch]:
+        reach = self.matching.window_words - width if width == self.matching.shingle_words else 0
+        shingles = words.shingles(width)
+        found = wanted.sift(shingles)
+        found = found[words.remaining[found] >= width]
+        for part in bounded_slices(np.full(len(found), 2 * reach + 1), _SHINGLES_PER_BATCH):
+            at, row = found[part], words.owners[found[part]]
+            first = np.maximum(at - reach, words.offsets[row])
+            size = np.minimum(at + reach, words.offsets[row + 1] - width) - first + 1
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"].take(row),
+                    "text_hash": batch["text_hash"].take(row),
+                    "token": shingles[at].view(np.int64),
+                    "at": at - words.offsets[row],
+                    "first": first - words.offsets[row],
+                    "context": list_array(size, shingles[ranges(first, size)].view(np.int64)),
+                }
+            )
+
+
+def _item_windows(
+    matching: Matching, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each window's shingles, and its ``slack``: how many of them may be missing."""
+    needed, whole = Fraction(str(matching.containment)).limit_denominator().as_integer_ratio()
+    for batch in small_batches(batches):
+        words = _words(batch["text"])
+        shingles = words.shingles(min(matching.shingle_words, matching.window_words))
+        windows = np.maximum(words.counts - matching.window_words + 1, words.counts > 0)
+        items, firsts = owners_of(windows), ranges(words.offsets[:-1], windows)
+        lengths = np.minimum(words.counts, matching.window_words)[items]
+        for part in bounded_slices(lengths, _SHINGLES_PER_BATCH):
+            first, width = firsts[part], np.minimum(lengths[part], matching.shingle_words)
+            size = lengths[part] - width + 1
+            yield pa.record_batch(
+                {
+                    "item_id": batch["item_id"].take(items[part]),
+                    "probe": words.hash_runs(first, lengths[part]).view(np.int64),
+                    "width": width,
+                    "slack": size * (whole - needed) // whole,
+                    "shingles": list_array(size, shingles[ranges(first, size)].view(np.int64)),
+                }
+            )
+
+
+def _prefixes(tokens: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """Each probe's rarest tokens, one more than may be missing, if the corpus holds them at all."""
+    rarity = Window.partitionBy("probe").orderBy(F.asc_nulls_first("frequency"), "token", "place")
+    return (
+        skew_join(tokens, frequencies, "token", "left")
+        .withColumn("rank", F.row_number().over(rarity))
+        .where((F.col("rank") <= F.col("slack") + 1) & F.isnotnull("frequency"))
+        .select("token", "probe", "place")
     )
-    block.choose_prefixes(*(column.to_numpy() for column in counts.columns))
-    schema = StructType([*texts.drop("text").schema, items.schema["item_id"]]).toNullable()
-    return materialize(texts.mapInArrow(block.join, schema.add("start", "long").add("end", "long")))
+
+
+def _verified(candidates: DataFrame) -> DataFrame:
+    """The windows that contain their probe, among those that the bounds leave.
+
+    By position, a window starts within ``slack`` of where the joined token puts it. By length, it
+    lies inside the token's context, which ends where the document does.
+    """
+    slack, size, skip = F.col("slack"), F.size("shingles"), F.col("skip")
+    aligned = F.col("at") - F.col("place") - F.col("first")
+    earliest = F.greatest(aligned - slack, F.lit(0))
+    latest = F.least(aligned + slack, F.size("context") - size)
+
+    def is_missing(shingle: Column, place: Column) -> Column:
+        low, high = F.greatest(place - slack, F.lit(0)), F.least(place + slack, size - 1)
+        return ~F.array_contains(F.slice("context", skip + low + 1, high - low + 1), shingle)
+
+    start = F.col("first") + skip
+    return (
+        candidates.withColumn(
+            "skip", F.explode(F.when(earliest <= latest, F.sequence(earliest, latest)))
+        )
+        .where(F.size(F.filter("shingles", is_missing)) <= slack)
+        .withColumns({"start": start, "end": start + size + F.col("width") - 1})
+        .select("doc_id", "text_hash", "probe", "start", "end")
+    )
+
+
+def _merged(windows: DataFrame) -> DataFrame:
+    """Each item's overlapping windows in a document as one span. They are all of one length."""
+    key = ["doc_id", "text_hash", "item_id"]
+    in_order = Window.partitionBy(*key).orderBy("start")
+    opens = F.when(F.col("start") < F.lag("end").over(in_order), 0).otherwise(1)
+    return (
+        windows.withColumn("opens", opens)
+        .withColumn("passage", F.sum("opens").over(in_order))
+        .groupBy(*key, "passage")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .drop("passage")
+    )
+
+
+def _declared(rows: DataFrame, column: str) -> str:
+    return f"{column} {dict(rows.dtypes)[column]}"
 
 
 def _words(texts: pa.Array) -> Words:
@@ -147,130 +288,3 @@ def _count_words(text: str) -> Column:
         return pa.array(np.concatenate([_words(texts[part]).counts for part in text_slices(texts)]))
 
     return count_words(text)
-
-
-class _Block:
-    """The distinct probes of some benchmark items. Their distinct shingles are the *tokens*."""
-
-    def __init__(self, items: pa.Table, matching: Matching):
-        self._item_ids = items["item_id"].combine_chunks()
-        words = _words(items["text"].combine_chunks())
-        windows = np.maximum(words.counts - matching.window_words + 1, words.counts > 0)
-        item, first = owners_of(windows), ranges(words.offsets[:-1], windows)
-        length = np.minimum(words.counts, matching.window_words)[item]
-
-        # Equal windows are one probe, which lists its items once each.
-        content = words.hash_runs(first, length)
-        order = np.lexsort((item, content))
-        order = order[runs(content[order], item[order])[0]]
-        self._items = item[order]
-        self._first_item, self._item_count = runs(content[order])
-        self._first, self._length = first[order[self._first_item]], length[order[self._first_item]]
-
-        # An item shorter than a shingle is one shingle of its own width.
-        self._width = np.minimum(self._length, matching.shingle_words)
-        self._widths = np.unique(self._width)
-        self._size = self._length - self._width + 1
-        part, whole = Fraction(str(matching.containment)).limit_denominator().as_integer_ratio()
-        self._slack = self._size * (whole - part) // whole
-        self._shingles = words.shingles(matching.shingle_words)
-        used = words.remaining >= np.minimum(words.counts, matching.shingle_words)[words.owners]
-        self._tokens = np.unique(self._shingles[used])
-        self._sieve_shift = 64 - max(len(self._tokens).bit_length() + 3, 18)
-        self._sieve = np.zeros(1 << 64 - self._sieve_shift, bool)
-        self._sieve[self._tokens >> self._sieve_shift] = True
-
-    def count_shingles(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """How often a task's documents hold each token."""
-        counts = np.zeros(len(self._tokens), np.int64)
-        for batch in small_batches(batches):
-            words = _words(batch["text"])
-            for width in self._widths:
-                np.add.at(counts, self._find_tokens(words.shingles(width))[1], 1)
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch({"token": seen, "n": counts[seen]})
-
-    def choose_prefixes(self, tokens: np.ndarray, counts: np.ndarray) -> None:
-        """Index each probe under its rarest shingles: one more than may be missing."""
-        frequency = np.zeros(len(self._tokens), np.int64)
-        frequency[tokens] = counts
-        chosen = [np.empty((3, 0), np.int64)]
-        for part in bounded_slices(self._size, _STEP):
-            probe, place = part.start + owners_of(self._size[part]), ranges(0, self._size[part])
-            token = np.searchsorted(self._tokens, self._shingles[self._first[probe] + place])
-            prefix = np.lexsort((token, frequency[token], probe))[place <= self._slack[probe]]
-            prefix = prefix[frequency[token[prefix]] > 0]
-            chosen.append(np.stack([token[prefix], probe[prefix], place[prefix]]))
-        entries = np.concatenate(chosen, axis=1)
-        token, self._entry_probe, self._entry_place = entries[:, np.argsort(entries[0])]
-        self._entry_count = np.bincount(token, minlength=len(self._tokens))
-        self._first_entry = offsets_of(self._entry_count)
-        comparisons = (self._size * (2 * self._slack + 1))[self._entry_probe]
-        self._cost = np.diff(offsets_of(comparisons)[self._first_entry])
-
-    def join(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The passages of a task's documents, a bounded number of candidates at a time."""
-        for batch in small_batches(batches):
-            words = _words(batch["text"])
-            for width in self._widths:
-                shingles = words.shingles(width)
-                at, token = self._find_tokens(shingles)
-                for part in bounded_slices(self._cost[token], _STEP):
-                    candidates = self._candidates(words, width, at[part], token[part])
-                    start, probe = self._verified(shingles, *candidates)
-                    for some in bounded_slices(self._item_count[probe], _STEP):
-                        yield self._passages(batch, words, start[some], probe[some])
-
-    def _find_tokens(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.flatnonzero(self._sieve.take((shingles >> self._sieve_shift).view(np.int64)))
-        token = np.searchsorted(self._tokens, shingles[at])
-        found = self._tokens.take(token, mode="clip") == shingles[at]
-        return at[found], token[found]
-
-    def _candidates(
-        self, words: Words, width: int, at: np.ndarray, token: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct starts and probes that the positional and length bounds leave."""
-        entry = ranges(self._first_entry[token], self._entry_count[token])
-        at, probe = np.repeat(at, self._entry_count[token]), self._entry_probe[entry]
-        aligned, row = at - self._entry_place[entry], words.owners[at]
-        earliest = np.maximum(aligned - self._slack[probe], words.offsets[row])
-        last_fit = words.offsets[row + 1] - self._length[probe]
-        latest = np.minimum(aligned + self._slack[probe], last_fit)
-        choices = (latest - earliest + 1).clip(0) * (self._width[probe] == width)
-        pairs = ranges(earliest, choices) * len(self._size) + np.repeat(probe, choices)
-        return np.divmod(np.unique(pairs), len(self._size))
-
-    def _verified(
-        self, shingles: np.ndarray, start: np.ndarray, probe: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        size, slack = self._size[probe], self._slack[probe]
-        pair, place = owners_of(size), ranges(0, size)
-        wanted = self._shingles[self._first[probe][pair] + place]
-        present = np.zeros(len(place), bool)
-        for shift in range(-slack.max(initial=0), slack.max(initial=0) + 1):
-            moved = (place + np.clip(shift, -slack, slack)[pair]).clip(0, size[pair] - 1)
-            present |= shingles[start[pair] + moved] == wanted
-        contained = np.bincount(pair[~present], minlength=len(probe)) <= slack
-        return start[contained], probe[contained]
-
-    def _passages(
-        self, batch: pa.RecordBatch, words: Words, start: np.ndarray, probe: np.ndarray
-    ) -> pa.RecordBatch:
-        """Merge each item's overlapping windows, which are all of one length."""
-        count = self._item_count[probe]
-        item, match = self._items[ranges(self._first_item[probe], count)], owners_of(count)
-        order = np.lexsort((start[match], item))
-        item, match = item[order], match[order]
-        start, end = start[match], (start + self._length[probe])[match]
-        heads, sizes = runs(item, np.cumsum(start >= np.roll(end, 1)))
-        row = words.owners[start[heads]]
-        return pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(row),
-                "text_hash": batch["text_hash"].take(row),
-                "item_id": self._item_ids.take(item[heads]),
-                "start": start[heads] - words.offsets[row],
-                "end": end[heads + sizes - 1] - words.offsets[row],
-            }
-        )

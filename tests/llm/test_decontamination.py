@@ -50,8 +50,8 @@ def test_short_repetitive_and_overlapping_items_equal_brute_force(spark, tmp_pat
     assert_rows(found, brute_force.contamination(texts, items))
 
 
-@pytest.mark.parametrize(("containment", "block_bytes"), [(0.6, 1 << 20), (0.8, 250)])
-def test_partial_containment_equals_brute_force_in_any_blocks(spark, containment, block_bytes):
+@pytest.mark.parametrize(("containment", "filter_words"), [(0.6, 1 << 20), (0.8, 2)])
+def test_partial_containment_equals_brute_force_with_any_filter(spark, containment, filter_words):
     rng = random.Random(1)
     items = {number: prose(rng, size, 30) for number, size in enumerate((2, 7, 14, 20, 25, 40))}
     texts = dict(enumerate(edited(rng, f"{items[n % 6]} {prose(rng, 9)}", 4) for n in range(30)))
@@ -73,11 +73,46 @@ def test_partial_containment_equals_brute_force_in_any_blocks(spark, containment
         for step in range(len(probe))
     }
     benchmark, matching = table(spark, "benchmark", items.items()), Matching(14, 2, containment)
-    passages = find_passages(documents(spark, texts), benchmark, matching, block_bytes)
+    passages = find_passages(documents(spark, texts), benchmark, matching, filter_words)
     found = {(doc, item, at) for doc, _, item, a, b in rows_of(passages) for at in range(a, b)}
     assert expected and found == expected
 
 
+def test_a_window_in_most_items_and_a_third_of_the_corpus(spark, as_if_large, tmp_path):
+    rng = random.Random(2)
+    stock = "Choose the one best answer to the following question from those below"
+    items = {number: f"{stock}: {prose(rng, 12)}" for number in range(40)}
+    texts = {n: f"{prose(rng, 20)} {stock * (n % 3 == 0)} {prose(rng, 20)}" for n in range(600)}
+    texts |= {1000 + number: item.partition("question")[2] for number, item in items.items()}
+    data_dir = write_corpus(tmp_path, documents=document_rows(texts), benchmark=list(items.items()))
+    found = jobs.benchmark_contamination(spark, data_dir)
+    assert_rows(found, brute_force.contamination(texts, items))
+
+
+def test_a_larger_benchmark_costs_no_more_scans_and_stays_off_the_driver(spark, monkeypatch):
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def watched(rows):
+        collected.append(to_arrow(rows))
+        return collected[-1]
+
+    rng, rows_read, collected = random.Random(3), spark.sparkContext.accumulator(0), []
+    items = [prose(rng, 50) for _ in range(2000)]
+    corpus = documents(spark, enumerate(items[::20]))
+    corpus, to_arrow = corpus.mapInArrow(counted, corpus.schema), type(corpus).toArrow
+    monkeypatch.setattr(type(corpus), "toArrow", watched)
+    monkeypatch.setattr(type(corpus), "collect", None)
+    for size in (200, 2000):
+        benchmark, rows_read.value = table(spark, "benchmark", enumerate(items[:size])), 0
+        assert find_passages(corpus, benchmark, filter_words=256).count() == size // 20
+        assert rows_read.value == 2 * 100
+    assert 0 < max(part.num_rows for part in collected) <= 256
+    assert {str(kind) for part in collected for kind in part.schema.types} == {"int64"}
+
+
 def test_rows_are_judged_by_their_own_text_whatever_their_ids(spark):
     benchmark = table(spark, "benchmark", [(1, "a b"), (1, "a b"), (None, "b c"), (2, None)])
     benchmark = with_clashing(benchmark, "doc_id start")
