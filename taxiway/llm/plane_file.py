@@ -10,7 +10,7 @@ one Zstandard frame with a checksum. All numbers are little-endian:
     document ids  int64: of the documents that have one, which come first
     footer        see ``_FOOTER``
 
-Nothing here needs Spark, so a training loader can read the files as they are.
+Nothing here needs Spark, so a training loader can read a shard from a file or from memory.
 """
 
 import struct

@@ -1,18 +1,16 @@
 """Writing a corpus as binary files of token ids in document order, and reading it back.
 
-A store is a folder of shards in the format of ``plane_file``, and a Parquet ``manifest`` that lists
-them in order. Every attempt of a task writes files of its own, and the manifest is written last and
-names only those of the attempts that Spark accepted. So a lost executor leaves at most an unlisted
-file, and a store without a manifest is unfinished.
+A *shard* is a few megabytes in the format of ``plane_file``: whole documents as compressed planes,
+with their chunk index. A store keeps its shards as the rows of an uncompressed Parquet table, so
+that Spark writes, commits and reads them, on any storage that it can reach. A ``manifest`` says
+where each shard's ids start. It is written last, and a store without one is unfinished.
 """
 
-import re
-import uuid
+import itertools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,16 +21,26 @@ from taxiway.llm.settings import use_small_arrow_batches
 from taxiway.llm.tokens import BATCH_BYTES, Vocabulary, id_bytes, worker_encoder
 from taxiway.operators.ordered import OrderedGroups
 from taxiway.sources import folders
-from taxiway.sources.scratch import Staged
 
+SHARDS = "shards"
 MANIFEST = "manifest"
 
+# A part is the shards of one task, and ``skip`` counts its ids before a shard.
 _SHARD = (
-    "file string, first_doc_id long, last_doc_id long, n_documents long, n_tokens long,"
+    "part long, skip long, first_doc_id long, last_doc_id long, n_documents long, n_tokens long,"
     " n_bytes long"
 )
 _IDS_PER_BATCH = 1 << 20
 
+# Rows are large and compressed already, so Parquet has to check its buffers after every one.
+_LARGE_ROWS = {
+    "compression": "none",
+    "parquet.enable.dictionary": False,
+    "parquet.block.size": 1 << 24,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+}
+
 
 def write_token_store(
     documents: DataFrame,
@@ -41,14 +49,14 @@ def write_token_store(
     *,
     plane_bits: int = 8,
     chunk_ids: int = 1 << 16,
-    shard_ids: int = 1 << 28,
+    shard_ids: int = 1 << 20,
     level: int = 3,
 ) -> DataFrame:
     """Encode whole texts into a new store, in ascending ``doc_id`` order; returns the manifest.
 
-    The manifest has a row per shard: its file, range of documents, size, and ``start``, the number
+    The manifest has a row per shard: its place, range of documents, size, and ``start``, the number
     of ids before it. ``plane_bits`` is 8 for byte planes or 1 for bit planes. A shard is closed
-    once it holds ``shard_ids`` ids. The folder must be empty, on storage that all executors reach.
+    once it holds ``shard_ids`` ids. The folder must be empty.
 
     A null or empty text is just the end id, and no text is truncated. Every row is written: rows
     without an id come last, and rows with equal ids follow the hash of their text. No documents
@@ -60,35 +68,32 @@ def write_token_store(
     if folders.children(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
     use_small_arrow_batches(spark)
-    uri = folders.absolute_uri(spark, folder)
     get_encoder = worker_encoder(spark, vocabulary)
 
-    def write_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = small_batches(batches, min(BATCH_BYTES, shard_ids))
-        if (batch := next(rows, None)) is None:
-            return
-        encoder = get_encoder()
-        layout = Layout(chunk_ids, plane_bits, -(-encoder.id_bits // plane_bits))
-        storage, path = _storage(uri)
-        storage.create_dir(path)
-        task, attempt, number = TaskContext.get().partitionId(), uuid.uuid4().hex[:12], 0
-        while batch is not None:
-            name = f"shard-{task:08d}-{number:06d}-{attempt}.planes"
-            writer = PlaneWriter(storage.open_output_stream(f"{path}/{name}"), layout, level)
-            while batch is not None and writer.n_ids < shard_ids:
+    def encode_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, skip = small_batches(batches, min(BATCH_BYTES, shard_ids)), 0
+        for opening in rows:
+            encoder, data = get_encoder(), pa.BufferOutputStream()
+            layout = Layout(chunk_ids, plane_bits, -(-encoder.id_bits // plane_bits))
+            writer = PlaneWriter(data, layout, level)
+            for batch in itertools.chain([opening], rows):
                 writer.add(batch["doc_id"], *encoder.encode(batch["text"]))
-                batch = next(rows, None)
-            yield _finish(name, writer)
-            number += 1
+                if writer.n_ids >= shard_ids:
+                    break
+            yield _finish(writer, data, skip)
+            skip += writer.n_ids
 
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    with Staged(in_order.mapInArrow(write_shards, _SHARD)) as shards:
-        sequence = OrderedGroups.of(shards.withColumn("store", F.lit(0)), "store", ["file"])
-        ends = sequence.with_running_sum(end=F.col("n_tokens")).rows
-        start = (F.col("end") - F.col("n_tokens")).alias("start")
-        folders.write_new(ends.select(*shards.columns, start), f"{folder}/{MANIFEST}")
+    shards = in_order.mapInArrow(encode_shards, f"{_SHARD}, data binary")
+    folders.write_output(shards, f"{folder}/{SHARDS}", **_LARGE_ROWS)
+
+    listed = _read_shards(spark, folder).drop("data")
+    sequence = OrderedGroups.of(listed.withColumn("store", F.lit(0)), "store", ["part", "skip"])
+    ends = sequence.with_running_sum(end=F.col("n_tokens")).rows
+    start = (F.col("end") - F.col("n_tokens")).alias("start")
+    folders.write_new(ends.select(*listed.columns, start), f"{folder}/{MANIFEST}")
     return read_manifest(spark, folder)
 
 
@@ -99,35 +104,44 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(f"{_SHARD}, start long").parquet(f"{folder}/{MANIFEST}")
 
 
-def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
+def read_token_store(
+    spark: SparkSession, folder: str, between: tuple[int, int] | None = None
+) -> DataFrame:
     """``doc_id``, ``start``, ``n_tokens`` and ``ids`` for every document of a store.
 
     ``start`` counts the ids of all earlier documents, and ``ids`` holds little-endian unsigned
-    32-bit integers. Shards are read in parallel, a few chunks at a time.
+    32-bit integers. Shards are read in parallel and never shuffled. ``between`` asks for a range of
+    ``doc_id``, both ends included; only the shards that it touches are read then.
     """
-    uri = folders.absolute_uri(spark, folder)
 
-    def read_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, path = _storage(uri)
-        for shard in (shard for batch in batches for shard in batch.to_pylist()):
-            with storage.open_input_file(f"{path}/{shard['file']}") as file:
-                yield from _documents(PlaneReader(file), shard["start"])
-
-    shards = read_manifest(spark, folder).select("file", "start")
-    return shards.repartition(max(shards.count(), 1)).mapInArrow(
-        read_shards, "doc_id long, start long, n_tokens long, ids binary"
+    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for data, start in zip(batch["data"], batch["start"].to_pylist(), strict=True):
+                yield from _documents(PlaneReader(pa.BufferReader(data.as_buffer())), start)
+
+    # One row for each task that wrote the store.
+    parts = read_manifest(spark, folder).where(F.col("skip") == 0).select("part", "start")
+    shards = _read_shards(spark, folder)
+    if between:
+        low, high = between
+        shards = shards.where((F.col("last_doc_id") >= low) & (F.col("first_doc_id") <= high))
+    found = (
+        shards.join(F.broadcast(parts), "part")
+        .select("data", (F.col("start") + F.col("skip")).alias("start"))
+        .mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
     )
+    return found.where(F.col("doc_id").between(*between)) if between else found
 
 
-def _storage(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a Hadoop URI."""
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), uri.removeprefix("file:")
-    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
+def _read_shards(spark: SparkSession, folder: str) -> DataFrame:
+    use_small_arrow_batches(spark)
+    return spark.read.schema(f"{_SHARD}, data binary").parquet(f"{folder}/{SHARDS}")
 
 
-def _finish(name: str, writer: PlaneWriter) -> pa.RecordBatch:
+def _finish(writer: PlaneWriter, data: pa.BufferOutputStream, skip: int) -> pa.RecordBatch:
     figures = {
+        "part": TaskContext.get().partitionId(),
+        "skip": skip,
         "first_doc_id": min(writer.doc_ids, default=None),
         "last_doc_id": max(writer.doc_ids, default=None),
         "n_documents": len(writer.counts),
@@ -135,7 +149,7 @@ def _finish(name: str, writer: PlaneWriter) -> pa.RecordBatch:
         "n_bytes": writer.close(),
     }
     columns = {column: pa.array([value], pa.int64()) for column, value in figures.items()}
-    return pa.record_batch({"file": [name], **columns})
+    return pa.record_batch({**columns, "data": [data.getvalue().to_pybytes()]})
 
 
 def _documents(reader: PlaneReader, shard_start: int) -> Iterator[pa.RecordBatch]:

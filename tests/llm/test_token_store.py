@@ -86,13 +86,14 @@ def test_odd_rows_come_back_in_order_from_many_shards(spark, tmp_path, plane_bit
     rng = random.Random(0)
     texts = [*ODD_TEXTS, prose(rng, 30_000), *(prose(rng, 200) for _ in range(30))]
     in_order = [*enumerate(texts, -3), (99, "twice"), (99, "twice"), (None, "no id")]
-    rows = with_clashing(documents(spark, rng.sample(in_order, len(in_order))), "ids start file")
+    rows = with_clashing(documents(spark, rng.sample(in_order, len(in_order))), "ids start part")
     vocabulary, folder = Vocabulary.load(jobs.STORE_TOKENIZER, 0), tmp_path / "a store"
     manifest = write_token_store(
         rows, str(folder), vocabulary, plane_bits=plane_bits, chunk_ids=100, shard_ids=500
     )
     # Made up: what an attempt on a lost executor leaves behind.
-    (folder / "shard-00000000-000000-lost.planes").write_bytes(b"unfinished")
+    (folder / "shards/_temporary").mkdir()
+    (folder / "shards/_temporary/part-00000-lost.parquet").write_bytes(b"unfinished")
 
     ids = [token_ids(jobs.STORE_TOKENIZER, text) for _, text in in_order]
     starts = accumulate(map(len, ids), initial=0)
@@ -105,6 +106,19 @@ def test_odd_rows_come_back_in_order_from_many_shards(spark, tmp_path, plane_bit
         write_token_store(rows, str(folder), vocabulary)
 
 
+def test_a_store_works_on_a_file_system_that_only_spark_knows(spark, tmp_path):
+    mount = "fs.viewfs.mounttable.tokens.link./scratch"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    texts = {number: prose(random.Random(number), 100) for number in range(20)}
+    vocabulary, folder = Vocabulary.load(jobs.STORE_TOKENIZER, 0), "viewfs://tokens/scratch/store"
+    write_token_store(documents(spark, texts), folder, vocabulary, shard_ids=500)
+    ids = [token_ids(jobs.STORE_TOKENIZER, text) for text in texts.values()]
+    starts = accumulate(map(len, ids), initial=0)
+    expected = [(n, start, len(own), as_bytes(own)) for n, start, own in zip(texts, starts, ids)]
+    assert_rows(read_token_store(spark, folder), expected)
+    assert_rows(read_token_store(spark, folder, between=(7, 11)), expected[7:12])
+
+
 def test_an_unfinished_store_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_token_store(spark, str(tmp_path))
