@@ -61,7 +61,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, its distances from its language, and whether it is kept."""
     documents = discover_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
-    return apply_quality_rules(documents, language_references(documents)).drop("text", "lang")
+    judged = apply_quality_rules(documents, language_references(documents))
+    details = ["char_distance", "word_distance", "char_limit", "word_limit", "judged_as"]
+    return judged.select(*judged.drop("text", "lang", *details).columns, *details)
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,16 @@
 Each language gets a reference from the corpus itself: the shares of classes of characters, and of
 its most common words. A document is compared with it by Jensen-Shannon distance, in bits. Markup,
 shouting, tables and word salad lie far from the reference, and so does text in another language.
+
+How far is too far depends on the language and on a text's length, so a reference also records the
+distances that the language's own texts usually have, and the limits are set from those.
 """
 
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +22,13 @@ from pyspark.sql import functions as F
 from taxiway.llm.arrays import covered, mix, owners_of, repeated, runs, small_batches, text_slices
 from taxiway.llm.settings import use_small_arrow_batches
 from taxiway.llm.words import Words, is_space
+from taxiway.sources.scratch import materialize
+
+# References travel to every task. This is more than there are languages, and about 100 MB.
+MAX_LANGUAGES = 10_000
+
+# The language of a corpus in which no document names one.
+UNDETERMINED = "und"
 
 SYMBOLS = b"#*$%&|<>"
 
@@ -47,58 +58,60 @@ _STARTS_WORD_CHARACTER = ~is_space(_BYTES) & (_BYTES >> 6 != 2)
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _DISTANCES = ("char_distance", "word_distance")
+_LIMITS = ("char_limit", "word_limit")
 _ROWS_PER_FLUSH = 1 << 20
 
+# Each of the commonest words has a bin. The others share bins, two per doubling of their rank,
+# since a short text says nothing about a single rare word.
+_SINGLE_WORDS = 8
+
+# What is known before a language is seen weighs as much as so many of its characters and texts.
+_PRIOR_CHARACTERS = 10_000
+_PRIOR_TEXTS = 10
+_LENGTH_BANDS = 32
+
 
 @dataclass(frozen=True)
 class Limits:
-    """What a document must stay within.
+    """What a document must stay within. Allowances add up as squared distances.
 
-    Chance alone puts a short text at a squared distance of about ``noise / n_words``, so that much
-    is allowed on top of the square of each limit.
+    A text may be as far from the reference as is usual for its language and length, and then some:
+    ``char_margin`` for characters, and for words ``word_tolerance`` of the rest of the way to a
+    text without any common word. Chance alone adds about ``noise`` divided by the number of words,
+    for the text and again for the reference, so a small language is judged more leniently.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_char_distance: float = 0.25
-    char_noise: float = 3.0
-    max_word_distance: float = 0.36
-    word_noise: float = 7.0
+    char_margin: float = 0.25
+    word_tolerance: float = 0.5
+    noise: float = 3.0
 
 
-def language_references(
-    documents: DataFrame, common_words: int = 32, min_words: int = 2000
-) -> DataFrame:
-    """A reference for each ``lang`` with at least ``min_words`` words, counted over all documents.
+def language_references(documents: DataFrame, common_words: int = 1000) -> DataFrame:
+    """A reference for each ``lang`` that has a word, from two scans of all documents.
 
     Returns ``lang``, ``n_words``, and maps of counts: ``characters`` by class, and the most common
-    ``words``, with ties going to the first by code point. Rows without a language are ignored.
-    """
-    use_small_arrow_batches(documents.sparkSession)
-    counts = (
-        documents.select("lang", "text")
-        .dropna()
-        .mapInArrow(_count_features, "lang string, kind string, feature string, n long")
-        .groupBy("lang", "kind", "feature")
-        .agg(F.sum("n").alias("n"))
-    )
-    rank = F.row_number().over(Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "feature"))
+    of the ``words`` that occur twice or more, with ties going to the first by code point. ``usual``
+    holds the median distances of the language's texts for each doubling of their length.
 
-    def histogram(kind: str, size: int) -> Column:
-        chosen = F.when((F.col("kind") == kind) & (F.col("rank") <= size), F.struct("feature", "n"))
-        return F.map_from_entries(F.sort_array(F.collect_list(chosen))).alias(kind)
-
-    return (
-        counts.withColumn("rank", rank)
-        .where(F.col("rank") <= max(common_words, len(CHARACTER_CLASSES)))
+    Rows without a language or a text are ignored, and repeated rows count each time.
+    """
+    texts = documents.select("lang", "text").dropna()
+    histograms = materialize(_histograms(texts, common_words))
+    uncalibrated = _Languages.of(histograms)
+    schema = "lang string, n_words long, char_distance double, word_distance double"
+    measured = texts.mapInArrow(uncalibrated.distances, schema)
+    # Rounding leaves a thousand values at most, so a median takes little memory in any group.
+    medians = (F.median(F.round(name, 3)).alias(name) for name in _DISTANCES)
+    usual = (
+        measured.where(F.col("n_words") > 0)
+        .groupBy("lang", (F.length(F.bin("n_words")) - 1).alias("band"))
+        .agg(F.count("*").alias("texts"), *medians)
         .groupBy("lang")
-        .agg(
-            F.sum(F.when(F.col("kind") == "total", F.col("n"))).alias("n_words"),
-            histogram("characters", len(CHARACTER_CLASSES)),
-            histogram("words", common_words),
-        )
-        .where(F.col("n_words") >= max(min_words, 1))
+        .agg(F.sort_array(F.collect_list(F.struct("band", "texts", *_DISTANCES))).alias("usual"))
     )
+    return materialize(histograms.join(usual, "lang"))
 
 
 def apply_quality_rules(
@@ -110,40 +123,36 @@ def apply_quality_rules(
     the ``SYMBOLS``, ``n_dup_lines`` the lines with a word that equal an earlier line, and
     ``n_repeat_words`` the words in runs of three that the text holds more than once.
     ``base_failed`` marks texts too short or too repetitive to judge by their histograms. ``kept``
-    marks the others whose ``char_distance`` and ``word_distance`` are within the limits.
+    marks the others whose ``char_distance`` and ``word_distance`` are within ``char_limit`` and
+    ``word_limit``.
 
-    A text whose ``lang`` is null is judged as one of the language that it is nearest to. One whose
-    ``lang`` has no reference is judged by its characters against the nearest reference, with the
-    letters of all scripts as one class; its ``word_distance`` is null, since another language's
-    words say nothing about it. Without any reference, every text is judged in that way against the
-    characters of all documents together.
+    A language that the references lack gets one from the documents in it. A text whose ``lang`` is
+    null is ``judged_as`` the language that it is nearest to, the first by name if several are. If
+    there is no language at all, the documents together are taken as one.
 
-    A null text counts as empty, and fails. Distances are null for a text without words. Each row is
-    judged in full, whatever its id and length, so the result has exactly the input's rows.
+    A null text counts as empty, and fails. Every text with a word has both distances, and the
+    others have none. Each row is judged in full, whatever its id and length, so the result has
+    exactly the input's rows.
     """
     use_small_arrow_batches(documents.sparkSession)
-    known, lang = references.collect(), F.col("row.lang")
-    if not known:
-        pooled = documents.select("text", F.lit("all").alias("lang"))
-        known, lang = language_references(pooled, min_words=1).collect(), F.lit("unknown")
-    by_language = {row.lang: row.asDict() for row in sorted(known, key=lambda row: row.lang)}
+    languages = _Languages.of(references)
+    unknown = documents.select("lang", "text").dropna(subset="lang")
+    unknown = unknown.where(~F.col("lang").isin(*languages.by_name))
+    if not unknown.select("lang").isEmpty():
+        languages = _Languages.of(references.unionByName(language_references(unknown)))
+    if not languages.by_name:
+        pooled = documents.select("text", F.lit(UNDETERMINED).alias("lang"))
+        languages = _Languages.of(language_references(pooled))
     measured = documents.select(F.struct("*").alias("row")).select(
-        "row", _measure(F.col("row.text"), lang, by_language).alias("measures")
+        "row", languages.measure(F.col("row.text"), F.col("row.lang"), limits).alias("measures")
     )
-    measures = F.col("measures")
-    n_words = measures["n_words"]
-
-    def too_far(distance: str, limit: float, noise: float) -> Column:
-        allowed = limit**2 + F.try_divide(F.lit(noise), n_words)
-        return F.coalesce(measures[distance] ** 2 > allowed, F.lit(False))
-
-    base_failed = (n_words < limits.min_words) | (
-        100 * measures["n_repeat_words"] > limits.max_repeat_percent * n_words
+    added = {name: F.col("measures")[name] for name in measured.schema["measures"].dataType.names}
+    base_failed = (added["n_words"] < limits.min_words) | (
+        100 * added["n_repeat_words"] > limits.max_repeat_percent * added["n_words"]
     )
-    odd_characters = too_far("char_distance", limits.max_char_distance, limits.char_noise)
-    odd_words = too_far("word_distance", limits.max_word_distance, limits.word_noise)
-    added = {name: measures[name] for name in (*_COUNTS, *_DISTANCES)}
-    added |= {"base_failed": base_failed, "kept": ~(base_failed | odd_characters | odd_words)}
+    usual_characters, usual_words = (added[d] <= added[n] for d, n in zip(_DISTANCES, _LIMITS))
+    kept = ~base_failed & F.coalesce(usual_characters & usual_words, F.lit(False))
+    added |= {"base_failed": base_failed, "kept": kept}
     carried = [F.col("row")[name].alias(name) for name in documents.drop(*added).columns]
     return measured.select(*carried, *(value.alias(name) for name, value in added.items()))
 
@@ -159,6 +168,158 @@ def jensen_shannon_distance(histograms: np.ndarray, reference: np.ndarray) -> np
     return np.sqrt(divergence.clip(0, 1))
 
 
+class _Language:
+    """A reference as tasks use it. Distances and limits come in two rows: characters and words."""
+
+    def __init__(self, reference: dict, pooled: np.ndarray):
+        self.n_words = reference["n_words"]
+        own = _class_counts(reference)
+        self._characters = own + _PRIOR_CHARACTERS * _in_script_of(own, pooled / pooled.sum())
+
+        ranked = sorted(reference["words"], key=lambda entry: (-entry[1], entry[0]))
+        ranks = np.arange(len(ranked))
+        shared = _SINGLE_WORDS + 2 * np.log2(np.maximum(ranks / _SINGLE_WORDS, 1))
+        bins = 1 + np.minimum(ranks, shared).astype(np.uint8)
+        self._words = np.bincount(bins, [count for _, count in ranked], 1)
+        self._words[0] = self.n_words - self._words.sum()
+        hashes = Words(pa.array([word for word, _ in ranked], pa.string())).hashes
+        order = np.argsort(hashes)
+        self._hashes = np.append(hashes[order], ~np.uint64(0))
+        self._bins = np.append(bins[order], np.uint8(0))
+        # The squared distance of a text without any common word.
+        self.alien = jensen_shannon_distance(np.eye(1, len(self._words)), self._words)[0] ** 2
+
+        self._usual = np.zeros((len(_DISTANCES), _LENGTH_BANDS))
+        for band in reference.get("usual", ()):
+            trust = band["texts"] / (band["texts"] + _PRIOR_TEXTS)
+            self._usual[:, band["band"]] = [trust * band[name] ** 2 for name in _DISTANCES]
+
+    def distances(self, words: Words, classes: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """Of the chosen texts. Bin 0 takes all words that are not common."""
+        hashes = words.hashes[np.repeat(chosen, words.counts)]
+        nearest = np.searchsorted(self._hashes, hashes)
+        bins, width = self._bins[nearest] * (self._hashes[nearest] == hashes), len(self._words)
+        cells = owners_of(words.counts[chosen]) * width + bins
+        histograms = np.bincount(cells, minlength=chosen.sum() * width).reshape(-1, width)
+        by_characters = jensen_shannon_distance(classes[chosen], self._characters)
+        return np.stack([by_characters, jensen_shannon_distance(histograms, self._words)])
+
+    def limits(self, n_words: np.ndarray, limits: Limits) -> np.ndarray:
+        """For texts of these lengths. Where junk fills a band, the usual distance is held down."""
+        centres = np.arange(_LENGTH_BANDS) + 0.5
+        characters, words = (np.interp(np.log2(n_words), centres, row) for row in self._usual)
+        characters = np.minimum(characters, limits.char_margin**2) + limits.char_margin**2
+        words = np.minimum(words, self.alien / 2)
+        words += limits.word_tolerance * (self.alien - words)
+        chance = limits.noise * (1 / n_words + 1 / self.n_words)
+        return np.sqrt(np.stack([characters, words]) + chance)
+
+
+@dataclass(frozen=True)
+class _Languages:
+    """All references, in the order of their names."""
+
+    by_name: Mapping[str, _Language]
+
+    @classmethod
+    def of(cls, references: DataFrame) -> Self:
+        """Fetch the references, after checking their number."""
+        if references.count() > MAX_LANGUAGES:
+            raise ValueError(f"lang has over {MAX_LANGUAGES} values, so they are not languages")
+        rows = references.toArrow().sort_by("lang").to_struct_array()
+        pooled = sum(_class_counts(row.as_py()) for row in rows)
+        return cls({row["lang"].as_py(): _Language(row.as_py(), pooled) for row in rows})
+
+    def distances(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The language, length and distances of each text."""
+        for batch in small_batches(batches):
+            words = Words(batch["text"])
+            found = self._compare(words, _byte_counts(words), batch["lang"], Limits())
+            distances = {name: found[name] for name in _DISTANCES}
+            yield pa.record_batch({"lang": batch["lang"], "n_words": words.counts, **distances})
+
+    def measure(self, text: Column, lang: Column, limits: Limits) -> Column:
+        """A struct of all that the verdict on a text rests on."""
+        counts = (f"{name} long" for name in _COUNTS)
+        figures = (f"{name} double" for name in (*_DISTANCES, *_LIMITS))
+
+        def measures(texts: pa.Array, langs: pa.Array) -> pa.StructArray:
+            words = Words(texts)
+            byte_counts = _byte_counts(words)
+            found = dict(zip(_COUNTS, _base_counts(words, byte_counts), strict=True))
+            found |= self._compare(words, byte_counts, langs, limits)
+            return pa.record_batch(found).to_struct_array()
+
+        @F.arrow_udf(", ".join([*counts, *figures, "judged_as string"]))
+        def quality_measures(texts: pa.Array, langs: pa.Array) -> pa.Array:
+            parts = [measures(texts[part], langs[part]) for part in text_slices(texts)]
+            return pa.concat_arrays(parts)
+
+        return quality_measures(text, lang)
+
+    def _compare(
+        self, words: Words, byte_counts: np.ndarray, langs: pa.Array, limits: Limits
+    ) -> dict[str, pa.Array]:
+        """Each text against its language, or else against the one that explains it best."""
+        names, classes = np.array(langs.to_pylist(), object), byte_counts @ _IN_CLASS
+        unnamed = langs.is_null().to_numpy(zero_copy_only=False)
+        figures = np.full((len(_DISTANCES) + len(_LIMITS), len(names)), np.nan)
+        judged_as, nearest = np.full(len(names), None), np.full(len(names), np.inf)
+        for name in self.by_name if unnamed.any() else self.by_name.keys() & set(names):
+            language, chosen = self.by_name[name], (words.counts > 0) & (unnamed | (names == name))
+            distances = language.distances(words, classes, chosen)
+            found = np.vstack([distances, language.limits(words.counts[chosen], limits)])
+            # A reference with few common words is near to anything, and must not win by that.
+            misfit = (distances**2).sum(axis=0) - language.alien + limits.noise / language.n_words
+            nearer = misfit < nearest[chosen]
+            rows = np.flatnonzero(chosen)[nearer]
+            figures[:, rows], nearest[rows] = found[:, nearer], misfit[nearer]
+            judged_as[rows] = name
+        columns = (pa.array(values, mask=np.isnan(values)) for values in figures)
+        found = dict(zip((*_DISTANCES, *_LIMITS), columns, strict=True))
+        return found | {"judged_as": pa.array(judged_as, pa.string())}
+
+
+def _class_counts(reference: dict) -> np.ndarray:
+    counts = dict(reference["characters"])
+    return np.array([counts.get(name, 0) for name in CHARACTER_CLASSES], float)
+
+
+def _in_script_of(own: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Shares by class of character, with the letters divided among scripts as in ``own``."""
+    letters = own * _IS_LETTER
+    if not letters.any():
+        return shares
+    return shares * ~_IS_LETTER + shares[_IS_LETTER].sum() * letters / letters.sum()
+
+
+def _histograms(documents: DataFrame, common_words: int) -> DataFrame:
+    use_small_arrow_batches(documents.sparkSession)
+    counts = (
+        documents.mapInArrow(_count_features, "lang string, kind string, feature string, n long")
+        .groupBy("lang", "kind", "feature")
+        .agg(F.sum("n").alias("n"))
+        .where((F.col("kind") != "words") | (F.col("n") > 1))
+    )
+    rank = F.row_number().over(Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "feature"))
+
+    def histogram(kind: str, size: int) -> Column:
+        chosen = F.when((F.col("kind") == kind) & (F.col("rank") <= size), F.struct("feature", "n"))
+        return F.map_from_entries(F.sort_array(F.collect_list(chosen))).alias(kind)
+
+    return (
+        counts.withColumn("rank", rank)
+        .where(F.col("rank") <= max(common_words, len(CHARACTER_CLASSES)))
+        .groupBy("lang")
+        .agg(
+            F.sum(F.when(F.col("kind") == "total", F.col("n"))).alias("n_words"),
+            histogram("characters", len(CHARACTER_CLASSES)),
+            histogram("words", common_words),
+        )
+        .where(F.col("n_words") > 0)
+    )
+
+
 def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts by language, summed within the task as far as a bounded buffer allows."""
 
@@ -196,61 +357,14 @@ def _batch_counts(batch: pa.RecordBatch) -> list[pa.Table]:
     ]
 
 
-def _measure(text: Column, lang: Column, references: dict[str, dict]) -> Column:
-    fields = [*(f"{name} long" for name in _COUNTS), *(f"{name} double" for name in _DISTANCES)]
-
-    @F.arrow_udf(", ".join(fields))
-    def quality_measures(texts: pa.Array, langs: pa.Array) -> pa.Array:
-        parts = [_measures(texts[part], langs[part], references) for part in text_slices(texts)]
-        return pa.concat_arrays(parts)
-
-    return quality_measures(text, lang)
-
-
-def _measures(texts: pa.Array, langs: pa.Array, references: dict[str, dict]) -> pa.StructArray:
-    words = Words(texts)
-    byte_counts = _byte_counts(words)
-    counts = [
+def _base_counts(words: Words, byte_counts: np.ndarray) -> list[np.ndarray]:
+    return [
         words.counts,
         byte_counts[:, _STARTS_WORD_CHARACTER].sum(axis=1),
         byte_counts[:, list(SYMBOLS)].sum(axis=1),
         _duplicate_lines(words),
         _repeated_words(words),
     ]
-    distances = _distances(words, byte_counts @ _IN_CLASS, langs.to_pylist(), references)
-    columns = [*counts, *(pa.array(values, mask=np.isnan(values)) for values in distances)]
-    return pa.StructArray.from_arrays(columns, [*_COUNTS, *_DISTANCES])
-
-
-def _distances(
-    words: Words, classes: np.ndarray, langs: list[str | None], references: dict[str, dict]
-) -> np.ndarray:
-    """Each text's distances from the reference of its language, or else from the nearest one."""
-    names, has_words = np.array(langs, object), words.counts > 0
-    unnamed = np.array([lang is None for lang in langs])
-    foreign = has_words & ~unnamed & np.array([lang not in references for lang in langs])
-    distances = np.full((len(_DISTANCES), len(langs)), np.nan)
-    nearest = np.full(len(langs), np.inf)
-    for lang, reference in references.items():
-        found = np.full_like(distances, np.nan)
-        usual = np.array([reference["characters"].get(name, 0) for name in CHARACTER_CLASSES])
-        chosen = has_words & (unnamed | (names == lang))
-        if chosen.any():
-            found[0, chosen] = jensen_shannon_distance(classes[chosen], usual)
-            found[1, chosen] = _word_distances(words, chosen, reference)
-        if foreign.any():
-            own = _in_any_script(classes[foreign])
-            found[0, foreign] = jensen_shannon_distance(own, _in_any_script(usual))
-        overall = np.hypot(found[0], np.nan_to_num(found[1]))
-        nearer = overall < nearest
-        distances[:, nearer], nearest[nearer] = found[:, nearer], overall[nearer]
-    return distances
-
-
-def _in_any_script(classes: np.ndarray) -> np.ndarray:
-    """Counts by class of character, with the letters of all scripts as one class."""
-    letters = classes[..., _IS_LETTER].sum(axis=-1, keepdims=True)
-    return np.concatenate([letters, classes[..., ~_IS_LETTER]], axis=-1)
 
 
 def _byte_counts(words: Words) -> np.ndarray:
@@ -259,20 +373,6 @@ def _byte_counts(words: Words) -> np.ndarray:
     return np.stack([np.bincount(words.data[a : b - 1], minlength=256) for a, b in bounds])
 
 
-def _word_distances(words: Words, chosen: np.ndarray, reference: dict) -> np.ndarray:
-    """Distances over the common words, with one more bin for all other words."""
-    common = Words(pa.array(reference["words"], pa.string())).hashes
-    order = np.argsort(common)
-    usual = np.array(list(reference["words"].values()))[order]
-    common, own = common[order], words.hashes[np.repeat(chosen, words.counts)]
-    nearest = np.searchsorted(common, own)
-    bins = np.where(common.take(nearest, mode="clip") == own, nearest, len(common))
-    width = len(common) + 1
-    cells = owners_of(words.counts[chosen]) * width + bins
-    histograms = np.bincount(cells, minlength=chosen.sum() * width).reshape(-1, width)
-    return jensen_shannon_distance(histograms, np.append(usual, reference["n_words"] - usual.sum()))
-
-
 def _duplicate_lines(words: Words) -> np.ndarray:
     bounds = np.append(0, np.flatnonzero(words.data == ord("\n")) + 1)
     first_words = np.searchsorted(words.starts, bounds)

@@ -2,13 +2,14 @@
 
 import math
 import random
+import string
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from taxiway.llm import jobs
+from taxiway.llm import jobs, quality_rules
 from taxiway.llm.quality_rules import (
     apply_quality_rules,
     jensen_shannon_distance,
@@ -37,7 +38,7 @@ def corpus():
 @pytest.fixture(scope="module")
 def references(spark, corpus):
     rows = [(number, text, "en", None, None) for number, text in enumerate(corpus)]
-    rows += [(None, "too few words", "xx", None, 0), (1, corpus[0] * 20, None, None, 0)]
+    rows += [(None, " ", "xx", None, 0), (1, corpus[0] * 20, None, None, 0)]
     return language_references(table(spark, "documents", rows), common_words=5)
 
 
@@ -56,7 +57,7 @@ def test_references_and_distances_equal_brute_force(spark, corpus, references):
     def binned(text):
         return Counter(word if word in common else None for word in text.split())
 
-    ((lang, n_words, characters, top),) = rows_of(references)
+    ((lang, n_words, characters, top),) = rows_of(references.drop("usual"))
     assert (lang, n_words, dict(top)) == ("en", words.total(), common)
     assert dict(characters) == classes("".join(corpus))
     judged = apply_quality_rules(documents(spark, {1: corpus[0]}), references).first()
@@ -85,7 +86,7 @@ def test_guards_and_verdicts(spark, references):
         ("en", [f"{word}###" for word in words], False, False),
         ("en", [f"{a}x{b} e" for a, b in zip(words, reversed(words))], False, False),
         ("xx", words, False, True),
-        ("xx", [word.upper() for word in words], False, False),
+        ("yy", [word.upper() for word in words], False, False),
         (None, words, False, True),
         (None, distinct + distinct[:25], False, False),
         (None, distinct[:74] + distinct[:25], True, False),
@@ -93,10 +94,10 @@ def test_guards_and_verdicts(spark, references):
     rows = [(n, " ".join(text), lang, None, None) for n, (lang, text, *_) in enumerate(cases)]
     judged = apply_quality_rules(table(spark, "documents", rows), references).orderBy("doc_id")
     found = rows_of(judged.select("base_failed", "kept", F.isnull("word_distance")))
-    assert found == [(failed, kept, lang == "xx") for lang, _, failed, kept in cases]
+    assert found == [(failed, kept, False) for *_, failed, kept in cases]
 
 
-def test_texts_without_a_reference_are_judged_by_the_nearest(spark, corpus):
+def test_texts_without_a_reference_get_the_nearest_or_their_own(spark, corpus):
     # Made up for the test: a second language, a third script, and corrupted copies of a text.
     second = {letter: 97 + (letter + 1) % 26 for letter in range(97, 123)}
     cyrillic = {letter: letter + 975 for letter in range(97, 123)}
@@ -109,7 +110,7 @@ def test_texts_without_a_reference_are_judged_by_the_nearest(spark, corpus):
         (None, text.translate(second), True),
         (None, text, True),
         ("xx", text.translate(cyrillic), True),
-        *((lang, bad, False) for lang in (None, "xx") for bad in spoiled),
+        *((lang, bad, False) for lang, bad in zip((None, None, "vv", "ww"), spoiled * 2)),
     ]
     rows = [(n, text, lang, None, None) for n, (lang, text, _) in enumerate(cases)]
     references = language_references(table(spark, "documents", known))
@@ -119,6 +120,57 @@ def test_texts_without_a_reference_are_judged_by_the_nearest(spark, corpus):
     assert found[1] == pytest.approx(found[0])
 
 
+def test_of_equally_near_languages_the_first_by_name_judges(spark, corpus):
+    known = [(0, text, lang, None, None) for text in corpus for lang in ("zz", "aa", "mm")]
+    rows = table(spark, "documents", [*known, (1, corpus[0], None, None, None)])
+    judged = apply_quality_rules(rows, language_references(rows)).where("lang IS NULL")
+    assert rows_of(judged.select("judged_as", "kept")) == [("aa", True)]
+
+
+def test_spam_is_rejected_however_small_its_language_is(spark, corpus):
+    # The spam is made up for the test, from the commonest words.
+    spam = " ".join(random.Random(4).choices(["e", "ii", "oo", "u", "t", "nn", "ss", "r"], k=80))
+    rows = [
+        (int(text == spam), text, f"lang{size}", None, None)
+        for size in (3, 6, 9, 10, 30)
+        for text in [spam, *corpus[:size]]
+    ]
+    corpora = table(spark, "documents", rows)
+    judged = apply_quality_rules(corpora, language_references(corpora))
+    verdicts = judged.select("doc_id", "base_failed", "kept").distinct()
+    assert sorted(rows_of(verdicts)) == [(0, False, True), (1, False, False)]
+
+
+def test_limits_follow_the_distances_that_are_usual_in_a_language(spark, corpus):
+    # In the second language, each text has a favourite among the commonest words.
+    favourites = ["e", "ii", "oo", "u", "t"] * 6
+    varied = [
+        " ".join(word if at % 3 else favourite for at, word in enumerate(text.split()))
+        for text, favourite in zip(corpus, favourites, strict=True)
+    ]
+    rows = [(0, text, "even", None, None) for text in corpus]
+    corpora = table(spark, "documents", rows + [(0, text, "varied", None, None) for text in varied])
+    references = language_references(corpora)
+
+    def figures(known):
+        judged = apply_quality_rules(corpora, known).groupBy("lang")
+        columns = F.median("word_distance"), F.max("word_limit") ** 2, F.min("kept")
+        return np.array([row[1:] for row in sorted(rows_of(judged.agg(*columns)))]).T
+
+    medians, allowed, kept = figures(references)
+    _, uncalibrated, _ = figures(references.drop("usual"))
+    # Thirty texts are trusted to 3/4, their length is off the band's middle, and half is passed on.
+    share = 3 / 4 * (8.5 - math.log2(200)) / 2
+    assert allowed - uncalibrated == pytest.approx(share * medians**2, rel=0.01)
+    assert medians[1] > 2 * medians[0] and kept.all()
+
+
+def test_more_languages_than_there_can_be_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(quality_rules, "MAX_LANGUAGES", 2)
+    with pytest.raises(ValueError, match="not languages"):
+        language_references(table(spark, "documents", [(0, "a", n, None, None) for n in "xyz"]))
+
+
 def test_a_corpus_without_languages_is_judged_by_its_own_characters(spark, corpus):
     # The shouting copy is made up for the test.
     rows = [(n, text, None, None, None) for n, text in enumerate([corpus[0].upper(), *corpus])]
@@ -133,3 +185,17 @@ def test_good_sample_documents_stay_and_bad_ones_go(spark, large_sample_dir):
     shares = judged.join(labels, "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int")))
     kept = dict(rows_of(shares))
     assert kept[1] == 1 and kept[0] < 0.02
+
+
+def test_random_letters_and_wrong_labels_are_rejected(spark, large_sample_dir):
+    def letters(count):
+        lengths = (rng.randint(2, 9) for _ in range(count))
+        return " ".join("".join(rng.choices(string.ascii_lowercase, k=n)) for n in lengths)
+
+    rng, sample = random.Random(5), discover_table(spark, large_sample_dir, "documents")
+    references = language_references(sample)
+    noise = documents(spark, {count: letters(count) for count in (50, 100, 300, 600, 3000)})
+    assert apply_quality_rules(noise, references).where("kept OR base_failed").isEmpty()
+    swapped = sample.withColumn("lang", F.when(F.col("lang") == "en", "fr").otherwise("en"))
+    judged = apply_quality_rules(swapped, references).where("NOT base_failed")
+    assert judged.agg(F.avg(F.col("kept").cast("int"))).first()[0] < 0.02
