@@ -3,41 +3,58 @@
 Text around a cue word is a candidate block. A block compresses better with a template as its
 Zstandard dictionary the more of that template it contains, so the reduction in size ranks all
 templates at the speed of a compressor. In that order they are aligned with the block word by word,
-and one is accepted only if the exact differences are few and none changes the license. A template
-is passed over only where the words that the block lacks prove that it cannot win.
+and confirmed wherever the exact differences are few and none names another license. A template is
+passed over only where the words that the winners leave prove that it cannot win as well.
+
+A block is ranked once and a template aligned with it once, however many notices it holds. SPDX tags
+have a grammar, and are read by that instead.
 """
 
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from taxiway.llm.license_templates import CUES, DECISIVE_WORDS, FAMILIES, TEMPLATES, Template
+from taxiway.llm.license_templates import (
+    ALL_RIGHTS_RESERVED,
+    CUES,
+    FAMILIES,
+    GRANTING_WORDS,
+    LIMITING_WORDS,
+    NAMING_WORDS,
+    TEMPLATES,
+    UNKNOWN,
+    Template,
+)
 from taxiway.llm.settings import use_small_arrow_batches
+from taxiway.llm.spdx import tagged_licenses
 
 _FINDINGS = (
     "array<struct<start: long, end: long, license: string, family: string, form: string,"
-    " reduction: double, differences: array<struct<expected: string, found: string>>>>"
+    " reduction: double, differences: array<struct<expected: string, found: string>>,"
+    " exception: string, optional: boolean>>"
 )
 
-_WORD = re.compile(r"(?i:[al]?gpl(?=v?\d))|[^\W_]+(?:(?<=\d)\.\d+)*")
+_WORD = re.compile(
+    r"(?i:[al]?gpl(?=v?\d)|non-commercial|no-deriv\w+|share-alike)|[^\W_]+(?:(?<=\d)\.\d+)*"
+)
 _VERSION_MARK = re.compile(r"\A(?:version|v)(?=\d|\Z)")
 _SPELLINGS = {"a": "the", "noderivs": "noderivatives"}
+_COPYRIGHT_LINE = re.compile(r"(?i:copyright|©|\(c\)).*\n?\W*\Z")
 
-# A tag may join several identifiers, as in "(MIT OR Apache-2.0) AND GPL-3.0".
-_TAG = "SPDX-License-Identifier:"
-_OPERAND = re.compile(r"[ )]+(?:AND|OR|WITH)[ (]+([\w.+-]*[\w+])")
-_EXPRESSION = re.compile(rf"{_TAG}[ (]*[\w.+-]+(?:{_OPERAND.pattern})+")
+_BLOCKS_REMEMBERED = 1024
 
 # A level that searches for the best matches; greedier ones blur the ranking of similar templates.
 _LEVEL = 14
@@ -47,30 +64,33 @@ _LEVEL = 14
 class ScanRules:
     """What to look for, and how closely it must match.
 
-    Blocks reach ``reach`` characters to either side of a cue. The ``shortlist`` best templates of
-    a block are always aligned with it, and the others if they could still win, so its size changes
-    only the work. A template may differ in ``max_difference`` of its words. Case, punctuation,
-    spacing, "a" for "the", the spelling of "licence" and the way a version is written never count
-    as differences.
+    Blocks reach ``reach`` characters to either side of a cue. A template may differ in
+    ``max_difference`` of its words. Case, punctuation, spacing, "a" for "the", the spelling of
+    "licence" and the way a version is written never count as differences.
     """
 
     templates: Sequence[Template] = TEMPLATES
     cues: Sequence[str] = CUES
     reach: int = 300
-    shortlist: int = 8
     max_difference: float = 0.2
 
 
 def scan_licenses(documents: DataFrame, rules: ScanRules = ScanRules()) -> DataFrame:
-    """Add ``license_findings``, the sorted ``licenses``, and the strictest ``license_family``.
+    """Add ``license_findings``, the sorted ``licenses``, and two verdicts on them.
+
+    ``license_family`` is the strictest of all findings, and ``required_family`` the strictest that
+    remains if the freest choice is taken wherever a tag offers one.
 
     A finding has its span in code points, its template's license, family and form, the
-    ``reduction`` as a share of what the template itself achieves, and each differing word. A tag
-    that joins several licenses gives a finding for each, even where it offers a choice.
+    ``reduction`` as a share of what the template itself achieves, and each differing word. Where
+    templates overlap, the one that explains most words wins; then the longer, then the one listed
+    first. A grant whose terms were changed is ``LicenseRef-Modified-`` and its license, of unknown
+    family. "All rights reserved" is no finding right beside a grant, nor where it ends a copyright
+    line beside any license. A tag gives a finding for each of its identifiers, known or not.
 
-    Without findings, as for a null or empty text, the lists are empty and the family is null. Each
+    Without findings, as for a null or empty text, the lists are empty and the families null. Each
     row is scanned on its own and in full, whatever its id and length, so the result has exactly
-    the input's rows. Other columns are carried along, unless they have one of the three new names.
+    the input's rows. Other columns are carried along, unless they have one of the four new names.
     """
     use_small_arrow_batches(documents.sparkSession)
     findings_type = DataType.fromDDL(_FINDINGS)
@@ -87,12 +107,16 @@ def scan_licenses(documents: DataFrame, rules: ScanRules = ScanRules()) -> DataF
             ]
             yield pa.array(found, arrow_type)
 
+    def strictest(found: Column) -> Column:
+        families = F.array_intersect(F.lit(list(FAMILIES)), found["family"])
+        return F.try_element_at(families, F.lit(-1))
+
     findings = F.col("license_findings")
-    families = F.array_intersect(F.lit(list(FAMILIES)), findings["family"])
     return documents.withColumn("license_findings", find_licenses("text")).withColumns(
         {
             "licenses": F.sort_array(F.array_distinct(findings["license"])),
-            "license_family": F.try_element_at(families, F.lit(-1)),
+            "license_family": strictest(findings),
+            "required_family": strictest(F.filter(findings, lambda each: ~each["optional"])),
         }
     )
 
@@ -105,8 +129,11 @@ class Alignment(NamedTuple):
     differences: list[tuple[str | None, str | None]]
 
 
-def align(expected: Sequence[str], block: Sequence[str], most_edits: int) -> Alignment | None:
-    """The stretch of ``block`` with the fewest word edits from ``expected``, if few enough."""
+def alignments(expected: Sequence[str], block: Sequence[str], most_edits: int) -> list[Alignment]:
+    """The stretches of ``block`` within ``most_edits`` word edits of ``expected``, closest first.
+
+    A stretch that overlaps a closer one is left out. Of equally close ones, the later counts first.
+    """
     symbols = {word: number for number, word in enumerate(expected)}
     found = np.array([symbols.get(word, -1) for word in block])
     steps = np.arange(len(block) + 1)
@@ -116,10 +143,22 @@ def align(expected: Sequence[str], block: Sequence[str], most_edits: int) -> Ali
         cost[1:] = np.minimum(cost[1:], costs[-1][:-1] + (found != symbols[word]))
         costs.append(np.minimum.accumulate(cost - steps) + steps)
         if costs[-1].min() > most_edits:
-            return None
-    row = len(expected)
-    column = end = len(block) - int(costs[-1][::-1].argmin())
-    differences = []
+            return []
+    ends = np.flatnonzero(costs[-1] <= most_edits)[::-1]
+    stretches, taken = [], np.zeros(len(block), bool)
+    for end in ends[np.argsort(costs[-1][ends], kind="stable")].tolist():
+        if not taken[end - 1 : end].any():
+            stretch = _traced(costs, expected, block, end)
+            if not taken[stretch.start : end].any():
+                taken[stretch.start : end] = True
+                stretches.append(stretch)
+    return stretches
+
+
+def _traced(
+    costs: list[np.ndarray], expected: Sequence[str], block: Sequence[str], end: int
+) -> Alignment:
+    row, column, differences = len(expected), end, []
     while row:
         wanted, seen = expected[row - 1], block[column - 1] if column else None
         if column and costs[row][column] == costs[row - 1][column - 1] + (wanted != seen):
@@ -133,88 +172,107 @@ def align(expected: Sequence[str], block: Sequence[str], most_edits: int) -> Ali
     return Alignment(column, end, differences[::-1])
 
 
+class _Finding(NamedTuple):
+    start: int
+    end: int
+    license: str
+    family: str
+    form: str
+    reduction: float | None = None
+    differences: Sequence[tuple[str | None, str | None]] = ()
+    exception: str | None = None
+    optional: bool = False
+
+
 class _Wording:
     """A template, ready to compress with and to compare with."""
 
-    def __init__(self, template: Template, plain: zstandard.ZstdCompressor):
+    def __init__(self, template: Template, plain: zstandard.ZstdCompressor, max_difference: float):
         self.template = template
-        self.words = list(_words(template.text, 0, len(template.text)).values())
+        self.words = list(_words(template.text).values())
         text = _spelled(self.words)
         dictionary = zstandard.ZstdCompressionDict(text, zstandard.DICT_TYPE_RAWCONTENT)
         dictionary.precompute_compress(level=_LEVEL)
         self._compressor = zstandard.ZstdCompressor(level=_LEVEL, dict_data=dictionary)
         self._own_saving = max(len(plain.compress(text)) - len(self._compressor.compress(text)), 1)
-        self._decisive = DECISIVE_WORDS | {word for word in self.words if word[0].isdigit()}
-        self._counts = Counter(self.words)
+        self._most_edits = int(max_difference * len(self.words))
+        self._decisive = NAMING_WORDS | {word for word in self.words if word[0].isdigit()}
+        if template.form != "grant":
+            self._decisive |= LIMITING_WORDS
+        self._vocabulary, self._pairs = set(self.words), set(pairwise(self.words))
+        self._required = self._decisive & self._vocabulary
 
     def reduction(self, block: bytes, plain_size: int) -> float:
         """The bytes that the template saves on a block, as a share of those it saves on itself."""
         return min((plain_size - len(self._compressor.compress(block))) / self._own_saving, 1.0)
 
-    def merit(self, differences: int) -> int:
-        """How much of a block this wording explains, if it is there with so many differences."""
-        return len(self.words) - 3 * differences
-
-    def could_exceed(self, merit: float, block: Counter, max_difference: float) -> bool:
-        """False only if no alignment can do better: each word the block lacks is a difference."""
-        lacking = {word: n - block[word] for word, n in self._counts.items() if n > block[word]}
-        fewest = sum(lacking.values())
+    def may_be_among(self, words: set, pairs: set) -> bool:
+        """False only if nothing can be confirmed: an edit costs one word and two pairs at most."""
         return (
-            fewest <= int(max_difference * len(self.words))
-            and self._decisive.isdisjoint(lacking)
-            and self.merit(fewest) > merit
+            self._required <= words
+            and len(self._vocabulary - words) <= self._most_edits
+            and len(self._pairs - pairs) <= 2 * self._most_edits
         )
 
-    def confirm(self, block: Sequence[str], max_difference: float) -> Alignment | None:
-        """Where the block has this wording, with no difference that would change the license.
+    def confirmed(self, block: Sequence[str]) -> Iterator[tuple[int, Alignment]]:
+        """Where the block has this wording and names no other, with the words that it explains."""
+        for found in alignments(self.words, block, self._most_edits):
+            if found.start < found.end and all(map(self._decisive.isdisjoint, found.differences)):
+                yield len(self.words) - 3 * len(found.differences), found
 
-        The closest stretch may be a near miss; then the search goes on to either side of it.
-        """
-        most_edits, pending = int(max_difference * len(self.words)), [(0, len(block))]
-        while pending:
-            low, high = pending.pop()
-            found = align(self.words, block[low:high], most_edits)
-            if found and found.start < found.end:
-                start, end = low + found.start, low + found.end
-                if all(map(self._decisive.isdisjoint, found.differences)):
-                    return Alignment(start, end, found.differences)
-                pending += [(low, start), (end, high)]
-        return None
+    def verdict(self, found: Alignment) -> tuple[str, str, str]:
+        """The license, family and form that a confirmed stretch stands for."""
+        identifier, family, form, _ = self.template
+        for wanted, seen in found.differences if form == "grant" else ():
+            if wanted in GRANTING_WORDS or not LIMITING_WORDS.isdisjoint((wanted, seen)):
+                return f"LicenseRef-Modified-{identifier}", UNKNOWN, form
+        return identifier, family, form
+
+
+class _Match(NamedTuple):
+    merit: int
+    wording: _Wording
+    stretch: Alignment
 
 
 class _Scanner:
     def __init__(self, rules: ScanRules):
         self._rules = rules
         self._plain = zstandard.ZstdCompressor(level=_LEVEL)
-        # Of two templates that a block holds in full, the longer ranks first.
-        longest_first = sorted(rules.templates, key=lambda template: -len(template.text))
-        self._wordings = [_Wording(template, self._plain) for template in longest_first]
+        wordings = [_Wording(each, self._plain, rules.max_difference) for each in rules.templates]
+        longest_first = sorted(wordings, key=lambda wording: -len(wording.words))
+        self._precedence = {wording: place for place, wording in enumerate(longest_first)}
         self.cue = re.compile("|".join(map(re.escape, rules.cues)), re.IGNORECASE)
         # Blocks overlap by this much where a long run of cues has to be cut into several.
         self._overlap = 2 * max(len(template.text) for template in rules.templates)
-
-    def scan(self, text: str) -> list[tuple]:
-        """All findings in a text, in order. What is left beside a finding is scanned again."""
-        findings = list(self._further_operands(text))
-        pending = self._blocks(text)
-        while pending:
-            start, end = pending.pop()
-            if self.cue.search(text, start, end) and (found := self._best(text, start, end)):
-                findings.append(found)
-                pending += [(start, found[0]), (found[1], end)]
-        apart = []
-        for finding in sorted(findings, key=lambda finding: (finding[0], -finding[1])):
-            if not apart or finding[0] >= apart[-1][1]:
-                apart.append(finding)
-        return apart
-
-    def _further_operands(self, text: str) -> Iterator[tuple]:
-        """Each identifier after the first in a tag, judged as if it had a tag of its own."""
-        for expression in _EXPRESSION.finditer(text):
-            for operand in _OPERAND.finditer(text, *expression.span()):
-                alone = f"{_TAG} {operand[1]}"
-                if found := self._best(alone, 0, len(alone)):
-                    yield *operand.span(1), *found[2:]
+        self._in_block = lru_cache(_BLOCKS_REMEMBERED)(self._search)
+
+    def scan(self, text: str) -> list[_Finding]:
+        """All findings in a text, in order."""
+        findings = [_Finding(form="tag", **each._asdict()) for each in tagged_licenses(text)]
+        for start, end in self._blocks(text):
+            for found in self._in_block(text[start:end]):
+                findings.append(found._replace(start=start + found.start, end=start + found.end))
+        apart: list[_Finding] = []
+        for found in sorted(findings, key=lambda found: (found.start, -found.end)):
+            if not apart or found.start >= apart[-1].end or found.form == "tag":
+                apart.append(found)
+        return [found for at, found in enumerate(apart) if not self._is_overridden(text, apart, at)]
+
+    def _is_overridden(self, text: str, findings: list[_Finding], at: int) -> bool:
+        """Whether a finding only reserves the rights that its neighbour goes on to grant."""
+        found, reach = findings[at], self._rules.reach
+        if found.license != ALL_RIGHTS_RESERVED:
+            return False
+        return any(
+            other.license != ALL_RIGHTS_RESERVED
+            and max(other.start - found.end, found.start - other.end) <= reach
+            and (
+                other.form == "grant"
+                or _COPYRIGHT_LINE.search(text, max(found.start - reach, 0), found.start)
+            )
+            for other in findings[max(at - 1, 0) : at + 2]
+        )
 
     def _blocks(self, text: str) -> list[tuple[int, int]]:
         blocks: list[tuple[int, int]] = []
@@ -226,35 +284,62 @@ class _Scanner:
             blocks.append((start, end))
         return blocks
 
-    def _best(self, text: str, start: int, end: int) -> tuple | None:
-        """The confirmed template that explains most of a block, as a finding."""
-        by_place = _words(text, start, end)
+    def _search(self, text: str) -> list[_Finding]:
+        """The findings in one block. One whose words rule out every template is no candidate."""
+        by_place = _words(text)
         places, words = list(by_place), list(by_place.values())
+        held = set(words), set(pairwise(words))
+        if not any(wording.may_be_among(*held) for wording in self._precedence):
+            return []
         block = _spelled(words)
         plain_size = len(self._plain.compress(block))
-        reductions = {wording: wording.reduction(block, plain_size) for wording in self._wordings}
-        counts, allowed = Counter(words), self._rules.max_difference
-        best, merit = None, -np.inf
-        for rank, wording in enumerate(sorted(reductions, key=reductions.get, reverse=True)):
-            if rank >= self._rules.shortlist and not wording.could_exceed(merit, counts, allowed):
-                continue
-            found = wording.confirm(words, allowed)
-            if found and wording.merit(len(found.differences)) > merit:
-                span = places[found.start][0], places[found.end - 1][1]
-                best = (*span, *wording.template[:3], reductions[wording], found.differences)
-                merit = wording.merit(len(found.differences))
-        return best
-
-
-def _words(text: str, start: int, end: int) -> dict[tuple[int, int], str]:
-    """The words that count in a stretch of text, by their spans."""
-    places = _WORD.finditer(text, start, end)
-    return {place.span(): word for place in places if (word := _normal(place[0]))}
+        reductions = {each: each.reduction(block, plain_size) for each in self._precedence}
+        ranked = sorted(reductions, key=reductions.get, reverse=True)
+        return [
+            _Finding(
+                places[stretch.start][0],
+                places[stretch.end - 1][1],
+                *wording.verdict(stretch),
+                reductions[wording],
+                stretch.differences,
+            )
+            for _, wording, stretch in self._winners(
+                words, [wording for wording in ranked if wording.may_be_among(*held)]
+            )
+        ]
+
+    def _winners(self, words: list[str], ranked: list[_Wording]) -> list[_Match]:
+        """Try templates in the order of their rank, for as long as another could still win."""
+        matches: list[_Match] = []
+        winners: list[_Match] = []
+
+        def could_win(wording: _Wording) -> bool:
+            left: list[str | None] = list(words)
+            for merit, _, (start, end, _) in winners:
+                if merit > len(wording.words):
+                    left[start:end] = [None] * (end - start)
+            return wording.may_be_among(set(left), set(pairwise(left)))
+
+        while contender := next(filter(could_win, ranked), None):
+            ranked.remove(contender)
+            matches += [_Match(merit, contender, at) for merit, at in contender.confirmed(words)]
+            matches.sort(key=lambda match: (-match.merit, self._precedence[match.wording]))
+            winners, taken = [], np.zeros(len(words), bool)
+            for match in matches:
+                if not taken[match.stretch.start : match.stretch.end].any():
+                    taken[match.stretch.start : match.stretch.end] = True
+                    winners.append(match)
+        return winners
+
+
+def _words(text: str) -> dict[tuple[int, int], str]:
+    """The words that count in a text, by their spans."""
+    return {place.span(): word for place in _WORD.finditer(text) if (word := _normal(place[0]))}
 
 
 def _normal(word: str) -> str:
-    word = _VERSION_MARK.sub("", word.lower()).replace("licenc", "licens").removesuffix(".0")
-    return _SPELLINGS.get(word, word)
+    word = _VERSION_MARK.sub("", word.lower()).replace("licenc", "licens").replace("-", "")
+    return _SPELLINGS.get(word, word.removesuffix(".0"))
 
 
 def _spelled(words: Sequence[str]) -> bytes:

@@ -12,16 +12,21 @@ class Template(NamedTuple):
     text: str
 
 
-# What a license allows, from the freest to the most restrictive.
-FAMILIES = ("public-domain", "permissive", "copyleft", "restricted", "proprietary")
+# What a license allows, from the freest to the most restrictive. Terms that someone has yet to read
+# rank above all that are known to be open.
+UNKNOWN = "unknown"
+FAMILIES = ("public-domain", "permissive", "copyleft", UNKNOWN, "restricted", "proprietary")
 
-# The GNU licenses: abbreviation, title and version.
+ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+
+# The GNU licenses: abbreviation, title, version and date.
 _GNU_LICENSES = (
-    ("GPL", "General", "2.0"),
-    ("GPL", "General", "3.0"),
-    ("LGPL", "Lesser General", "2.1"),
-    ("LGPL", "Lesser General", "3.0"),
-    ("AGPL", "Affero General", "3.0"),
+    ("GPL", "General", "2.0", "June 1991"),
+    ("GPL", "General", "3.0", "29 June 2007"),
+    ("LGPL", "Library General", "2.0", "June 1991"),
+    ("LGPL", "Lesser General", "2.1", "February 1999"),
+    ("LGPL", "Lesser General", "3.0", "29 June 2007"),
+    ("AGPL", "Affero General", "3.0", "19 November 2007"),
 )
 
 # The Creative Commons licenses: abbreviation, title and family.
@@ -42,6 +47,7 @@ _LICENSES = {
     "ISC": ("permissive", "the ISC License"),
     "BSD-2-Clause": ("permissive", "the BSD 2-Clause License"),
     "BSD-3-Clause": ("permissive", "the BSD 3-Clause License"),
+    "BSD-4-Clause": ("permissive", "the BSD 4-Clause License"),
     "Apache-2.0": ("permissive", "the Apache License, Version 2.0", "the Apache 2.0 License"),
     "BSL-1.0": ("permissive", "the Boost Software License, Version 1.0"),
     "MPL-2.0": ("copyleft", "the Mozilla Public License, Version 2.0"),
@@ -53,7 +59,7 @@ _LICENSES = {
             f"the GNU {short}, version {version}",
             f"the {short}, version {version}",
         )
-        for short, title, version in _GNU_LICENSES
+        for short, title, version, _ in _GNU_LICENSES
     },
     **{
         f"CC-{short}-{version}": (
@@ -67,6 +73,14 @@ _LICENSES = {
     },
 }
 
+# The family of each identifier that is known, also of those that are met only in tags.
+FAMILY_OF = {
+    **{identifier: family for identifier, (family, *_) in _LICENSES.items()},
+    **dict.fromkeys(("0BSD", "Apache-1.1", "MIT-0", "PostgreSQL", "PSF-2.0", "Zlib"), "permissive"),
+    **dict.fromkeys(("CDDL-1.0", "EPL-1.0", "EUPL-1.2", "GFDL-1.3", "MPL-1.1"), "copyleft"),
+    **dict.fromkeys(("BUSL-1.1", "Elastic-2.0", "SSPL-1.0"), "restricted"),
+}
+
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
 restriction, including without limitation the rights to use, copy, modify, merge, publish,
@@ -84,8 +98,11 @@ the above copyright notice, this list of conditions and the following disclaimer
 binary form must reproduce the above copyright notice, this list of conditions and the following
 disclaimer in the documentation and/or other materials provided with the distribution."""
 
-_BSD_3 = f"""{_BSD_2} Neither the name of the copyright holder nor the names of its contributors may
-be used to endorse or promote products derived from this software without specific prior written
+_ADVERTISING = """All advertising materials mentioning features or use of this software must display
+the following acknowledgement: This product includes software developed by the copyright holder."""
+
+_ENDORSEMENT = """Neither the name of the copyright holder nor the names of its contributors may be
+used to endorse or promote products derived from this software without specific prior written
 permission."""
 
 _UNLICENSE = """This is free and unencumbered software released into the public domain. Anyone is
@@ -108,13 +125,25 @@ _GRANTS = {
     "MIT": _MIT,
     "ISC": _ISC,
     "BSD-2-Clause": _BSD_2,
-    "BSD-3-Clause": _BSD_3,
+    "BSD-3-Clause": f"{_BSD_2} {_ENDORSEMENT}",
+    "BSD-4-Clause": f"{_BSD_2} {_ADVERTISING} {_ENDORSEMENT}",
     "Unlicense": _UNLICENSE,
     "Apache-2.0": _APACHE,
     "MPL-2.0": _MPL,
     **{
         f"{short}-{version}": _GNU.format(title, version)
-        for short, title, version in _GNU_LICENSES
+        for short, title, version, _ in _GNU_LICENSES
+    },
+}
+
+# The lines with which the full text of a long license opens.
+_TITLES = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "BSL-1.0": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "MPL-2.0": "Mozilla Public License Version 2.0 1. Definitions",
+    **{
+        f"{short}-{version}": f"GNU {title} Public License Version {version}, {issued}"
+        for short, title, version, issued in _GNU_LICENSES
     },
 }
 
@@ -126,14 +155,11 @@ TEMPLATES = (
         for opening in ("Licensed under", "Licensed under the terms of")
     ),
     *(
-        Template(identifier, family, "tag", f"SPDX-License-Identifier: {identifier}")
-        for identifier, (family, *_) in _LICENSES.items()
-    ),
-    *(
-        Template(identifier, _LICENSES[identifier][0], "grant", text)
-        for identifier, text in _GRANTS.items()
+        Template(identifier, FAMILY_OF[identifier], form, text)
+        for form, texts in (("grant", _GRANTS), ("title", _TITLES))
+        for identifier, text in texts.items()
     ),
-    Template("LicenseRef-All-Rights-Reserved", "proprietary", "notice", "All rights reserved"),
+    Template(ALL_RIGHTS_RESERVED, "proprietary", "notice", "All rights reserved"),
 )
 
 # Parts of words, one of which stands in or near every line of license wording.
@@ -142,8 +168,22 @@ CUES = (
     *("gpl", "cc by", "cc-by", "creative commons"),
 )
 
-# Words that tell licenses apart, or reverse a term. Version numbers do so too.
-DECISIVE_WORDS = frozenset(
+# Words that tell licenses apart. Version numbers do so too.
+NAMING_WORDS = frozenset(
     """affero apache boost bsd cc cc0 eclipse gnu isc lesser mit mozilla unlicense
-    agpl bsl epl gpl lgpl mpl nc nd sa noderivatives noncommercial sharealike no not""".split()
+    agpl bsl epl gpl lgpl mpl nc nd sa noderivatives sharealike""".split()
+)
+
+# Words that narrow or reverse a term, wherever they are added or dropped.
+LIMITING_WORDS = frozenset(
+    """academic cannot evil except excluding forbidden military never no non noncommercial nonprofit
+    not nuclear only personal prohibited solely unless""".split()
+)
+
+# Words that carry the rights and duties of a grant, so that it changes if one is missing.
+GRANTING_WORDS = frozenset(
+    """advertising all any binary charge commercial compile copy deal distribute endorse fee free
+    granted included limitation merge modification modify must permit permitted publish purpose
+    redistribute redistribution reproduce restriction retain sell source sublicense use
+    without""".split()
 )

@@ -1,14 +1,16 @@
 """Ranking by compression against aligning every template, and the findings on planted notices."""
 
 import random
+import re
 import textwrap
 
 from hypothesis import given
 from hypothesis import strategies as st
 
-from taxiway.llm import jobs
-from taxiway.llm.license_scan import ScanRules, align, scan_licenses
-from taxiway.llm.license_templates import TEMPLATES
+from taxiway.llm import jobs, license_scan
+from taxiway.llm.license_scan import ScanRules, alignments, scan_licenses
+from taxiway.llm.license_templates import FAMILY_OF, LIMITING_WORDS, NAMING_WORDS, TEMPLATES
+from taxiway.llm.spdx import tagged_licenses
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, read_texts, with_clashing
 
@@ -16,6 +18,7 @@ ENGLISH = (
     "This program is used by the public in many forms, and a copy of the source code is provided"
     " with the documentation. Any person may use the following notice for any purpose. "
 )
+GRANTS = {template.license: template.text for template in TEMPLATES if template.form == "grant"}
 
 
 def findings(spark, texts, rules=ScanRules()) -> list[list[dict]]:
@@ -23,6 +26,43 @@ def findings(spark, texts, rules=ScanRules()) -> list[list[dict]]:
     return [found for _, found in sorted(rows_of(scanned.select("doc_id", "license_findings")))]
 
 
+def assert_verdicts(spark, cases: dict[str, tuple[list[str], str | None]]) -> None:
+    scanned = scan_licenses(documents(spark, enumerate(cases)))
+    found = sorted(rows_of(scanned.select("doc_id", "licenses", "license_family")))
+    assert [(names, family) for _, names, family in found] == list(cases.values())
+
+
+def all_templates_scan(text: str) -> list[tuple[str, int]]:
+    """The licenses of a text and their numbers of differences, without blocks, ranks or bounds."""
+
+    def split(wording):
+        plain = re.sub(r"\bversion\b|\bv\b|\.0\b|(?<=non)-", "", wording.lower())
+        return ["the" if word == "a" else word for word in re.findall(r"\w+(?:\.\d)?", plain)]
+
+    words, matches = split(text), []
+    for place, template in enumerate(TEMPLATES):
+        expected = split(template.text)
+        fixed = NAMING_WORDS | LIMITING_WORDS | {word for word in expected if word[0].isdigit()}
+        price = {word: 99 if word in fixed else 1 for word in [*expected, *words]}
+        row = [(0, start) for start in range(len(words) + 1)]
+        for wanted in expected:
+            above, row = row, [(row[0][0] + price[wanted], 0)]
+            for at, seen in enumerate(words):
+                swap = 0 if seen == wanted else max(price[seen], price[wanted])
+                ways = ((above[at], swap), (above[at + 1], price[wanted]), (row[at], price[seen]))
+                row.append(min((cost + step, start) for (cost, start), step in ways))
+        matches += [
+            (3 * cost - len(expected), -len(expected), place, start, end, template.license, cost)
+            for end, (cost, start) in enumerate(row)
+            if cost <= len(expected) // 5
+        ]
+    chosen = []
+    for *_, start, end, name, cost in sorted(matches):
+        if all(end <= other[0] or other[1] <= start for other in chosen):
+            chosen.append((start, end, name, cost))
+    return [(name, cost) for *_, name, cost in sorted(chosen)]
+
+
 def edit_distance(left: str, right: str) -> int:
     row = list(range(len(right) + 1))
     for done, a in enumerate(left, 1):
@@ -36,14 +76,15 @@ def edit_distance(left: str, right: str) -> int:
 def test_alignment_finds_the_closest_stretch(expected, block, most_edits):
     ends = range(len(block) + 1)
     fewest = min(edit_distance(expected, block[start:end]) for start in ends for end in ends)
-    found = align(expected, block, most_edits)
-    assert (found is None) == (fewest > most_edits)
-    if found:
-        stretch = block[found.start : found.end]
-        assert len(found.differences) == edit_distance(expected, stretch) == fewest
+    found = alignments(expected, block, most_edits)
+    assert [len(first.differences) for first in found[:1]] == [fewest] * (fewest <= most_edits)
+    for start, end, differences in found:
+        assert len(differences) == edit_distance(expected, block[start:end]) <= most_edits
+    places = [at for start, end, _ in found for at in range(start, end)]
+    assert len(places) == len(set(places))
 
 
-def test_every_template_wins_in_any_surroundings_as_if_all_were_aligned(spark):
+def test_every_template_wins_in_any_surroundings(spark):
     rng = random.Random(0)
     planted, texts = [], []
     for template in TEMPLATES:
@@ -56,7 +97,19 @@ def test_every_template_wins_in_any_surroundings_as_if_all_were_aligned(spark):
         ]
     ranked = findings(spark, texts)
     assert [[(one["license"], one["form"]) for one in found] for found in ranked] == planted
-    assert ranked == findings(spark, texts, ScanRules(shortlist=len(TEMPLATES)))
+
+
+def test_texts_with_several_notices_equal_a_scan_with_all_templates(spark):
+    def notice():
+        text = rng.choice(TEMPLATES[:-1] + TEMPLATES[-25:-1]).text
+        return text.replace("Licensed", rng.choice(["Licensed", "Released"])).replace("4.0", "2.5")
+
+    rng = random.Random(1)
+    texts = [". ".join(f"{notice()}. {prose(rng, 4)}" for _ in range(4)) for _ in range(12)]
+    expected = list(map(all_templates_scan, texts))
+    assert sum(map(len, expected)) > 30
+    for found, wanted in zip(findings(spark, texts), expected, strict=True):
+        assert [(one["license"], len(one["differences"])) for one in found] == wanted
 
 
 def test_spans_and_differences_are_exact(spark):
@@ -87,7 +140,8 @@ def test_every_license_of_a_tag_counts(spark):
     expressions = {
         "MIT OR Apache-2.0": ["MIT", "Apache-2.0"],
         "(MIT OR ISC) AND GPL-3.0": ["MIT", "ISC", "GPL-3.0"],
-        "Acme-1.0 AND GPL-2.0 WITH Classpath-exception-2.0": ["GPL-2.0"],
+        "Acme-1.0 AND GPL-2.0 WITH Classpath-exception-2.0": ["Acme-1.0", "GPL-2.0"],
+        **{identifier: [identifier] for identifier in FAMILY_OF},
     }
     texts = [f"/* SPDX-License-Identifier: {each} */ this OR MPL-2.0" for each in expressions]
     for text, found, names in zip(texts, findings(spark, texts), expressions.values(), strict=True):
@@ -95,6 +149,96 @@ def test_every_license_of_a_tag_counts(spark):
         assert [text[one["end"] - len(one["license"]) : one["end"]] for one in found] == names
 
 
+def test_no_identifier_is_shortened_or_dropped(spark):
+    nuclear = "BSD-3-Clause-No-Nuclear-License"
+    tags = {
+        "MIT AND SSPL-1.0": (["MIT", "SSPL-1.0"], "restricted"),
+        "MIT AND LicenseRef-Ours": (["LicenseRef-Ours", "MIT"], "unknown"),
+        "BUSL-1.1": (["BUSL-1.1"], "restricted"),
+        "lgpl-2.0-ONLY": (["LGPL-2.0-only"], "copyleft"),
+        "GPL-2.0+ or MIT, and some prose.": (["GPL-2.0+", "MIT"], "copyleft"),
+        "MIT-0-->": (["MIT-0"], "permissive"),
+        nuclear: ([nuclear], "unknown"),
+        "(" * 50_000 + "MIT/ISC OR": (["ISC", "MIT"], "permissive"),
+        "": ([], None),
+    }
+    assert_verdicts(spark, {f"SPDX-License-Identifier: {tag}": each for tag, each in tags.items()})
+
+
+def test_the_freest_choice_follows_precedence_and_brackets(spark):
+    def binding(expression):
+        operands = tagged_licenses(f"SPDX-License-Identifier: {expression}")
+        return [(each.license, each.exception) for each in operands if not each.optional]
+
+    assert binding("ISC OR MIT AND GPL-3.0") == [("ISC", None)]
+    assert binding("(ISC OR MIT) AND GPL-3.0") == [("ISC", None), ("GPL-3.0", None)]
+    assert binding("Acme OR (GPL-2.0 WITH Linux-syscall-note)") == [
+        ("GPL-2.0", "Linux-syscall-note")
+    ]
+    scanned = scan_licenses(documents(spark, {1: "SPDX-License-Identifier: GPL-3.0 OR MIT"}))
+    assert_rows(scanned.select("license_family", "required_family"), [("copyleft", "permissive")])
+
+
+def test_a_grant_overrides_the_reservation_in_its_copyright_line(spark):
+    # These headers are made up for the test.
+    line = "Copyright (c) 2001 Some Body.\nAll rights reserved.\n\n"
+    reserved = "LicenseRef-All-Rights-Reserved"
+    named = GRANTS["BSD-4-Clause"].replace("copyright holder", "University of Somewhere")
+    assert_verdicts(
+        spark,
+        {
+            line + GRANTS["BSD-3-Clause"]: (["BSD-3-Clause"], "permissive"),
+            line + named: (["BSD-4-Clause"], "permissive"),
+            line + "Licensed under the MIT License.": (["MIT"], "permissive"),
+            line + "SPDX-License-Identifier: ISC": (["ISC"], "permissive"),
+            line: ([reserved], "proprietary"),
+            line + ENGLISH * 3 + GRANTS["MIT"]: ([reserved, "MIT"], "proprietary"),
+        },
+    )
+
+
+def test_a_grant_with_changed_terms_is_not_its_license(spark):
+    # These changes are made up for the test.
+    mit, changed = GRANTS["MIT"], (["LicenseRef-Modified-MIT"], "unknown")
+    narrowed = mit.replace("copies of the Software,", "copies for non-commercial purposes only,")
+    assert_verdicts(
+        spark,
+        {
+            narrowed.replace(" and/or sell", ""): changed,
+            narrowed: changed,
+            mit.replace(" and/or sell", ""): changed,
+            mit.replace("is hereby", "is not"): changed,
+            mit.replace("Software", "Materials"): (["MIT"], "permissive"),
+        },
+    )
+
+
+def test_the_opening_lines_of_full_license_texts(spark):
+    gnu = "   GNU {} PUBLIC LICENSE\n      Version 3, 29 June 2007\n\n Copyright (C) 2007"
+    apache = "    Apache License\n  Version 2.0, January 2004\n\n TERMS AND CONDITIONS FOR USE"
+    assert_verdicts(
+        spark,
+        {
+            apache: (["Apache-2.0"], "permissive"),
+            gnu.format("GENERAL"): (["GPL-3.0"], "copyleft"),
+            gnu.format("LESSER GENERAL"): (["LGPL-3.0"], "copyleft"),
+        },
+    )
+
+
+def test_a_page_of_credits_is_ranked_once_per_block_and_remembered(monkeypatch):
+    def counted(wording, *args):
+        compressed.append(wording)
+        return reduction(wording, *args)
+
+    compressed, reduction = [], license_scan._Wording.reduction
+    monkeypatch.setattr(license_scan._Wording, "reduction", counted)
+    scanner = license_scan._Scanner(ScanRules())
+    page = "".join(f"Photo {number:03d}: all rights reserved. " for number in range(300))
+    assert len(scanner.scan(page)) == len(scanner.scan(page)) == 300
+    assert len(compressed) == len(TEMPLATES) * len(scanner._blocks(page)) <= len(TEMPLATES) * 3
+
+
 def test_near_misses_are_not_confirmed(spark):
     texts = [
         "Licensed under the Apache License, Version 1.1.",
@@ -125,8 +269,8 @@ def test_a_near_miss_does_not_hide_the_notice_beside_it(spark):
     }
     found = findings(spark, cases)
     assert [[one["license"] for one in each] for each in found] == list(cases.values())
-    for shortlist in (0, len(TEMPLATES)):
-        assert found == findings(spark, cases, ScanRules(shortlist=shortlist))
+    for text, names in cases.items():
+        assert "SPDX" in text or [name for name, _ in all_templates_scan(text)] == names
 
 
 def test_a_long_run_of_notices_is_found_whole(spark):
