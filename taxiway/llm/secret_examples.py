@@ -33,20 +33,34 @@ _ISSUED = (
     "eyJ" + "@" * 33 + ".eyJ" + "@" * 60 + "." + "@" * 43,
     "-----BEGIN PRIVATE KEY-----\n" + ("~" * 64 + "\n") * 3 + "-----END PRIVATE KEY-----",
 )
+_COMMENTED_KEYS = tuple(
+    "-----BEGIN PGP PRIVATE KEY BLOCK-----\n" + f"Comment: {comment}\n" * lines + "~" * 64
+    for comment in ("???? ?? ????? ??? " * 4, "this is the test key of ??????", "=" * 30)
+    for lines in (1, 12)
+)
 _HEX = tuple("%" * length for length in (16, 18, 20, 24, 32, 40, 64))
 _RANDOM = (*_HEX, "@" * 16, "@" * 24, "@" * 32, "^" * 26, "~" * 40, "~" * 43 + "=")
 _PASSWORDS = ("@" * 8, "@" * 12, "??????##!", "@@@@@!@@@@@", "????####??", "%" * 12, "Summer####!")
 _QUOTED_PASSWORDS = ("@@@@@@,@@@;(@)", "@@@@ @@@@@ @@@@@@", "@@(@@@#@@)@@", "@#@;@@@@@")
 _SHORT_PASSWORDS = ("??????#", "?????#", "????##", "???###", "@@#@@@@", "?#@@@", "S???#!", "?#Q?")
 _PUNCTUATED_PASSWORDS = ("@#@(@@@@@@@@", "@@@@@@@@,#@@", "@#;@@@@@)@@", "????(##)??!", "@@#@)@@")
+_PLAIN_PASSWORDS = (*("?" * n for n in (8, 10, 14, 19, 25)), *("#" * n for n in (4, 6, 8, 10, 12)))
+_WORDY_PASSWORDS = ("B?????H????##", "T??????_####", "M????-??????-##", "????_????##", "P#??w#??!")
+_PASSPHRASES = ("??????? ????? ??????? ??????", "????? ?????? ????", "???? ?????? ????? ????? ##")
+_TOY_PASSWORDS = ("test###", "secret###", "testpass#", "admin###")
 _MESSAGES = (
     *("Enter your password", "Password is required.", "The token has expired, sign in again"),
-    *("???? ?? ???????", "S??????? ??? ?????.", "????? ????", "M??? ?? ?????, ??? (????)"),
+    *("???? is ???????", "S??????? the ?????.", "C?????? password", "M??? be ?????, ??? (????)"),
+)
+_VARIABLES = ("?????_??????", "????.??????_???", "???_????????:", "DB_PASSWORD", "??????[??]")
+_WORDS = ("????", "??????", "?" * 8, "?" * 11, "?????????.", "???????,", "P???????")
+_SETTINGS = (
+    *("##", "####", "######", "??????", "utf8", "sha256", "HS256", "v#", "X-Api-Key", "##m"),
+    *("/run/secrets/????", "~/.ssh/id_?????", "https://??????.org/oauth#/token", "??????.pem"),
 )
-_VARIABLES = ("?" * 8, "?" * 11, "?????????.", "?????_??????", "????.??????_???", "???_????????:")
 _SHORT_VALUES = (
     *"None null true False nil str String int 0 1 -1 ## *** ... xxx $1 $PW {} [] { TODO".split(),
-    *("?", "??", "???", "????", "?????", "??????", "???????", "????.", "S????", "?[#]", "?.???"),
+    *("?", "??", "???", "????", "?????", "????.", "S????", "?[#]", "?.???"),
 )
 _CALLS = ("???(?????)", "get_token(????)", "?????.????(???,??)", "str(self.????)", "(?,?)")
 _UUID = "-".join("%" * length for length in (8, 4, 4, 4, 12))
@@ -65,12 +79,19 @@ _NAMES = (
 )
 
 # What stands right before a value.
-_SECRET_LEADS = (
-    *("password=", "passwd: ", "pwd=", 'password = "', "DB_PASSWORD=", "secret: ", 'token = "'),
-    *("token=", "api_key=", '"apiKey": "', "export SECRET_KEY='", "client_secret = "),
-    *("'password' => '", "token := ", "password        = ", "password == ", "/v1?api_key="),
+_TIGHT_PASSWORD_LEADS = ("password=", "pwd=", "DB_PASSWORD=", "SMTP_PASS=", "--passwd ", "PWD_2=")
+_QUOTING_LEADS = ('password = "', '"password": "', 'passphrase => "', 'pwd: String = "')
+_SPACED_PASSWORD_LEADS = ("passwd: ", "password        = ", "Password: ", "userPass:\n    ")
+_KEY_LEADS = (
+    *("secret: ", 'token = "', "token=", "api_key=", '"apiKey": "', "export SECRET_KEY='"),
+    *("client_secret = ", "token := ", "/v1?api_key=", "TOKEN_STAGING=", "--token ", "key="),
+)
+_PASSWORD_LEADS = (*_TIGHT_PASSWORD_LEADS, *_SPACED_PASSWORD_LEADS, "password == ")
+_SECRET_LEADS = (*_PASSWORD_LEADS, *_KEY_LEADS, 'password = "', "'password' => '")
+_DESCRIBING_LEADS = (
+    *("token_type: ", "key_size=", "PASSWORD_FILE=", "tokenCount = ", "auth_url: ", "--key-file "),
+    *("password_length: ", 'secret_name = "', "pass_rate: ", "TOKEN_TTL=", "key_id: "),
 )
-_QUOTING_LEADS = ('password = "', '"password": "', 'passphrase => "', 'env["SECRET"] = "')
 _URL_LEADS = ("postgres://admin:", "https://deploy:", "redis://:")
 _OTHER_SECRET_LEADS = ("Authorization: Bearer ", "my api key is ", "use the token ")
 _DIGEST_LEADS = (
@@ -88,29 +109,36 @@ _NEIGHBOURS = (
 
 # Whether it is a secret, then what its lead, value, tail and path are drawn from.
 _RECIPES = (
-    (True, _ANY_LEADS, _ISSUED, "", _PATHS),
+    (True, _ANY_LEADS, _ISSUED + _COMMENTED_KEYS, "", _PATHS),
     (True, _SECRET_LEADS + _ANY_LEADS, _ISSUED, "", _PATHS + _SAMPLE_PATHS),
     (True, _SECRET_LEADS, _RANDOM, "", _PATHS),
     (True, _SECRET_LEADS + _OTHER_SECRET_LEADS * 3, (*_RANDOM, _UUID), "", _PATHS),
     (True, _SECRET_LEADS, _PASSWORDS, "", _PATHS),
     (True, _SECRET_LEADS, _SHORT_PASSWORDS + _PUNCTUATED_PASSWORDS, "", _PATHS),
-    (True, _QUOTING_LEADS, _QUOTED_PASSWORDS, '"', _PATHS),
+    (True, _SECRET_LEADS, _PASSWORDS + _WORDY_PASSWORDS * 2, "", _PATHS + _SAMPLE_PATHS * 2),
+    (True, _TIGHT_PASSWORD_LEADS, _PLAIN_PASSWORDS, "", _PATHS),
+    (True, _SPACED_PASSWORD_LEADS, _PLAIN_PASSWORDS, "\n", _PATHS),
+    (True, _QUOTING_LEADS, _PLAIN_PASSWORDS + _PASSPHRASES * 3, '"', _PATHS),
+    (True, (*_QUOTING_LEADS, 'env["SECRET"] = "'), _QUOTED_PASSWORDS, '"', _PATHS),
     (True, ("<password>", "<apiKey>"), _PASSWORDS + _RANDOM, "</", _PATHS),
-    (True, _URL_LEADS, _PASSWORDS + _SHORT_PASSWORDS, "@host/db", _PATHS),
+    (True, _URL_LEADS, _PASSWORDS + _SHORT_PASSWORDS + _PLAIN_PASSWORDS, "@host/db", _PATHS),
     (False, ("postgres://user:",), ("password", "changeme", "${DB_PASSWORD}"), "@host", _PATHS),
     (False, _SECRET_LEADS, _PLACEHOLDERS, "", _PATHS + _SAMPLE_PATHS),
     (False, _SECRET_LEADS, _VARIABLES, "", _PATHS + _SAMPLE_PATHS),
     (False, _SECRET_LEADS, _SHORT_VALUES + _CALLS * 2, "", _PATHS),
     (False, _QUOTING_LEADS, _MESSAGES, '"', _PATHS + _SAMPLE_PATHS),
     (False, _SECRET_LEADS + _ANY_LEADS, _DOCUMENTED + _PLACEHOLDERS[-2:], "", _PATHS),
-    (False, _SECRET_LEADS, _PASSWORDS, "", _SAMPLE_PATHS),
+    (False, _SECRET_LEADS, _TOY_PASSWORDS, "", _SAMPLE_PATHS),
+    (False, (*_KEY_LEADS, "the key: ", "password == "), _WORDS, "", _PATHS),
+    (False, _SPACED_PASSWORD_LEADS, _WORDS, " of", _PATHS),
+    (False, _DESCRIBING_LEADS, _SETTINGS, "", _PATHS),
     (False, ("dummy_token = ", "fake_password=", "example key: "), _RANDOM, "", _PATHS),
     (False, _DIGEST_LEADS + _ANY_LEADS, (*_RANDOM, _UUID), "", _PATHS + _SAMPLE_PATHS),
     (False, _ANY_LEADS, _NAMES, "", _PATHS + _SAMPLE_PATHS),
 )
 
 
-def starter_findings(spark: SparkSession, count: int = 5200) -> DataFrame:
+def starter_findings(spark: SparkSession, count: int = 7800) -> DataFrame:
     """``path``, ``excerpt`` and ``is_secret`` of made-up findings; always the same ones."""
     recipe = F.col("id") % len(_RECIPES)
     labels, leads, values, tails, paths = zip(*_RECIPES, strict=True)

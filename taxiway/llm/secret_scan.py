@@ -4,16 +4,18 @@ A generous pattern proposes candidates: values assigned to words like "password"
 private keys, and long tokens that look generated. The forest judges each by its length, its changes
 of character class, how much of it is dictionary words, the document's path and the words around it.
 
-Everything is a Spark expression. The fitted trees become a constant table that an expression walks,
+Everything is a Spark expression. The fitted trees become constant arrays that an expression walks,
 so scanning and redacting need neither Python workers nor a shuffle of the corpus.
 """
 
-import json
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from typing import Self
 
-from pyspark.ml.classification import RandomForestClassifier
+import numpy as np
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,18 +35,50 @@ linux main name none not null page parse pass placeholder read real redacted rep
 required response sample secret self server service settings string test timeout todo token
 undefined user value word your""".split()
 
-# Neighbouring words, and parts of paths, that speak for or against a secret.
-_SECRET_WORDS = "pass(?:word|wd|phrase)|pwd|secret|token|key|credentials?|bearer|auth"
+# Words that make a sentence of a quoted value.
+_PROSE_WORDS = """a an and are be been can cannot for has in is it must no not of or please
+that the this to was with you your""".split()
+
+# A value that reads as code: a path, a template, a variable of several words, or a call.
+_CODE = r"\A(?:[$<{%/~]|(?:[a-z]{2,}+(?:[A-Z][a-z]++)*+|[A-Z]{2,}+)(?:[._(\[/-]\D*+|:/.*)\z)"
+
+# A word of a name ends at anything but a letter, or where the case changes as in "apiKey".
+_WORD_START = r"(?:(?<!\p{L})|(?<=[a-z])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z]))"
+_WORD_END = r"(?:(?!\p{L})|(?<=[a-z])(?=[A-Z]))"
+
+# Names of passwords, and of other secrets. The short ones also end ordinary words, like "hockey".
+_PASSWORD_NAME = rf"(?:(?i:pass(?:words?|wd|phrase|code)|pwd)|{_WORD_START}(?i:(?:db)?pass|pw))"
+_KEY_NAME = rf"{_WORD_START}(?i:(?:access|api|app|auth|private|secret)?key|auth)"
+_SECRET_NAME = rf"(?:{_PASSWORD_NAME}|{_KEY_NAME}|(?i:secret|token|credentials?|bearer)){_WORD_END}"
+
+# Neighbouring words that speak against a secret. The first describe one, as in "token_type".
+_DESCRIBING_WORDS = (
+    "count|dir|expir[a-z]*|field|file|format|hash|header|id|label|len|length|limit|method|mode|name"
+    "|path|policy|rate|size|timeout|ttl|type|uri|url|version"
+)
 _DIGEST_WORDS = r"commit|sha\d|md5|checksum|digest|hash|revision|etag|uuid|public|cache|\bid\b|_id"
 _SAMPLE_WORDS = "example|sample|dummy|fake|placeholder|mock"
-_SAMPLE_PATHS = "test|example|sample|fixture|mock|docs?/"
-_SETTINGS_PATHS = r"\.env|config|settings|credentials|deploy"
 
-_NAME = rf"""(?i:{_SECRET_WORDS})["'\]]{{0,2}}"""
-_ASSIGNED = rf"""[=:](?<={_NAME}[ \t]{{0,16}}.)[=>]{{0,2}}+[ \t]{{0,16}}+["']?+"""
-_IN_TAG = rf">(?<={_NAME}.)(?=[^\s<>]++</)"
-_IN_URL = r"://[^\s:/@]{0,64}+:(?=[^\s@/]++@)"
-_LEAD = f"{_ASSIGNED}|{_IN_TAG}|{_IN_URL}"
+# Whole folder names and file name parts that tell what a file is for.
+_SAMPLE_PATHS = (
+    r"(?:\A|/)(?:(?:test|example|sample|fixture|mock|doc)s?/|test_[^/]*\.\w+\z)"
+    r"|[._]test\.\w+\z|\.(?:example|sample)\z"
+)
+_SETTINGS_PATHS = r"(?:\A|/)(?:\.env|configs?|settings|credentials|deploy)(?:[./]|\z)"
+
+# What leads up to a value. Each run is matched without a bound, and only once.
+_TOKEN_START = r"(?<![\w+/-])"
+_NAME = rf"(?:[\w-]*+[+/])*+(?=[\w-]*?{_SECRET_NAME})[\w-]++"
+_TYPE = r"&?(?i:string|str|bytes|SecretStr|(?:Optional|Final)\[\w++\])(?: \| None|\?)?"
+_EQUALS = rf"""["'\]]*+[ \t]*+(?::?[ \t]*+{_TYPE}[ \t]*+(?==))?[=:][=>]*+"""
+_ASSIGNMENT = rf"(?=[\w+/-]++{_EQUALS}){_NAME}{_EQUALS}"
+_NEXT_LINE = r"""(?:[|>]-?)?\s++(?!["']?[\w.-]++["']?(?::|[ \t]++=|=[^=\s]))"""
+_ASSIGNED = rf"""{_ASSIGNMENT}[ \t]*+(?:(?=(?:[|>]-?)?[\r\n]){_NEXT_LINE})?+["']?+"""
+_IN_TAG = rf"(?<=<)(?=[\w-]++>){_NAME}>(?=[^\s<>]++</)"
+_IN_OPTION = rf"""(?=--){_NAME}[ \t]++(?!-)["']?+"""
+_NAMED = rf"(?:{_ASSIGNED}|{_IN_TAG}|{_IN_OPTION})(?!{_ASSIGNMENT}[ \t]*+\S)"
+_IN_URL = r"://[^\s:/@]*+:(?=[^\s@/]++@)"
+_LEAD = f"{_TOKEN_START}{_NAMED}|{_IN_URL}"
 
 # A value of any length ends at its closing quote, unless that would hide another candidate inside
 # it. A bare one runs through commas, semicolons and brackets, except those that end it or stand
@@ -57,13 +91,13 @@ _QUOTED = "|".join(
 )
 _FIELD = r"(?:[A-Za-z_.-]{2,}+\d*+|(?<=;)[A-Z][a-z]++ [A-Z]\w*+)[=:]"
 _NEXT = rf"{_FIELD}|(?<=\))\.\w++\(|{_ISSUER}"
-_BARE = rf"""(?:(?:[,;()]++(?!{_NEXT}))?+(?!&\w{{1,32}}=|</)[^\s"',;()])++"""
+_BARE = rf"""(?:(?:[,;()]++(?!{_NEXT}))?+(?!&\w++=|</)[^\s"',;()])++"""
 
 # Header fields, then lines of Base64, which in source code may be quoted, joined and escaped.
-_KEY_LABEL = "[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_KEY_LABEL = "[A-Z0-9 ]*?PRIVATE KEY(?: BLOCK)?-----"
 _BREAK = r"""(?:[\s"',]|\\[nr]|\+\s)"""
 _PRIVATE_KEY = (
-    rf"-----BEGIN {_KEY_LABEL}(?:{_BREAK}++[A-Z][\w-]{{0,20}}: [^\r\n\\]{{0,200}}+){{0,8}}+"
+    rf"-----BEGIN {_KEY_LABEL}(?:{_BREAK}++[A-Z][\w-]*+: (?:(?!-----)[^\r\n\\])*+)*+"
     rf"(?:{_BREAK}*+[\w+/=]{{16,}}+)++"
     rf"(?:(?:{_BREAK}++[\w+/=]++){{0,2}}+{_BREAK}*+-----END {_KEY_LABEL})?"
 )
@@ -73,42 +107,73 @@ _GENERATED = rf"(?={_ISSUER}|[\w+/-]*?(?:\d|[a-z][A-Z]))[\w+/-]++={{0,2}}"
 # Group 1 is what leads up to the candidate, and the rest of the match is the candidate itself.
 # The empty group 2 is set only in a URL, so that no other value ends at an "@".
 _CANDIDATE = (
-    rf"({_ASSIGNED}|{_IN_TAG}|{_IN_URL}())(?:{_PRIVATE_KEY}|\2{_URL_PASSWORD}|{_QUOTED}|{_BARE})"
-    rf"|(?<![\w+/-])(?:{_PRIVATE_KEY}|(?=[\w+/-]{{16}})(?:{_WEB_TOKEN}|{_GENERATED}))"
+    rf"({_LEAD}())(?:{_PRIVATE_KEY}|\2{_URL_PASSWORD}|{_QUOTED}|{_BARE})"
+    rf"|{_TOKEN_START}(?:{_PRIVATE_KEY}|(?=[\w+/-]{{16}})(?:{_WEB_TOKEN}|{_GENERATED}))"
 )
 
 _CONTEXT_CHARS = 48
+_LEAF = -1
 
 
 @dataclass(frozen=True)
 class Forest:
-    """Decision trees as one table of nodes. A leaf leads back to itself, and holds its vote."""
+    """Decision trees as arrays with an entry per node.
 
-    nodes: tuple[dict, ...]
-    roots: tuple[int, ...]
+    A node's low branch follows it directly. A leaf has no feature, and its limit is its vote.
+    """
+
+    features: np.ndarray
+    limits: np.ndarray
+    high_branches: np.ndarray
+    roots: np.ndarray
     depth: int
 
+    @classmethod
+    def of(cls, model: RandomForestClassificationModel) -> Self:
+        """The trees of a fitted model."""
+        return cls.from_description(model.toDebugString, model.getMaxDepth())
+
+    @classmethod
+    def from_description(cls, description: str, depth: int) -> Self:
+        """The trees that MLlib prints, each node before its low and then its high branch."""
+        nodes: list[tuple[int, float, int]] = []
+
+        def read_tree(steps: Iterator[re.Match]) -> int:
+            step, at = next(steps), len(nodes)
+            nodes.append((_LEAF, float(step[2] or step[3]), at))
+            if step[1]:
+                read_tree(steps)
+                nodes[at] = (int(step[1]), float(step[2]), read_tree(steps))
+            return at
+
+        node = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+        roots = [read_tree(node.finditer(tree)) for tree in re.split(r"Tree \d+", description)[1:]]
+        features, limits, high_branches = zip(*nodes, strict=True)
+        whole = (np.array(column, np.int32) for column in (high_branches, roots))
+        return cls(np.array(features, np.int32), np.array(limits), *whole, depth)
+
     def score(self, features: Column) -> Column:
         """The share of trees that take an array of features for a secret."""
-        nodes = F.from_json(
-            F.lit(json.dumps(self.nodes)),
-            "array<struct<feature: int, limit: double, low: int, high: int, vote: double>>",
-        )
+        feature, limit, high = self._literals
 
         def vote(values: Column, root: Column) -> Column:
             def descend(at: Column, _: Column) -> Column:
-                node = nodes[at]
-                is_low = values[node["feature"]] <= node["limit"]
-                return F.when(is_low, node["low"]).otherwise(node["high"])
+                branch = F.when(values[feature[at]] <= limit[at], at + 1).otherwise(high[at])
+                return F.when(feature[at] == _LEAF, at).otherwise(branch)
 
-            return nodes[F.aggregate(F.array_repeat(F.lit(0), self.depth), root, descend)]["vote"]
+            return limit[F.aggregate(F.array_repeat(F.lit(0), self.depth), root, descend)]
 
         def votes(values: Column) -> Column:
-            roots = F.lit(list(self.roots))
+            roots = F.lit(self.roots)
             return F.aggregate(roots, F.lit(0.0), lambda total, root: total + vote(values, root))
 
         return _let(features, votes) / len(self.roots)
 
+    @cached_property
+    def _literals(self) -> tuple[Column, ...]:
+        """A NumPy array becomes one literal, which costs nothing per row even before optimising."""
+        return tuple(map(F.lit, (self.features, self.limits, self.high_branches)))
+
 
 def train_forest(
     findings: DataFrame, trees: int = 25, depth: int = 10, max_examples: int = 100_000
@@ -126,21 +191,15 @@ def train_forest(
         .orderBy(F.xxhash64("path", "excerpt", "label"))
         .limit(max_examples)
     )
-    candidates = sample.withColumn("found", F.explode(_candidates(F.col("excerpt"))))
-    examples = Staged(
-        candidates.where(F.isnotnull("found.value")).select(
-            "label", _features(F.col("found"), F.col("path")).alias("features")
-        ),
-        count=F.count("*"),
-    )
+    described = F.explode(candidate_features(F.col("excerpt"), F.col("path"))).alias("features")
+    examples = Staged(sample.select("label", described), count=F.count("*"))
     with examples as rows:
         if not examples.metrics["count"]:
-            return _read_forest("Tree 0\nPredict: 1.0", 0)
+            return Forest.from_description("Tree 0\nPredict: 1.0", 0)
         learner = RandomForestClassifier(
             numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=0
         )
-        model = learner.fit(rows.withColumn("features", array_to_vector("features")))
-        return _read_forest(model.toDebugString, depth)
+        return Forest.of(learner.fit(rows.withColumn("features", array_to_vector("features"))))
 
 
 def find_secrets(
@@ -195,7 +254,12 @@ def find_secrets(
 def redact_secrets(
     documents: DataFrame, forest: Forest, path: str = "source", threshold: float = 0.5
 ) -> DataFrame:
-    """The same rows and columns, with each secret in ``text`` replaced; a null text stays null."""
+    """The same rows and columns, with each secret that ``find_secrets`` flags replaced in ``text``.
+
+    A null text stays null, and an empty one empty. Each row is rewritten on its own and in full,
+    whatever its id and length, so repeated rows stay repeated and no rows give no rows. Other
+    columns are carried along, whatever their names.
+    """
 
     def rewritten(candidate: Column) -> Column:
         score = forest.score(_features(candidate, F.col(path)))
@@ -206,15 +270,22 @@ def redact_secrets(
     return documents.withColumn("text", F.coalesce(redacted, "text"))
 
 
+def candidate_features(text: Column, path: Column) -> Column:
+    """What the forest sees of each candidate in a text; null if there is none."""
+    candidates = F.filter(_candidates(text), lambda part: F.isnotnull(part["value"]))
+    return F.transform(candidates, lambda candidate: _features(candidate, path))
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once however often the body uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
 def _candidates(text: Column) -> Column:
-    """A text as ``(gap, value, assigned, after)`` parts; null if it has no candidate.
+    """A text as ``(gap, value, before, lead, after)`` parts; null if it has no candidate.
 
-    The gaps and values make up the text. The last part holds the final gap, and no value.
+    The gaps and values make up the text. The last part holds the final gap, and no value. A gap
+    ends with ``before`` and then the ``lead``, in which each run of blanks is given as one.
     """
 
     def parts(matches: Column) -> Column:
@@ -224,7 +295,8 @@ def _candidates(text: Column) -> Column:
                 return F.struct(
                     F.concat(gaps[position], lead).alias("gap"),
                     F.substr(F.get(matches, position), F.length(lead) + 1).alias("value"),
-                    (lead != "").alias("assigned"),
+                    F.right(gaps[position], F.lit(_CONTEXT_CHARS)).alias("before"),
+                    F.regexp_replace(lead, r"[ \t]+", " ").alias("lead"),
                     F.left(following, F.lit(_CONTEXT_CHARS)).alias("after"),
                 )
 
@@ -237,8 +309,9 @@ def _candidates(text: Column) -> Column:
 
 
 def _features(candidate: Column, path: Column) -> Column:
-    value, length = candidate["value"], F.length(candidate["value"])
-    before = F.lower(F.right(candidate["gap"], F.lit(_CONTEXT_CHARS)))
+    value, lead, after = candidate["value"], candidate["lead"], candidate["after"]
+    length = F.length(value)
+    before = F.right(F.concat(candidate["before"], lead), F.lit(_CONTEXT_CHARS))
     path = F.lower(F.coalesce(path, F.lit("")))
 
     def share(pattern: str) -> Column:
@@ -250,7 +323,7 @@ def _features(candidate: Column, path: Column) -> Column:
 
     class_runs = F.regexp_count(value, F.lit("[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+"))
     dictionary = "|".join(sorted(_DICTIONARY, key=len, reverse=True))
-    features = [
+    of_value = [
         length,
         (class_runs - 1) / length,
         F.regexp_count(value, F.lit(r"(.)(?=\1)")) / length,
@@ -258,40 +331,34 @@ def _features(candidate: Column, path: Column) -> Column:
         share(f"(?i){dictionary}"),
         value.rlike(f"(?i){_SAMPLE_WORDS}"),
         value.rlike(rf"\A{_ISSUER}"),
+        value.rlike(rf"(?i)(?:\A| )(?:{'|'.join(_PROSE_WORDS)}) "),
+        value.rlike(_CODE),
+    ]
+    of_syntax = [
+        lead != "",
+        lead.rlike(_PASSWORD_NAME + _WORD_END),
+        lead.rlike(rf"{_WORD_START}(?i:{_DESCRIBING_WORDS})\W*+\z"),
+        lead.rlike(r"""["']\z"""),
+        lead.rlike(r"\A--|\w[=:>]\z"),
+        after.rlike(r"""\A["']?[ \t]*+(?:[\r\n]|\z)"""),
+        after.startswith("@"),
+    ]
+    of_surroundings = [
         path.rlike(_SAMPLE_PATHS),
         path.rlike(_SETTINGS_PATHS),
-        candidate["assigned"],
-        *neighbours(_SECRET_WORDS),
-        *neighbours(_DIGEST_WORDS),
-        *neighbours(_SAMPLE_WORDS),
-        candidate["after"].rlike(rf"(?i)\A\W*(?:{_SAMPLE_WORDS})"),
-        candidate["after"].startswith("@"),
+        *neighbours(_SECRET_NAME),
+        *neighbours(f"(?i){_DIGEST_WORDS}"),
+        *neighbours(f"(?i){_SAMPLE_WORDS}"),
+        after.rlike(rf"(?i)\A\W*(?:{_SAMPLE_WORDS})"),
     ]
-    return F.array(*(feature.cast("double") for feature in features))
+    return F.array(*(each.cast("double") for each in (*of_value, *of_syntax, *of_surroundings)))
 
 
 def _kind(candidate: Column) -> Column:
     cases = [
         (candidate["value"].startswith("-----BEGIN "), "private key"),
         (candidate["value"].rlike(rf"\A{_ISSUER}"), "issued token"),
-        (candidate["assigned"] & candidate["after"].startswith("@"), "url password"),
-        (candidate["assigned"], "assigned value"),
+        (candidate["lead"].startswith("://"), "url password"),
+        (candidate["lead"] != "", "assigned value"),
     ]
     return first_match(cases, "generated string")
-
-
-def _read_forest(description: str, depth: int) -> Forest:
-    """The trees that MLlib prints, each node before its low and then its high branch."""
-    nodes: list[dict] = []
-
-    def read_tree(steps: Iterator[re.Match]) -> int:
-        step, at = next(steps), len(nodes)
-        nodes.append({"feature": 0, "limit": 0, "low": at, "high": at, "vote": float(step[3] or 0)})
-        if step[1]:
-            branches = {"low": read_tree(steps), "high": read_tree(steps)}
-            nodes[at] |= {"feature": int(step[1]), "limit": float(step[2]), **branches}
-        return at
-
-    node = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
-    roots = [read_tree(node.finditer(tree)) for tree in re.split(r"Tree \d+", description)[1:]]
-    return Forest(tuple(nodes), tuple(roots), depth)
