@@ -9,7 +9,7 @@ from taxiway.llm import jobs
 from taxiway.sources.dataset import discover_table
 from taxiway.sources.scratch import materialize
 from tests.compare import assert_rows, rows_of
-from tests.llm.brute_force import token_ids
+from tests.llm.brute_force import as_bytes, token_ids
 from tests.llm.corpora import document_rows, prose, with_clashing, write_corpus
 
 # Made up for the test.
@@ -51,6 +51,26 @@ def test_each_stage_makes_its_own_decision_on_what_the_last_one_kept(spark, tmp_
     assert rows_of(totals) == [(tokens, 2048)]
 
 
+def test_empty_and_very_long_texts_come_out_of_a_whole_run_intact(spark, tmp_path):
+    rng = random.Random(1)
+    long, other, item = prose(rng, 120_000), prose(rng, 60_000), prose(rng, 15)
+    texts = {1: "", 2: None, 3: " \n", 4: f"{long} DB_PASS={PASSWORD}", 5: "short"}
+    dropped = {6: f"Another opening {long}", 7: f"{other} {item}"}
+    data_dir = write_corpus(
+        tmp_path, documents=document_rows(texts | dropped), benchmark=[(1, item), (2, "")]
+    )
+    pieces = []
+    for _, _, doc_ids, starts, lengths, ids in rows_of(corpus_pipeline.run(spark, data_dir)):
+        for doc_id, start, length in zip(doc_ids, starts, lengths, strict=True):
+            pieces.append((doc_id, start, ids[: 4 * length]))
+            ids = ids[4 * length :]
+    found = dict.fromkeys(texts, b"")
+    for doc_id, _, ids in sorted(pieces):
+        found[doc_id] += ids
+    texts[4] = f"{long} DB_PASS=[REDACTED]"
+    assert found == {n: as_bytes(token_ids(jobs.PACKING_TOKENIZER, t)) for n, t in texts.items()}
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     sequences = corpus_pipeline.run(spark, write_corpus(tmp_path))
     assert "doc_ids" in sequences.columns and sequences.isEmpty()
