@@ -25,7 +25,9 @@ from taxiway.sources.scratch import Staged, clear_scratch
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Train the quality classifier on the dataset's labels, and drop the rows that it rejects.
 
-    A null text is scored like an empty one. Without labelled documents, nothing is rejected.
+    A null text is scored like an empty one, and a long one in full. A score at the threshold stays.
+    Without labelled documents nothing is rejected, so an empty corpus stays empty. Repeated rows
+    share their fate, and all columns are passed on, whatever their names.
     """
     model = train_quality_model(docs, jobs.training_labels(spark, data_dir))
     return docs.where(model.score(F.col("text")) >= jobs.MIN_QUALITY)
@@ -34,7 +36,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the lowest id among documents linked by 80% similarity on five-word shingles.
 
-    Blank documents and rows without an id all stay. Of rows that share an id, at most one does.
+    Null and blank texts and rows without an id all stay. Of rows that share an id, at most one
+    does. Long texts are compared in full, an empty corpus stays empty, and all columns are passed
+    on, whatever their names.
     """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
@@ -42,19 +46,30 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop each row that holds ten words in a row of a benchmark item, or all of a shorter one.
 
-    Null and blank texts stay, and rows are judged by their own text whatever their id.
+    Null and blank texts stay, and rows are judged by their own whole text, whatever their id and
+    length. An empty benchmark drops nothing, an empty corpus stays empty, and all columns are
+    passed on, whatever their names.
     """
     return drop_contaminated(docs, discover_table(spark, data_dir, "benchmark"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Redact credentials and bring ``n_chars`` up to date. Every row stays, and null stays null."""
+    """Redact credentials, and bring ``n_chars`` up to date.
+
+    Every row stays, repeated or not, so an empty corpus stays empty. Null and empty texts are
+    unchanged, and long ones scanned in full. All other columns are passed on, whatever their names.
+    """
     redacted = redact_secrets(docs, jobs.secret_forest(spark, data_dir))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode every row, and pack the pieces into sequences. A null or empty text is one end id."""
+    """Encode every row, and pack the pieces into sequences.
+
+    A null or empty text is one end id, and a long one is cut into pieces, none of which is lost.
+    Repeated rows are packed each time. An empty corpus gives no sequences, and columns other than
+    ``doc_id`` and ``text`` are ignored.
+    """
     vocabulary = Vocabulary.load(jobs.PACKING_TOKENIZER, jobs.END_ID)
     return pack_sequences(docs, vocabulary, jobs.SEQUENCE_TOKENS)
 
