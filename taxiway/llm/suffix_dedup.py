@@ -19,6 +19,7 @@ Hashes only choose buckets. What is removed is decided on the bytes themselves.
 import itertools
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -54,7 +55,6 @@ WINDOWS_PER_PASSAGE = 512
 
 _PLACE = ("doc_id", "text_hash", "start")
 _STRETCH = "doc_id long, text_hash long, start long, text binary"
-_POSITION_BITS = np.uint64(0xFFFFFFFF)
 
 
 def remove_later_repeats(
@@ -223,37 +223,46 @@ class _Round:
         """All windows of some texts, a bounded number at a time however long a text is."""
         windows = (np.diff(offsets) - self.window + 1).clip(0)
         rows, firsts, counts = _cut(offsets[:-1], windows, SEGMENT_WINDOWS)
-        for part in bounded_slices(counts, SEGMENT_WINDOWS):
+        for part in bounded_slices(np.diff(firsts, append=len(data)), SEGMENT_WINDOWS):
             low = firsts[part.start]
             begins, ends = firsts[part] - low, firsts[part] + counts[part] - low
-            anchor_at, anchors = self._lowest(data[low : low + ends[-1] + self.window - 1])
-            changes = np.flatnonzero(anchors[1:] != anchors[:-1]) + 1
+            hashes = self._hashes(data[low : low + ends[-1] + self.window - 1])
+            anchor_at = self._lowest(hashes)
+            moves = np.flatnonzero(anchor_at[1:] != anchor_at[:-1])
+            changes = moves[hashes[anchor_at[moves]] != hashes[anchor_at[moves + 1]]] + 1
             edges = np.sort(np.concatenate([begins, ends, changes]))
             segment = np.searchsorted(begins, edges[:-1], "right") - 1
             lengths = np.diff(edges) * (edges[:-1] < ends[segment])
             run, first, size = _cut(edges[:-1], lengths, WINDOWS_PER_PASSAGE)
+            anchors = hashes[anchor_at[first]].view(np.int64)
             twice = anchor_at[first] != anchor_at[first + size - 1]
-            yield _Passages(rows[part][segment[run]], low + first, size, anchors[first], twice)
-
-    def _lowest(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the anchor of the window at each byte stands, and its hash. Ties go to the left."""
-        base = int(mix(np.array([self.number + 1]))[0]) | 1
-        hashes = _rolling_hashes(data, self.window - self.choices + 1, base)
-        lowest, reach = hashes & ~_POSITION_BITS | np.arange(len(hashes), dtype=np.uint64), 1
+            yield _Passages(rows[part][segment[run]], low + first, size, anchors, twice)
+
+    def _hashes(self, data: np.ndarray) -> np.ndarray:
+        """A polynomial hash of the string at each byte."""
+        size, (shift, unshift) = self.window - self.choices + 1, self._powers
+        sums = np.zeros(len(data) + 1, np.uint64)
+        np.multiply(data, shift[1 : len(sums)], out=sums[1:])
+        np.cumsum(sums, out=sums)
+        hashes = sums[size:] - sums[:-size]
+        hashes *= unshift[: len(hashes)]
+        return hashes
+
+    def _lowest(self, hashes: np.ndarray) -> np.ndarray:
+        """Where each window's anchor stands: the leftmost hash whose upper half is lowest."""
+        lowest, reach = hashes.astype("<u8"), 1
+        lowest.view("<u4")[::2] = np.arange(len(hashes), dtype=np.uint32)
         while reach < self.choices:
             step = min(reach, self.choices - reach)
             lowest, reach = np.minimum(lowest[:-step], lowest[step:]), reach + step
-        at = (lowest & _POSITION_BITS).view(np.int64)
-        return at, hashes.take(at).view(np.int64)
+        return lowest.astype(np.uint32)
 
-
-def _rolling_hashes(data: np.ndarray, size: int, base: int) -> np.ndarray:
-    """A polynomial hash of the ``size`` bytes from each position on, for an odd ``base``."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(np.cumprod(np.full(len(data), base, np.uint64)) * data, out=sums[1:])
-    unshift = np.full(len(data) - size + 1, pow(base, -1, 1 << 64), np.uint64)
-    unshift[0] = 1
-    return (sums[size:] - sums[:-size]) * np.cumprod(unshift)
+    @cached_property
+    def _powers(self) -> tuple[np.ndarray, np.ndarray]:
+        """Those of a base and of its inverse. Each round has its own, so no collision lasts."""
+        base = int(mix(np.array([self.number + 1]))[0]) | 1
+        factors = np.array([[base], [pow(base, -1, 1 << 64)]], np.uint64)
+        return tuple(np.cumprod(factors.repeat(2 * SEGMENT_WINDOWS + self.window, 1), axis=1))
 
 
 def _cut(

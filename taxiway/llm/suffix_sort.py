@@ -2,6 +2,10 @@
 
 import numpy as np
 
+from taxiway.llm.arrays import owners_of, ranges, runs
+
+DIGIT_BYTES = 8
+
 
 def sort_suffixes(
     data: np.ndarray, starts: np.ndarray, depth: int
@@ -11,34 +15,33 @@ def sort_suffixes(
     Returns the starts in that order, and where each group of equal ones begins in it. Every suffix
     must be ``depth`` bytes long at least. The order within a group is arbitrary.
 
-    A pass splits the groups that are still tied by their next digit, which is as many bytes as fit
-    in 64 bits beside the group's number. A suffix that is alone in its group is not read again.
+    All suffixes start as one group. A pass reads the next digit of each, and splits the groups
+    whose members differ in it. Groups of copies are never moved again.
     """
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    next_eight = np.ndarray((len(data),), ">u8", padded, strides=(1,)).astype(np.uint64)
-    suffixes, begins_group = starts.copy(), np.zeros(len(starts), bool)
-    slots, tied, group = np.arange(len(starts)), starts.copy(), np.zeros(len(starts), np.int64)
-    done = 0
-    while done < depth and len(tied):
-        width = min((64 - int(group[-1]).bit_length()) // 8, depth - done)
-        keys = next_eight[done:].take(tied) >> 64 - 8 * width
-        keys |= group.view(np.uint64) << 8 * width
-
-        moved = _in_disordered_groups(keys, group)
-        order = moved[np.argsort(keys[moved])]
-        keys[moved], tied[moved] = keys[order], tied[order]
-        suffixes[slots[moved]] = tied[moved]
-
-        edges = np.concatenate([[True], keys[1:] != keys[:-1], [True]])
-        begins_group[slots] = edges[:-1]
-        shared = ~(edges[:-1] & edges[1:])
-        slots, tied, group = slots[shared], tied[shared], np.cumsum(edges[:-1][shared])
-        done += width
-    return suffixes, np.flatnonzero(begins_group)
-
-
-def _in_disordered_groups(keys: np.ndarray, group: np.ndarray) -> np.ndarray:
-    """The members of the groups whose keys do not ascend. Groups of copies never need moving."""
-    disordered = np.zeros(group[-1] + 1, bool)
-    disordered[group[np.flatnonzero(keys[1:] < keys[:-1])]] = True
-    return np.flatnonzero(disordered.take(group))
+    padded = np.concatenate([data, np.zeros(DIGIT_BYTES, np.uint8)])
+    digit_at = np.ndarray((len(data),), ">u8", padded, strides=(1,)).astype(np.uint64)
+    suffixes, tied_with_next = starts.copy(), np.ones(max(len(starts) - 1, 0), bool)
+    for done in range(0, depth, DIGIT_BYTES):
+        digits = digit_at[done:].take(suffixes)
+        digits >>= 8 * max(done + DIGIT_BYTES - depth, 0)
+        splits = np.flatnonzero(tied_with_next & (digits[1:] != digits[:-1]))
+        if len(splits):
+            slots, group = _groups_around(splits, tied_with_next)
+            by_digit = np.argsort(digits[slots])
+            order = slots[by_digit[np.argsort(group[by_digit], kind="stable")]]
+            suffixes[slots], digits[slots] = suffixes[order], digits[order]
+            tied_with_next &= digits[1:] == digits[:-1]
+    return suffixes, _group_bounds(tied_with_next)[:-1][: len(starts)]
+
+
+def _group_bounds(tied_with_next: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.concatenate([[True], ~tied_with_next, [True]]))
+
+
+def _groups_around(slots: np.ndarray, tied_with_next: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All slots of the groups that hold one of the ascending ``slots``, and a number per group."""
+    bounds = _group_bounds(tied_with_next)
+    groups = np.searchsorted(bounds, slots, "right") - 1
+    groups = groups[runs(groups)[0]]
+    sizes = bounds[groups + 1] - bounds[groups]
+    return ranges(bounds[groups], sizes), owners_of(sizes).astype(np.min_scalar_type(len(groups)))
