@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from taxiway.functions.numbers import whole_quotient
 from taxiway.llm.arrays import offsets_of, runs, small_batches, whole_groups
-from taxiway.llm.identity import same_document, text_hash
+from taxiway.llm.identity import same_document, split_by_repeated_id, text_hash
 from taxiway.llm.parity_sketch import BAND_SHIFT, SizeBands, screening_bits, shingle_sets
 from taxiway.llm.settings import use_small_arrow_batches
 from taxiway.llm.shared_keys import shared_keys
@@ -94,12 +94,16 @@ def drop_near_duplicates(
     Rows without an id are in no class, and all stay.
     """
     classes = similarity_classes(documents, shingle_words, threshold)
-    keepers = materialize(classes.where("doc_id = component_id").select("doc_id", "text_hash"))
-    key = ["doc_id", "text_hash"]
-    rows = documents.select("doc_id", text_hash(documents), F.struct("*").alias("row"))
+    is_first, key = F.col("doc_id") == F.col("component_id"), ["doc_id", "text_hash"]
+    single, repeated = split_by_repeated_id(documents.where(F.isnotnull("doc_id")))
+    losers = materialize(classes.where(~is_first).select("doc_id"))
+    kept = single.join(losers, single["doc_id"] == losers["doc_id"], "anti")
+
+    # Only rows that share an id have to meet, so that one of them stays.
+    rows = repeated.select("doc_id", text_hash(repeated), F.struct("*").alias("row"))
     first = F.row_number().over(Window.partitionBy(*key).orderBy(*key)) == 1
-    kept = rows.withColumn("first", first).where("first").join(keepers, key, "semi")
-    return kept.select("row.*").union(documents.where(F.isnull("doc_id")))
+    once = rows.withColumn("first", first).where("first").join(classes.where(is_first), key, "semi")
+    return kept.union(once.select("row.*")).union(documents.where(F.isnull("doc_id")))
 
 
 @dataclass(frozen=True)
