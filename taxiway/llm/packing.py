@@ -96,7 +96,8 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
             (F.col("offset") + nth % F.col("each") * F.col("length")).alias("offset"),
         )
     )
-    return numbered.join(places, "number").select("row.*", "sequence_id", "offset")
+    # Stored, so that Spark knows their size and leaves the pieces where they are if it can.
+    return numbered.join(materialize(places), "number").select("row.*", "sequence_id", "offset")
 
 
 def pack_sequences(documents: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFrame:
@@ -107,18 +108,22 @@ def pack_sequences(documents: DataFrame, vocabulary: Vocabulary, capacity: int)
     """
     placed = place_pieces(cut_into_pieces(documents, vocabulary, capacity), capacity)
     piece = F.struct("offset", "doc_id", "start", "length", "ids")
-    return (
-        placed.repartition("sequence_id")
+    # A full piece is a sequence already, and need not travel to meet another.
+    is_full = F.col("length") == capacity
+    alone = placed.where(is_full).select("sequence_id", "length", F.array(piece))
+    shared = (
+        placed.where(~is_full)
+        .repartition("sequence_id")
         .groupBy("sequence_id")
         .agg(F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(piece)).alias("pieces"))
-        .select(
-            "sequence_id",
-            "n_tokens",
-            F.col("pieces.doc_id").alias("doc_ids"),
-            F.col("pieces.start").alias("starts"),
-            F.col("pieces.length").alias("lengths"),
-            F.aggregate("pieces.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
-        )
+    )
+    return shared.union(alone).select(
+        "sequence_id",
+        "n_tokens",
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.start").alias("starts"),
+        F.col("pieces.length").alias("lengths"),
+        F.aggregate("pieces.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
     )
 
 
