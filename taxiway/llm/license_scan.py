@@ -11,7 +11,6 @@ have a grammar, and are read by that instead.
 """
 
 import re
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache

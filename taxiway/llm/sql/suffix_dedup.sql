@@ -13,7 +13,8 @@ WITH texts AS (
   SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 99 PRECEDING) AS removed
   FROM judged
 ), edges AS (
-  SELECT *, removed AND NOT lag(removed, 1, false) OVER (PARTITION BY doc_id ORDER BY place) AS opens
+  SELECT *,
+    removed AND NOT lag(removed, 1, false) OVER (PARTITION BY doc_id ORDER BY place) AS opens
   FROM marked
 )
 SELECT doc_id, count(place) AS n_bytes, count(place) FILTER (removed) AS n_removed,

@@ -77,7 +77,8 @@ def test_hot_copies_and_stock_phrases_are_split_over_rounds(spark, as_if_large,
 def test_texts_longer_than_a_segment(spark):
     rng = random.Random(2)
     long = prose(rng, 30_000)
-    assert_matches_brute_force(spark, [long[30_000:40_000], long + long[:70_000], "z" * 90_000], 100)
+    texts = [long[30_000:40_000], long + long[:70_000], "z" * 90_000]
+    assert_matches_brute_force(spark, texts, 100)
 
 
 def test_rows_with_null_and_repeated_ids(spark):
