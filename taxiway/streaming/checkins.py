@@ -1,6 +1,6 @@
 """Live figures from check-ins: accrued fees, counter sessions, and the matching tickets."""
 
-from functools import cached_property
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,12 +8,13 @@ from pyspark.sql.types import StructType
 
 from taxiway.functions.times import MINUTE, elapsed, period_number, shifted, utc_date
 from taxiway.operators.joins import near_keys
-from taxiway.reports.fees import FEE_TABLES, ticket_categories, with_fee
+from taxiway.reports.fees import FEE_TABLES, with_category, with_fee
 from taxiway.schemas import INTEGER
-from taxiway.sources.dataset import BYTES_PER_BATCH, read_tables, stream_table
-from taxiway.sources.scratch import Staged, materialize, new_folder
+from taxiway.sources.dataset import BYTES_PER_BATCH, stream_table, tables_by_name
+from taxiway.sources.scratch import Staged, new_folder
 from taxiway.sources.stored_table import StoredTable
 from taxiway.streaming.job import StreamJob
+from taxiway.transforms.flights import journeys
 
 SESSION_GAP = 30 * MINUTE
 
@@ -21,16 +22,16 @@ SESSION_GAP = 30 * MINUTE
 class FeeAccrual(StreamJob):
     """Keep the fees accrued per check-in date and category. Only ``checkins`` is a stream.
 
-    ``fees`` has each billable ticket with its category and fee. It is stored in ticket order when
-    the run's first batch comes, and each batch reads only the parts around its own tickets.
+    ``tables`` holds the ``FEE_TABLES`` by name. A batch reads only the tickets around its own, and
+    only its own go on to meet their flights and passengers. Nothing is stored but the totals.
     """
 
     _KEY = ("fecha", "id_categoria", "categoria")
 
-    def __init__(self, checkins: DataFrame, fees: DataFrame, work_dir: str):
+    def __init__(self, checkins: DataFrame, tables: Mapping[str, DataFrame], work_dir: str):
         dated = checkins.select("id_ticket", utc_date("fecha_hora").alias("fecha"))
         super().__init__(dated, work_dir)
-        self._fees = fees
+        self._tables = [tables[name] for name in FEE_TABLES]
         self.totals = StoredTable(
             self.spark,
             f"{work_dir}/tuua_por_dia",
@@ -40,8 +41,10 @@ class FeeAccrual(StreamJob):
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        fees = self._stored_fees.where(near_keys(batch, "id_ticket"))
-        accrued = batch.join(fees, "id_ticket").select(*self._KEY, F.lit(1), "tarifa")
+        tickets, passengers, categories, flights = self._tables
+        own = tickets.where(near_keys(batch, "id_ticket")).join(batch, "id_ticket")
+        billed = with_fee(with_category(journeys(own, flights), passengers), categories)
+        accrued = billed.select(*self._KEY, F.lit(1), "tarifa")
         totals = (
             self.totals.read(near=batch)
             .union(accrued)
@@ -53,10 +56,6 @@ class FeeAccrual(StreamJob):
     def result(self) -> DataFrame:
         return self.totals.read()
 
-    @cached_property
-    def _stored_fees(self) -> DataFrame:
-        return materialize(self._fees.orderBy("id_ticket"))
-
 
 class CounterSessions(StreamJob):
     """Keep each counter's working sessions, which end after more than ``SESSION_GAP`` without work.
@@ -162,10 +161,9 @@ def stream_fee_accrual(
     batch_bytes: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Airport-fee revenue per day and category, accrued as check-ins arrive."""
-    tickets, passengers, categories, flights = read_tables(spark, data_dir, *FEE_TABLES)
-    fees = with_fee(ticket_categories(tickets, passengers, flights), categories)
+    tables = tables_by_name(spark, data_dir, *FEE_TABLES)
     checkins = stream_table(spark, data_dir, "checkin", batch_bytes)
-    return FeeAccrual(checkins, fees, work_dir or new_folder(spark, "stream")).catch_up()
+    return FeeAccrual(checkins, tables, work_dir or new_folder(spark, "stream")).catch_up()
 
 
 def stream_counter_sessions(

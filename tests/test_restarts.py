@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from taxiway import incremental, plans, streaming
 from taxiway.crosscheck import sql_for
 from taxiway.incremental.progress import OutOfOrderError
+from taxiway.sources import folders
 from taxiway.sources.dataset import read_table, stream_table
 from taxiway.sources.lake import LakeTable, ReconciliationError
 from taxiway.sources.stored_table import StoredTable
@@ -178,6 +179,19 @@ def test_a_backlog_is_taken_in_bounded_batches_until_it_is_done(spark, tmp_path)
     assert len(list((tmp_path / "checkpoint/commits").glob("[0-9]*"))) == 4
 
 
+def test_one_new_checkin_stores_no_other_tickets(spark, tmp_path, monkeypatch):
+    def counted(rows, *args):
+        written.append(rows.count())
+        return write(rows, *args)
+
+    tables = awkward_tables(seed=14)
+    tables["checkin"] = tables["checkin"][:1]
+    written, write = [], folders._write
+    monkeypatch.setattr(folders, "_write", counted)
+    streaming.stream_fee_accrual(spark, write_tables(tmp_path / "data", **tables), str(tmp_path))
+    assert len(tables["ticket"]) > 100 and max(written) == 1
+
+
 def test_a_batch_is_read_once_however_many_tables_it_feeds(spark, awkward_dir, tmp_path):
     job = IncidentFlattening(stream_table(spark, awkward_dir, "incidencias"), str(tmp_path))
     query = job.start(availableNow=True)
