@@ -30,7 +30,6 @@ from taxiway.sources.scratch import Staged, new_folder
 from taxiway.transforms.deliveries import (
     DELIVERED_TABLES,
     DELIVERY_ORDER,
-    LINE_KEY,
     Reason,
     accepted,
     check_lines,
