@@ -52,19 +52,14 @@ class Predictor:
         if model is None:
             constant = f"SELECT *, {self.fallback} AS {_FALLBACK} FROM __THIS__"
             model = PipelineModel([SQLTransformer(statement=constant)])
-        versions = folders.children(rows.sparkSession, f"{work_dir}/{self.name}")
-        folder = f"{work_dir}/{self.name}/{int(versions[-1]) + 1 if versions else 1:06d}"
+        folder = next_version(rows.sparkSession, f"{work_dir}/{self.name}")
         model.save(folder)
         folders.mark_complete(rows.sparkSession, folder)
         return PipelineModel.load(folder)
 
     def load(self, spark: SparkSession, work_dir: str) -> PipelineModel:
         """The newest model that ``train`` finished saving."""
-        root = f"{work_dir}/{self.name}"
-        for version in reversed(folders.children(spark, root)):
-            if folders.is_complete(spark, f"{root}/{version}"):
-                return PipelineModel.load(f"{root}/{version}")
-        raise FileNotFoundError(f"no saved model in {root}")
+        return PipelineModel.load(newest_version(spark, f"{work_dir}/{self.name}"))
 
     def score(self, model: PipelineModel, rows: DataFrame, output: str) -> DataFrame:
         """The rows with the model's prediction as column ``output``."""
@@ -73,6 +68,20 @@ class Predictor:
         return scored.select(*rows.columns, prediction.alias(output))
 
 
+def next_version(spark: SparkSession, root: str) -> str:
+    """The folder in which to save a model's next version."""
+    versions = folders.children(spark, root)
+    return f"{root}/{int(versions[-1]) + 1 if versions else 1:06d}"
+
+
+def newest_version(spark: SparkSession, root: str) -> str:
+    """The folder of the newest version that was saved to the end."""
+    for version in reversed(folders.children(spark, root)):
+        if folders.is_complete(spark, f"{root}/{version}"):
+            return f"{root}/{version}"
+    raise FileNotFoundError(f"no saved model in {root}")
+
+
 def category(*parts: Column | str) -> Column:
     """A text feature. The prefix is there because Spark cannot name a category by empty text."""
     return F.concat_ws(">", F.lit("is"), *parts)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from taxiway import labels
 from taxiway.functions.flights import is_active, is_delayed, peak_band, time_band
 from taxiway.functions.times import hour_of_day, time_literal, utc_date
+from taxiway.models.effects import PredictorWithEffects
 from taxiway.models.predictor import (
     TRAIN_UNTIL,
     Predictor,
@@ -24,9 +25,14 @@ def _schedule_features() -> dict[str, Column]:
     return {
         "peak": category(peak_band("hora_programada")),
         "band": category(time_band("hora_programada")),
+        "flight_type": category("tipo"),
+    }
+
+
+def _operator_labels() -> dict[str, Column]:
+    return {
         "airline": category("ruc_aerolinea"),
         "route": category("origen", "destino"),
-        "flight_type": category("tipo"),
         "aircraft": category("placa_aeronave"),
     }
 
@@ -44,8 +50,9 @@ def _booking_features() -> dict[str, Column]:
     }
 
 
-FLIGHT_DELAY = Predictor(
-    "retraso_vuelo", _schedule_features, fit_logistic, positive_probability, fallback="0.5D"
+FLIGHT_DELAY = PredictorWithEffects(
+    Predictor("retraso_vuelo", _schedule_features, fit_logistic, positive_probability, "0.5D"),
+    _operator_labels,
 )
 NO_SHOW = Predictor(
     "no_show", _booking_features, fit_logistic, positive_probability, fallback="0.5D"

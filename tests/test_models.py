@@ -18,7 +18,7 @@ from taxiway.models.segments import FEATURES, with_segments
 from taxiway.models.travel import FLIGHT_DELAY
 from taxiway.operators.frames import small_frame
 from tests.awkward import awkward_tables
-from tests.builders import at, checkin, day, flight, incident, resource, ticket, write_tables
+from tests.builders import at, checkin, day, flight, frame, incident, resource, ticket, write_tables
 from tests.compare import assert_rows, duck, rows_of
 
 
@@ -44,6 +44,20 @@ def test_flight_delay_accuracy(spark, data_dir):
     assert scored.probabilidad.mean() == pytest.approx(scored.es_retrasado.mean(), abs=0.08)
 
 
+def test_an_aircraft_has_its_effect_in_a_table_and_not_in_the_base_model(spark, tmp_path):
+    plates = ["LATE-1"] * 40 + ["TIMELY-1"] * 40
+    past = frame(spark, "vuelo", [flight(n, placa_aeronave=each) for n, each in enumerate(plates)])
+    FLIGHT_DELAY.train(past, (past.id < 40).cast("int"), str(tmp_path))
+    model = FLIGHT_DELAY.load(spark, str(tmp_path))
+    assert "LATE" not in str(model.base.stages[0].labelsArray)
+    assert_rows(model.effects["aircraft"], [("is>LATE-1", 1.0), ("is>TIMELY-1", -1.0)])
+    later = frame(spark, "vuelo", [flight(1, placa_aeronave="LATE-1"), flight(2)])
+    assert_rows(
+        FLIGHT_DELAY.score(model, later, "chance").select("id", "chance"),
+        [(1, math.e / (1 + math.e)), (2, 0.5)],
+    )
+
+
 def test_no_show_accuracy(spark, data_dir):
     scored = pandas_result(models.predict_no_show, spark, data_dir)
     assert area_under_curve(scored.no_show, scored.probabilidad) >= 0.72
@@ -140,8 +154,8 @@ def test_every_aircraft_has_a_coefficient_of_its_own(spark, tmp_path):
         for n in range(40_000)
     ]
     models.predict_flight_delay(spark, write_tables(tmp_path / "data", vuelo=fleet), str(tmp_path))
-    other_features = 5
-    assert FLIGHT_DELAY.load(spark, str(tmp_path)).stages[-1].numFeatures == 40_000 + other_features
+    model = FLIGHT_DELAY.load(spark, str(tmp_path))
+    assert model.effects["aircraft"].count() == 40_000 and model.base.stages[-1].numFeatures == 3
 
 
 def test_lead_time_keeps_counting_beyond_a_year_and_below_zero(spark, tmp_path):
