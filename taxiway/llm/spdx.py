@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from taxiway.llm.license_templates import FAMILIES, FAMILY_OF, UNKNOWN
 
-_TAG = re.compile(r"SPDX[- ]Licen[sc]e[- ]Identifier[ \t]*:?", re.IGNORECASE)
+_TAG = re.compile(r"SPDX[- ]Licen[sc]e[- ]Identifier[ \t]*:", re.IGNORECASE)
 _NAME = r"[A-Za-z0-9]++(?:[.:_-][A-Za-z0-9]++)*+\+?"
 _OPERAND = re.compile(
     rf"""(?P<opens>[ \t("']*+)(?P<name>{_NAME})"""

@@ -245,6 +245,7 @@ def test_near_misses_are_not_confirmed(spark):
         "Licensed under the Acme License.",
         "Licensed under CC BY-NC 2.5.",
         "Licensed under the GPLv4.",
+        "Add an SPDX-License-Identifier line to each file.",
         "She was licensed under the general rules for public drivers.",
         "Not all rights are equal, and some seats are reserved.",
     ]
