@@ -49,6 +49,8 @@ def convert_uploads(spark: SparkSession, lake: str, destination: str) -> DataFra
         return [(source.name, day, *column) for column in figures]
 
     uploads = [(table, *at) for table in raw_tables(spark, lake) for at in table.uploads().items()]
+    if not uploads:
+        raise FileNotFoundError(f"{lake} holds no uploaded file")
     return small_frame(
         spark,
         (row for rows in map_concurrently(spark, convert, uploads) for row in rows),

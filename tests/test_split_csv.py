@@ -125,6 +125,10 @@ class TestConversion:
             convert_uploads(spark, str(tmp_path), str(tmp_path))
         assert not self.typed(spark, tmp_path, "ms1", "categoria_migratoria").dates()
 
+    def test_a_lake_without_uploads_is_refused(self, spark, tmp_path):
+        with pytest.raises(FileNotFoundError, match="no uploaded file"):
+            convert_uploads(spark, str(tmp_path), str(tmp_path))
+
     def test_lost_rows_leave_the_converted_date_as_it_was(self, spark, tmp_path, lose_rows):
         upload(tmp_path, "ms1", "ticket", "04-25", "precio,fecha_emision\n-1.5,1999-12-31\n")
         convert_uploads(spark, str(tmp_path), str(tmp_path))
