@@ -95,7 +95,8 @@ def language_references(documents: DataFrame, common_words: int = 1000) -> DataF
     of the ``words`` that occur twice or more, with ties going to the first by code point. ``usual``
     holds the median distances of the language's texts for each doubling of their length.
 
-    Rows without a language or a text are ignored, and repeated rows count each time.
+    Rows without a language or a text are ignored. Repeated rows count each time, but a word that
+    owes a third of its count to the copies of one passage is not taken for a common one.
     """
     texts = documents.select("lang", "text").dropna()
     histograms = materialize(_histograms(texts, common_words))
@@ -295,11 +296,16 @@ def _in_script_of(own: np.ndarray, shares: np.ndarray) -> np.ndarray:
 
 def _histograms(documents: DataFrame, common_words: int) -> DataFrame:
     use_small_arrow_batches(documents.sparkSession)
+    # Each use of a word adds 1 or -1 to its tilt, by a hash of the words that follow. Uses in
+    # different places cancel out but for chance, and the copies of one place add up.
+    n, tilt = F.col("n"), F.abs("tilt")
+    is_copied = (3 * tilt > n) & (tilt > 4 * F.sqrt(n))
+    schema = "lang string, kind string, feature string, n long, tilt long"
     counts = (
-        documents.mapInArrow(_count_features, "lang string, kind string, feature string, n long")
+        documents.mapInArrow(_count_features, schema)
         .groupBy("lang", "kind", "feature")
-        .agg(F.sum("n").alias("n"))
-        .where((F.col("kind") != "words") | (F.col("n") > 1))
+        .agg(F.sum("n").alias("n"), F.sum("tilt").alias("tilt"))
+        .where((F.col("kind") != "words") | ((n > 1) & ~is_copied))
     )
     rank = F.row_number().over(Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "feature"))
 
@@ -324,9 +330,9 @@ def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """Counts by language, summed within the task as far as a bounded buffer allows."""
 
     def summed(tables: list[pa.Table]) -> list[pa.RecordBatch]:
-        key = ["lang", "kind", "feature"]
-        sums = pa.concat_tables(tables).group_by(key, use_threads=False).aggregate([("n", "sum")])
-        return sums.select([*key, "n_sum"]).rename_columns([*key, "n"]).to_batches(1 << 16)
+        groups = pa.concat_tables(tables).group_by(["lang", "kind", "feature"], use_threads=False)
+        sums = groups.aggregate([("n", "sum"), ("tilt", "sum")])
+        return sums.rename_columns({"n_sum": "n", "tilt_sum": "tilt"}).to_batches(1 << 16)
 
     held: list[pa.Table] = []
     for batch in small_batches(batches):
@@ -339,21 +345,26 @@ def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _batch_counts(batch: pa.RecordBatch) -> list[pa.Table]:
-    def table(kind: str, row: np.ndarray, features: pa.Array, counts: np.ndarray) -> pa.Table:
+    def table(
+        kind: str, row: np.ndarray, features: pa.Array, counts: np.ndarray, tilts: np.ndarray | int
+    ) -> pa.Table:
         origin = {"lang": batch["lang"].take(row), "kind": pa.repeat(kind, len(row))}
-        return pa.table({**origin, "feature": features, "n": counts})
+        amounts = {"n": counts, "tilt": np.zeros_like(counts) + tilts}
+        return pa.table({**origin, "feature": features, **amounts})
 
     words, rows = Words(batch["text"]), np.arange(len(batch))
     language = batch["lang"].dictionary_encode().indices.to_numpy()
     keys = words.hashes + mix(language)[words.owners]
     order = np.argsort(keys)
     starts, counts = runs(keys[order])
-    classes = _byte_counts(words) @ _IN_CLASS
+    signs = 1 - 2 * (words.shingles(4) >> 63).view(np.int64)
+    tilts = np.add.reduceat(signs[order], starts)
+    classes, class_names = _byte_counts(words) @ _IN_CLASS, pa.array(CHARACTER_CLASSES)
     row, column = np.nonzero(classes)
     return [
-        table("words", words.owners[order[starts]], words.strings(order[starts]), counts),
-        table("characters", row, pa.array(CHARACTER_CLASSES).take(column), classes[row, column]),
-        table("total", rows, pa.repeat("", len(rows)), words.counts),
+        table("words", words.owners[order[starts]], words.strings(order[starts]), counts, tilts),
+        table("characters", row, class_names.take(column), classes[row, column], 0),
+        table("total", rows, pa.repeat("", len(rows)), words.counts, 0),
     ]
 
 

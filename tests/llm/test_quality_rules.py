@@ -18,7 +18,7 @@ from taxiway.llm.quality_rules import (
 from taxiway.sources.dataset import discover_table
 from tests.compare import rows_of
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_TEXTS, documents, prose, table, with_clashing
+from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, table, with_clashing
 
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -165,6 +165,16 @@ def test_limits_follow_the_distances_that_are_usual_in_a_language(spark, corpus)
     assert medians[1] > 2 * medians[0] and kept.all()
 
 
+def test_a_large_group_of_near_copies_does_not_make_its_own_words_common(spark):
+    rng = random.Random(6)
+    copied, *others = (prose(rng, 150, vocabulary=10**7) for _ in range(601))
+    rows = documents(spark, enumerate(others + [edited(rng, copied, n % 3) for n in range(300)]))
+    references = language_references(rows)
+    own_words = set(copied.split()) - set(" ".join(others).split())
+    assert len(own_words) > 30 and own_words.isdisjoint(references.first().words)
+    assert apply_quality_rules(rows, references).where("NOT kept").isEmpty()
+
+
 def test_more_languages_than_there_can_be_are_refused(spark, monkeypatch):
     monkeypatch.setattr(quality_rules, "MAX_LANGUAGES", 2)
     with pytest.raises(ValueError, match="not languages"):
