@@ -111,7 +111,7 @@ def _repeats(texts: DataFrame, window: int, crowd: int) -> DataFrame:
     for number in itertools.count():
         this_round = _Round(number, window, crowd)
         owned = stretches.withColumn("owner", F.xxhash64(*_PLACE))
-        with this_round.shared_anchors(owned, size) as anchors:
+        with _shared_anchors(this_round, owned, size) as anchors:
             outcome = Staged(this_round.sort(owned.join(anchors, "owner")), size=total_bytes)
         found.append(outcome.rows.where(F.isnull("text")).drop("text"))
         stretches = outcome.rows.where(F.isnotnull("text")).drop("end")
@@ -142,24 +142,6 @@ class _Round:
         """How many strings of a window compete to be its anchor."""
         return 1 + {0: self.window * 2 // 3, 1: self.window // 6}.get(self.number, 0)
 
-    def shared_anchors(self, stretches: DataFrame, size: int) -> Staged:
-        """For each ``owner``, its anchors that occur again, with the parts of their buckets."""
-        expected = size * 2 / (self.choices + 1)
-        texts = stretches.select("owner", "text")
-        with Staged(shared_keys(texts, self._anchors, ["anchor", "owner"], expected)) as shared:
-            crowded = (
-                shared.groupBy("anchor")
-                .agg(F.ceil(F.count("*") / self.crowd).alias("parts"))
-                .where(F.col("parts") > 1)
-            )
-            bucket = F.struct("anchor", F.coalesce("parts", F.lit(1)).alias("parts"))
-            return Staged(
-                skew_join(shared, crowded, "anchor", "left")
-                .repartition("owner")
-                .groupBy("owner")
-                .agg(F.collect_set(bucket).alias("buckets"))
-            )
-
     def sort(self, stretches: DataFrame) -> DataFrame:
         """Spans of repeats, whose ``text`` is null, and the stretches that are not yet decided."""
         return (
@@ -169,7 +151,8 @@ class _Round:
             .mapInArrow(self._sort_buckets, f"{_STRETCH}, end long")
         )
 
-    def _anchors(self, batch: pa.RecordBatch) -> list[np.ndarray]:
+    def anchors(self, batch: pa.RecordBatch) -> list[np.ndarray]:
+        """Each passage's anchor and owner; twice over if the passage could repeat itself."""
         owners, drawn = batch["owner"].to_numpy(), [np.empty((2, 0), np.int64)]
         for found in self._passages(*_flat(batch["text"])):
             entries = np.stack([found.anchor, owners[found.row]])
@@ -265,6 +248,25 @@ class _Round:
         return tuple(np.cumprod(factors.repeat(2 * SEGMENT_WINDOWS + self.window, 1), axis=1))
 
 
+def _shared_anchors(this_round: _Round, stretches: DataFrame, size: int) -> Staged:
+    """For each ``owner``, its anchors that occur again, with the parts of their buckets."""
+    expected = size * 2 / (this_round.choices + 1)
+    texts = stretches.select("owner", "text")
+    with Staged(shared_keys(texts, this_round.anchors, ["anchor", "owner"], expected)) as shared:
+        crowded = (
+            shared.groupBy("anchor")
+            .agg(F.ceil(F.count("*") / this_round.crowd).alias("parts"))
+            .where(F.col("parts") > 1)
+        )
+        bucket = F.struct("anchor", F.coalesce("parts", F.lit(1)).alias("parts"))
+        return Staged(
+            skew_join(shared, crowded, "anchor", "left")
+            .repartition("owner")
+            .groupBy("owner")
+            .agg(F.collect_set(bucket).alias("buckets"))
+        )
+
+
 def _cut(
     firsts: np.ndarray, counts: np.ndarray, most: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -1,6 +1,10 @@
 """The jobs against their SQL and on empty tables."""
 
+import subprocess
+import sys
+
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 
 from taxiway.crosscheck import has_sql, sql_for
 from taxiway.llm import __main__ as command_line
@@ -21,6 +25,24 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
     assert results == [[]] * 13
 
 
+def test_task_code_needs_no_installed_copy_of_the_library(spark, monkeypatch, tmp_path):
+    def recorded(serializer, code):
+        shipped.append(data := dumps(serializer, code))
+        return data
+
+    shipped, dumps, data_dir = [], CloudPickleSerializer.dumps, write_corpus(tmp_path)
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", recorded)
+    map_concurrently(spark, lambda job: job(spark, data_dir), JOBS.values())
+    # A process that cannot import the library, and takes a broadcast variable's number for it.
+    load_all = (
+        "import pickle, sys; sys.modules['taxiway'] = None\n"
+        "from pyspark.core import broadcast; broadcast._from_id = int\n"
+        f"for _ in range({len(shipped)}): pickle.load(sys.stdin.buffer)"
+    )
+    subprocess.run([sys.executable, "-c", load_all], input=b"".join(shipped), check=True)
+    assert len(shipped) > len(JOBS)
+
+
 def test_the_command_line_saves_a_result(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(command_line, "build_session", lambda: spark)
     monkeypatch.setattr(command_line, "clear_scratch", lambda session: None)
