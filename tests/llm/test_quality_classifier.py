@@ -2,7 +2,10 @@
 
 import math
 import random
+import re
 import zlib
+from collections import Counter
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +48,39 @@ def test_the_update_equals_the_published_one_feature_at_a_time():
     assert state.tolist() == [pytest.approx(z), pytest.approx(n)]
 
 
+def spelled_out_features(text: str | None, longest: int) -> dict[tuple, float]:
+    """A text's vector with the n-grams themselves as keys, and the empty one as the constant."""
+
+    def kind(byte: bytes) -> bytes:
+        kinds = {b"0": byte.isdigit(), b"A": byte.isupper(), b"a": byte.islower() or byte[0] > 127}
+        return next((name for name, holds in kinds.items() if holds), byte)
+
+    words = re.findall(rb"[^ \t-\r]+", (text or "").encode())
+    shapes = [(kind(w[:1]), kind(w[-1:]), w == before) for before, w in zip([None, *words], words)]
+    vector = {(): 1.0}
+    for tokens in (words, shapes):
+        for size in range(1, longest + 1):
+            grams = Counter(tuple(tokens[at : at + size]) for at in range(len(tokens) - size + 1))
+            total = grams.total()
+            vector |= {gram: math.sqrt(count / total) for gram, count in grams.items()}
+    return vector
+
+
+def test_hashed_vectors_have_the_inner_products_of_spelled_out_ones():
+    rng = random.Random(0)
+    texts = [*ODD_TEXTS, "Buy now now NOW! 24/7", "now Buy 24/7 (élan) élan", "24/7 Buy now now"]
+    texts += [prose(rng, 40, 8) for _ in range(5)]
+    vectors = Hashing(bits=30, longest=3).vectors(pa.array(texts, pa.string()))
+    hashed = [dict(zip(index.tolist(), value.tolist())) for index, value in vectors]
+    spelled = [spelled_out_features(text, 3) for text in texts]
+
+    def inner_products(vectors):
+        pairs = combinations_with_replacement(vectors, 2)
+        return [sum(one[key] * other[key] for key in one.keys() & other) for one, other in pairs]
+
+    assert inner_products(hashed) == pytest.approx(inner_products(spelled), abs=1e-5)
+
+
 def test_held_out_sample_documents_are_classified_well(spark, sample_dir):
     labels = read_texts(sample_dir, "labels")
     scores = rows_of(jobs.quality_scores(spark, sample_dir))
