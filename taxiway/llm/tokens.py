@@ -9,19 +9,16 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from taxiway.llm.arrays import offsets_of, ranges, text_slices
+from taxiway.llm.arrays import offsets_of
+from taxiway.llm.word_memory import WordMemory
 from taxiway.llm.words import is_space, string_array, text_bytes
 
 # Texts are best encoded in batches of about this size.
 BATCH_BYTES = 1 << 22
 
-_REMEMBERED_BYTES = 1 << 26
-_CALL_BYTES = 1 << 15
-
 # The first bytes, in UTF-8, of all white space outside ASCII.
 _TWO_BYTE_SPACE = 0xC2
 _THREE_BYTE_SPACES = (0xE1, 0xE2, 0xE3)
@@ -77,7 +74,7 @@ class Encoder:
         marks = set(string.punctuation).difference("'", *(token.content for token in self._added))
         self._is_mark = np.isin(np.arange(256), list(map(ord, marks)))
         self._cuts_words = self._words_stand_alone()
-        self._forget()
+        self._memory = WordMemory(self._encode_pieces)
 
     @property
     def id_bits(self) -> int:
@@ -88,34 +85,10 @@ class Encoder:
         """Each text's ids and the end id, end to end, and how many each has. Null is empty."""
         data, bounds = text_bytes(texts)
         cuts = self._word_cuts(data, bounds) if self._cuts_words else np.unique(bounds)
-        pieces = string_array(data, cuts).dictionary_encode()
-        entries = self._look_up(pieces.dictionary)[pieces.indices.to_numpy()]
-        counts = self._counts[entries]
-        ids = self._ids[ranges(offsets_of(self._counts)[entries], counts)]
+        ids, counts = self._memory.ids_of(string_array(data, cuts))
         offsets = offsets_of(counts)[np.searchsorted(cuts, bounds)]
         return np.insert(ids, offsets[1:], self._end_id), np.diff(offsets) + 1
 
-    def _forget(self) -> None:
-        self._known = pa.array([], pa.string())
-        self._ids = np.empty(0, "<u4")
-        self._counts = np.empty(0, np.int64)
-
-    def _look_up(self, pieces: pa.Array) -> np.ndarray:
-        """The entry of each of some distinct pieces, after encoding those not seen before."""
-        if self._known.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            self._forget()
-        piece_of = pc.index_in(self._known, value_set=pieces).fill_null(-1).to_numpy()
-        entries = np.full(len(pieces), -1)
-        entries[piece_of[piece_of >= 0]] = np.flatnonzero(piece_of >= 0)
-        missing = np.flatnonzero(entries < 0)
-        entries[missing] = len(self._known) + np.arange(len(missing))
-        new = pieces.take(missing)
-        encoded = [self._encode_pieces(new[part]) for part in text_slices(new, _CALL_BYTES)]
-        self._known = pa.concat_arrays([self._known, new])
-        self._ids = np.concatenate([self._ids, *(ids for ids, _ in encoded)])
-        self._counts = np.concatenate([self._counts, *(counts for _, counts in encoded)])
-        return entries
-
     def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encoding = self._tokenizer.encode(
             pieces.to_pylist(), is_pretokenized=True, add_special_tokens=False
