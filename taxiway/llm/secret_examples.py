@@ -46,7 +46,9 @@ _SHORT_PASSWORDS = ("??????#", "?????#", "????##", "???###", "@@#@@@@", "?#@@@",
 _PUNCTUATED_PASSWORDS = ("@#@(@@@@@@@@", "@@@@@@@@,#@@", "@#;@@@@@)@@", "????(##)??!", "@@#@)@@")
 _PLAIN_PASSWORDS = (*("?" * n for n in (8, 10, 14, 19, 25)), *("#" * n for n in (4, 6, 8, 10, 12)))
 _WORDY_PASSWORDS = ("B?????H????##", "T??????_####", "M????-??????-##", "????_????##", "P#??w#??!")
+_WEAK_PASSWORDS = ("Password#!", "Password####!", "Admin###!", "Welcome#!", "Secret##!")
 _PASSPHRASES = ("??????? ????? ??????? ??????", "????? ?????? ????", "???? ?????? ????? ????? ##")
+_MIXED_PASSWORDS = _PASSWORDS + _SHORT_PASSWORDS + _WORDY_PASSWORDS
 _TOY_PASSWORDS = ("test###", "secret###", "testpass#", "admin###")
 _MESSAGES = (
     *("Enter your password", "Password is required.", "The token has expired, sign in again"),
@@ -54,13 +56,19 @@ _MESSAGES = (
 )
 _VARIABLES = ("?????_??????", "????.??????_???", "???_????????:", "DB_PASSWORD", "??????[??]")
 _WORDS = ("????", "??????", "?" * 8, "?" * 11, "?????????.", "???????,", "P???????")
+_QUANTITIES = (
+    *("###", "####", "#####", "#00", "##00", "#,###"),
+    *("##/##", "##:##", "####-##-##", "#,###m", "#.#kg", "##C", "##?????", "##-???"),
+)
+_STANDARDS = ("RSA####", "AES###", "ed25519", "SHA-###", "base64", "PBKDF2", "UTF-8", "argon2id")
 _SETTINGS = (
     *("##", "####", "######", "??????", "utf8", "sha256", "HS256", "v#", "X-Api-Key", "##m"),
     *("/run/secrets/????", "~/.ssh/id_?????", "https://??????.org/oauth#/token", "??????.pem"),
 )
+_LITERALS = tuple("None null true False nil str String int 0 1 -1 ## *** ... xxx $1 $PW TODO".split())
 _SHORT_VALUES = (
-    *"None null true False nil str String int 0 1 -1 ## *** ... xxx $1 $PW {} [] { TODO".split(),
-    *("?", "??", "???", "????", "?????", "????.", "S????", "?[#]", "?.???"),
+    *_LITERALS,
+    *("{}", "[]", "{", "?", "??", "???", "????", "?????", "????.", "S????", "?[#]", "?.???"),
 )
 _CALLS = ("???(?????)", "get_token(????)", "?????.????(???,??)", "str(self.????)", "(?,?)")
 _UUID = "-".join("%" * length for length in (8, 4, 4, 4, 12))
@@ -92,6 +100,14 @@ _DESCRIBING_LEADS = (
     *("token_type: ", "key_size=", "PASSWORD_FILE=", "tokenCount = ", "auth_url: ", "--key-file "),
     *("password_length: ", 'secret_name = "', "pass_rate: ", "TOKEN_TTL=", "key_id: "),
 )
+_STATING_LEADS = (
+    *("the password is ", "password ", "ENV DB_PASS ", "requirepass ", "password was: "),
+    *("curl -u admin:", "mysql -u root -p", "sshpass -p ", "contraseña: ", "**Password:** "),
+)
+_QUOTING_STATEMENTS = ("IDENTIFIED BY '", "WITH PASSWORD '", "name='smtpPassword' value='")
+_CALLING_LEADS = ("define('DB_PASSWORD', '", "setPassword('", "get('api_key', '", "addToken('")
+_HEADER_LEADS = ("Authorization: Basic ", '"authorization": "Bearer ')
+_HEADING_LEADS = ("Pass: ", "a day pass: ", "Token: ", "Secret: ", "the key: ", "Key: ")
 _URL_LEADS = ("postgres://admin:", "https://deploy:", "redis://:")
 _OTHER_SECRET_LEADS = ("Authorization: Bearer ", "my api key is ", "use the token ")
 _DIGEST_LEADS = (
@@ -122,6 +138,15 @@ _RECIPES = (
     (True, (*_QUOTING_LEADS, 'env["SECRET"] = "'), _QUOTED_PASSWORDS, '"', _PATHS),
     (True, ("<password>", "<apiKey>"), _PASSWORDS + _RANDOM, "</", _PATHS),
     (True, _URL_LEADS, _PASSWORDS + _SHORT_PASSWORDS + _PLAIN_PASSWORDS, "@host/db", _PATHS),
+    (True, _STATING_LEADS, _MIXED_PASSWORDS, "", _PATHS),
+    (True, _QUOTING_STATEMENTS + _CALLING_LEADS, _MIXED_PASSWORDS + _RANDOM, "'", _PATHS),
+    (True, _HEADER_LEADS, (*_RANDOM, "@" * 23 + "="), "", _PATHS),
+    (True, _PASSWORD_LEADS, _WEAK_PASSWORDS + _MIXED_PASSWORDS, "\n", _PATHS),
+    (False, _CALLING_LEADS, _WORDS + _VARIABLES + _LITERALS + _STANDARDS, "'", _PATHS),
+    (False, _STATING_LEADS + _HEADER_LEADS + _CALLING_LEADS, _PLACEHOLDERS, "", _PATHS),
+    (False, _HEADING_LEADS, _QUANTITIES, " of", _PATHS),
+    (False, (*_HEADING_LEADS, "a password is ", "password "), _STANDARDS, " of", _PATHS),
+    (False, _PASSWORD_LEADS, _PLACEHOLDERS + _LITERALS + _VARIABLES, "\n", _PATHS),
     (False, ("postgres://user:",), ("password", "changeme", "${DB_PASSWORD}"), "@host", _PATHS),
     (False, _SECRET_LEADS, _PLACEHOLDERS, "", _PATHS + _SAMPLE_PATHS),
     (False, _SECRET_LEADS, _VARIABLES, "", _PATHS + _SAMPLE_PATHS),
@@ -138,7 +163,7 @@ _RECIPES = (
 )
 
 
-def starter_findings(spark: SparkSession, count: int = 7800) -> DataFrame:
+def starter_findings(spark: SparkSession, count: int = 10_500) -> DataFrame:
     """``path``, ``excerpt`` and ``is_secret`` of made-up findings; always the same ones."""
     recipe = F.col("id") % len(_RECIPES)
     labels, leads, values, tails, paths = zip(*_RECIPES, strict=True)

@@ -1,8 +1,9 @@
 """Finding credentials in documents, with a random forest that removes the false positives.
 
-A generous pattern proposes candidates: values assigned to words like "password", passwords in URLs,
-private keys, and long tokens that look generated. The forest judges each by its length, its changes
-of character class, how much of it is dictionary words, the document's path and the words around it.
+A generous pattern proposes candidates: values that follow words like "password" in code, settings,
+commands and sentences, passwords in URLs, private keys, and long tokens that look generated. The
+forest judges each by its length, its changes of character class, how much of it is dictionary
+words, the document's path and the words around it.
 
 Everything is a Spark expression. The fitted trees become constant arrays that an expression walks,
 so scanning and redacting need neither Python workers nor a shuffle of the corpus.
@@ -42,12 +43,19 @@ that the this to was with you your""".split()
 # A value that reads as code: a path, a template, a variable of several words, or a call.
 _CODE = r"\A(?:[$<{%/~]|(?:[a-z]{2,}+(?:[A-Z][a-z]++)*+|[A-Z]{2,}+)(?:[._(\[/-]\D*+|:/.*)\z)"
 
+# A value that reads as an amount, a date or a score, perhaps with its unit.
+_QUANTITY = r"\A\d[\d.,/:%-]*+[a-zA-Z]*+\W?\z"
+
 # A word of a name ends at anything but a letter, or where the case changes as in "apiKey".
 _WORD_START = r"(?:(?<!\p{L})|(?<=[a-z])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z]))"
 _WORD_END = r"(?:(?!\p{L})|(?<=[a-z])(?=[A-Z]))"
 
 # Names of passwords, and of other secrets. The short ones also end ordinary words, like "hockey".
-_PASSWORD_NAME = rf"(?:(?i:pass(?:words?|wd|phrase|code)|pwd)|{_WORD_START}(?i:(?:db)?pass|pw))"
+_FOREIGN_NAME = "(?i:contrase[nñ]a|senha|mot de passe|passwort|kennwort)"
+_PASSWORD_NAME = (
+    "(?:(?i:pass(?:words?|wd|phrase|code)|pwd)"
+    f"|{_WORD_START}(?:(?i:(?:db|require|ssh)?pass|pw)|{_FOREIGN_NAME}))"
+)
 _KEY_NAME = rf"{_WORD_START}(?i:(?:access|api|app|auth|private|secret)?key|auth)"
 _SECRET_NAME = rf"(?:{_PASSWORD_NAME}|{_KEY_NAME}|(?i:secret|token|credentials?|bearer)){_WORD_END}"
 
@@ -70,25 +78,47 @@ _SETTINGS_PATHS = r"(?:\A|/)(?:\.env|configs?|settings|credentials|deploy)(?:[./
 _TOKEN_START = r"(?<![\w+/-])"
 _NAME = rf"(?:[\w-]*+[+/])*+(?=[\w-]*?{_SECRET_NAME})[\w-]++"
 _TYPE = r"&?(?i:string|str|bytes|SecretStr|(?:Optional|Final)\[\w++\])(?: \| None|\?)?"
-_EQUALS = rf"""["'\]]*+[ \t]*+(?::?[ \t]*+{_TYPE}[ \t]*+(?==))?[=:][=>]*+"""
-_ASSIGNMENT = rf"(?=[\w+/-]++{_EQUALS}){_NAME}{_EQUALS}"
+_OPERATOR = r"(?:\?=|<-|[=:：][=>]*+(?:\*\*(?=[ \t]))?)"
+_EQUALS = rf"""["'`*\\\]]*+[ \t]*+(?::?[ \t]*+{_TYPE}[ \t]*+(?==))?{_OPERATOR}"""
+_OPENING = r"""(?:\(?[bru\\]?["'])"""
+_ASSIGNMENT = rf"(?:(?=[\w+/-]++{_EQUALS}){_NAME}|{_FOREIGN_NAME}){_EQUALS}"
 _NEXT_LINE = r"""(?:[|>]-?)?\s++(?!["']?[\w.-]++["']?(?::|[ \t]++=|=[^=\s]))"""
-_ASSIGNED = rf"""{_ASSIGNMENT}[ \t]*+(?:(?=(?:[|>]-?)?[\r\n]){_NEXT_LINE})?+["']?+"""
+_ASSIGNED = rf"{_ASSIGNMENT}[ \t]*+(?:(?=(?:[|>]-?)?[\r\n]){_NEXT_LINE})?+{_OPENING}?+"
 _IN_TAG = rf"(?<=<)(?=[\w-]++>){_NAME}>(?=[^\s<>]++</)"
-_IN_OPTION = rf"""(?=--){_NAME}[ \t]++(?!-)["']?+"""
-_NAMED = rf"(?:{_ASSIGNED}|{_IN_TAG}|{_IN_OPTION})(?!{_ASSIGNMENT}[ \t]*+\S)"
-_IN_URL = r"://[^\s:/@]*+:(?=[^\s@/]++@)"
+_IN_OPTION = rf"(?:(?=--){_NAME}|sshpass[ \t]++-p)[ \t]++(?!-){_OPENING}?+"
+
+# The name is itself a value, as in name="DbPassword" value="..." or define("DB_PASSWORD", "..."),
+# or that of a function, as in setPassword("...").
+_VALUE_FIELD = rf"""["']?+,?+\s++["']?+(?i:value){_EQUALS}"""
+_IN_FIELD = rf"(?=[\w+/-]++{_VALUE_FIELD}){_NAME}{_VALUE_FIELD}[ \t]*+{_OPENING}?+"
+_ARGUMENT = r"""(?:["'],[ \t]*+|\()["'](?![^\s"']*+["'][ \t]*+[=:])"""
+_IN_CALL = rf"(?=[\w-]++{_ARGUMENT}){_NAME}{_ARGUMENT}"
+
+# Sentences, SQL and commands have no operator. A value is told from the next word by its quotes, or
+# by a digit that comes after a letter.
+_MARKED = r"""(?:["']|(?=[^\s\p{L}]*+[^\s\d]++\d))"""
+_MENTION = r"(?:[\w-]++(?<=(?i:password|passwd|passphrase|_pass|requirepass))|IDENTIFIED BY)"
+_STATED = rf"{_MENTION}(?:[ \t]++(?:is|was|to):?+)?+[ \t]++(?![-=:]){_MARKED}"
+_AFTER_USER = rf"""(?<!\S)-(?:-user|u)[ \t]*+["']?+[\w.@-]++(?::|[ \t]++-p[ \t]*+){_MARKED}"""
+_IN_HEADER = rf"(?i:(?:proxy-)?authorization){_EQUALS}[ \t]*+{_OPENING}?+(?:Basic|Bearer) "
+
+_SYNTAXES = (_ASSIGNED, _IN_TAG, _IN_OPTION, _IN_FIELD, _IN_CALL, _STATED, _AFTER_USER, _IN_HEADER)
+_NAMED = rf"(?:{'|'.join(_SYNTAXES)})(?!{_ASSIGNMENT}[ \t]*+\S|{_IN_FIELD})"
+
+# It may hold "/" unless it starts like a port, and runs to the last "@" before the host.
+_URL_PASSWORD = r"""(?!\d++/)[^\s@/]++(?:/[^\s@:"'<>]*+)?+(?:@[^\s@/"',;?]*+(?=@))*+(?=@)"""
+_IN_URL = rf"://[^\s:/@]*+:(?={_URL_PASSWORD})"
 _LEAD = f"{_TOKEN_START}{_NAMED}|{_IN_URL}"
 
 # A value of any length ends at its closing quote, unless that would hide another candidate inside
 # it. A bare one runs through commas, semicolons and brackets, except those that end it or stand
 # before the next field, a chained call or an issued token. It also ends before a URL's next
 # parameter or a closing tag.
-_URL_PASSWORD = r"[^\s@/]++"
 _NESTED = rf"{_LEAD}|[^\w+/-][\w+/-]{{16}}"
 _QUOTED = "|".join(
     rf"(?<={quote})(?:(?!{_NESTED})[^{quote}\r\n])++(?={quote})" for quote in "\"'"
 )
+_ESCAPED = r'(?<=\\")[^\s"\\]++(?=\\")'
 _FIELD = r"(?:[A-Za-z_.-]{2,}+\d*+|(?<=;)[A-Z][a-z]++ [A-Z]\w*+)[=:]"
 _NEXT = rf"{_FIELD}|(?<=\))\.\w++\(|{_ISSUER}"
 _BARE = rf"""(?:(?:[,;()]++(?!{_NEXT}))?+(?!&\w++=|</)[^\s"',;()])++"""
@@ -107,7 +137,7 @@ _GENERATED = rf"(?={_ISSUER}|[\w+/-]*?(?:\d|[a-z][A-Z]))[\w+/-]++={{0,2}}"
 # Group 1 is what leads up to the candidate, and the rest of the match is the candidate itself.
 # The empty group 2 is set only in a URL, so that no other value ends at an "@".
 _CANDIDATE = (
-    rf"({_LEAD}())(?:{_PRIVATE_KEY}|\2{_URL_PASSWORD}|{_QUOTED}|{_BARE})"
+    rf"({_LEAD}())(?:{_PRIVATE_KEY}|\2{_URL_PASSWORD}|{_ESCAPED}|{_QUOTED}|{_BARE})"
     rf"|{_TOKEN_START}(?:{_PRIVATE_KEY}|(?=[\w+/-]{{16}})(?:{_WEB_TOKEN}|{_GENERATED}))"
 )
 
@@ -333,6 +363,7 @@ def _features(candidate: Column, path: Column) -> Column:
         value.rlike(rf"\A{_ISSUER}"),
         value.rlike(rf"(?i)(?:\A| )(?:{'|'.join(_PROSE_WORDS)}) "),
         value.rlike(_CODE),
+        value.rlike(_QUANTITY),
     ]
     of_syntax = [
         lead != "",
@@ -340,6 +371,7 @@ def _features(candidate: Column, path: Column) -> Column:
         lead.rlike(rf"{_WORD_START}(?i:{_DESCRIBING_WORDS})\W*+\z"),
         lead.rlike(r"""["']\z"""),
         lead.rlike(r"\A--|\w[=:>]\z"),
+        lead.rlike(r"""(?:["'], ?|\w\()["']\z"""),
         after.rlike(r"""\A["']?[ \t]*+(?:[\r\n]|\z)"""),
         after.startswith("@"),
     ]
