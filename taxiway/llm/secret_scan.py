@@ -333,11 +333,21 @@ def _candidates(text: Column) -> Column:
             leads = F.regexp_extract_all(text, F.lit(_CANDIDATE), 1)
             return F.transform(F.array_append(leads, ""), part)
 
-        return F.when(F.size(matches) > 0, _let(F.split(text, _CANDIDATE), with_gaps))
+        return F.when(F.size(matches) > 0, _let(_gaps(text), with_gaps))
 
     return _let(F.regexp_extract_all(text, F.lit(_CANDIDATE), 0), parts)
 
 
+def _gaps(text: Column) -> Column:
+    """What lies before, between and after the candidates.
+
+    ``split`` compiles its pattern anew for every row, so it gets a short mark that is put in the
+    candidates' place. No text holds its own digest, so the mark stands nowhere else.
+    """
+    digest = F.concat(F.lit("#"), F.sha2(text, 256))
+    return _let(digest, lambda mark: F.split(F.regexp_replace(text, _CANDIDATE, mark), mark))
+
+
 def _features(candidate: Column, path: Column) -> Column:
     value, lead, after = candidate["value"], candidate["lead"], candidate["after"]
     length = F.length(value)
