@@ -65,7 +65,9 @@ _SETTINGS = (
     *("##", "####", "######", "??????", "utf8", "sha256", "HS256", "v#", "X-Api-Key", "##m"),
     *("/run/secrets/????", "~/.ssh/id_?????", "https://??????.org/oauth#/token", "??????.pem"),
 )
-_LITERALS = tuple("None null true False nil str String int 0 1 -1 ## *** ... xxx $1 $PW TODO".split())
+_LITERALS = tuple(
+    "None null true False nil str String int 0 1 -1 ## *** ... xxx $1 $PW TODO".split()
+)
 _SHORT_VALUES = (
     *_LITERALS,
     *("{}", "[]", "{", "?", "??", "???", "????", "?????", "????.", "S????", "?[#]", "?.???"),
