@@ -102,13 +102,18 @@ _STATED = rf"{_MENTION}(?:[ \t]++(?:is|was|to):?+)?+[ \t]++(?![-=:]){_MARKED}"
 _AFTER_USER = rf"""(?<!\S)-(?:-user|u)[ \t]*+["']?+[\w.@-]++(?::|[ \t]++-p[ \t]*+){_MARKED}"""
 _IN_HEADER = rf"(?i:(?:proxy-)?authorization){_EQUALS}[ \t]*+{_OPENING}?+(?:Basic|Bearer) "
 
+# Every name above holds one of these stems, so one quick look spares most words all the syntaxes.
+_STEMS = "auth bearer contras credential kennwort key mot pass pw secret senha token".split()
+_STEM_START = "".join(f"[{''.join(s[at] + s[at].upper() for s in _STEMS)}]" for at in (0, 1))
+_MAY_LEAD = rf"(?=-|IDENTIFIED|[\w+/-]*?(?={_STEM_START})(?i:{'|'.join(_STEMS)}))"
+
 _SYNTAXES = (_ASSIGNED, _IN_TAG, _IN_OPTION, _IN_FIELD, _IN_CALL, _STATED, _AFTER_USER, _IN_HEADER)
 _NAMED = rf"(?:{'|'.join(_SYNTAXES)})(?!{_ASSIGNMENT}[ \t]*+\S|{_IN_FIELD})"
 
 # It may hold "/" unless it starts like a port, and runs to the last "@" before the host.
 _URL_PASSWORD = r"""(?!\d++/)[^\s@/]++(?:/[^\s@:"'<>]*+)?+(?:@[^\s@/"',;?]*+(?=@))*+(?=@)"""
 _IN_URL = rf"://[^\s:/@]*+:(?={_URL_PASSWORD})"
-_LEAD = f"{_TOKEN_START}{_NAMED}|{_IN_URL}"
+_LEAD = f"{_TOKEN_START}{_MAY_LEAD}{_NAMED}|{_IN_URL}"
 
 # A value of any length ends at its closing quote, unless that would hide another candidate inside
 # it. A bare one runs through commas, semicolons and brackets, except those that end it or stand
