@@ -16,12 +16,13 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxiway.llm.arrays import covered, mix, owners_of, repeated, runs, small_batches, text_slices
 from taxiway.llm.settings import use_small_arrow_batches
 from taxiway.llm.words import Words, is_space
+from taxiway.operators.leaders import leaders
 from taxiway.sources.scratch import materialize
 
 # References travel to every task. This is more than there are languages, and about 100 MB.
@@ -307,15 +308,14 @@ def _histograms(documents: DataFrame, common_words: int) -> DataFrame:
         .agg(F.sum("n").alias("n"), F.sum("tilt").alias("tilt"))
         .where((F.col("kind") != "words") | ((n > 1) & ~is_copied))
     )
-    rank = F.row_number().over(Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "feature"))
+    longest = max(common_words, len(CHARACTER_CLASSES))
 
     def histogram(kind: str, size: int) -> Column:
         chosen = F.when((F.col("kind") == kind) & (F.col("rank") <= size), F.struct("feature", "n"))
         return F.map_from_entries(F.sort_array(F.collect_list(chosen))).alias(kind)
 
     return (
-        counts.withColumn("rank", rank)
-        .where(F.col("rank") <= max(common_words, len(CHARACTER_CLASSES)))
+        leaders(counts, ["lang", "kind"], [F.desc("n"), "feature"], longest)
         .groupBy("lang")
         .agg(
             F.sum(F.when(F.col("kind") == "total", F.col("n"))).alias("n_words"),
