@@ -20,11 +20,15 @@ _ALPHABETS = {
     "@": string.ascii_letters + string.digits,
     "~": string.ascii_letters + string.digits + "+/",
     "?": string.ascii_lowercase,
+    "&": string.ascii_uppercase,
 }
 
 _ISSUED = (
     "AKIA" + "^" * 16,
     "ASIA" + "^" * 16,
+    # One key id in thirty has no digit, and differs from a placeholder only by its variety.
+    "AKIA" + "&" * 16,
+    "ASIA" + "&" * 16,
     "ghp_" + "@" * 36,
     "glpat-" + "@" * 20,
     "xoxb-" + "#" * 12 + "-" + "@" * 24,
