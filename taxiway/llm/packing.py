@@ -25,7 +25,13 @@ from taxiway.llm.settings import use_small_arrow_batches
 from taxiway.llm.tokens import BATCH_BYTES, Vocabulary, id_bytes, worker_encoder
 from taxiway.operators.frames import small_frame
 from taxiway.operators.ordered import OrderedGroups
-from taxiway.sources.scratch import materialize
+from taxiway.sources.scratch import Staged, materialize
+
+# Every executor gets a few rows per route.
+MAX_ROUTES = 1 << 16
+
+_ROUTES_PER_PARTITION = 16
+_ROUTES_PER_CELL = 1 << 12
 
 
 def cut_into_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFrame:
@@ -67,63 +73,116 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     carried along, unless they have one of the two new names. Pieces of equal length take their
     places in the order of a hash of ``doc_id`` and ``piece``, which mixes the corpus reproducibly.
     """
-    numbered = materialize(
+    numbered = _numbered(pieces.drop("sequence_id", "offset"))
+    places = _places(numbered, capacity).rows.select("number", "sequence_id", "offset")
+    return numbered.join(places, "number").select("row.*", "sequence_id", "offset")
+
+
+def pack_sequences(
+    documents: DataFrame, vocabulary: Vocabulary, capacity: int, routes: int | None = None
+) -> DataFrame:
+    """The packed sequences of a corpus, unpadded, under the rules of ``cut_into_pieces``.
+
+    Returns ``sequence_id``, ``n_tokens``, the ``doc_ids``, ``starts`` and ``lengths`` of its pieces
+    in order, and all their ``ids``. Pieces lie where ``place_pieces`` puts them. No documents give
+    no sequences.
+
+    Ids are shuffled once, along one of ``routes`` ranges of sequences: by default a few for each
+    shuffle partition. Their number changes no result.
+    """
+    if routes is None:
+        partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        routes = min(_ROUTES_PER_PARTITION * partitions, MAX_ROUTES)
+    if not 1 <= routes <= MAX_ROUTES:
+        raise ValueError(f"there must be from 1 to {MAX_ROUTES} routes")
+    numbered = _numbered(cut_into_pieces(documents, vocabulary, capacity))
+    placed = _places(numbered, capacity)
+    sequences_per_route = F.lit((placed.metrics["last_sequence"] or 0) // routes + 1)
+    route = whole_quotient(F.col("sequence_id"), sequences_per_route)
+    places = placed.rows.withColumn("route", route)
+    addresses = places.select("route", "number", "sequence_id", "offset")
+    # A join would shuffle by number. Both groupings hold the route, so they share one shuffle.
+    met = (
+        _routed(numbered, places, routes)
+        .unionByName(addresses, allowMissingColumns=True)
+        .repartition("route")
+        .groupBy("route", "number")
+        .agg(*(F.first(n, ignorenulls=True).alias(n) for n in ("sequence_id", "offset", "row")))
+    )
+    piece = F.struct("offset", "row.doc_id", "row.start", "row.length", "row.ids")
+    sequences = met.groupBy("route", "sequence_id").agg(
+        F.sum("row.length").alias("n_tokens"), F.sort_array(F.collect_list(piece)).alias("pieces")
+    )
+    return sequences.select(
+        "sequence_id",
+        "n_tokens",
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.start").alias("starts"),
+        F.col("pieces.length").alias("lengths"),
+        F.aggregate("pieces.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
+    )
+
+
+def _numbered(pieces: DataFrame) -> DataFrame:
+    """Each piece as a ``row`` beside its keys. They are stored, so no retry changes a number."""
+    return materialize(
         pieces.select(
             F.monotonically_increasing_id().alias("number"),
             F.xxhash64("doc_id", "piece").alias("draw"),
             "length",
-            F.struct(*pieces.drop("sequence_id", "offset")).alias("row"),
+            F.struct(*pieces).alias("row"),
         )
     )
+
+
+def _places(numbered: DataFrame, capacity: int) -> Staged:
+    """The pieces' keys with their ``sequence_id``, ``offset`` and their slots' ``first_rank``."""
     valid = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(numbered.groupBy(valid).count().collect())
     if None in counts:
         raise ValueError(f"{counts[None]} pieces have no length from 1 to {capacity}")
     slots = small_frame(
-        pieces.sparkSession,
+        numbered.sparkSession,
         plan_slots(counts, capacity),
         ", ".join(f"{name} long" for name in Slots._fields),
     )
-    ranked = OrderedGroups.of(numbered.drop("row"), "length", ["draw", "number"])
+    keys = numbered.drop("row")
+    ranked = OrderedGroups.of(keys, "length", ["draw", "number"])
     nth = F.col("rank") - 1 - F.col("first_rank")
     places = (
         ranked.with_running_sum(rank=F.lit(1))
         .rows.join(F.broadcast(slots), "length")
         .where((nth >= 0) & (nth < F.col("sequences") * F.col("each")))
         .select(
-            "number",
+            *keys.columns,
+            "first_rank",
             (F.col("first_sequence") + whole_quotient(nth, F.col("each"))).alias("sequence_id"),
             (F.col("offset") + nth % F.col("each") * F.col("length")).alias("offset"),
         )
     )
-    # Stored, so that Spark knows their size and leaves the pieces where they are if it can.
-    return numbered.join(materialize(places), "number").select("row.*", "sequence_id", "offset")
+    return Staged(places, last_sequence=F.max("sequence_id"))
 
 
-def pack_sequences(documents: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFrame:
-    """The packed sequences of a corpus, unpadded, under the rules of ``cut_into_pieces``.
+def _routed(numbered: DataFrame, places: DataFrame, routes: int) -> DataFrame:
+    """Each piece's ``route``, ``number`` and ``row``, found without moving the piece.
 
-    Returns ``sequence_id``, ``n_tokens``, the ``doc_ids``, ``starts`` and ``lengths`` of its pieces
-    in order, and all their ``ids``. No documents give no sequences.
+    Pieces fill their slots in the order of their draws, so those that share slots and a route are
+    one stretch of draws. A border between routes cuts only the slots of one sequence. So the plan
+    and ``routes`` bound the number of stretches whatever the corpus, and they can be broadcast.
+    With many routes, a draw's leading bits narrow down the stretches that it is compared with.
     """
-    placed = place_pieces(cut_into_pieces(documents, vocabulary, capacity), capacity)
-    piece = F.struct("offset", "doc_id", "start", "length", "ids")
-    # A full piece is a sequence already, and need not travel to meet another.
-    is_full = F.col("length") == capacity
-    alone = placed.where(is_full).select("sequence_id", "length", F.array(piece))
-    shared = (
-        placed.where(~is_full)
-        .repartition("sequence_id")
-        .groupBy("sequence_id")
-        .agg(F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(piece)).alias("pieces"))
+    turn, shift = F.struct("draw", "number"), 63 - (routes // _ROUTES_PER_CELL).bit_length()
+    cells = F.sequence(F.shiftright("first.draw", shift), F.shiftright("last.draw", shift))
+    stretches = (
+        places.groupBy("length", "first_rank", "route")
+        .agg(F.min(turn).alias("first"), F.max(turn).alias("last"))
+        .select("length", F.explode(cells).alias("cell"), "first", "last", "route")
     )
-    return shared.union(alone).select(
-        "sequence_id",
-        "n_tokens",
-        F.col("pieces.doc_id").alias("doc_ids"),
-        F.col("pieces.start").alias("starts"),
-        F.col("pieces.length").alias("lengths"),
-        F.aggregate("pieces.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
+    return (
+        numbered.withColumn("cell", F.shiftright("draw", shift))
+        .join(F.broadcast(stretches), ["length", "cell"])
+        .where(turn.between(F.col("first"), F.col("last")))
+        .select("route", "number", "row")
     )
 
 

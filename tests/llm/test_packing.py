@@ -1,6 +1,7 @@
 """The packing plan against packing piece by piece, and the sequences against the tokenizer."""
 
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -9,7 +10,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from taxiway.llm import jobs
-from taxiway.llm.packing import pack_sequences, place_pieces, plan_slots
+from taxiway.llm.packing import (
+    MAX_ROUTES,
+    cut_into_pieces,
+    pack_sequences,
+    place_pieces,
+    plan_slots,
+)
 from taxiway.llm.tokens import Vocabulary
 from taxiway.operators.frames import small_frame
 from tests.compare import rows_of
@@ -86,6 +93,32 @@ def test_sequences_hold_every_id_of_odd_rows_once(spark):
     )
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("routes", [1, 7, MAX_ROUTES])
+def test_ids_reach_their_places_in_one_shuffle_along_any_number_of_routes(spark, routes):
+    rng = random.Random(routes)
+    rows = [(doc_id, prose(rng, rng.randrange(1, 60))) for doc_id in range(300)]
+    # These share one draw and one length, so only their numbers tell their routes apart.
+    rows += [(5, "one text again and again")] * 200
+    corpus, vocabulary = documents(spark, rows), Vocabulary.load(jobs.PACKING_TOKENIZER, 0)
+    placed = place_pieces(cut_into_pieces(corpus, vocabulary, 64), 64)
+    expected = defaultdict(bytes)
+    for sequence, _, ids in sorted(rows_of(placed.select("sequence_id", "offset", "ids"))):
+        expected[sequence] += ids
+    packed = pack_sequences(corpus, vocabulary, 64, routes).select("sequence_id", "ids")
+    plan = packed._jdf.queryExecution().executedPlan().toString()
+    shuffled_by = re.findall(r"Exchange hashpartitioning\((\w+)#", plan)
+    assert sorted(shuffled_by) == ["length", "route"]
+    assert sorted(rows_of(packed)) == sorted(expected.items())
+
+
+def test_no_documents_give_no_sequences_and_too_many_routes_are_refused(spark):
+    corpus, vocabulary = documents(spark, []), Vocabulary.load(jobs.PACKING_TOKENIZER, 0)
+    assert rows_of(pack_sequences(corpus, vocabulary, 64)) == []
+    with pytest.raises(ValueError, match="routes"):
+        pack_sequences(corpus, vocabulary, 64, MAX_ROUTES + 1)
+
+
 def test_the_sample_is_cut_by_the_tokenizer_and_packed_tightly(spark, sample_dir):
     rows = sorted(rows_of(jobs.sequence_packing(spark, sample_dir)))
     assert [row[:5] for row in rows] == [
