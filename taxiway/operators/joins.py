@@ -10,6 +10,9 @@ from taxiway.functions.columns import all_of, any_of
 
 KEY_RANGES = 32
 
+# A hash table of this many keys takes a few megabytes.
+MAX_BROADCAST_KEYS = 100_000
+
 
 def skew_join(
     rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -36,6 +39,15 @@ def skew_join(
     return rows.join(keyed, all_of(map(equal, renamed)), how).drop(*renamed.values())
 
 
+def counted_keys(keys: DataFrame, count: int) -> DataFrame:
+    """``keys`` as a join's input that is broadcast if they are few, and otherwise shuffled.
+
+    Spark sizes one column as a share of its compressed files, and so takes millions of keys for a
+    small table. Their hash table, which the driver builds, is dozens of times that size.
+    """
+    return keys.hint("broadcast" if count <= MAX_BROADCAST_KEYS else "merge")
+
+
 def near_keys(keys: DataFrame, column: str) -> Column:
     """A condition that holds for all values that ``keys`` has in a column, and few others.
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType
 
 from taxiway.functions.columns import all_of
 from taxiway.operators.frames import first_per_key, small_frame
-from taxiway.operators.joins import skew_join
+from taxiway.operators.joins import counted_keys, skew_join
 from taxiway.quality.integrity import DECLARED_RELATIONSHIPS, SOURCE_RELATIONSHIPS, Relationship
 from taxiway.schemas import (
     COLLECTIONS,
@@ -50,9 +50,10 @@ _EXACT = "decimal(38,0)"
 
 
 class Resolved(NamedTuple):
-    """The rows of a table that can be exported, and how many cannot."""
+    """The rows of a table that can be exported, how many they are, and how many cannot."""
 
     rows: DataFrame
+    kept: int
     dropped: int
 
 
@@ -98,7 +99,7 @@ def export_systems(
     resolved = resolve_references(spark, tables, wanted)
 
     def export(name: str) -> tuple:
-        (rows, dropped), folder = resolved[name], f"{destination}/{SYSTEM_OF[name]}/{name}"
+        (rows, _, dropped), folder = resolved[name], f"{destination}/{SYSTEM_OF[name]}/{name}"
         if name in COLLECTIONS:
             write_jsonl(rows, folder)
             stored = read_jsonl(spark, folder, COLLECTIONS[name])
@@ -144,8 +145,8 @@ def export_seed_files(
 def _resolve(name: str, rows: DataFrame, resolved: Mapping[str, Resolved]) -> Resolved:
     marked, conditions = rows, [is_complete(COLLECTIONS[name])] if name in COLLECTIONS else []
     for link in (link for link in RELATIONSHIPS if link.child == name):
-        parent = resolved[link.parent].rows
-        keys = parent.select(parent[0].alias(link.member or link.column))
+        parent, count, _ = resolved[link.parent]
+        keys = counted_keys(parent.select(parent[0].alias(link.member or link.column)), count)
         if link.member:
             marked = _with_known_members(marked, rows, link, keys)
         else:
@@ -153,8 +154,8 @@ def _resolve(name: str, rows: DataFrame, resolved: Mapping[str, Resolved]) -> Re
             marked = skew_join(marked, keys.withColumn(found, F.lit(True)), link.column, "left")
             conditions.append(F.isnotnull(found))
     judged = marked.select(*rows.columns, all_of(conditions).alias("exported"))
-    staged = Staged(judged, dropped=F.count_if(~F.col("exported")))
-    return Resolved(staged.rows.where("exported").drop("exported"), staged.metrics["dropped"])
+    staged = Staged(judged, kept=F.count_if("exported"), dropped=F.count_if(~F.col("exported")))
+    return Resolved(staged.rows.where("exported").drop("exported"), **staged.metrics)
 
 
 def _with_known_members(
@@ -169,7 +170,7 @@ def _with_known_members(
         .agg(in_order["item"].alias("known"))
     )
     return (
-        documents.join(known, "id", "left")
+        documents.join(known.hint("merge"), "id", "left")
         .withColumn(link.column, F.coalesce("known", F.array()))
         .drop("known")
     )

@@ -1,13 +1,16 @@
 """The seed export on an airport small enough to follow by hand."""
 
 import json
+import re
 
 import pytest
 
 from taxiway import plans
+from taxiway.plans import seed_export
 from taxiway.plans.warehouse import Warehouse
 from taxiway.quality.integrity import DECLARED_RELATIONSHIPS, count_orphans
 from taxiway.schemas import COLLECTIONS, TABLES, tables_of
+from taxiway.sources.scratch import Staged, materialize
 from tests.builders import (
     at,
     category,
@@ -21,7 +24,7 @@ from tests.builders import (
     ticket,
     write_tables,
 )
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, final_plan, rows_of
 
 STAFF = ["header", '1,"",Prueba,1990-01-01', "1,Otra,Prueba,1990-01-01"]
 AIRPORT = {
@@ -98,3 +101,26 @@ def test_one_system_resolves_against_the_others_and_a_rerun_replaces_it(spark, d
     ]
     with pytest.raises(ValueError, match="ms4"):
         plans.export_seed_files(spark, data_dir, str(tmp_path), system="ms4")
+
+
+def test_many_keys_are_not_broadcast_however_small_their_files(spark, data_dir, monkeypatch):
+    joins = set()
+
+    def stage(rows, **metrics):
+        joins.update(re.findall(r"(\w+Join) \[(?:~|coalesce\()(\w+)#", final_plan(rows.limit(9))))
+        return Staged(rows, **metrics)
+
+    tables = seed_export.source_tables(spark, data_dir)
+    one_flight = tables["vuelo"].where("id = 100").drop("id")
+    tables["vuelo"] = materialize(spark.range(150_000).where("id != 200").crossJoin(one_flight))
+    monkeypatch.setattr(seed_export, "Staged", stage)
+    resolved = seed_export.resolve_references(spark, tables, ["ticket", "incidencias"])
+
+    assert {join for join in joins if "vuelo" in join[1]} == {
+        ("SortMergeJoin", "id_vuelo"),
+        ("SortMergeJoin", "vuelo_id"),
+    }
+    assert ("BroadcastHashJoin", "id_categoria") in joins
+    assert_rows(resolved["ticket"].rows.select("id_ticket"), [(1,)])
+    delayed = resolved["incidencias"].rows.select("id", "retrasa_vuelos.vuelo_id")
+    assert_rows(delayed, [(7, [300, 100]), (8, [])])
