@@ -77,7 +77,9 @@ def convert(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def flow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Ingest all three systems, publish the date, and save the five reports from the lake."""
     sources = dict.fromkeys(INGESTS, args.source) | _key_values(args.system)
-    return run_lake_flow(spark, sources, args.destination, args.date, args.database)
+    return run_lake_flow(
+        spark, sources, args.destination, args.date, args.database, compressed=not args.plain_csv
+    )
 
 
 def archive(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -168,6 +170,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(convert, "lake", "destination")
     flowing = command(flow, "source", "destination", dated=True)
     flowing.add_argument("--database", default=FLOW_DATABASE)
+    flowing.add_argument("--plain-csv", action="store_true", help="do not gzip the raw files")
     flowing.add_argument(
         "--system", action="append", default=[], metavar="NAME=SOURCE", help="one found elsewhere"
     )

@@ -37,12 +37,16 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class IngestRun:
-    """One run's date and target. A dry run never touches ``destination``; a real run needs it."""
+    """One run's date and target. A dry run never touches ``destination``; a real run needs it.
+
+    With ``compressed``, the CSV part files are gzipped.
+    """
 
     run_date: date
     destination: str | None = None
     dry_run: bool = False
     local_folder: str = "output"
+    compressed: bool = False
 
     def __post_init__(self) -> None:
         if not self.dry_run and not self.destination:
@@ -105,7 +109,8 @@ def ingest_passengers(
     spark: SparkSession, tables: Mapping[str, DataFrame], run: IngestRun
 ) -> DataFrame:
     """Snapshot the passenger system's tables, skipping empty ones, and return the manifest."""
-    receipts = _ingest_tables(spark, PASSENGER_SYSTEM, tables, run, OnEmpty.SKIP, PLAIN)
+    style = CsvStyle(compressed=run.compressed)
+    receipts = _ingest_tables(spark, PASSENGER_SYSTEM, tables, run, OnEmpty.SKIP, style)
     return receipts.drop("cabecera", "campos_vacios")
 
 
@@ -113,7 +118,7 @@ def ingest_flights(
     spark: SparkSession, tables: Mapping[str, DataFrame], run: IngestRun
 ) -> DataFrame:
     """Snapshot the flight system's tables, empty ones as a header, and return the manifest."""
-    style = CsvStyle(time_text=offset_text)
+    style = CsvStyle(time_text=offset_text, compressed=run.compressed)
     receipts = _ingest_tables(spark, FLIGHT_SYSTEM, tables, run, OnEmpty.HEADER, style)
     return receipts.drop("caracteres")
 
@@ -145,6 +150,7 @@ def ingest_infrastructure(
     """
     root = run.root(spark)
     on_empty = OnEmpty.SKIP if run.dry_run else OnEmpty.HEADER
+    style = CsvStyle(compressed=run.compressed)
 
     def ingest(name: str) -> list[tuple]:
         collection = COLLECTIONS[name]
@@ -161,7 +167,7 @@ def ingest_infrastructure(
 
         def store(table: str) -> Receipt:
             target = LakeTable(spark, root, INFRASTRUCTURE_SYSTEM, table)
-            receipt = take_snapshot(target, tables[table], run.run_date, commit, on_empty)
+            receipt = take_snapshot(target, tables[table], run.run_date, commit, on_empty, style)
             reconcile(table, copy.metrics[table], receipt.filas_escritas)
             return receipt
 

@@ -42,14 +42,20 @@ def run_lake_flow(
     destination: str,
     run_date: date,
     database: str = FLOW_DATABASE,
+    *,
+    compressed: bool = True,
 ) -> DataFrame:
     """Ingest all systems for a date, publish it, save the reports, and return their headlines.
 
     ``sources`` says where each system is, in any form that ``extract_system`` takes. Every table
     is ingested, typed and reconciled before the catalog moves, and it moves in one step. So after
     a failure readers are still on the last complete date, and the run can simply be repeated.
+
+    Each date adds a full copy of every table, so the raw CSV is gzipped unless ``compressed`` is
+    false.
     """
-    run, lake = IngestRun(run_date, destination), TypedLake(spark, destination, database)
+    run = IngestRun(run_date, destination, compressed=compressed)
+    lake = TypedLake(spark, destination, database)
 
     def ingest(system: str) -> list[tuple[str, str | None]]:
         manifest = INGESTS[system](spark, extract_system(spark, system, sources[system]), run)

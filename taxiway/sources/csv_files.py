@@ -16,14 +16,20 @@ from taxiway.sources.folders import write_output
 RECORDS_PER_FILE = 2_000_000
 
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"'}
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 @dataclass(frozen=True)
 class CsvStyle:
-    """How values are spelled. With ``quote_empty``, empty text is ``""`` and so is not null."""
+    """How values are spelled. With ``quote_empty``, empty text is ``""`` and so is not null.
+
+    ``compressed`` stores the same text as ``.csv.gz``. That costs no parallelism, since each part
+    file is read by one task either way.
+    """
 
     time_text: Callable[[Column], Column] = iso_text
     quote_empty: bool = False
+    compressed: bool = False
 
 
 PLAIN = CsvStyle()
@@ -51,6 +57,7 @@ def write_csv(
         lineSep="\n",
         maxRecordsPerFile=RECORDS_PER_FILE,
         **_DIALECT,
+        **(_GZIP if style.compressed else {}),
     )
 
 

@@ -104,7 +104,7 @@ class LakeTable:
             if commit or on_empty == OnEmpty.SKIP:
                 raise ValueError("typed snapshots are always stored, and published by the catalog")
             run = f"{self.folder(day)}/{max(map(int, self._runs(day)), default=0) + 1:06d}"
-            return folders.write_output(rows, run, verify=check)
+            return folders.write_output(rows, run, verify=check, compression="zstd")
 
         with nullcontext(commit) if commit else Commit(self.spark, self.root) as change:
             draft = change.new_draft()

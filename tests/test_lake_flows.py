@@ -1,5 +1,6 @@
 """The jobs that span the whole lake: the daily flow, archiving, and restated reports."""
 
+import gzip
 from decimal import Decimal
 from pathlib import Path
 
@@ -83,6 +84,32 @@ def test_the_flow_reports_on_one_whole_date_even_after_a_failed_run(spark, tmp_p
     assert sizes() == [2, 2, 3]
 
 
+def test_the_flow_stores_the_same_csv_in_less_than_half_the_space(spark, tmp_path):
+    def lines(files, opener):
+        found = []
+        for path in files:
+            with opener(path, "rb") as file:
+                found += [(path.parents[1].name, line) for line in file]
+        return sorted(found)
+
+    def size(files):
+        return sum(path.stat().st_size for path in files)
+
+    tickets = [ticket(number, 1, 1 + number % 2) for number in range(2000)]
+    data_dir = write_tables(tmp_path / "data", **AIRPORT | {"ticket": tickets})
+    sources = dict.fromkeys(INGESTS, data_dir)
+    run_lake_flow(spark, sources, f"{tmp_path}/flow", day("04-25"), "compact_flow")
+    plans.ingest_passenger_system(spark, data_dir, f"{tmp_path}/plain")
+    plans.ingest_flight_system(spark, data_dir, f"{tmp_path}/plain")
+    plans.ingest_infrastructure_system(spark, data_dir, f"{tmp_path}/plain")
+
+    stored, plain = (list(tmp_path.glob(f"{lake}/raw/*/*/*/part-*")) for lake in ("flow", "plain"))
+    assert size(stored) < size(plain) / 2
+    assert lines(stored, gzip.open) == lines(plain, open)
+    typed = tmp_path.glob("flow/typed/*/*/*/*/part-*")
+    assert {tuple(path.suffixes[-2:]) for path in typed} == {(".zstd", ".parquet")}
+
+
 def test_archiving_changes_no_answer_whether_it_fails_stops_or_ends(
     spark, awkward_dir, tmp_path, monkeypatch
 ):
