@@ -2,6 +2,7 @@
 
 import json
 import re
+import threading
 
 import pytest
 
@@ -104,10 +105,13 @@ def test_one_system_resolves_against_the_others_and_a_rerun_replaces_it(spark, d
 
 
 def test_many_keys_are_not_broadcast_however_small_their_files(spark, data_dir, monkeypatch):
-    joins = set()
+    joins, one_at_a_time = set(), threading.Lock()
 
     def stage(rows, **metrics):
-        joins.update(re.findall(r"(\w+Join) \[(?:~|coalesce\()(\w+)#", final_plan(rows.limit(9))))
+        # Tables are staged side by side, and their plans are all read from standard output.
+        with one_at_a_time:
+            plan = final_plan(rows.limit(9))
+        joins.update(re.findall(r"(\w+Join) \[(?:~|coalesce\()(\w+)#", plan))
         return Staged(rows, **metrics)
 
     tables = seed_export.source_tables(spark, data_dir)
