sources_to_lake_reports: parse each raw snapshot once

Symptom: The daily flow unzipped and parsed every raw CSV file twice, once to reconcile it and once to type it.
Evidence: On 0.09 GB it read 77,299,410 rows, with 52 CSV scans for 26 snapshots, 106 exchanges and 291 stages.
Fix: The pass that reads a snapshot back now also writes its typed table. Raw files are still reconciled before their commit, and typed tables stay unseen until all three systems are in.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1444 -> 1563 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 8.02 -> 5.63 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 290 -> 290 MB; at 6 GB of input CPU 6162 -> 6060 s, shuffle 6.08 -> 6.08 GB, spill 0.19 -> 0.20 GB, read 48.18 -> 33.72 GB, longest task 21 -> 28 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 1438 -> 1307 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 7.85 -> 5.51 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 290 -> 290 MB.

@@ -6,13 +6,13 @@ that fails or stops leaves readers on what they saw before.
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from pathlib import Path
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from taxiway.functions.times import offset_text
@@ -34,12 +34,16 @@ from taxiway.transforms.documents import flat_row_counts, flatten, is_complete,
 
 logger = logging.getLogger(__name__)
 
+# Takes a table's name and its rows as text, and reads them all in its first action on them.
+Consumer = Callable[[str, DataFrame], None]
+
 
 @dataclass(frozen=True)
 class IngestRun:
     """One run's date and target. A dry run never touches ``destination``; a real run needs it.
 
-    With ``compressed``, the CSV part files are gzipped.
+    With ``compressed``, the CSV part files are gzipped. A ``consumer`` gets each snapshot that has
+    rows while it is read back, before the commit, and so need not parse the files again.
     """
 
     run_date: date
@@ -47,6 +51,7 @@ class IngestRun:
     dry_run: bool = False
     local_folder: str = "output"
     compressed: bool = False
+    consumer: Consumer | None = None
 
     def __post_init__(self) -> None:
         if not self.dry_run and not self.destination:
@@ -86,14 +91,24 @@ def take_snapshot(
     commit: Commit,
     on_empty: OnEmpty,
     style: CsvStyle = PLAIN,
+    consumer: Consumer | None = None,
 ) -> Receipt:
     """Write one table's snapshot as part of a commit, and reconcile it."""
     lengths = (F.sum(F.length(name)) for name, kind in rows.dtypes if kind == "string")
-    characters = sum(map(F.zeroifnull, lengths), F.lit(0))
+    figures = (
+        F.count("*").alias("rows"),
+        sum(map(F.zeroifnull, lengths), F.lit(0)).alias("characters"),
+        count_empty_fields(rows.columns).alias("empty"),
+    )
     found = []
 
     def verify(stored: DataFrame, rows_read: int) -> None:
-        found.extend(stored.agg(F.count("*"), characters, count_empty_fields(rows.columns)).first())
+        if consumer and rows_read:
+            read_back = Observation()
+            consumer(table.name, stored.observe(read_back, *figures))
+            found.extend(read_back.get.values())
+        else:
+            found.extend(stored.agg(*figures).first())
         reconcile(table.name, rows_read, found[0])
 
     rows_read = table.write(rows, day, on_empty, style, verify, commit)
@@ -134,8 +149,8 @@ def _ingest_tables(
     root = run.root(spark)
 
     def ingest(name: str) -> Receipt:
-        table = LakeTable(spark, root, system, name)
-        return take_snapshot(table, tables[name], run.run_date, commit, on_empty, style)
+        table, rows = LakeTable(spark, root, system, name), tables[name]
+        return take_snapshot(table, rows, run.run_date, commit, on_empty, style, run.consumer)
 
     with Commit(spark, root) as commit:
         return small_frame(spark, map_concurrently(spark, ingest, tables), _RECEIPTS)
@@ -167,7 +182,9 @@ def ingest_infrastructure(
 
         def store(table: str) -> Receipt:
             target = LakeTable(spark, root, INFRASTRUCTURE_SYSTEM, table)
-            receipt = take_snapshot(target, tables[table], run.run_date, commit, on_empty, style)
+            receipt = take_snapshot(
+                target, tables[table], run.run_date, commit, on_empty, style, run.consumer
+            )
             reconcile(table, copy.metrics[table], receipt.filas_escritas)
             return receipt
 

@@ -41,19 +41,28 @@ class TypedLake:
             raise MissingTableError(f"{self.root} has no typed snapshot of {name}")
         return table.read(newest)
 
-    def store(self, name: str, rows: DataFrame, day: date, expected: int | None = None) -> str:
+    def store(
+        self,
+        name: str,
+        rows: DataFrame,
+        day: date,
+        expected: int | None = None,
+        *,
+        pending: bool = False,
+    ) -> str:
         """Write a snapshot and return its folder, once the ``expected`` rows have been read back.
 
-        By default, those are as many as were handed to the writer.
+        By default, those are as many as were handed to the writer. A ``pending`` snapshot stays
+        unseen until that folder is marked complete.
         """
         table = self.snapshots(name)
 
         def verify(stored: DataFrame, written: int) -> None:
             reconcile(name, written if expected is None else expected, stored.count())
 
-        written = table.write(rows, day, verify=verify)
+        written = table.write(rows, day, verify=verify, pending=pending)
         logger.info("%s: %d rows -> %s", name, written, table.folder(day))
-        return table.location(day)
+        return table.last_run(day)
 
     def publish(self, name: str, rows: DataFrame, day: date, expected: int | None = None) -> None:
         """``store`` a snapshot, and only then move the catalog's table to it."""

@@ -18,7 +18,7 @@ from taxiway.reports.resources import rank_failing_resources
 from taxiway.schemas import TABLES
 from taxiway.session import map_concurrently
 from taxiway.sources.catalog import LakeCatalog
-from taxiway.sources.folders import save_result
+from taxiway.sources.folders import mark_complete, save_result
 from taxiway.sources.lake import Zone
 from taxiway.sources.systems import extract_system
 from taxiway.transforms.conform import typed_snapshot
@@ -52,24 +52,33 @@ def run_lake_flow(
     a failure readers are still on the last complete date, and the run can simply be repeated.
 
     Each date adds a full copy of every table, so the raw CSV is gzipped unless ``compressed`` is
-    false.
+    false. It is parsed only once: the pass that reads it back also writes the typed table, which
+    stays unseen until all systems are in.
     """
-    run = IngestRun(run_date, destination, compressed=compressed)
+    typed: dict[str, str] = {}
+
+    def store_typed(name: str, text: DataFrame) -> None:
+        typed[name] = lake.store(name, typed_snapshot(text, TABLES[name]), run_date, pending=True)
+
+    run = IngestRun(run_date, destination, compressed=compressed, consumer=store_typed)
     lake = TypedLake(spark, destination, database)
 
     def ingest(system: str) -> list[tuple[str, str | None]]:
         manifest = INGESTS[system](spark, extract_system(spark, system, sources[system]), run)
         return manifest.select("tabla", "ruta").collect()
 
-    def convert(name: str) -> str:
-        if not raw_folders[name]:
-            return lake.store(name, empty_frame(spark, TABLES[name].schema), run_date)
-        text = lake.snapshots(name, Zone.RAW).read(run_date)
-        return lake.store(name, typed_snapshot(text, TABLES[name]), run_date)
+    def store_empty(name: str) -> None:
+        if raw_folders[name]:
+            store_typed(name, lake.snapshots(name, Zone.RAW).read(run_date))
+        else:
+            no_rows = empty_frame(spark, TABLES[name].schema)
+            typed[name] = lake.store(name, no_rows, run_date, pending=True)
 
     raw_folders = dict(row for rows in map_concurrently(spark, ingest, INGESTS) for row in rows)
-    typed = zip(raw_folders, map_concurrently(spark, convert, raw_folders), strict=True)
-    lake.catalog.register_together({name: (path, TABLES[name].schema) for name, path in typed})
+    map_concurrently(spark, store_empty, raw_folders.keys() - typed.keys())
+    for folder in typed.values():
+        mark_complete(spark, folder)
+    lake.catalog.register_together({n: (typed[n], TABLES[n].schema) for n in raw_folders})
     reports = _reports(lake.catalog, datetime.combine(run_date, time.min, UTC))
 
     def save(name: str) -> DataFrame:

@@ -116,6 +116,12 @@ def write_new(rows: DataFrame, folder: str, /, **metrics: Column) -> dict[str, A
     return _write(rows, folder, metrics, options)
 
 
+def write_pending(rows: DataFrame, folder: str, **options: Any) -> int:
+    """Write Parquet to a new folder that waits for ``mark_complete``; return the number of rows."""
+    options |= {"format": "parquet", "mode": "errorifexists", _MARK_SUCCESS: False}
+    return _write(rows, folder, {"rows": F.count("*")}, options)["rows"]
+
+
 def write_output(
     rows: DataFrame,
     folder: str,

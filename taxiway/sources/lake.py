@@ -84,13 +84,16 @@ class LakeTable:
         style: CsvStyle = PLAIN,
         verify: Callable[[DataFrame, int], None] | None = None,
         commit: Commit | None = None,
+        *,
+        pending: bool = False,
     ) -> int | None:
         """Store the snapshot for ``day``; return its row count, or None if it was skipped.
 
         The rows are computed once. A rerun replaces that day only, and a skipped one leaves the day
         without a snapshot. ``verify`` gets the rows read back and the number written, before any
         reader can see them; by default the counts must agree. Outside the typed zone, a snapshot
-        that is part of a ``commit`` becomes visible together with the rest of it.
+        that is part of a ``commit`` becomes visible together with the rest of it. In the typed
+        zone, a ``pending`` one stays unseen until its ``last_run`` is marked complete.
         """
 
         def check(folder: str, written: int) -> None:
@@ -104,7 +107,11 @@ class LakeTable:
             if commit or on_empty == OnEmpty.SKIP:
                 raise ValueError("typed snapshots are always stored, and published by the catalog")
             run = f"{self.folder(day)}/{max(map(int, self._runs(day)), default=0) + 1:06d}"
-            return folders.write_output(rows, run, verify=check, compression="zstd")
+            if not pending:
+                return folders.write_output(rows, run, verify=check, compression="zstd")
+            written = folders.write_pending(rows, run, compression="zstd")
+            check(run, written)
+            return written
 
         with nullcontext(commit) if commit else Commit(self.spark, self.root) as change:
             draft = change.new_draft()
@@ -138,6 +145,10 @@ class LakeTable:
         choices = [*runs, self.folder(day)]
         return next((run for run in choices if folders.is_complete(self.spark, run)), None)
 
+    def last_run(self, day: date) -> str:
+        """The folder that the latest write of a typed snapshot went to, complete or not."""
+        return f"{self.folder(day)}/{max(self._runs(day), key=int)}"
+
     def uploads(self) -> dict[date, str]:
         """The snapshots that another tool has uploaded, each as the one file ``TABLE.csv``."""
         found = {day: self._upload(day) for day in self._dated_folders()}

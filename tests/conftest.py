@@ -5,7 +5,9 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from taxiway.session import build_session
 from taxiway.sources import folders
@@ -67,6 +69,26 @@ def lose_rows(monkeypatch: pytest.MonkeyPatch) -> Callable[[], None]:
     return lambda: monkeypatch.setattr(folders, "_write", write_one_row)
 
 
+@pytest.fixture
+def count_reads(
+    spark: SparkSession, monkeypatch: pytest.MonkeyPatch
+) -> Callable[[object, str], Accumulator]:
+    """From the call on, count the rows that all jobs take from the frames that a reader returns."""
+
+    def watch(owner: object, reader: str) -> Accumulator:
+        read, rows = getattr(owner, reader), spark.sparkContext.accumulator(0)
+
+        def note() -> bool:
+            rows.add(1)
+            return True
+
+        noted = F.udf(note, "boolean").asNondeterministic()
+        monkeypatch.setattr(owner, reader, lambda *args, **kw: read(*args, **kw).where(noted()))
+        return rows
+
+    return watch
+
+
 def _sample(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.skip("set TEST_DATA_DIR to the folder that holds the sample datasets")

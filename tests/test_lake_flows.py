@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from taxiway import plans
 from taxiway.plans.archive import archive_old_snapshots
 from taxiway.plans.ingest import INGESTS
+from taxiway.plans.lake_catalog import TypedLake
 from taxiway.plans.lake_flow import run_lake_flow
 from taxiway.plans.restatements import compare_runs
 from taxiway.plans.snapshots import flights_as_of, store_snapshots
+from taxiway.sources import lake as lake_files
 from taxiway.sources.catalog import LakeCatalog
 from taxiway.sources.dataset import read_table
 from taxiway.sources.lake import LakeTable, ReconciliationError
@@ -84,6 +86,38 @@ def test_the_flow_reports_on_one_whole_date_even_after_a_failed_run(spark, tmp_p
     assert sizes() == [2, 2, 3]
 
 
+def test_the_flow_parses_each_raw_record_once_and_keeps_odd_rows(spark, tmp_path, count_reads):
+    tickets = [ticket(1), ticket(1), ticket(2, None, None, None), ticket(None, state=' a,"b"\n')]
+    data_dir = write_tables(tmp_path / "data", **AIRPORT | {"ticket": tickets})
+    parsed = count_reads(lake_files, "read_csv")
+    run_lake_flow(spark, dict.fromkeys(INGESTS, data_dir), f"{tmp_path}/lake", day("04-25"), "once")
+
+    lake = TypedLake(spark, f"{tmp_path}/lake", "once")
+    sizes = {path.name: lake.read(path.name).count() for path in tmp_path.glob("lake/typed/*/*")}
+    assert len(sizes) == 13 and sizes["checkin"] == sizes["aeronave"] == 0
+    assert_rows(
+        spark.table("once.ticket").select("id_ticket", "id_vuelo", "estado_boarding"),
+        [(1, 1, "Embarcado"), (1, 1, "Embarcado"), (2, None, ""), (None, 1, ' a,"b"\n')],
+    )
+    assert parsed.value == sum(sizes.values())
+
+
+def test_rows_lost_from_a_raw_file_keep_every_typed_table_unseen(spark, tmp_path, monkeypatch):
+    write_csv = lake_files.write_csv
+
+    def lose_a_ticket(rows, folder, style, verify):
+        kept = rows.limit(1) if "id_ticket" in rows.columns else rows
+        return write_csv(kept, folder, style, lambda draft, _: verify(draft, rows.count()))
+
+    sources = dict.fromkeys(INGESTS, write_tables(tmp_path / "data", **AIRPORT))
+    monkeypatch.setattr(lake_files, "write_csv", lose_a_ticket)
+    with pytest.raises(ReconciliationError, match="ticket: 2 rows read but 1 written"):
+        run_lake_flow(spark, sources, f"{tmp_path}/lake", day("04-25"), "lossy")
+    lake = TypedLake(spark, f"{tmp_path}/lake", "lossy")
+    assert not any(lake.snapshots(name).dates() for name in ("ticket", "vuelo", "incidencia"))
+    assert not (tmp_path / "lake/raw/ms1").exists()
+
+
 def test_the_flow_stores_the_same_csv_in_less_than_half_the_space(spark, tmp_path):
     def lines(files, opener):
         found = []
