convert_uploaded_lake: count a file's records while converting it

Symptom: Every uploaded file was scanned in full just to count its lines and look for quoted line breaks, and then again to convert it.
Evidence: On 0.01 GB the job read 4,043,847 rows, with 32 text scans for 16 files, 58 exchanges and 134 stages.
Fix: The bytes already fetched for the header now decide. A line break inside quotes there goes straight to the joining reader. A table without free text whose file starts without quotes is counted during conversion; if a record spans lines after all, that pass is discarded and the file is read as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1070 -> 1040 s, shuffle 2.45 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 13.15 -> 8.26 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 4093 -> 3977 s, shuffle 14.89 -> 14.89 GB, spill 0.94 -> 0.91 GB, read 80.69 -> 50.47 GB, longest task 61 -> 68 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1080 -> 1152 s, shuffle 2.45 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 13.06 -> 8.19 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -3,6 +3,7 @@
 import logging
 from datetime import date
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StringType, TimestampType
@@ -10,9 +11,9 @@ from pyspark.sql.types import DataType, DateType, StringType, TimestampType
 from taxiway.functions.columns import empty_to_null
 from taxiway.functions.times import parse_time
 from taxiway.operators.frames import small_frame
-from taxiway.schemas import TEXT
+from taxiway.schemas import TABLES, TEXT
 from taxiway.session import map_concurrently
-from taxiway.sources.csv_records import read_split_csv
+from taxiway.sources.csv_records import CsvFile, read_split_csv
 from taxiway.sources.dataset import SCHEMAS
 from taxiway.sources.lake import LakeTable, Zone, raw_tables, reconcile
 
@@ -29,6 +30,9 @@ def convert_uploads(spark: SparkSession, lake: str, destination: str) -> DataFra
     once its rows have been read back and are as many as the file's records, and a rerun replaces
     it. A malformed file fails the job and is named; the dates converted by then stay.
 
+    A table without free text, whose file starts without quotes, is counted and converted in one
+    pass. Should a record span lines after all, that pass fails unseen and the file is read again.
+
     Returns, for each column of each converted table and date, its rows, its nulls and the exact
     sum of its other values: text by its length, booleans as 1 or 0, and dates and times as days
     and microseconds since 1970.
@@ -36,7 +40,16 @@ def convert_uploads(spark: SparkSession, lake: str, destination: str) -> DataFra
 
     def convert(upload: tuple[LakeTable, date, str]) -> list[tuple]:
         source, day, path = upload
-        file = read_split_csv(spark, path)
+        file = read_split_csv(spark, path, presume=not _may_hold_free_text(source.name))
+        try:
+            return store(file, source, day, path)
+        except SparkRuntimeException:
+            if not file.presumed:
+                raise
+        logger.warning("%s: not every line is a record, reading it again", path)
+        return store(read_split_csv(spark, path), source, day, path)
+
+    def store(file: CsvFile, source: LakeTable, day: date, path: str) -> list[tuple]:
         figures = []
 
         def verify(stored: DataFrame, _: int) -> None:
@@ -97,6 +110,13 @@ def column_totals(rows: DataFrame) -> list[tuple]:
     ]
 
 
+def _may_hold_free_text(table: str) -> bool:
+    """Whether a table is unknown or has text of any length, where line breaks are likely."""
+    return table not in TABLES or any(
+        field.type == TEXT and not field.max_length for field in TABLES[table].fields
+    )
+
+
 def _column(name: str) -> Column:
     """A header's names may hold dots and backticks."""
     return F.col("`" + name.replace("`", "``") + "`")

@@ -8,17 +8,19 @@ that cross a block's edge, two per block at most, take a further step.
 
 import csv
 import io
-from collections.abc import Iterator, Sequence
+from codecs import BOM_UTF8
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taxiway.functions.csv_text import is_well_quoted, split_fields, unquote
 from taxiway.operators.frames import evaluate_once
 from taxiway.operators.joins import skew_join
-from taxiway.sources.folders import read_bytes
+from taxiway.sources.folders import read_bytes, size_of
 from taxiway.sources.scratch import Staged, materialize
 
 LINES_PER_BLOCK = 4096
@@ -35,28 +37,50 @@ class MalformedFileError(ValueError):
     """A file cannot be read as CSV."""
 
 
-class CsvFile(NamedTuple):
-    """A file's fields as text, and its number of data records as counted before parsing them."""
+@dataclass(frozen=True)
+class CsvFile:
+    """A file's fields as text. If ``presumed``, no scan has shown that each line is a record."""
 
     rows: DataFrame
-    records: int
+    count_with_header: Callable[[], int]
+    presumed: bool = False
 
+    @cached_property
+    def records(self) -> int:
+        """The number of data records, as counted before parsing them."""
+        return self.count_with_header() - 1
 
-def read_split_csv(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> CsvFile:
+
+def read_split_csv(
+    spark: SparkSession, path: str, columns: Sequence[str] | None = None, *, presume: bool = False
+) -> CsvFile:
     """Read a single file of any size in parallel. Records end in LF or CRLF.
 
     Columns are named by the header, which must agree with ``columns`` if they are given. A bare
     empty field is null, and blank lines are skipped unless there is only one column. An unclosed
     quote fails at once, and any other malformed record when it is read; either names the file.
 
-    A file in which no record spans lines is only scanned. The others are shuffled once.
+    A file in which no record spans lines is only scanned. The others are shuffled once. Telling
+    them apart takes a scan of its own, unless such a record lies at the file's start.
+
+    ``presume`` also saves that scan if the start has no quote at all. A record that spans lines
+    after all then fails like a malformed one, and ``records`` waits until ``rows`` have been read.
     """
-    header = _header(spark, path)
+    start = read_bytes(spark, path, MAX_HEADER_BYTES)
+    header = _header(start, path)
     if columns is not None and header != list(columns):
         raise MalformedFileError(f"{path} has the columns {header}, not {list(columns)}")
     lines = spark.read.text(path, lineSep="\n").withColumnRenamed("value", "texto")
     is_data = F.lit(len(header) == 1) | ~F.col("texto").isin("", "\r")
-    spanning, count = lines.agg(F.count_if(has_odd_quotes()), F.count_if(is_data)).first()
+    if presume and b'"' not in start:
+        size = size_of(spark, path) - (len(BOM_UTF8) if start.startswith(BOM_UTF8) else 0)
+        lines, counter = _counted_in_passing(lines, is_data, size)
+        rows = _fields(_single_line_records(lines).where(is_data), header, path)
+        return CsvFile(rows, counter, presumed=True)
+
+    spanning = any(line.count(b'"') % 2 for line in start.split(b"\n")[:-1])
+    if not spanning:
+        spanning, count = lines.agg(F.count_if(has_odd_quotes()), F.count_if(is_data)).first()
     if spanning:
         with numbered_lines(lines) as numbered:
             records = join_quoted_lines(numbered)
@@ -64,15 +88,10 @@ def read_split_csv(spark: SparkSession, path: str, columns: Sequence[str] | None
         line, count = records.agg(faulty, F.count_if(is_data)).first()
         if line:
             raise MalformedFileError(f"{path}, line {line}: a quote is misplaced or never closed")
-        is_header = F.col("linea") == 1
+        records = records.where(F.col("linea") != 1)
     else:
-        is_first = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
-        records = lines.select(
-            without_line_end(F.col("texto")).alias("texto"),
-            (is_first & (F.col("_metadata.file_block_start") == 0)).alias("is_header"),
-        )
-        is_header = F.col("is_header")
-    return CsvFile(_fields(records.where(is_data & ~is_header), header, path), count - 1)
+        records = _single_line_records(lines)
+    return CsvFile(_fields(records.where(is_data), header, path), lambda: count)
 
 
 @contextmanager
@@ -125,10 +144,10 @@ def without_line_end(text: Column) -> Column:
     return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
-def _header(spark: SparkSession, path: str) -> list[str]:
-    start = read_bytes(spark, path, MAX_HEADER_BYTES).decode("utf-8-sig", "replace")
+def _header(start: bytes, path: str) -> list[str]:
+    text = start.decode("utf-8-sig", "replace")
     try:
-        names = next(csv.reader(io.StringIO(start, newline="\n"), strict=True), [])
+        names = next(csv.reader(io.StringIO(text, newline="\n"), strict=True), [])
     except csv.Error as error:
         raise MalformedFileError(f"{path}, header: {error}") from error
     if not names or not all(names) or len({name.lower() for name in names}) < len(names):
@@ -136,6 +155,32 @@ def _header(spark: SparkSession, path: str) -> list[str]:
     return names
 
 
+def _counted_in_passing(
+    lines: DataFrame, is_data: Column, size: int
+) -> tuple[DataFrame, Callable[[], int]]:
+    """The lines, and a way to ask how many of them were data once they have been read.
+
+    A pass that ends early would vouch for its own loss, so its count is taken only if it saw all
+    ``size`` bytes.
+    """
+    seen, line_bytes = Observation(), F.octet_length("texto") + 1
+
+    def count() -> int:
+        return seen.get["data"] if seen.get["bytes"] >= size else lines.where(is_data).count()
+
+    figures = F.count_if(is_data).alias("data"), F.zeroifnull(F.sum(line_bytes)).alias("bytes")
+    return lines.observe(seen, *figures), count
+
+
+def _single_line_records(lines: DataFrame) -> DataFrame:
+    """Each line of a text scan but the header, without its line end."""
+    is_first = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
+    return lines.select(
+        without_line_end(F.col("texto")).alias("texto"),
+        (is_first & (F.col("_metadata.file_block_start") == 0)).alias("is_header"),
+    ).where(~F.col("is_header"))
+
+
 def _fields(records: DataFrame, header: list[str], path: str) -> DataFrame:
     split = records.select("texto", split_fields(F.col("texto")).alias("fields"))
     problem = F.concat(F.lit(f"{path} has a malformed record: "), F.left("texto", F.lit(200)))

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from taxiway.plans.uploads import convert_uploads
@@ -106,6 +107,37 @@ class TestConversion:
         assert_rows(stored.drop("fecha_hora"), [(True, ' a,"b"\r\n', 7), (False, None, 8)])
         assert path.read_bytes() == checkins.encode() and len(list(lake.rglob("*.*"))) == 3
 
+    @pytest.mark.parametrize(
+        ("text", "rows"),
+        [
+            ("id,nombre", []),
+            ("\ufeffid,nombre\r\n1,é\r\n1,é\r\n\r\n,\r\n", [(1, "é"), (1, "é"), (None, None)]),
+            ('id,nombre\n1,a\n2,b\n3,c\n4,"d,"', [(1, "a"), (2, "b"), (3, "c"), (4, "d,")]),
+            ('id,nombre\n1,"a\nb"\n,\n', [(1, "a\nb"), (None, None)]),
+        ],
+        ids=["no rows", "copies and nulls", "late quotes", "early line break"],
+    )
+    def test_a_file_is_scanned_once(self, spark, tmp_path, monkeypatch, count_reads, text, rows):
+        upload(tmp_path, "ms2", "empleado", "04-25", text)
+        monkeypatch.setattr(csv_records, "MAX_HEADER_BYTES", 20)
+        scanned = count_reads(DataFrameReader, "text")
+        convert_uploads(spark, str(tmp_path), str(tmp_path))
+        assert_rows(self.typed(spark, tmp_path, "ms2", "empleado").read(day("04-25")), rows)
+        assert scanned.value == len(text.splitlines())
+
+    def test_a_late_line_break_is_kept_and_a_late_open_quote_is_named(self, spark, tmp_path):
+        rows = [(number, "Prueba") for number in range(10_000)]
+        plain = "id,nombre\n" + "".join(f"{number},{name}\n" for number, name in rows)
+        assert len(plain) > csv_records.MAX_HEADER_BYTES
+        upload(tmp_path, "ms2", "empleado", "04-25", plain + '1,"a\n2,b\nc,d\n"\n')
+        convert_uploads(spark, str(tmp_path), str(tmp_path))
+        # This file is corrupted on purpose.
+        path = upload(tmp_path, "ms2", "empleado", "04-25", plain + '1,"a\n2,b\n')
+        with pytest.raises(MalformedFileError, match=f"{path}, line 10002"):
+            convert_uploads(spark, str(tmp_path), str(tmp_path))
+        stored = self.typed(spark, tmp_path, "ms2", "empleado").read(day("04-25"))
+        assert_rows(stored, [*rows, (1, "a\n2,b\nc,d\n")])
+
     # These files are corrupted on purpose.
     @pytest.mark.parametrize(
         "text",
