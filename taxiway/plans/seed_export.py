@@ -5,7 +5,8 @@ exported. Tables are taken parents first, which carries a dropped row's loss dow
 depends on it, also across systems.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import ExitStack
 from graphlib import TopologicalSorter
 from typing import NamedTuple
 
@@ -30,7 +31,8 @@ from taxiway.session import map_concurrently
 from taxiway.sources.csv_files import LOSSLESS, read_csv, write_csv
 from taxiway.sources.dataset import RELATIONAL_SOURCES, read_table, tables_by_name
 from taxiway.sources.documents import read_jsonl, write_jsonl
-from taxiway.sources.scratch import Staged, new_folder
+from taxiway.sources.folders import replacing
+from taxiway.sources.scratch import Staged, materialize, new_folder, store_measured
 from taxiway.transforms.deliveries import DELIVERED_TABLES, DELIVERY_ORDER, good_rows
 from taxiway.transforms.documents import is_complete
 from taxiway.transforms.flights import seats
@@ -46,6 +48,7 @@ RELATIONSHIPS = (
     *(link for link in SOURCE_RELATIONSHIPS if link.child in COLLECTIONS),
 )
 
+_PARENTS = {link.parent for link in RELATIONSHIPS}
 _EXACT = "decimal(38,0)"
 
 
@@ -58,13 +61,24 @@ class Resolved(NamedTuple):
 
 
 def resolve_references(
-    spark: SparkSession, tables: Mapping[str, DataFrame], wanted: Iterable[str]
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    wanted: Iterable[str],
+    store: Callable[[str, DataFrame], Resolved] | None = None,
 ) -> dict[str, Resolved]:
     """The ``wanted`` tables and their ancestors, without incomplete documents and orphans.
 
     Each of ``tables`` must hold a key once, as ``source_tables`` gives them. A document is never
     dropped for a list, which keeps its exported ids, once each and in their order.
+
+    Tables are staged in scratch space, unless ``store`` takes them. It gets each name with all the
+    rows, marked as ``exported`` or not, and need give back only their first column.
     """
+
+    def resolve(name: str) -> Resolved:
+        judged = _resolve(name, tables[name], resolved)
+        return store(name, judged) if store else _stage(judged)
+
     parents: dict[str, set[str]] = {}
     pending = set(wanted)
     while pending:
@@ -76,8 +90,7 @@ def resolve_references(
     order = TopologicalSorter(parents)
     order.prepare()
     while names := order.get_ready():
-        results = map_concurrently(spark, lambda n: _resolve(n, tables[n], resolved), names)
-        resolved |= zip(names, results, strict=True)
+        resolved |= zip(names, map_concurrently(spark, resolve, names), strict=True)
         order.done(*names)
     return resolved
 
@@ -92,26 +105,42 @@ def export_systems(
 
     Relational tables become CSV, and collections JSON Lines. Returns each table's rows and the sum
     of its ids as read back from the files, and the number of rows dropped.
+
+    Each table goes straight to its files. Reading a parent back also sets its keys aside for its
+    children. An earlier export stays in place until every table is written.
     """
     wanted = [name for name, own in SYSTEM_OF.items() if system in (own, None)]
     if not wanted:
         raise ValueError(f"there is no system {system}")
-    resolved = resolve_references(spark, tables, wanted)
-
-    def export(name: str) -> tuple:
-        (rows, _, dropped), folder = resolved[name], f"{destination}/{SYSTEM_OF[name]}/{name}"
-        if name in COLLECTIONS:
-            write_jsonl(rows, folder)
-            stored = read_jsonl(spark, folder, COLLECTIONS[name])
+    summary = {}
+
+    def export(name: str, judged: DataFrame) -> Resolved:
+        key = judged.schema[0]
+        if name not in wanted:
+            return _stage(judged.select(key.name, "exported"))
+        stored, counts = store_measured(
+            judged, lambda rows: _write_files(name, _kept(rows), targets[name]), **_counts()
+        )
+        totals = {"rows": F.count("*"), "ids": F.zeroifnull(F.sum(_sum_of_ids(judged)))}
+        if name in _PARENTS:
+            typed_key = F.col(key.name).cast(key.dataType)
+            stored, found = store_measured(
+                stored, lambda rows: materialize(rows.select(typed_key)), **totals
+            )
         else:
-            write_csv(rows, folder, LOSSLESS)
-            stored = read_csv(spark, folder, rows.columns)
-        count, total = stored.agg(F.count("*"), F.zeroifnull(F.sum(_sum_of_ids(rows)))).first()
-        return name, count, dropped, total
-
+            found = stored.agg(*totals.values()).toDF(*totals).first()
+        summary[name] = (name, found["rows"], counts["dropped"], found["ids"])
+        return Resolved(stored, **counts)
+
+    with ExitStack() as swaps:
+        targets = {
+            name: swaps.enter_context(replacing(spark, f"{destination}/{SYSTEM_OF[name]}/{name}"))
+            for name in wanted
+        }
+        resolve_references(spark, tables, wanted, export)
     return small_frame(
         spark,
-        map_concurrently(spark, export, wanted),
+        (summary[name] for name in wanted),
         f"tabla string, filas bigint, descartadas bigint, suma_ids {_EXACT}",
     )
 
@@ -142,7 +171,8 @@ def export_seed_files(
     return export_systems(spark, source_tables(spark, data_dir), destination, system)
 
 
-def _resolve(name: str, rows: DataFrame, resolved: Mapping[str, Resolved]) -> Resolved:
+def _resolve(name: str, rows: DataFrame, resolved: Mapping[str, Resolved]) -> DataFrame:
+    """All the rows, with their lists cut down and with whether each can be ``exported``."""
     marked, conditions = rows, [is_complete(COLLECTIONS[name])] if name in COLLECTIONS else []
     for link in (link for link in RELATIONSHIPS if link.child == name):
         parent, count, _ = resolved[link.parent]
@@ -153,9 +183,29 @@ def _resolve(name: str, rows: DataFrame, resolved: Mapping[str, Resolved]) -> Re
             found = f"has_{link.parent}"
             marked = skew_join(marked, keys.withColumn(found, F.lit(True)), link.column, "left")
             conditions.append(F.isnotnull(found))
-    judged = marked.select(*rows.columns, all_of(conditions).alias("exported"))
-    staged = Staged(judged, kept=F.count_if("exported"), dropped=F.count_if(~F.col("exported")))
-    return Resolved(staged.rows.where("exported").drop("exported"), **staged.metrics)
+    return marked.select(*rows.columns, all_of(conditions).alias("exported"))
+
+
+def _counts() -> dict[str, Column]:
+    return {"kept": F.count_if("exported"), "dropped": F.count_if(~F.col("exported"))}
+
+
+def _kept(judged: DataFrame) -> DataFrame:
+    return judged.where("exported").drop("exported")
+
+
+def _stage(judged: DataFrame) -> Resolved:
+    staged = Staged(judged, **_counts())
+    return Resolved(_kept(staged.rows), **staged.metrics)
+
+
+def _write_files(name: str, rows: DataFrame, folder: str) -> DataFrame:
+    """Write a table or collection, and return a scan of its files."""
+    if name in COLLECTIONS:
+        write_jsonl(rows, folder)
+        return read_jsonl(rows.sparkSession, folder, COLLECTIONS[name])
+    write_csv(rows, folder, LOSSLESS)
+    return read_csv(rows.sparkSession, folder, rows.columns)
 
 
 def _with_known_members(

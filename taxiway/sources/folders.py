@@ -1,7 +1,7 @@
 """Listing and writing folders on any file system that Hadoop can reach."""
 
-from collections.abc import Callable, Iterable
-from contextlib import closing
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import closing, contextmanager
 from datetime import UTC, datetime
 from functools import cache
 from typing import Any
@@ -162,6 +162,20 @@ def write_output(
     return written
 
 
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Where to ``write_output`` so that an earlier output stays until the block has succeeded."""
+    if not children(spark, folder):
+        yield folder
+        return
+    refuse_foreign_files(spark, folder)
+    parent, _, name = absolute_uri(spark, folder).rpartition("/")
+    rerun = rerun_folder(f"{parent}/{RERUNS}", name)
+    yield f"{rerun}/new"
+    move(spark, folder, f"{rerun}/replaced")
+    move(spark, f"{rerun}/new", folder)
+
+
 def save_result(rows: DataFrame, folder: str, **options: Any) -> DataFrame:
     """Write Parquet with ``write_output`` and return the stored rows."""
     write_output(rows, folder, **options)

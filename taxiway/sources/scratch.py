@@ -8,12 +8,12 @@ import tempfile
 import threading
 import uuid
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from taxiway.session import runs_on_one_machine
 from taxiway.sources.folders import remove_own, write_new
@@ -66,6 +66,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Staged(rows).rows
 
 
+def store_measured(
+    rows: DataFrame, store: Callable[[DataFrame], DataFrame], /, **metrics: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``Staged``, but ``store`` chooses what to write and where, and returns what it wrote.
+
+    It must compute the rows in a single action. The aggregates cover all of them, stored or not.
+    """
+    seen = Observation()
+    with _freeing_shuffles(rows.sparkSession):
+        stored = store(rows.observe(seen, *(value.alias(name) for name, value in metrics.items())))
+    return stored, seen.get
+
+
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop a query's shuffle files when it ends, not at some later garbage collection.

@@ -5,12 +5,15 @@ import re
 import threading
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from taxiway import plans
 from taxiway.plans import seed_export
 from taxiway.plans.warehouse import Warehouse
 from taxiway.quality.integrity import DECLARED_RELATIONSHIPS, count_orphans
 from taxiway.schemas import COLLECTIONS, TABLES, tables_of
+from taxiway.sources import scratch
 from taxiway.sources.scratch import Staged, materialize
 from tests.builders import (
     at,
@@ -104,6 +107,56 @@ def test_one_system_resolves_against_the_others_and_a_rerun_replaces_it(spark, d
         plans.export_seed_files(spark, data_dir, str(tmp_path), system="ms4")
 
 
+def test_only_the_keys_of_parents_go_to_scratch_space(spark, data_dir, tmp_path, monkeypatch):
+    widths, write_new = [], scratch.write_new
+
+    def write(rows, folder, /, **metrics):
+        widths.append(len(rows.columns))
+        return write_new(rows, folder, **metrics)
+
+    monkeypatch.setattr(scratch, "write_new", write)
+    plans.export_seed_files(spark, data_dir, str(tmp_path))
+    assert widths == [1] * len({link.parent for link in seed_export.RELATIONSHIPS})
+
+
+def test_odd_null_and_repeated_keys_match_exactly(spark, tmp_path):
+    rucs = ["", " 01 ", '"', '""', "a,b", "a\r\nb", "c\rd", "e\nf\n"]
+    rucs += ["\\", "#", "\ufeffé", "g\0", "\0"]
+    strangers = [None, "01", "a\nb", "c\nd", "é", "g"]
+    largest = 2**63 - 1
+    flights = [flight(largest - n, ruc_aerolinea=ruc) for n, ruc in enumerate(rucs + strangers)]
+    tables = AIRPORT | {
+        "aerolinea": [{"ruc": ruc, "nombre": None, "alianza": None} for ruc in [*rucs, None]],
+        "vuelo": flights,
+        "ticket": [ticket(number, largest, 10) for number in (1, 1, None)] + [ticket(2, None, 10)],
+        "checkin": [checkin(number, at("03-02 08:00")) for number in (1, 2, None)],
+    }
+    summary = plans.export_seed_files(spark, write_tables(tmp_path, **tables))
+    found = {name: tuple(figures) for name, *figures in rows_of(summary)}
+    assert found["aerolinea"] == (len(rucs) + 1, 0, 0)
+    kept = flights[: len(rucs)]
+    assert found["vuelo"] == (len(kept), len(strangers), sum(row["id"] for row in kept))
+    # The ticket without an id is exported, but adds nothing to the sum.
+    assert found["ticket"] == (3, 1, 2 * (1 + largest + 10))
+    assert found["checkin"] == (2, 2, 2)
+
+
+def test_an_empty_airport_gives_every_table_without_rows(spark, empty_dir):
+    summary = plans.export_seed_files(spark, empty_dir)
+    assert rows_of(summary) == [(name, 0, 0, 0) for name in seed_export.SYSTEM_OF]
+
+
+def test_a_rerun_that_fails_on_a_child_leaves_its_parents_in_place(spark, data_dir, tmp_path):
+    tables = seed_export.source_tables(spark, data_dir)
+    seed_export.export_systems(spark, tables, str(tmp_path), "ms1")
+    files = set(tmp_path.glob("ms1/*/part-*"))
+    unreadable = F.raise_error("lost").cast("string")
+    tables["checkin"] = tables["checkin"].withColumn("counter", unreadable)
+    with pytest.raises(PySparkException, match="lost"):
+        seed_export.export_systems(spark, tables, str(tmp_path), "ms1")
+    assert files and set(tmp_path.glob("ms1/*/part-*")) == files
+
+
 def test_many_keys_are_not_broadcast_however_small_their_files(spark, data_dir, monkeypatch):
     joins, one_at_a_time = set(), threading.Lock()
 
